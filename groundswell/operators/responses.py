@@ -182,6 +182,7 @@ def list_entries(responses: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN '{m}' THEN list.{field}.artist" for m, field in LIST_FIELDS.items())
     texts = _parsed(lists, "list", "body", _LIST_BODY).selectExpr(
         "seq",
+        "method",
         "run_date",
         "artist_id AS source_id",
         "subject",
@@ -189,7 +190,6 @@ def list_entries(responses: DataFrame) -> DataFrame:
         f"posexplode(CASE method {cases} END) AS (index, text)",
     )
     fields = {
-        "position": F.expr("index + 1"),
         "name": F.col("entry.name"),
         "name_key": name_key("entry.name"),
         "mbid": F.expr("nullif(entry.mbid, '')"),
@@ -197,7 +197,8 @@ def list_entries(responses: DataFrame) -> DataFrame:
         "match": parse_finite("entry.match"),
     }
     entries = _parsed(texts, "entry", "text", _ENTRY).withColumns(fields)
-    return entries.drop("index", "text", "entry").distinct()
+    request = ("method", "run_date", "source_id", "subject", "page")
+    return entries.selectExpr("seq", "index + 1 AS position", *request, *fields).distinct()
 
 
 def genre_vocabulary(responses: DataFrame, limit: int = GENRE_LIMIT) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Answering the routes that validate their parameters, and keeping what they turn down."""
+"""Jobs over the read API's log that leave something in the warehouse."""
 
 from pyspark.sql import DataFrame
 
 from groundswell.operators import lookups, search
+from groundswell.operators.profiles import normalize_names
+from groundswell.operators.quota import quota_audit
 from groundswell.operators.validation import invalid_requests, valid_requests
 from groundswell.plans.models import Models
 from groundswell.session import concurrently
-from groundswell.sources.warehouse import Warehouse
+from groundswell.settings import Quota
+from groundswell.sources.warehouse import Replace, Warehouse
 
 
 def set_aside_invalid(warehouse: Warehouse, requests: DataFrame, route: str) -> None:
@@ -15,9 +18,17 @@ def set_aside_invalid(warehouse: Warehouse, requests: DataFrame, route: str) ->
     warehouse.commit(warehouse.append_absent("invalid_requests", invalid, ["request_id"]))
 
 
-def answer_searches(warehouse: Warehouse, models: Models, requests: DataFrame) -> DataFrame:
-    """The hits of all valid searches; the invalid ones are set aside in the warehouse."""
+def answer_searches(
+    warehouse: Warehouse, models: Models, requests: DataFrame, normalize_query: bool = False
+) -> DataFrame:
+    """The hits of all valid searches; the invalid ones are set aside in the warehouse.
+
+    Queries are taken as typed, so 'Ra' is no prefix of 'radio'. `normalize_query` first folds
+    their case and accents like those of the names.
+    """
     valid = valid_requests(requests, "search")
+    if normalize_query:
+        valid = normalize_names(valid, "query").selectExpr("name_norm AS query", "result_limit")
     hits, _ = concurrently(
         warehouse.spark,
         [
@@ -32,3 +43,9 @@ def answer_leaderboards(warehouse: Warehouse, models: Models, requests: DataFram
     """The boards that valid requests ask for; the invalid ones are set aside in the warehouse."""
     set_aside_invalid(warehouse, requests, "leaderboards")
     return lookups.leaderboard_slices(valid_requests(requests, "leaderboards"), models.leaderboards)
+
+
+def publish_quota_audit(warehouse: Warehouse, requests: DataFrame, quota: Quota) -> DataFrame:
+    """Publish `quota_audit`: each request's hashed client, and whether it was within the limit."""
+    warehouse.commit(Replace("quota_audit", quota_audit(requests, quota)))
+    return warehouse.read("quota_audit")

@@ -4,3 +4,16 @@ Queries that only read accept a warehouse or a plain folder of Parquet tables. Q
 for a writing job take a plain folder: they run the real job on a throwaway warehouse that starts
 from it, and return what the job did. The given tables are never changed.
 """
+
+QUERY_MODULES = (
+    "ingestion",
+    "upkeep",
+    "models",
+    "stages",
+    "analyses",
+    "reports",
+    "requests",
+    "streams",
+    "graph",
+    "learning",
+)

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.plans.maintenance import adopt_tables
-from groundswell.plans.models import Models
+from groundswell.plans.models import Models, rebuild_models
 from groundswell.settings import Quota, Settings
 from groundswell.sources.schemas import STORED_TABLES
 from groundswell.sources.scratch import scratch_location
-from groundswell.sources.tables import ParquetFolder
+from groundswell.sources.tables import STAGED_NAMES, ParquetFolder
 from groundswell.sources.warehouse import Warehouse, open_tables
 
 # Example values, fixed so that results are repeatable. The jobs take all of them as arguments.
@@ -42,3 +42,10 @@ def trial_warehouse(spark: SparkSession, folder: str, *tables: str) -> Warehouse
     warehouse = empty_warehouse(spark)
     adopt_tables(warehouse, ParquetFolder(spark, folder), tables or tuple(STORED_TABLES))
     return warehouse
+
+
+def built_warehouse(spark: SparkSession, folder: str, *names: str) -> Warehouse:
+    """A trial warehouse in which the named models have been published."""
+    warehouse = trial_warehouse(spark, folder, *STAGED_NAMES)
+    rebuild_models(warehouse, SETTINGS, REPORT_DATE, names)
+    return warehouse

@@ -5,16 +5,9 @@ from pyspark.sql import functions as F
 
 from groundswell.operators.profiles import public_names
 from groundswell.plans import models
-from groundswell.queries.context import REPORT_DATE, SETTINGS, trial_warehouse
-from groundswell.sources.tables import STAGED_NAMES, staged
-from groundswell.sources.warehouse import Warehouse, open_tables
-
-
-def built_warehouse(spark: SparkSession, folder: str, *names: str) -> Warehouse:
-    """A trial warehouse in which the named models have been published."""
-    warehouse = trial_warehouse(spark, folder, *STAGED_NAMES)
-    models.rebuild_models(warehouse, SETTINGS, REPORT_DATE, names)
-    return warehouse
+from groundswell.queries.context import SETTINGS, built_warehouse
+from groundswell.sources.tables import staged
+from groundswell.sources.warehouse import open_tables
 
 
 def _published(spark: SparkSession, folder: str, name: str) -> DataFrame:

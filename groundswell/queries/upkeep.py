@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundswell.operators import audits
 from groundswell.operators.keyed import tally
 from groundswell.plans import data_tests, maintenance
-from groundswell.queries.context import read, trial_warehouse
-from groundswell.queries.models import built_warehouse
+from groundswell.queries.context import built_warehouse, read, trial_warehouse
 from groundswell.sources.tables import STAGED_NAMES, register_staged
 from groundswell.sources.warehouse import open_tables
 

@@ -165,7 +165,8 @@ class Warehouse:
             rows = rows.selectExpr(*SCHEMAS[write.table].names)
         if old is None or isinstance(write, Replace):
             partition_by = write.partition_by or PARTITION_COLUMNS.get(write.table)
-            new = TableState(rows.schema.jsonValue(), (), write.file_format, partition_by)
+            schema = SCHEMAS.get(write.table, rows.schema)
+            new = TableState(schema.jsonValue(), (), write.file_format, partition_by)
             return replace(new, folders=self._write_folders(write.table, rows, new))
         if isinstance(write, Upsert):
             return self._stage_upsert(write.table, rows, write.key)

@@ -17,8 +17,9 @@ from groundswell.functions.numeric import (
     mean_of_rounded,
     round_computed,
 )
+from groundswell.operators.cohorts import cohort_membership
 from groundswell.operators.keyed import aggregate
-from groundswell.operators.ranking import exact_percentiles, top_rows, with_mid_ranks
+from groundswell.operators.ranking import exact_percentiles, mid_ranks, top_rows
 from groundswell.operators.similarity import with_larger_neighbours
 from groundswell.sources.scratch import materialize
 
@@ -117,7 +118,9 @@ def chart_depth_breakdown(
     series: DataFrame, positions: DataFrame, similarities: DataFrame
 ) -> DataFrame:
     """Similarity coverage, audience and growth by best chart page, uncharted artists included."""
-    cases = " ".join(f"WHEN min_page <= {page} THEN '{name}'" for name, page in CHART_DEPTHS.items())
+    cases = " ".join(
+        f"WHEN min_page <= {page} THEN '{name}'" for name, page in CHART_DEPTHS.items()
+    )
     sources = similarities.selectExpr("artist_id", "true AS has_edges").distinct()
     artists = materialize(
         series.join(positions, "artist_id", "left")
@@ -160,23 +163,14 @@ def cross_band_links_vs_growth(
 
 def size_growth_correlation(profile: DataFrame, min_weeks: int, min_size: int) -> DataFrame:
     """Spearman's correlation of starting audience with growth, overall and per primary genre."""
-    artists = materialize(
-        profile.where(f"weeks_tracked >= {min_weeks} AND total_pct_growth IS NOT NULL")
-        .selectExpr(
-            "artist_id",
-            "starting_listeners",
-            "total_pct_growth",
-            "stack(2, 'all', 'all', 'genre', primary_genre) AS (cohort_type, cohort_key)",
-        )
-        .where("cohort_key IS NOT NULL")
-    )
+    tracked = profile.where(f"weeks_tracked >= {min_weeks} AND total_pct_growth IS NOT NULL")
+    artists = cohort_membership(tracked).where("cohort_type <> 'size_band'")
     cohort = "concat(cohort_type, ':', cohort_key)"
-    group = ["cohort_type", "cohort_key"]
-    by_size = with_mid_ranks(artists, "starting_listeners", "artist_id", x=cohort)
-    by_growth = with_mid_ranks(artists, "total_pct_growth", "artist_id", y=cohort)
+    by_size = mid_ranks(artists, "starting_listeners", x=cohort)
+    by_growth = mid_ranks(artists, "total_pct_growth", y=cohort)
     return aggregate(
-        by_size.join(by_growth, ["artist_id", *group]),
-        group,
+        by_growth.add_to(by_size.add_to(artists, "artist_id"), "artist_id"),
+        ["cohort_type", "cohort_key"],
         artists="count(*)",
         correlation="""if(min(x) = max(x) OR min(y) = max(y), NULL,
                           covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)))""",

@@ -27,6 +27,10 @@ class Check(ABC):
     def failures(self, frames: Frames) -> DataFrame:
         """One row per failure; none if the rule holds."""
 
+    def failure_count(self, frames: Frames) -> DataFrame:
+        """One row with the number of `failures`."""
+        return self.failures(frames).selectExpr("count(*) AS failures")
+
     def violating_rows(self, frames: Frames) -> DataFrame:
         """The rows to look at when the rule does not hold."""
         return self.failures(frames)
@@ -50,9 +54,10 @@ class _ValueCheck(Check):
     """A rule whose failures are distinct values, each of which may stand for many rows."""
 
     def violating_rows(self, frames: Frames) -> DataFrame:
-        value = F.struct(*self.columns).alias("_value")
-        values = self.failures(frames).select(value)
-        return frames[self.table].select("*", value).join(values, "_value", "left_semi").drop("_value")
+        rows, value = frames[self.table], F.struct(*self.columns).alias("_value")
+        failing = self.failures(frames).select(value)
+        matches = lookup_join(rows.select("*", value), failing, ["_value"], spread_by=rows.columns)
+        return matches.drop("_value")
 
 
 class Grain(_ValueCheck):
@@ -94,13 +99,19 @@ class Relationship(Check):
     parent: str
     parent_column: str
 
-    def failures(self, frames: Frames) -> DataFrame:
+    def _stray_values(self, frames: Frames) -> DataFrame:
+        """Counted before they meet the parents, so that a much-used parent makes no hot key."""
         (column,) = self.columns
-        children = frames[self.table].where(f"{column} IS NOT NULL")
+        values = frames[self.table].where(f"{column} IS NOT NULL").groupBy(column).count()
         parents = frames[self.parent].selectExpr(f"{self.parent_column} AS {column}")
-        # Only distinct values meet the parents, so a much-used parent makes no hot key.
-        strays = children.select(column).distinct().join(parents, column, "left_anti")
-        return lookup_join(children, strays, [column], children.columns, "left_semi")
+        return values.join(parents, column, "left_anti")
+
+    def failures(self, frames: Frames) -> DataFrame:
+        rows, strays = frames[self.table], self._stray_values(frames).drop("count")
+        return lookup_join(rows, strays, self.columns, spread_by=rows.columns)
+
+    def failure_count(self, frames: Frames) -> DataFrame:
+        return self._stray_values(frames).selectExpr("coalesce(sum(count), 0) AS failures")
 
 
 class SingleRow(Check):
@@ -120,7 +131,8 @@ def count_failures(checks: Sequence[Check], frames: Frames) -> dict[Check, int]:
         if isinstance(check, NotNull):
             null_counts[check.table].append(f"{index}, count_if({check.is_broken})")
         else:
-            counts.append(check.failures(frames).selectExpr(f"map({index}, count(*)) AS counts"))
+            count = check.failure_count(frames)
+            counts.append(count.selectExpr(f"map({index}, failures) AS counts"))
     for table, entries in null_counts.items():
         counts.append(frames[table].selectExpr(f"map({', '.join(entries)}) AS counts"))
     by_index = dict(union_all(counts).selectExpr("explode(counts)").collect())

@@ -48,7 +48,7 @@ def cohort_weekly(profile: DataFrame, timeseries: DataFrame, min_size: int) -> D
     grain = ["cohort_type", "cohort_key", "snapshot_date"]
     quartiles = exact_percentiles(measures, [*grain, "is_index"], hundredths("figure"), **QUARTILES)
     weeks = aggregate(
-        quartiles.where(f"group_rows >= {min_size}"),
+        quartiles.where(f"group_rows >= {min_size}").repartition("cohort_type", "cohort_key"),
         grain,
         artist_count="max(group_rows)",
         **{name: from_hundredths(f"max(if(is_index, {name}, NULL))") for name in QUARTILES},
@@ -86,27 +86,41 @@ def compare_to_cohort(
 def compare_to_peers(wanted: DataFrame, neighbours: DataFrame, timeseries: DataFrame) -> DataFrame:
     """Set each `wanted` artist_id beside the quartiles of its own `neighbours`, date by date.
 
-    A series travels as one array per neighbour instead of one row per neighbour and week. The
-    calendar bounds those arrays, and the neighbour limit bounds the values behind a quartile.
+    Series travel as one array per artist instead of one row per week. The calendar bounds those
+    arrays, and the neighbour limit bounds how many of them are pooled for an artist.
     """
-    points = timeseries.withColumn("index", hundredths("listeners_indexed"))
-    series = aggregate(points, ["artist_id"], points="collect_list(struct(snapshot_date, index))")
+    series = aggregate(
+        timeseries.withColumn("index", hundredths("listeners_indexed")),
+        ["artist_id"],
+        own=f"collect_list(struct({', '.join(_OWN_SERIES)}))",
+        points="collect_list(struct(snapshot_date, index))",
+    )
     peer_series = lookup_join(
         neighbours.select("artist_id", "similar_artist_id").join(wanted, "artist_id"),
-        series.withColumnRenamed("artist_id", "similar_artist_id"),
+        series.selectExpr("artist_id AS similar_artist_id", "points"),
         ["similar_artist_id"],
         spread_by=["artist_id"],
     )
-    weeks = aggregate(
-        peer_series.repartition("artist_id").selectExpr("artist_id", "inline(points)"),
-        ["artist_id", "snapshot_date"],
-        artist_count="count(*)",
-        indexes="sort_array(collect_list(index))",
-    ).withColumns(
-        {name: F.round(sorted_percentile("indexes", p)) / 100 for name, p in QUARTILES.items()}
+    pools = aggregate(peer_series, ["artist_id"], pool="sort_array(flatten(collect_list(points)))")
+    # The pool is sorted by date and then by index, so each date's values are one sorted slice.
+    weeks = (
+        series.join(wanted, "artist_id")
+        .join(pools, "artist_id", "left")
+        .selectExpr("artist_id", "own", "pool.snapshot_date AS dates", "pool.index AS indexes")
+        .selectExpr("*", "reverse(dates) AS dates_backward")
+        .selectExpr("*", "inline(own)")
+        .selectExpr(
+            "*",
+            "nullif(array_position(dates, snapshot_date), 0) AS first",
+            "size(dates) + 1 - array_position(dates_backward, snapshot_date) AS last",
+        )
+        .selectExpr("*", "last - first + 1 AS artist_count")
+        .selectExpr("*", "array_compact(slice(indexes, int(first), int(artist_count))) AS known")
+        .withColumns(
+            {name: F.round(sorted_percentile("known", p)) / 100 for name, p in QUARTILES.items()}
+        )
     )
-    own = timeseries.select("artist_id", *_OWN_SERIES).join(wanted, "artist_id")
-    return _comparison(own.join(weeks, ["artist_id", "snapshot_date"], "left"), ["artist_id"])
+    return _comparison(weeks, ["artist_id"])
 
 
 def _comparison(paired: DataFrame, key: Sequence[str]) -> DataFrame:

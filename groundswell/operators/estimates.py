@@ -72,9 +72,11 @@ def approx_band_distributions(snapshots: DataFrame) -> DataFrame:
         "double(listeners) AS listeners",
         "try_divide(playcount, listeners) AS plays_per_listener",
     )
+    percentiles = (25, 50, 75, 90)
+    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     metrics = (
         f"""struct('{metric}' AS metric, count({metric}) AS artists,
-            approx_percentile({metric}, array(0.25D, 0.5D, 0.75D, 0.9D), {ACCURACY}) AS spread)"""
+            approx_percentile({metric}, array({shares}), {ACCURACY}) AS spread)"""
         for metric in ("listeners", "plays_per_listener")
     )
     group = ["snapshot_date", "size_band"]
@@ -86,7 +88,7 @@ def approx_band_distributions(snapshots: DataFrame) -> DataFrame:
             *group,
             "metric",
             "artists",
-            *(f"spread[{index}] AS {name}" for index, name in enumerate(("p25", "p50", "p75", "p90"))),
+            *(f"spread[{index}] AS p{percentile}" for index, percentile in enumerate(percentiles)),
         )
     )
 

@@ -43,7 +43,9 @@ def genre_stats(members: DataFrame, lifetime: DataFrame) -> DataFrame:
         ["genre_id", "genre"],
         artist_count="count(*)",
         avg_listeners=mean_of_counts("latest_listeners", places=0),
-        avg_plays_per_listener=round_computed("avg(try_divide(latest_playcount, latest_listeners))"),
+        avg_plays_per_listener=round_computed(
+            "avg(try_divide(latest_playcount, latest_listeners))"
+        ),
         large_count=f"count_if(size_band_sort >= {FIRST_LARGE_BAND})",
         small_count=f"count_if(size_band_sort < {FIRST_LARGE_BAND})",
     )

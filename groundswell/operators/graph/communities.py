@@ -50,7 +50,12 @@ class _Level:
 
     def group_nodes(self, sweeps: int) -> DataFrame:
         """Let nodes move, sweep by sweep, to the neighbouring community that gains the most."""
-        links = SkewedRows(self.links.frame.where("node <> neighbour"), ["neighbour"], ["node"])
+        degrees = self.nodes.frame.select("node", "degree")
+        between = self.links.frame.where("node <> neighbour")
+        # A weightless link to itself offers each node the choice of staying.
+        staying = degrees.selectExpr("*", "node AS neighbour", "0L AS weight")
+        offers = store(lookup_join(between, degrees, ["node"], ["neighbour"]).unionByName(staying))
+        links = SkewedRows(offers.frame, ["neighbour"], spread_by=["node"])
         state = self.nodes
         for sweep in range(sweeps if self.link_ends else 0):
             moved = self._sweep(links, state.frame, sweep)
@@ -59,32 +64,30 @@ class _Level:
             state = moved
             if state.figures["restless"] <= RESTLESS_SHARE:
                 break
+        offers.discard()
         return state.frame.select("node", "label")
 
     def _sweep(self, links: SkewedRows, nodes: DataFrame, sweep: int) -> Stored:
-        ties = links.join(nodes.selectExpr("node AS neighbour", "label"))
-        staying = nodes.selectExpr("node", "label", "0L AS weight")
-        volumes = aggregate(nodes, ["label"], volume="sum(degree)")
-        own = nodes.selectExpr("node", "label AS own_label", "degree")
-        options = (
-            aggregate(ties.select(*staying.columns).union(staying), ["node", "label"], weight="sum(weight)")
-            .join(volumes, "label")
-            .join(own, "node")
+        options = aggregate(
+            links.join(nodes.selectExpr("node AS neighbour", "label")),
+            ["node", "degree", "label"],
+            weight="sum(weight)",
+            is_own="any(node = neighbour)",
         )
-        others = "(volume - if(label = own_label, degree, 0))"
-        gain = f"weight - degree * ({others} / {self.link_ends})"
+        volumes = aggregate(nodes, ["label"], volume="sum(degree)")
+        gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {self.link_ends})"
+        # Among equal gains a node stays put, or else picks the community that all others would.
+        tie_break = "1e-9 * if(is_own, 1, xxhash64(label) / 1e19)"
         choices = aggregate(
-            options,
-            ["node", "own_label", "degree"],
-            best=f"max(struct({gain}, label = own_label, label)).label",
+            lookup_join(options, volumes, ["label"], spread_by=["node"], keys_like=nodes),
+            ["node", "degree"],
+            own="max(if(is_own, label, NULL))",
+            best=f"max_by(label, {gain} + {tie_break})",
         )
         may_move = f"pmod(xxhash64({sweep}, node, degree), 100) < {MOVING_PERCENT}"
         return store(
             choices.selectExpr(
-                "node",
-                f"if({may_move}, best, own_label) AS label",
-                "degree",
-                "best <> own_label AS restless",
+                "node", f"if({may_move}, best, own) AS label", "degree", "best <> own AS restless"
             ),
             restless="avg(int(restless))",
         )

@@ -19,11 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining = _store_pairs(links)
     levels = []
     while not levels or remaining.figures["pairs"]:
-        choices = remaining.frame.selectExpr(
+        both_ways = remaining.frame.selectExpr(
             "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-        ).selectExpr("node", "explode(array(node, neighbour)) AS choice")
-        lowest = f"min_by(choice, xxhash64({len(levels)}, choice))"
-        levels.append(materialize(aggregate(choices, ["node"], label=lowest)))
+        )
+        seed = len(levels)
+        lowest = f"min_by(neighbour, xxhash64({seed}, neighbour))"
+        label = f"if(xxhash64({seed}, node) < xxhash64({seed}, {lowest}), node, {lowest})"
+        levels.append(materialize(aggregate(both_ways, ["node"], label=label)))
         contracted = _store_pairs(relabel(remaining.frame, levels[-1]))
         remaining.discard()
         remaining = contracted

@@ -16,12 +16,12 @@ def similarity_links(similarities: DataFrame) -> DataFrame:
 
 def relabel(links: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace both ends of each link with their `label` in `groups`."""
-    columns = links.columns
+    labelled = links
     for end, other in (("node", "neighbour"), ("neighbour", "node")):
         labels = groups.selectExpr(f"node AS {end}", f"label AS {end}_label")
-        links = lookup_join(links, labels, [end], spread_by=[other])
-    rest = (name for name in columns if name not in ("node", "neighbour"))
-    return links.selectExpr("node_label AS node", "neighbour_label AS neighbour", *rest)
+        labelled = lookup_join(labelled, labels, [end], spread_by=[other], keys_like=links)
+    rest = (name for name in links.columns if name not in ("node", "neighbour"))
+    return labelled.selectExpr("node_label AS node", "neighbour_label AS neighbour", *rest)
 
 
 def follow_labels(levels: list[DataFrame]) -> DataFrame:

@@ -12,6 +12,36 @@ from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.session import concurrently
 from groundswell.sources.scratch import Stored, store
 
+# With fewer open nodes than this, rewriting the links costs more than scanning them again.
+MIN_NODES_TO_SHRINK = 1000
+
+
+class _OpenLinks:
+    """The links that may still lead to a node without a label."""
+
+    def __init__(self, links: DataFrame) -> None:
+        self.stored = store(links, nodes="approx_count_distinct(neighbour)")
+        self._by_node = SkewedRows(self.stored.frame, ["node"], spread_by=["neighbour"])
+
+    def offers_from(self, wave: DataFrame) -> DataFrame:
+        """The `label` that each link from the wave offers to the `node` at its other end."""
+        offers = self._by_node.join(wave.select("node", "label"))
+        return offers.selectExpr("neighbour AS node", "label")
+
+    def is_worth_shrinking(self, settled: list[Stored]) -> bool:
+        """Whether the waves have settled half of the nodes that these links lead to."""
+        settled_nodes = sum(wave.figures["nodes"] for wave in settled)
+        return MIN_NODES_TO_SHRINK <= self.stored.figures["nodes"] <= 2 * settled_nodes
+
+    def shrink(self, settled: list[Stored]) -> "_OpenLinks":
+        """Replace these links with those that do not lead into the waves."""
+        ends = union_all(wave.frame for wave in settled).selectExpr("node AS neighbour")
+        rest = _OpenLinks(
+            lookup_join(self.stored.frame, ends, ["neighbour"], ["node"], "left_anti")
+        )
+        self.stored.discard()
+        return rest
+
 
 def spread_labels(
     links: DataFrame, seeds: DataFrame, choose: Callable[[DataFrame], DataFrame]
@@ -19,73 +49,58 @@ def spread_labels(
     """Pass the `label` of each seed `node` outwards, one link per `step`, until none is reached.
 
     `choose` reduces the labels that the newest wave offers to one row per node, with the columns
-    of `seeds`. Only that wave is joined and written in each step, and links into settled nodes
-    are dropped whenever half of the open nodes have been settled, so long tails stay cheap.
+    of `seeds`. Only that wave is joined and written in each step, and the links shrink as nodes
+    are settled, so the steps of a long tail stay cheap.
     """
-    remaining, wave = concurrently(
-        links.sparkSession, [lambda: _store_links(links), lambda: _store_wave(seeds, 0)]
+    open_links, wave = concurrently(
+        links.sparkSession, [lambda: _OpenLinks(links), lambda: _store_wave(seeds, 0)]
     )
-    outgoing = SkewedRows(remaining.frame, ["node"], spread_by=["neighbour"])
-    waves, newly_settled = [wave], [wave]
+    waves, still_linked = [wave], [wave]
     while wave.figures["nodes"]:
-        if 2 * sum(w.figures["nodes"] for w in newly_settled) >= remaining.figures["nodes"] > 1000:
-            settled = union_all(w.frame for w in newly_settled).selectExpr("node AS neighbour")
-            shrunk = _store_links(
-                lookup_join(remaining.frame, settled, ["neighbour"], ["node"], "left_anti")
-            )
-            remaining.discard()
-            remaining, newly_settled = shrunk, []
-            outgoing = SkewedRows(remaining.frame, ["node"], spread_by=["neighbour"])
-        offers = outgoing.join(wave.frame.select("node", "label"))
-        reached = choose(offers.selectExpr("neighbour AS node", "label"))
-        # A wave's neighbours lie in the wave before it, in itself or in the next one.
-        if newly_settled:
-            recent = union_all(w.frame for w in newly_settled[-2:])
+        if open_links.is_worth_shrinking(still_linked):
+            open_links, still_linked = open_links.shrink(still_linked), []
+        reached = choose(open_links.offers_from(wave.frame))
+        if still_linked:
+            # A wave's neighbours lie in the wave before it, in itself or in the next one.
+            recent = union_all(earlier.frame for earlier in still_linked[-2:])
             reached = reached.join(recent, "node", "left_anti")
         wave = _store_wave(reached, len(waves))
         waves.append(wave)
-        newly_settled.append(wave)
-    remaining.discard()
+        still_linked.append(wave)
+    open_links.stored.discard()
     return union_all(wave.frame for wave in waves)
 
 
-def _store_links(links: DataFrame) -> Stored:
-    return store(links, nodes="approx_count_distinct(neighbour)")
-
-
 def _store_wave(nodes: DataFrame, step: int) -> Stored:
     return store(nodes.withColumn("step", F.lit(step)), nodes="count(*)")
 
 
-def hops_to_large_artist(artists: DataFrame, similarities: DataFrame, bands: DataFrame) -> DataFrame:
+def hops_to_large_artist(
+    artists: DataFrame, similarities: DataFrame, bands: DataFrame
+) -> DataFrame:
     """Each artist's distance in links to the nearest large one, and the smallest such id."""
     large = bands.where(f"size_band_sort >= {FIRST_LARGE_BAND}")
     reached = spread_labels(
         similarity_links(similarities),
         large.selectExpr("artist_id AS node", "artist_id AS label"),
         lambda offers: aggregate(offers, ["node"], label="min(label)"),
-    )
-    return artists.selectExpr("id AS artist_id").join(
-        reached.selectExpr("node AS artist_id", "step AS hops", "label AS nearest_large_id"),
-        "artist_id",
-        "left",
-    )
+    ).selectExpr("node AS artist_id", "step AS hops", "label AS nearest_large_id")
+    return artists.selectExpr("id AS artist_id").join(reached, "artist_id", "left")
 
 
-def spread_genres(artists: DataFrame, similarities: DataFrame, artist_genres: DataFrame) -> DataFrame:
+def spread_genres(
+    artists: DataFrame, similarities: DataFrame, artist_genres: DataFrame
+) -> DataFrame:
     """Give untagged artists the primary genre that most of their nearest tagged links have."""
 
     def most_voted(offers: DataFrame) -> DataFrame:
-        ballots = aggregate(offers, ["node", "label"], votes="count(*)", against="-count(*)")
-        return first_per_key(ballots, ["node"], ["against", "label"]).drop("against")
+        ballots = aggregate(offers, ["node", "label"], votes="count(*)", order="-count(*)")
+        return first_per_key(ballots, ["node"], ["order", "label"]).drop("order")
 
-    reached = spread_labels(
-        similarity_links(similarities),
-        artist_genres.selectExpr("artist_id AS node", "primary_genre AS label", "bigint(NULL) AS votes"),
-        most_voted,
+    seeds = artist_genres.selectExpr(
+        "artist_id AS node", "primary_genre AS label", "bigint(NULL) AS votes"
     )
-    return artists.selectExpr("id AS artist_id").join(
-        reached.selectExpr("node AS artist_id", "label AS genre", "step AS assigned_round", "votes"),
-        "artist_id",
-        "left",
+    reached = spread_labels(similarity_links(similarities), seeds, most_voted).selectExpr(
+        "node AS artist_id", "label AS genre", "step AS assigned_round", "votes"
     )
+    return artists.selectExpr("id AS artist_id").join(reached, "artist_id", "left")

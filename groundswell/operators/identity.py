@@ -44,13 +44,14 @@ def canonical_artists(artists: DataFrame) -> DataFrame:
 
 
 def resolve_mentions(
-    mentions: DataFrame, artists: DataFrame, claims: DataFrame | None = None
+    mentions: DataFrame, artists: DataFrame, last_id: int, claims: DataFrame | None = None
 ) -> Resolution:
     """Match mentions to artists as if they were handled one by one, by `seq` and `position`.
 
     `mentions` has these two columns, `name`, `name_key`, `mbid`, and a `reason` that is null
-    unless the caller has already turned the mention down. `claims` are the `new_claims` of
-    earlier batches, which keep an mbid with its first name even if no artist could take it.
+    unless the caller has already turned the mention down. New artists get ids above `last_id`.
+    `claims` are the `new_claims` of earlier batches, which keep an mbid with its first name even
+    if no artist could take it.
     """
     mentions = materialize(
         mentions.withColumn("reason", F.expr("if(name_key <> '', reason, 'no_name')"))
@@ -64,8 +65,11 @@ def resolve_mentions(
         MENTION_ORDER,
     )
     owners = _mbid_owners(usable.where("mbid IS NOT NULL"), artists, claims)
-    sightings = materialize(lookup_join(sightings, owners, ["mbid"], ["name_key"], "left"))
-    names = _artists_for_names(sightings.where("mbid IS NULL OR owner = name_key"), artists)
+    sightings = materialize(
+        lookup_join(sightings, owners, ["mbid"], ["name_key"], "left", keys_like=usable)
+    )
+    undisputed = sightings.where("mbid IS NULL OR owner = name_key")
+    names = _artists_for_names(undisputed, artists, last_id)
 
     conflicts = sightings.where("owner <> name_key").select("name_key", "mbid")
     by_sighting = SkewedRows(usable, ["name_key", "mbid"], MENTION_ORDER)
@@ -96,16 +100,14 @@ def _mbid_owners(mentions: DataFrame, artists: DataFrame, claims: DataFrame | No
     ]
     if claims is not None:
         known.append(claims.selectExpr("*", f"{_CLAIMED} AS claim", "0L AS seq", "0 AS position"))
-    candidates = (
-        union_all(known)
-        .join(mentions.select("mbid").distinct(), "mbid", "left_semi")
-        .unionByName(mentions.selectExpr("mbid", "name_key", f"{_MENTIONED} AS claim", *MENTION_ORDER))
-    )
+    relevant = union_all(known).join(mentions.select("mbid").distinct(), "mbid", "left_semi")
+    mentioned = mentions.selectExpr("mbid", "name_key", f"{_MENTIONED} AS claim", *MENTION_ORDER)
+    candidates = relevant.unionByName(mentioned)
     strongest = first_per_key(candidates, ["mbid"], ["claim", *MENTION_ORDER])
     return strongest.selectExpr("mbid", "name_key AS owner", "claim")
 
 
-def _artists_for_names(sightings: DataFrame, artists: DataFrame) -> DataFrame:
+def _artists_for_names(sightings: DataFrame, artists: DataFrame, last_id: int) -> DataFrame:
     """For each accepted name_key, its artist's id and row as they are after these mentions."""
     names = aggregate(
         sightings,
@@ -118,7 +120,7 @@ def _artists_for_names(sightings: DataFrame, artists: DataFrame) -> DataFrame:
     stored = canonical_artists(mentioned).withColumnRenamed("id", "stored_artist_id")
     # Unknown names sort first, so the fresh ids that are actually used leave no gaps.
     order = [F.asc_nulls_first("stored_artist_id"), "first.seq", "first.position"]
-    return with_fresh_ids(names.join(stored, "name_key", "left"), artists, order).selectExpr(
+    return with_fresh_ids(names.join(stored, "name_key", "left"), last_id, order).selectExpr(
         "name_key",
         "stored_artist_id",
         "coalesce(stored_artist_id, id) AS artist_id",

@@ -29,10 +29,9 @@ def predict_similar(
     scenes = tight_scenes(similarity_links(similarities)).selectExpr(
         "node AS artist_id", "string(label) AS scene"
     )
-    counts = store(
-        tally("similar_artist_id", stored=artists.select("id"), fans=edges.select("similar_artist_id")),
-        most="coalesce(max(fans), 0)",
-    )
+    everyone, listed = artists.select("id"), edges.select("similar_artist_id")
+    fans = tally("similar_artist_id", stored=everyone, fans=listed)
+    counts = store(fans, most="coalesce(max(fans), 0)")
     popularity = counts.frame.selectExpr(
         "similar_artist_id", f"fans / {counts.figures['most'] + 1} AS score"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.numeric import sorted_percentile
 from groundswell.operators.keyed import aggregate, literal_frame
-from groundswell.operators.ranking import exact_percentiles, with_mid_ranks
+from groundswell.operators.ranking import exact_percentiles, mid_ranks
 from groundswell.operators.series import BY_DATE
 
 HORIZON = timedelta(weeks=4)
@@ -124,11 +124,13 @@ def forecast_errors(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
     actual = snapshots.where("listeners > 0").selectExpr(
         "artist_id", "snapshot_date AS target_date", "listeners"
     )
-    errors = forecasts.join(actual, ["artist_id", "target_date"]).selectExpr(
-        """stack(2, 'forecast', abs(forecast_listeners - listeners) / listeners,
-                    'no_change', abs(cutoff_listeners - listeners) / listeners) AS (method, error)"""
+    guesses = forecasts.join(actual, ["artist_id", "target_date"]).selectExpr(
+        "listeners",
+        "stack(2, 'forecast', forecast_listeners, 'no_change', double(cutoff_listeners))"
+        " AS (method, guess)",
     )
-    medians = exact_percentiles(errors, ["method"], "error", median_error=50)
+    error = F.expr("abs(guess - listeners) / listeners")
+    medians = exact_percentiles(guesses, ["method"], error, median_error=50)
     return medians.withColumnRenamed("group_rows", "artists")
 
 
@@ -143,7 +145,9 @@ def fit_breakout(rows: DataFrame) -> LogisticRegressionModel:
     return regression.fit(_with_prior(examples, len(_BREAKOUT_FEATURES), labels=(0.0, 1.0)))
 
 
-def breakout_chances(rows: DataFrame, model: LogisticRegressionModel, later: DataFrame) -> DataFrame:
+def breakout_chances(
+    rows: DataFrame, model: LogisticRegressionModel, later: DataFrame
+) -> DataFrame:
     """Each smaller artist's `probability` of breaking out after the cut-off of the rows.
 
     `later` holds the snapshots of one horizon on, if any. They only fill `broke_out`.
@@ -161,7 +165,7 @@ def area_under_roc(chances: DataFrame) -> DataFrame:
     """The exact area under the ROC curve, from rank sums; null unless both outcomes occur."""
     judged = chances.where("broke_out IS NOT NULL")
     totals = aggregate(
-        with_mid_ranks(judged, "probability", "artist_id", place="'all'"),
+        mid_ranks(judged, "probability", place="'all'").add_to(judged, "artist_id"),
         [],
         breakouts="count_if(broke_out)",
         others="count_if(NOT broke_out)",

@@ -66,7 +66,8 @@ def growth_regression(profile: DataFrame, min_weeks: int) -> DataFrame:
 
     fitted = dict(zip(TERMS, slopes, strict=True))
     explained = sum(F.col(f"mean_{name}") * slope for name, slope in fitted.items())
-    intercepts = genres.frame.select("term", (F.col("mean_outcome") - explained).alias("coefficient"))
+    intercept = F.col("mean_outcome") - explained
+    intercepts = genres.frame.select("term", intercept.alias("coefficient"))
     slope_rows = literal_frame(
         profile.sparkSession,
         ({"term": name, "coefficient": slope} for name, slope in fitted.items()),

@@ -15,6 +15,8 @@ from groundswell.sources.scratch import store
 _DISTANCE = """sqrt(aggregate(zip_with(curve, centre, (a, b) -> (a - b) * (a - b)),
                               0D, (total, square) -> total + square))"""
 
+_CENTRE_COLUMNS = "group int, cluster int, artists bigint, centre array<double>"
+
 # A curve this close to its centre is the centre, but for the error of averaging.
 _SAME_CURVE = 1e-12
 
@@ -28,7 +30,7 @@ class Shapes:
 
 
 def growth_curves(snapshots: DataFrame, first: date, last: date) -> DataFrame:
-    """The weekly `curve`, scaled to run from 0 to 1, of each artist that grew and missed no week."""
+    """The weekly `curve`, scaled from 0 to 1, of each artist that grew and missed no week."""
     weekly = snapshots.where(
         f"snapshot_date BETWEEN DATE '{first}' AND DATE '{last}'"
         f" AND datediff(snapshot_date, DATE '{first}') % 7 = 0"
@@ -54,24 +56,30 @@ def cluster_curves(curves: DataFrame, clusters: int = 4, seed: int = 1) -> Shape
 
     while True:
         centres = _centres(grouped)
-        # At most `clusters` rows.
-        centre_table = literal_frame(
-            curves.sparkSession, centres, "group int, cluster int, artists bigint, centre array<double>"
-        )
-        members = grouped.join(F.broadcast(centre_table), "group").withColumn("distance", F.expr(_DISTANCE))
+        centre_table = literal_frame(curves.sparkSession, centres, _CENTRE_COLUMNS)
+        # The broadcast holds one row per cluster.
+        members = grouped.join(F.broadcast(centre_table), "group")
+        members = members.selectExpr("artist_id", "cluster", f"{_DISTANCE} AS distance", "curve")
         unused = set(range(clusters)) - {centre["group"] for centre in centres}
-        outlier = unused and members.orderBy(F.desc("distance"), "artist_id").first()
-        if not outlier or outlier.distance < _SAME_CURVE:
-            return Shapes(members.select("artist_id", "cluster", "distance"), centre_table.drop("group"))
+        misfit = _worst_fitting_curve(members) if unused else None
+        if misfit is None:
+            return Shapes(members.drop("curve"), centre_table.drop("group"))
         # K-means can leave a cluster empty; the worst-fitting curve then founds it anew.
-        moved = F.when(F.col("curve") == F.lit(outlier.curve), min(unused)).otherwise(F.col("group"))
-        grouped = grouped.withColumn("group", moved)
+        is_misfit = F.col("curve") == F.lit(misfit)
+        regrouped = F.when(is_misfit, min(unused)).otherwise(F.col("group"))
+        grouped = grouped.withColumn("group", regrouped)
 
 
 def _centres(grouped: DataFrame) -> list[dict]:
-    """The size and mean curve of each group, with its number by ascending area under that curve."""
-    rows = aggregate(
-        grouped, ["group"], artists="count(*)", centre=vector_to_array(Summarizer.mean(F.col("features")))
-    ).collect()
+    """The size and mean curve of each group, numbered by ascending area under that curve."""
+    mean_curve = vector_to_array(Summarizer.mean(F.col("features")))
+    rows = aggregate(grouped, ["group"], artists="count(*)", centre=mean_curve).collect()
     in_order = sorted(rows, key=lambda row: (sum(row.centre), row.centre))
     return [{**row.asDict(), "cluster": number} for number, row in enumerate(in_order, 1)]
+
+
+def _worst_fitting_curve(members: DataFrame) -> list[float] | None:
+    """The curve farthest from its centre; None if every curve is its centre."""
+    off_centre = members.where(F.col("distance") > _SAME_CURVE)
+    worst = off_centre.orderBy(F.desc("distance"), "artist_id").first()
+    return worst.curve if worst else None

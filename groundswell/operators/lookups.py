@@ -46,7 +46,8 @@ def lookup_profiles(requests: DataFrame, profile: DataFrame) -> DataFrame:
         f"coalesce(weeks_tracked, 0) < {MIN_TREND_WEEKS} AS insufficient_data",
     )
     asked = requests.where("route = 'profile'").selectExpr("request_id", "slug AS requested_slug")
-    return _resolve_slugs(asked.distinct(), answers).select("request_id", "status", *answers.columns)
+    resolved = _resolve_slugs(asked.distinct(), answers)
+    return resolved.select("request_id", "status", *answers.columns)
 
 
 def _lookup_lists(

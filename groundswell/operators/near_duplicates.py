@@ -1,5 +1,7 @@
 """Artists with nearly the same name, which the exact duplicate merge does not catch."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from groundswell.functions.names import trigram_score, trigrams
@@ -16,6 +18,9 @@ MIN_SCORE = 0.7
 HASHES_PER_BAND = 6
 BANDS = 40
 
+# Bands computed in one row. More would make the aggregate too wide for code generation.
+_BANDS_PER_ROW = 4
+
 
 def near_duplicate_names(artists: DataFrame) -> DataFrame:
     """Pairs of artists with different name keys and a trigram score of at least `MIN_SCORE`.
@@ -23,12 +28,12 @@ def near_duplicate_names(artists: DataFrame) -> DataFrame:
     MinHash buckets propose the pairs and the exact score decides, so every reported pair is true
     and under 1% of the true pairs are expected to be missed. Namesakes are compared as one name.
     """
-    named = materialize(normalize_names(artists, "name").select("id", "name_key", "name_norm"))
+    named = normalize_names(artists, "name")
+    distinct_names = aggregate(named, ["name_key", "name_norm"], name_id="min(id)")
     names = materialize(
-        aggregate(named, ["name_key", "name_norm"], name_id="min(id)")
-        .select("name_id", "name_key", trigrams("name_norm").alias("grams"))
+        distinct_names.select("name_id", "name_key", trigrams("name_norm").alias("grams"))
     )
-    pairs = _candidates(names.where("size(grams) > 0"))
+    pairs = _candidates(names)
     for side, other in (("a", "b"), ("b", "a")):
         details = names.toDF(side, f"{side}_key", f"{side}_grams")
         pairs = lookup_join(pairs, details, [side], spread_by=[other])
@@ -36,21 +41,33 @@ def near_duplicate_names(artists: DataFrame) -> DataFrame:
     pairs = materialize(scored.where(f"score >= {MIN_SCORE}D"))
     for side in ("a", "b"):
         bearers = named.selectExpr(f"name_key AS {side}_key", f"id AS {side}")
-        pairs = tiled_join(pairs, bearers, f"{side}_key", ", ".join(pairs.columns), side)
-    return pairs.selectExpr("least(a, b) AS artist_id", "greatest(a, b) AS other_artist_id", "score")
+        pairs = tiled_join(pairs, bearers, f"{side}_key", pairs.columns, [side])
+    return pairs.selectExpr(
+        "least(a, b) AS artist_id", "greatest(a, b) AS other_artist_id", "score"
+    )
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    """The distinct pairs of name ids, `a` below `b`, that agree on all hashes of some band."""
-    min_hashes = ", ".join(
-        f"array_min(transform(codes, code -> xxhash64(code + band * {HASHES_PER_BAND} + {index})))"
-        for index in range(HASHES_PER_BAND)
+def _buckets(names: DataFrame) -> DataFrame:
+    """Each name's `bucket` in every band: a hash of its least trigram hashes there."""
+    hashed = (
+        names.repartition(shuffle_partitions(names.sparkSession), "name_id")
+        .selectExpr("name_id", "explode(grams) AS gram")
+        .selectExpr("*", f"explode(sequence(1, {BANDS // _BANDS_PER_ROW})) AS row")
+        .selectExpr("name_id", "row", "xxhash64(gram, row) AS code")
     )
-    buckets = materialize(
-        names.selectExpr("name_id", "transform(grams, gram -> shiftright(xxhash64(gram), 1)) AS codes")
-        .repartition(shuffle_partitions(names.sparkSession), "name_id")
-        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("name_id", f"xxhash64({min_hashes}) AS bucket")
+    seeds = range(_BANDS_PER_ROW * HASHES_PER_BAND)
+    least = {f"least{seed}": f"min(xxhash64(code, {seed}))" for seed in seeds}
+    bands = (f"xxhash64({', '.join(band)})" for band in batched(least, HASHES_PER_BAND))
+    return aggregate(hashed, ["name_id", "row"], **least).selectExpr(
+        "name_id", f"explode(array({', '.join(bands)})) AS bucket"
     )
-    matches = tiled_join(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), "bucket", "a", "b")
+
+
+def _candidates(names: DataFrame) -> DataFrame:
+    """The distinct pairs of name ids, `a` below `b`, that share a bucket."""
+    buckets = materialize(_buckets(names))
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = materialize(lookup_join(buckets, shared, ["bucket"], spread_by=["name_id"]))
+    left, right = (members.withColumnRenamed("name_id", side) for side in ("a", "b"))
+    matches = tiled_join(left, right, "bucket", ["a"], ["b"])
     return materialize(matches.where("a < b").select("a", "b").distinct())

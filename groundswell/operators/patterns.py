@@ -27,8 +27,9 @@ def growth_patterns(snapshots: DataFrame, min_weeks: int) -> DataFrame:
         f"""7D * (listeners - lag(listeners) OVER {BY_DATE})
             / datediff(snapshot_date, lag(snapshot_date) OVER {BY_DATE}) AS pace""",
     ).where("pace IS NOT NULL")
+    by_date = "sort_array(collect_list(struct(snapshot_date, pace)))"
     artists = (
-        aggregate(steps, ["artist_id"], steps="sort_array(collect_list(struct(snapshot_date, pace)))")
+        aggregate(steps, ["artist_id"], steps=by_date)
         .where(f"size(steps) + 1 >= {min_weeks}")
         .selectExpr("*", "reverse(steps.pace) AS newest", "sort_array(steps.pace) AS sorted")
         .withColumn("median_pace", sorted_percentile("sorted", 50))

@@ -1,16 +1,18 @@
 """The one-row-per-artist models.
 
 `facts` is `series.artist_history` joined to `public_names`: one row per snapshotted artist.
+`genre_facts` also has the columns of `genres.artist_genres`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions import names
 from groundswell.operators.keyed import aggregate
-from groundswell.operators.ranking import with_percent_ranks
-from groundswell.operators.series import in_window
-from groundswell.sources.scratch import materialize
+from groundswell.operators.ranking import Ranks, percent_ranks
+from groundswell.session import concurrently
 
 
 def normalize_names(frame: DataFrame, name: str) -> DataFrame:
@@ -47,16 +49,15 @@ def artist_chart_position(artists: DataFrame, positions: DataFrame) -> DataFrame
     return artists.select("artist_id", "artist_name", "mbid").join(positions, "artist_id", "left")
 
 
-def with_listener_percentile(facts: DataFrame) -> DataFrame:
-    """Add where each artist's newest count stands among all artists, hidden ones included."""
-    audience = facts.withColumn("audience", F.col("lifetime.latest_listeners"))
-    ranked = with_percent_ranks(audience, "audience", "artist_id", listener_percentile="'all'")
-    return ranked.drop("audience")
+def _listener_percentiles(facts: DataFrame) -> Ranks:
+    """Where each newest count stands among all artists, hidden ones included."""
+    return percent_ranks(facts, "lifetime.latest_listeners", listener_percentile="'all'")
 
 
-def artist_base(ranked_facts: DataFrame) -> DataFrame:
-    """Each artist's names and whole history, from `with_listener_percentile`."""
-    return ranked_facts.selectExpr(
+def artist_base(facts: DataFrame) -> DataFrame:
+    """Each artist's names, whole history and listener percentile."""
+    ranked = _listener_percentiles(facts).add_to(facts, "artist_id")
+    return ranked.selectExpr(
         "artist_id",
         "artist_name",
         "display_name",
@@ -97,44 +98,34 @@ def artist_growth_summary(facts: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def artist_profile(
-    facts: DataFrame, ranked_facts: DataFrame, positions: DataFrame, artist_genres: DataFrame
-) -> DataFrame:
-    """Each artist's identity, genres, `series` growth, and growth rank in its band and genre.
-
-    The ranks are worked out on a few narrow columns of `facts` and then joined to the rest.
-    """
-    peers = (
-        in_window(facts, "series")
-        .select("artist_id", "size_band", "total_pct_growth")
-        .join(artist_genres, "artist_id", "left")
-    )
-    peer_ranks = with_percent_ranks(
-        materialize(peers),
-        "total_pct_growth",
-        "artist_id",
+def artist_profile(genre_facts: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each artist's identity, genres, `series` growth, and growth rank in its band and genre."""
+    peer_growth_ranks = partial(
+        percent_ranks,
+        genre_facts,
+        "series.total_pct_growth",
         pct_rank_in_size_band="size_band",
         pct_rank_in_genre="primary_genre",
-    ).drop("size_band", "total_pct_growth")
-    return (
-        ranked_facts.join(peer_ranks, "artist_id")
-        .join(positions, "artist_id", "left")
-        .selectExpr(
-            "artist_id",
-            "display_name",
-            "mbid",
-            "name_norm",
-            "slug",
-            "is_display_safe",
-            "min_page",
-            "global_rank",
-            "size_band",
-            "size_band_sort",
-            "listener_percentile",
-            "coalesce(genres, array()) AS genres",
-            "primary_genre",
-            "series.*",
-            "pct_rank_in_size_band",
-            "pct_rank_in_genre",
-        )
+    )
+    rankings = (partial(_listener_percentiles, genre_facts), peer_growth_ranks)
+    ranked = genre_facts
+    for ranks in concurrently(genre_facts.sparkSession, rankings):
+        ranked = ranks.add_to(ranked, "artist_id")
+    return ranked.join(positions, "artist_id", "left").selectExpr(
+        "artist_id",
+        "display_name",
+        "mbid",
+        "name_norm",
+        "slug",
+        "is_display_safe",
+        "min_page",
+        "global_rank",
+        "size_band",
+        "size_band_sort",
+        "listener_percentile",
+        "coalesce(genres, array()) AS genres",
+        "primary_genre",
+        "series.*",
+        "pct_rank_in_size_band",
+        "pct_rank_in_genre",
     )

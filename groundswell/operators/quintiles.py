@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from groundswell.functions.numeric import round_computed
 from groundswell.operators.keyed import aggregate, union_all

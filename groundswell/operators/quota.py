@@ -9,6 +9,7 @@ from groundswell.operators.keyed import aggregate
 from groundswell.operators.skew import lookup_join
 from groundswell.operators.validation import ROUTES, SLUG_ROUTES, validate_requests
 from groundswell.settings import Quota
+from groundswell.sources.scratch import materialize
 
 
 def with_hits(requests: DataFrame, client: str, window_seconds: int) -> DataFrame:
@@ -25,7 +26,9 @@ def with_hits(requests: DataFrame, client: str, window_seconds: int) -> DataFram
         .selectExpr("*", f"unix_micros(ts) + if(change > 0, 0, {window}L) AS moment")
         .selectExpr("*", f"moment - pmod(moment, {window}L) AS slot")
     )
-    in_slot = f"PARTITION BY {client}, slot ORDER BY moment, change, request_id ROWS"
+    # The leading hash lets the sort compare numbers instead of the clients' text.
+    in_slot = f"""PARTITION BY xxhash64({client}, slot), {client}, slot
+                  ORDER BY moment, change, request_id ROWS"""
     hits = f"""
         count_if(change < 0) OVER ({in_slot} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
         + sum(change) OVER ({in_slot} UNBOUNDED PRECEDING)"""
@@ -55,16 +58,19 @@ def replay_statuses(requests: DataFrame, artists: DataFrame, quota: Quota) -> Da
 
     `artists` has one row per `artist_id` that the API knows.
     """
-    known = artists.selectExpr("artist_id", "true AS is_known")
-    checked = lookup_join(validate_requests(requests), known, ["artist_id"], ["request_id"], "left")
+    checked = validate_requests(requests).withColumn("address", client_address())
+    narrow = checked.selectExpr(
+        "request_id", "address", "ts", "route", "artist_id", "reason IS NULL AS is_valid"
+    )
+    known = materialize(artists.selectExpr("artist_id", "true AS is_known"))
     unthrottled_status = f"""
-        CASE WHEN reason IS NOT NULL THEN 400
+        CASE WHEN NOT is_valid THEN 400
              WHEN route NOT IN {ROUTES} OR (route IN {SLUG_ROUTES} AND is_known IS NULL) THEN 404
              ELSE 200
         END AS status"""
-    calls = checked.select(
-        "request_id", client_address().alias("address"), "ts", "route", F.expr(unthrottled_status)
-    ).distinct()
+    calls = lookup_join(
+        narrow.distinct(), known, ["artist_id"], ["request_id"], "left", keys_like=narrow
+    ).selectExpr("request_id", "address", "ts", "route", unthrottled_status)
     answered = with_hits(calls, "address", quota.window_seconds).withColumns(
         {
             "request_date": utc_date("ts"),

@@ -1,6 +1,7 @@
 """Exact ranks and percentiles that never sort a whole table or group in one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.numeric import exact_ratio
 from groundswell.operators.keyed import aggregate
-from groundswell.operators.skew import lookup_join
+from groundswell.operators.skew import PIECES_PER_TASK, lookup_join
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import materialize
 
@@ -40,9 +41,8 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> N
     return Numbered(placed.withColumn(name, F.expr(position)), offsets[-1])
 
 
-def with_fresh_ids(rows: DataFrame, stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Give the rows an `id` that continues, in the given order, from the greatest stored one."""
-    last_id = stored.selectExpr("greatest(max(id), 0)").first()[0]
+def with_fresh_ids(rows: DataFrame, last_id: int, order: Sequence[Column | str]) -> DataFrame:
+    """Give the rows an `id` that counts on from `last_id`, in the given order."""
     return number_rows(rows, order, "id").frame.withColumn("id", F.expr(f"id + {last_id}"))
 
 
@@ -73,10 +73,8 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: str, limit: int
     return frame.withColumn("rank", F.expr(rank)).where(f"rank <= {limit}")
 
 
-def _histogram(
-    frame: DataFrame, group: Sequence[str], value: str, keep_bucket: str = "true"
-) -> DataFrame:
-    """One row per group and distinct value, with its place in the group's sort order.
+def _histogram(frame: DataFrame, group: Sequence[str], keep_bucket: str = "true") -> DataFrame:
+    """One row per group and distinct `_value`, with its place in the group's sort order.
 
     `copies` counts the value, `below` all smaller ones, `population` the group's non-null values
     and `group_rows` its rows. Ties are collapsed before the shuffle. The distinct values are then
@@ -84,24 +82,27 @@ def _histogram(
     sorted by itself. Only the bucket totals of a group meet in one task, and the range of a
     double bounds their number.
     """
-    resolution = min(max(shuffle_partitions(frame.sparkSession), 16), 1024)
-    bucket = f"coalesce(int(signum({value}) * log1p(abs(double({value}))) * {resolution}), 0)"
-    values = aggregate(frame, [*group, value], occurrences="count(*)").selectExpr(
-        "*", f"if({value} IS NULL, 0, occurrences) AS copies", f"{bucket} AS bucket"
+    resolution = min(PIECES_PER_TASK * shuffle_partitions(frame.sparkSession), 4096)
+    bucket = f"coalesce(int(signum(_value) * log1p(abs(_value * 1e9)) * {resolution}), 0)"
+    values = aggregate(frame, [*group, "_value"], occurrences="count(*)").selectExpr(
+        "*", "if(_value IS NULL, 0, occurrences) AS copies", f"{bucket} AS bucket"
     )
     in_group = f"PARTITION BY {', '.join(group)}"
+    from_start = f"{in_group} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    up_to_bucket, whole_group = f"{from_start} CURRENT ROW", f"{from_start} UNBOUNDED FOLLOWING"
     buckets = aggregate(
         values, [*group, "bucket"], bucket_size="sum(copies)", bucket_rows="sum(occurrences)"
     ).selectExpr(
         "*",
-        f"sum(bucket_size) OVER ({in_group} ORDER BY bucket) - bucket_size AS bucket_start",
-        f"sum(bucket_size) OVER ({in_group}) AS population",
-        f"sum(bucket_rows) OVER ({in_group}) AS group_rows",
+        f"sum(bucket_size) OVER ({up_to_bucket}) - bucket_size AS bucket_start",
+        f"sum(bucket_size) OVER ({whole_group}) AS population",
+        f"sum(bucket_rows) OVER ({whole_group}) AS group_rows",
     )
-    so_far = f"sum(copies) OVER ({in_group}, bucket ORDER BY {value} ROWS UNBOUNDED PRECEDING)"
-    return values.join(buckets.where(keep_bucket), [*group, "bucket"]).selectExpr(
+    so_far = f"sum(copies) OVER ({in_group}, bucket ORDER BY _value ROWS UNBOUNDED PRECEDING)"
+    placed = values.join(buckets.where(keep_bucket).hint("shuffle_hash"), [*group, "bucket"])
+    return placed.selectExpr(
         *group,
-        value,
+        "_value",
         "copies",
         f"bucket_start + {so_far} - copies AS below",
         "population",
@@ -131,7 +132,7 @@ def exact_percentiles(
         for up in (False, True)
     )
     values = frame.select(*group, value).toDF(*group, "_value")
-    histogram = _histogram(values, group, "_value", f"population = 0 OR {wanted}")
+    histogram = _histogram(values, group, f"population = 0 OR {wanted}")
     columns = {}
     for name, percentile in percentiles.items():
         lower, upper = (value_at(position(percentile, up)) for up in (False, True))
@@ -140,31 +141,51 @@ def exact_percentiles(
     return aggregate(histogram, group, group_rows="max(group_rows)", **columns)
 
 
-def with_percent_ranks(frame: DataFrame, value: str, row_id: str, **cohorts: str) -> DataFrame:
-    """Add the share of the other cohort members with a smaller `value`, to four decimals.
+@dataclass(frozen=True)
+class Ranks:
+    """The rank of every distinct value in one or more groupings of a population."""
+
+    population: DataFrame
+    value: str
+    cohorts: Mapping[str, str]
+    table: DataFrame
+
+    def add_to(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add a rank column per grouping to rows of the population."""
+        ranked = rows
+        for name, cohort in self.cohorts.items():
+            key = {"_cohort": F.expr(cohort), "_value": F.expr(self.value)}
+            ranked = lookup_join(
+                ranked.withColumns(key),
+                self.table.where(f"_ranking = '{name}'").selectExpr(*key, f"_rank AS {name}"),
+                list(key),
+                spread_by=[row_id],
+                how="left",
+                keys_like=self.population.withColumns(key),
+            )
+        return ranked.selectExpr(*rows.columns, *self.cohorts)
+
 
-    Each keyword names a new column and gives the SQL text expression of the row's cohort. Rows
+def percent_ranks(population: DataFrame, value: str, **cohorts: str) -> Ranks:
+    """Rank by the share of the other cohort members with a smaller `value`, to four decimals.
+
+    Each keyword names a rank column and gives the SQL text expression of a row's cohort. Rows
     with a null value or cohort take no part and get null. A lone member gets 0.
     """
     share = exact_ratio("below", "greatest(population - 1, 1)", places=4)
-    return _with_ranks(frame, value, row_id, cohorts, share)
+    return _ranks(population, value, cohorts, share)
 
 
-def with_mid_ranks(frame: DataFrame, value: str, row_id: str, **cohorts: str) -> DataFrame:
-    """Like `with_percent_ranks`, but add ranks from 1 in which ties share their mean."""
-    return _with_ranks(frame, value, row_id, cohorts, F.expr("below + (copies + 1) / 2"))
+def mid_ranks(population: DataFrame, value: str, **cohorts: str) -> Ranks:
+    """Like `percent_ranks`, but with ranks from 1 in which ties share their mean."""
+    return _ranks(population, value, cohorts, F.expr("below + (copies + 1) / 2"))
 
 
-def _with_ranks(
-    frame: DataFrame, value: str, row_id: str, cohorts: Mapping[str, str], rank: Column
-) -> DataFrame:
+def _ranks(population: DataFrame, value: str, cohorts: Mapping[str, str], rank: Column) -> Ranks:
     rankings = ", ".join(f"'{name}', {cohort}" for name, cohort in cohorts.items())
-    entries = frame.selectExpr(value, f"explode(map({rankings})) AS (_ranking, _cohort)")
-    histogram = _histogram(entries.dropna(), ["_ranking", "_cohort"], value)
-    columns = frame.columns
-    for name, cohort in cohorts.items():
-        ranks = histogram.where(f"_ranking = '{name}'").select("_cohort", value, rank.alias(name))
-        frame = lookup_join(
-            frame.withColumn("_cohort", F.expr(cohort)), ranks, ["_cohort", value], [row_id], "left"
-        )
-    return frame.selectExpr(*columns, *cohorts)
+    entries = population.selectExpr(
+        f"{value} AS _value", f"explode(map({rankings})) AS (_ranking, _cohort)"
+    )
+    histogram = _histogram(entries.dropna(), ["_ranking", "_cohort"])
+    table = materialize(histogram.select("_ranking", "_cohort", "_value", rank.alias("_rank")))
+    return Ranks(population, value, cohorts, table)

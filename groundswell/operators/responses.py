@@ -3,7 +3,7 @@
 The landing log has one row per HTTP attempt. Rows with the same `seq` are copies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.names import name_key, strip_white_space
@@ -56,49 +56,60 @@ NON_GENRE_TAGS = (
 
 GENRE_LIMIT = 100
 
-# Body schemas. Every leaf is text, because numbers come quoted, bare or as junk. List entries
-# stay text at first, so that one malformed entry does not take the whole list with it.
-_ENVELOPE = "array<struct<error: string, end_marker: string>>"
-_INFO_BODY = "artist struct<stats: struct<listeners: string, playcount: string>>"
-_TAGS_BODY = "tags struct<tag: array<string>>"
-_LIST_BODY = ", ".join(
-    f"{field} struct<artist: array<string>>" for field in sorted(set(LIST_FIELDS.values()))
-)
-_ENTRY = "name string, mbid string, match string, `@attr` struct<rank: string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Body schemas. Every leaf is text, because numbers come quoted, bare or as junk.
+_INFO_BODY = "artist struct<stats struct<listeners string, playcount string>>"
+_TAGS_BODY = "tags struct<tag array<string>>"
+_ENTRY = "struct<name string, mbid string, match string, `@attr` struct<rank string>>"
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'unparsed')"""
 
 _REQUEST = ("method", "run_date", "artist_id", "lookup", "subject", "page")
 
 
-def _parsed(frame: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
-    """Add parsed JSON. Exploding it keeps later filters from parsing the text once more each."""
-    return frame.withColumn(name, F.explode(F.array(F.from_json(text, schema, _STRICT_JSON))))
+def _list_body(entry: str) -> str:
+    fields = sorted(set(LIST_FIELDS.values()))
+    return ", ".join(f"{field} struct<artist array<{entry}>>" for field in fields)
+
+
+def _evaluated_once(frame: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly SQL value. Exploding it keeps later filters from each computing it again."""
+    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add each attempt's `outcome` (ok, not_found, transient or fatal) and its `api_error`.
+def _with_object(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add the SQL `text` parsed as JSON; null unless it is one whole object that fits `fields`.
 
-    Spark's JSON reader ignores whatever follows the first value. So the body is read as the first
-    item of an array, and counts as one whole object only if the second and last item is a marker.
+    Spark's JSON reader ignores whatever follows the first value. So the text is read as the first
+    item of an array, and counts as whole only if the second and last item is a marker.
     """
-    marked = F.expr("""concat('[', body, ',{"end_marker":', xxhash64(body), '}]')""")
-    is_whole = """coalesce(size(envelope) = 2 AND envelope[0] IS NOT NULL
-                           AND envelope[1].end_marker = string(xxhash64(body)), false)"""
-    return (
-        _parsed(responses, "envelope", marked, _ENVELOPE)
-        .selectExpr("*", f"{is_whole} AS is_whole")
-        .selectExpr("*", "if(is_whole, envelope[0].error, NULL) AS api_error")
-        .selectExpr(
-            *responses.columns,
-            "api_error",
-            f"""CASE WHEN http_status IS NULL OR http_status IN {TRANSIENT_STATUSES} THEN 'transient'
-                     WHEN http_status >= 400 OR NOT is_whole THEN 'fatal'
-                     WHEN api_error IS NULL THEN 'ok'
-                     WHEN api_error = '{NOT_FOUND}' THEN 'not_found'
-                     WHEN api_error IN {tuple(map(str, TRANSIENT_ERRORS))} THEN 'transient'
-                     ELSE 'fatal'
-                END AS outcome""",
-        )
+    marked = f"""concat('{{"items":[', {text}, ',{{"end_marker":', xxhash64({text}), '}}]}}')"""
+    schema = f"items array<struct<{fields}, end_marker string>>, unparsed string"
+    is_whole = f"""wrapped.unparsed IS NULL AND size(wrapped.items) = 2
+                   AND wrapped.items[1].end_marker = string(xxhash64({text}))"""
+    wrapped = _evaluated_once(frame, "wrapped", f"from_json({marked}, '{schema}', {_STRICT_JSON})")
+    return wrapped.selectExpr(*frame.columns, f"if({is_whole}, wrapped.items[0], NULL) AS {name}")
+
+
+def with_outcome(responses: DataFrame, body_fields: str | None = None) -> DataFrame:
+    """Add each attempt's `outcome` (ok, not_found, transient or fatal), `api_error` and `payload`.
+
+    The payload holds the `body_fields`, given as DDL, and is null if the body does not fit them.
+    Only such bodies are parsed a second time, to tell an odd shape from broken JSON.
+    """
+    fields = ", ".join(filter(None, ["error string", body_fields]))
+    typed = _with_object(responses, "payload", "body", fields)
+    parsed = _with_object(typed, "misfit", "if(payload IS NULL, body, NULL)", "error string")
+    error = "coalesce(payload.error, misfit.error)"
+    return parsed.selectExpr(
+        *typed.columns,
+        f"{error} AS api_error",
+        f"""CASE WHEN http_status IS NULL OR http_status IN {TRANSIENT_STATUSES} THEN 'transient'
+                 WHEN http_status >= 400 OR (payload IS NULL AND misfit IS NULL) THEN 'fatal'
+                 WHEN {error} IS NULL THEN 'ok'
+                 WHEN {error} = '{NOT_FOUND}' THEN 'not_found'
+                 WHEN {error} IN {tuple(map(str, TRANSIENT_ERRORS))} THEN 'transient'
+                 ELSE 'fatal'
+            END AS outcome""",
     )
 
 
@@ -144,9 +155,9 @@ def counter_answers(responses: DataFrame) -> DataFrame:
     proves nothing. 'unreadable' rows keep their body for inspection. Failures that the next run
     will simply retry are left out.
     """
-    answered = with_outcome(responses.where(f"method = '{ARTIST_INFO}'"))
+    answered = with_outcome(responses.where(f"method = '{ARTIST_INFO}'"), _INFO_BODY)
     counters = {
-        name: parse_digits(f"info.artist.stats.{name}", max_digits=18)
+        name: parse_digits(f"if(outcome = 'ok', payload.artist.stats.{name}, NULL)", max_digits=18)
         for name in ("listeners", "playcount")
     }
     verdict = """
@@ -155,8 +166,7 @@ def counter_answers(responses: DataFrame) -> DataFrame:
              WHEN outcome IN ('ok', 'fatal') THEN 'unreadable'
         END"""
     return (
-        _parsed(answered, "info", F.expr("if(outcome = 'ok', body, NULL)"), _INFO_BODY)
-        .withColumns(counters)
+        answered.withColumns(counters)
         .withColumn("verdict", F.expr(verdict))
         .where("verdict IS NOT NULL")
         .selectExpr(
@@ -178,16 +188,17 @@ def list_entries(responses: DataFrame) -> DataFrame:
     `list_rank` and `match` are null where the entry has none or an unusable one. `source_id` is
     the artist that a similarity list is about.
     """
-    lists = with_outcome(responses.where(f"method IN {tuple(LIST_FIELDS)}")).where("outcome = 'ok'")
-    cases = " ".join(f"WHEN '{m}' THEN list.{field}.artist" for m, field in LIST_FIELDS.items())
-    texts = _parsed(lists, "list", "body", _LIST_BODY).selectExpr(
-        "seq",
-        "method",
-        "run_date",
-        "artist_id AS source_id",
-        "subject",
-        "page",
-        f"posexplode(CASE method {cases} END) AS (index, text)",
+
+    def listed(body: str) -> str:
+        cases = (f"WHEN '{method}' THEN {body}.{field}" for method, field in LIST_FIELDS.items())
+        return f"(CASE method {' '.join(cases)} END).artist"
+
+    # A list that does not fit is read entry by entry, so one bad entry spares the others.
+    entry_texts = listed(f"from_json(body, '{_list_body('string')}')")
+    one_by_one = f"transform({entry_texts}, text -> from_json(text, '{_ENTRY}'))"
+    lists = with_outcome(responses.where(f"method IN {tuple(LIST_FIELDS)}"), _list_body(_ENTRY))
+    entries = lists.where("outcome = 'ok'").selectExpr(
+        "*", f"posexplode(if(payload IS NULL, {one_by_one}, {listed('payload')})) AS (index, entry)"
     )
     fields = {
         "name": F.col("entry.name"),
@@ -196,9 +207,9 @@ def list_entries(responses: DataFrame) -> DataFrame:
         "list_rank": parse_digits("entry.`@attr`.rank", max_digits=9).cast("int"),
         "match": parse_finite("entry.match"),
     }
-    entries = _parsed(texts, "entry", "text", _ENTRY).withColumns(fields)
-    request = ("method", "run_date", "source_id", "subject", "page")
-    return entries.selectExpr("seq", "index + 1 AS position", *request, *fields).distinct()
+    request = ("method", "run_date", "artist_id AS source_id", "subject", "page")
+    typed = entries.withColumns(fields)
+    return typed.selectExpr("seq", "index + 1 AS position", *request, *fields).distinct()
 
 
 def genre_vocabulary(responses: DataFrame, limit: int = GENRE_LIMIT) -> DataFrame:
@@ -206,7 +217,7 @@ def genre_vocabulary(responses: DataFrame, limit: int = GENRE_LIMIT) -> DataFram
     lists = with_outcome(responses.where(f"method = '{TOP_TAGS}'")).where("outcome = 'ok'")
     first_lists = first_per_key(lists.select("run_date", "seq", "body"), ["run_date"], ["seq"])
     tags = (
-        _parsed(first_lists, "list", "body", _TAGS_BODY)
+        first_lists.withColumn("list", F.from_json("body", _TAGS_BODY))
         .selectExpr("run_date", "posexplode(list.tags.tag) AS (index, text)")
         .withColumn("genre", strip_white_space(F.lower(F.from_json("text", _ENTRY)["name"])))
         .where(f"genre NOT IN {('', *NON_GENRE_TAGS)}")

@@ -9,7 +9,7 @@ from groundswell.functions.names import trigram_score, trigrams
 from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
-from groundswell.operators.trigrams import index_texts, similar_pairs
+from groundswell.operators.trigrams import IndexedTexts, index_texts, similar_pairs
 from groundswell.operators.validation import MAX_QUERY_LENGTH, MAX_SEARCH_RESULTS, MIN_QUERY_LENGTH
 from groundswell.sources.scratch import materialize, materialize_all
 
@@ -17,6 +17,7 @@ HIT_SCORE = Fraction(3, 10)
 SUGGESTION_SCORE = Fraction(3, 20)
 MAX_SUGGESTIONS = 5
 
+_FAIR_SCORE = Fraction(1, 5)
 _BY_POPULARITY = "latest_listeners DESC, artist_id"
 _RANKED_ON = ("artist_id", "name_norm", "latest_listeners")
 
@@ -92,15 +93,10 @@ def suggest_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
     queries, names = asked.select("query"), artists.select(*_RANKED_ON)
     prefixed = _prefix_matches(queries, names).select("query").distinct()
     unprefixed = materialize(asked.join(prefixed, "query", "left_anti"))
-    query_index, name_index = index_texts(unprefixed.select("query"), "query", names, "name_norm")
-    found = materialize(similar_pairs(query_index, name_index, HIT_SCORE).select("query").distinct())
-    loose = similar_pairs(query_index.join(found, "query", "left_anti"), name_index, SUGGESTION_SCORE)
-    best = top_per_group(loose, ["query"], f"score DESC, {_BY_POPULARITY}", MAX_SUGGESTIONS)
-    missed = materialize(
-        unprefixed.join(found, "query", "left_anti").join(
-            best.select("query", "rank", "artist_id"), "query", "left"
-        )
-    )
+    waiting, name_index = index_texts(unprefixed.select("query"), "query", names, "name_norm")
+    found = materialize(similar_pairs(waiting, name_index, HIT_SCORE).select("query").distinct())
+    best = _best_matches(waiting.without(found), name_index)
+    missed = unprefixed.join(found, "query", "left_anti").join(best, "query", "left")
     return lookup_join(missed, artists, ["artist_id"], spread_by=["query"], how="left").select(
         "query",
         F.expr("coalesce(rank, 0) AS rank"),
@@ -110,3 +106,20 @@ def suggest_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
         "latest_listeners",
         "requests",
     )
+
+
+def _best_matches(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
+    """Each query's ranked suggestions.
+
+    Weak matches are far more numerous than fair ones, and cannot displace them. So they are only
+    looked for where the fair ones do not fill the list, which gets rarer as the names grow.
+    """
+
+    def best(waiting: IndexedTexts, threshold: Fraction) -> DataFrame:
+        matches = similar_pairs(waiting, names, threshold)
+        ranked = top_per_group(matches, ["query"], f"score DESC, {_BY_POPULARITY}", MAX_SUGGESTIONS)
+        return materialize(ranked.select("query", "rank", "artist_id"))
+
+    fair = best(queries, _FAIR_SCORE)
+    filled = fair.where(f"rank = {MAX_SUGGESTIONS}").select("query")
+    return fair.join(filled, "query").unionByName(best(queries.without(filled), SUGGESTION_SCORE))

@@ -69,6 +69,7 @@ def snapshot_steps(snapshots: DataFrame, series_start: date) -> DataFrame:
         "snapshot_date",
         "listeners",
         "playcount",
+        f"DATE '{series_start}' AS series_start",
         f"lag(snapshot_date) OVER {BY_DATE} AS previous_date",
         f"lag(listeners) OVER {BY_DATE} AS previous_listeners",
         f"first(listeners) OVER {_SO_FAR} AS first_listeners",
@@ -112,20 +113,21 @@ def artist_history(steps: DataFrame) -> DataFrame:
 
     A struct is null if the artist has no snapshot in that window. `in_window` unpacks one.
     """
+    settled, in_series = "snapshot_date > first_run", "snapshot_date >= series_start"
     totals = series_endpoints(
         steps.withColumn("change", hundredths("listener_pct_change")),
-        settled_weeks="count_if(snapshot_date > first_run)",
-        settled_start="min_by(listeners, snapshot_date) FILTER (WHERE snapshot_date > first_run)",
+        settled_weeks=f"count_if({settled})",
+        settled_first=f"min_by(listeners, snapshot_date) FILTER (WHERE {settled})",
         settled_change="avg(change) FILTER (WHERE previous_date > first_run)",
-        series_weeks="count_if(week_number > 0)",
-        series_date="min(snapshot_date) FILTER (WHERE week_number = 1)",
-        series_start="max(week_one_listeners)",
-        series_change="avg(change) FILTER (WHERE week_number > 1)",
+        series_weeks=f"count_if({in_series})",
+        series_date=f"min(snapshot_date) FILTER (WHERE {in_series})",
+        series_first=f"min_by(listeners, snapshot_date) FILTER (WHERE {in_series})",
+        series_change="avg(change) FILTER (WHERE previous_date >= series_start)",
     ).withColumns(
         {
             **size_band_columns("starting_listeners"),
-            "settled_growth": percent("latest_listeners - settled_start", "settled_start"),
-            "series_growth": percent("latest_listeners - series_start", "series_start"),
+            "settled_growth": percent("latest_listeners - settled_first", "settled_first"),
+            "series_growth": percent("latest_listeners - series_first", "series_first"),
             "series_change": from_hundredths("series_change"),
         }
     )
@@ -138,9 +140,9 @@ def artist_history(steps: DataFrame) -> DataFrame:
             starting_listeners, latest_listeners, latest_playcount
         ) AS lifetime""",
         """if(settled_weeks = 0, NULL, struct(
-            settled_start AS starting_count,
+            settled_first AS starting_count,
             latest_listeners AS ending_count,
-            latest_listeners - settled_start AS total_listener_delta,
+            latest_listeners - settled_first AS total_listener_delta,
             settled_growth AS total_pct_growth,
             settled_change / 100 AS average_listener_pct,
             settled_weeks AS weeks_tracked
@@ -149,10 +151,10 @@ def artist_history(steps: DataFrame) -> DataFrame:
             series_weeks AS weeks_tracked,
             series_date AS series_start_date,
             latest_snapshot_date AS series_end_date,
-            series_start AS starting_listeners,
+            series_first AS starting_listeners,
             latest_listeners,
             latest_playcount,
-            latest_listeners - series_start AS total_listener_delta,
+            latest_listeners - series_first AS total_listener_delta,
             if(series_weeks > 1, series_growth, NULL) AS total_pct_growth,
             series_change AS avg_weekly_pct_change
         )) AS series""",

@@ -34,6 +34,13 @@ def symmetrize_edges(similarities: DataFrame) -> DataFrame:
     )
 
 
+def _links_to(similarities: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """`symmetrize_edges`, joined to one row per `similar_artist_id`."""
+    ends = similarities.selectExpr("stack(2, artist_id, similar_artist_id) AS (similar_artist_id)")
+    links = symmetrize_edges(similarities)
+    return lookup_join(links, neighbours, ["similar_artist_id"], ["artist_id"], keys_like=ends)
+
+
 def artist_similarity_network(similarities: DataFrame, artists: DataFrame) -> DataFrame:
     """The directed edges between banded `artists`, labelled by whether they cross bands."""
     sources = artists.selectExpr("artist_id", "artist_name", "size_band AS artist_size_band")
@@ -41,7 +48,8 @@ def artist_similarity_network(similarities: DataFrame, artists: DataFrame) -> Da
         "artist_id AS similar_artist_id", "size_band AS similar_artist_size_band"
     )
     edges = lookup_join(similarities, targets, ["similar_artist_id"], spread_by=["artist_id"])
-    return lookup_join(edges, sources, ["artist_id"], spread_by=["similar_name"]).selectExpr(
+    edges = lookup_join(edges, sources, ["artist_id"], ["similar_name"], keys_like=similarities)
+    return edges.selectExpr(
         "artist_id",
         "artist_name",
         "artist_size_band",
@@ -56,16 +64,11 @@ def artist_similarity_network(similarities: DataFrame, artists: DataFrame) -> Da
 def artist_neighbours(similarities: DataFrame, profile: DataFrame, limit: int) -> DataFrame:
     """Each displayable artist's `limit` closest displayable neighbours, with their figures."""
     visible = profile.where("is_display_safe")
-    candidates = lookup_join(
-        symmetrize_edges(similarities),
-        visible.selectExpr("artist_id AS similar_artist_id", *NEIGHBOUR_DETAILS),
-        ["similar_artist_id"],
-        spread_by=["artist_id"],
-    )
+    details = visible.selectExpr("artist_id AS similar_artist_id", *NEIGHBOUR_DETAILS)
     order = "similarity_score DESC, latest_listeners DESC NULLS FIRST, similar_artist_id"
     # Hidden artists lose their whole list, so that check can wait until hubs have been trimmed.
     return (
-        top_per_group(candidates, ["artist_id"], order, limit)
+        top_per_group(_links_to(similarities, details), ["artist_id"], order, limit)
         .join(visible.select("artist_id"), "artist_id")
         .selectExpr(
             "artist_id", "similar_artist_id", "similarity_score", *NEIGHBOUR_DETAILS, "rank"
@@ -77,11 +80,9 @@ def with_larger_neighbours(
     artists: DataFrame, similarities: DataFrame, bands: DataFrame
 ) -> DataFrame:
     """Add to `artists` how many distinct artists of a greater band in `bands` each is linked to."""
-    links = lookup_join(
-        symmetrize_edges(similarities),
+    links = _links_to(
+        similarities,
         bands.selectExpr("artist_id AS similar_artist_id", "size_band_sort AS neighbour_band"),
-        ["similar_artist_id"],
-        spread_by=["artist_id"],
     )
     # Counting against every band leaves one row per artist, hub or not, before the next join.
     above = (f"count_if(neighbour_band > {band})" for band in range(1, len(SIZE_BANDS) + 1))

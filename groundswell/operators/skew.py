@@ -31,10 +31,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 class SkewedRows:
-    """Rows whose join `key` may be hot. `spread_by` names columns that vary within a key."""
+    """Rows whose join `key` may be hot. `spread_by` names columns that vary within a key.
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> None:
+    Finding the hot keys takes a pass over the key columns. If the rows are costly to compute,
+    `keys_like` can give a cheaper frame in which the same keys are hot.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        spread_by: Sequence[str],
+        keys_like: DataFrame | None = None,
+    ) -> None:
         self._rows = rows
+        self._keys = rows if keys_like is None else keys_like
         self._key = list(key)
         self._key_hash = f"xxhash64({', '.join(key)})"
         self._row_hash = f"xxhash64({', '.join(spread_by)})"
@@ -43,7 +54,7 @@ class SkewedRows:
     @cached_property
     def hot_hashes(self) -> list[int]:
         """Hashes of the keys that outweigh one piece, from a single pass with a sketch."""
-        total, frequent = self._rows.selectExpr(
+        total, frequent = self._keys.selectExpr(
             "count(*)", f"approx_top_k({self._key_hash}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
         ).first()
         return [item for item, count in frequent or () if count > max(total / self._pieces, 1)]
@@ -73,38 +84,37 @@ def lookup_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """`SkewedRows.join` for rows that are joined only once."""
-    return SkewedRows(rows, key, spread_by).join(lookup, how)
+    return SkewedRows(rows, key, spread_by, keys_like).join(lookup, how)
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_identity: Sequence[str],
+    right_identity: Sequence[str],
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    Such a key has little input but much output, which adaptive execution cannot see. Its rows
-    are cut by the id columns into a grid of tiles, in proportion to its share of the output.
+    Such a key has little input but much output, which adaptive execution cannot see. So its rows
+    are cut, by the columns that identify them, into a grid with a tile for each share of output.
     """
-    tasks = shuffle_partitions(left.sparkSession)
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    sizes = aggregate(
-        sides, [key], lefts="double(count_if(is_left))", rights="double(count_if(NOT is_left))"
-    )
-    heavy = store(sizes.where(f"lefts * rights >= {MIN_PAIRS_TO_TILE}"), pairs="sum(lefts * rights)")
     join_key = [key]
-    if heavy.figures["pairs"]:
-        # Fewer than PIECES_PER_TASK * tasks keys can exceed this share, so the grid is bounded.
-        per_tile = heavy.figures["pairs"] / (PIECES_PER_TASK * tasks)
-        grid = F.broadcast(
-            heavy.frame.selectExpr("*", f"ceil(lefts * rights / {per_tile!r}D) AS tiles")
-            .where("tiles > 1")
-            .selectExpr("*", "least(ceil(sqrt(tiles * lefts / rights)), tiles) AS _height")
-            .selectExpr(key, "_height", "ceil(tiles / _height) AS _width")
+    tasks = shuffle_partitions(left.sparkSession)
+    grid = _tile_grid(left, right, key, PIECES_PER_TASK * tasks)
+    if grid is not None:
+        left = left.join(grid, key, "left").selectExpr(
+            *left.columns,
+            f"pmod(xxhash64({', '.join(left_identity)}), coalesce(_height, 1)) AS _row",
+            "explode(sequence(0, coalesce(_width, 1) - 1)) AS _column",
         )
-        left = _deal_to_tiles(left, grid, key, left_id, ("_row", "_height"), ("_column", "_width"))
-        right = _deal_to_tiles(
-            right, grid, key, right_id, ("_column", "_width"), ("_row", "_height")
+        right = right.join(grid, key, "left").selectExpr(
+            *right.columns,
+            "explode(sequence(0, coalesce(_height, 1) - 1)) AS _row",
+            f"pmod(xxhash64({', '.join(right_identity)}), coalesce(_width, 1)) AS _column",
         )
         join_key += ["_row", "_column"]
     # A fixed partition count keeps the small inputs from being coalesced into a few tasks.
@@ -112,18 +122,23 @@ def tiled_join(
     return left.join(right.hint("merge"), join_key).drop("_row", "_column")
 
 
-def _deal_to_tiles(
-    side: DataFrame,
-    grid: DataFrame,
-    key: str,
-    row_id: str,
-    own_axis: tuple[str, str],
-    other_axis: tuple[str, str],
-) -> DataFrame:
-    """Give each row one place on its own axis of the grid and every place on the other."""
-    (own, own_size), (other, other_size) = own_axis, other_axis
-    return side.join(grid, key, "left").selectExpr(
-        *side.columns,
-        f"pmod(xxhash64({row_id}), coalesce({own_size}, 1)) AS {own}",
-        f"explode(sequence(0, coalesce({other_size}, 1) - 1)) AS {other}",
+def _tile_grid(left: DataFrame, right: DataFrame, key: str, pieces: int) -> DataFrame | None:
+    """The `_height` and `_width` in tiles of each key that yields more than one of `pieces`."""
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    # Rows without a partner yield nothing, but still have to be spread to be sorted.
+    sizes = aggregate(
+        sides,
+        [key],
+        lefts="greatest(count_if(is_left), 1D)",
+        rights="greatest(count_if(NOT is_left), 1D)",
+    ).selectExpr("*", "lefts * rights AS pairs")
+    heavy = store(sizes.where(f"pairs >= {MIN_PAIRS_TO_TILE}"), pairs="sum(pairs)")
+    if not heavy.figures["pairs"]:
+        return None
+    # Fewer than `pieces` keys can each yield more than one piece, which bounds this broadcast.
+    return F.broadcast(
+        heavy.frame.selectExpr("*", f"ceil(pairs / {heavy.figures['pairs'] / pieces!r}D) AS tiles")
+        .where("tiles > 1")
+        .selectExpr("*", "least(ceil(sqrt(tiles * lefts / rights)), tiles) AS _height")
+        .selectExpr(key, "_height", "ceil(tiles / _height) AS _width")
     )

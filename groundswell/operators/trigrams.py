@@ -1,6 +1,8 @@
 """Joins on trigram similarity that do not compare every text with every other."""
 
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from groundswell.functions.names import trigrams
 from groundswell.operators.keyed import aggregate
 from groundswell.operators.skew import lookup_join, tiled_join
-from groundswell.sources.scratch import materialize, materialize_all
+from groundswell.session import concurrently, shuffle_partitions
+from groundswell.sources.scratch import materialize, store
 
-# A text's trigrams are also hashed into this many 64-bit words.
-_MASKS = range(4)
+# Trigrams are also hashed into a bit mask of these 64-bit words.
+_WORDS = ("word0", "word1", "word2", "word3")
 
 # Three code points of 21 bits each make one bigint, which is cheaper to compare than text.
 _TRIGRAM_CODE = " + ".join(
@@ -19,74 +22,104 @@ _TRIGRAM_CODE = " + ".join(
 )
 
 
+@dataclass(frozen=True)
+class IndexedTexts:
+    """Rows with the `grams` of their text, rarest first, and a bit mask of each tail of those.
+
+    `own_columns` are the columns that the rows came with. No row has more than `longest` grams.
+    """
+
+    frame: DataFrame
+    own_columns: list[str]
+    longest: int
+
+    def without(self, rows: DataFrame) -> "IndexedTexts":
+        """All but the rows that match one of `rows`."""
+        return replace(self, frame=self.frame.join(rows, rows.columns, "left_anti"))
+
+
 def index_texts(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str
-) -> tuple[DataFrame, DataFrame]:
-    """Prepare two sets of distinct rows for `similar_pairs`.
+) -> list[IndexedTexts]:
+    """Prepare two sets of distinct rows for `similar_pairs`, at any threshold.
 
-    Each row gets the trigrams of its text, ordered from the rarest to the most common over both
-    sets. Rows without trigrams, which resemble nothing, are dropped. Any subsets of the two
-    results can be paired, at any threshold.
+    Rows without trigrams, which resemble nothing, are dropped.
     """
 
     def occurrences(side: DataFrame, text: str) -> DataFrame:
         exploded = side.withColumn("trigram", F.explode(trigrams(text)))
         return exploded.selectExpr(*side.columns, f"{_TRIGRAM_CODE} AS gram")
 
-    sides = occurrences(left, left_text), occurrences(right, right_text)
-    all_grams = sides[0].select("gram").union(sides[1].select("gram"))
-    frequencies = materialize(aggregate(all_grams, ["gram"], frequency="count(*)"))
-    bit = f"int(pmod(xxhash64(gram), {64 * len(_MASKS)}))"
-    masks = {
-        f"mask{word}": f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))"
-        for word in _MASKS
-    }
-
-    def index(side: DataFrame) -> DataFrame:
-        row = side.columns[:-1]
-        counted = lookup_join(side, frequencies, ["gram"], spread_by=row)
-        grams = "sort_array(collect_list(struct(frequency, gram))).gram"
-        return aggregate(counted, row, grams=grams, **masks)
+    spark = left.sparkSession
+    sides = ((left, left_text), (right, right_text))
+    left_grams, right_grams = (occurrences(*side).select("gram") for side in sides)
+    counts = materialize(aggregate(left_grams.union(right_grams), ["gram"], frequency="count(*)"))
+
+    def index(side: DataFrame, text: str) -> IndexedTexts:
+        own = side.columns
+        spread = side.repartition(shuffle_partitions(spark), *own)
+        bit = f"int(pmod(xxhash64(gram), {64 * len(_WORDS)}))"
+        tail = f"PARTITION BY {', '.join(own)} ORDER BY frequency DESC, gram DESC"
+        mask = ", ".join(
+            f"""bit_or(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0))
+                OVER ({tail} ROWS UNBOUNDED PRECEDING) AS {word}"""
+            for number, word in enumerate(_WORDS)
+        )
+        masked = lookup_join(occurrences(spread, text), counts, ["gram"], own).selectExpr(
+            *own, f"struct(frequency, gram, struct({mask}) AS mask) AS entry"
+        )
+        texts = aggregate(masked, own, entries="sort_array(collect_list(entry))")
+        stored = store(
+            texts.selectExpr(*own, "entries.gram AS grams", "entries.mask AS masks"),
+            longest="coalesce(max(size(grams)), 0)",
+        )
+        return IndexedTexts(stored.frame, own, stored.figures["longest"])
 
-    return tuple(materialize_all(*map(index, sides)))
+    return concurrently(spark, (partial(index, *side) for side in sides))
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of `index_texts` rows whose trigram `score` is at least `threshold`, exactly.
+def similar_pairs(left: IndexedTexts, right: IndexedTexts, threshold: Fraction) -> DataFrame:
+    """All pairs of rows whose trigram `score` is at least `threshold`, exactly.
 
     Two texts that reach the threshold must share one of their rarer trigrams (prefix filtering,
-    Xiao et al. 2008), so only those are join keys. Most remaining candidates fail on arithmetic
-    alone: too few trigrams are left after the shared one, or their bit masks differ too much.
-    A pair is kept only at its first shared trigram, so no shuffle is needed to remove repeats.
+    Xiao et al. 2008), so only those are join keys. A pair counts only at its first shared trigram,
+    so no shuffle is needed to remove repeats. Nearly all other candidates fail on arithmetic
+    alone: too few trigrams follow the shared one, or the masks of these differ too much.
     """
     part, whole = threshold.as_integer_ratio()
 
-    def postings(side: DataFrame, tag: str) -> DataFrame:
+    def postings(side: IndexedTexts, other: IndexedTexts, tag: str) -> DataFrame:
         rare = f"int(size(grams) * {whole - part} div {whole}) + 1"
-        return side.selectExpr(
-            *_own_columns(side),
-            f"grams AS {tag}_grams",
-            f"size(grams) AS {tag}_size",
-            *(f"mask{word} AS {tag}_mask{word}" for word in _MASKS),
-            f"posexplode(slice(grams, 1, {rare})) AS ({tag}_at, gram)",
+        return (
+            side.frame.where(f"size(grams) * {part} <= {other.longest * whole}")
+            .selectExpr("*", f"posexplode(slice(grams, 1, {rare})) AS (place, gram)")
+            .selectExpr(
+                "gram",
+                f"size(grams) AS {tag}_size",
+                f"size(grams) - place AS {tag}_tail",
+                *(f"masks[place].{word} AS {tag}_{word}" for word in _WORDS),
+                f"grams AS {tag}_grams",
+                *side.own_columns,
+            )
         )
 
-    candidates = tiled_join(postings(left, "l"), postings(right, "r"), "gram", "l_grams", "r_grams")
-    differing = " + ".join(f"bit_count(l_mask{word} ^ r_mask{word})" for word in _MASKS)
+    candidates = tiled_join(
+        postings(left, right, "l"),
+        postings(right, left, "r"),
+        "gram",
+        left.own_columns,
+        right.own_columns,
+    )
+    differing = " + ".join(f"bit_count(l_{word} ^ r_{word})" for word in _WORDS)
     is_enough = f"* {whole + part} >= {part} * (l_size + r_size)"
     return (
-        candidates.where(f"least(l_size - l_at, r_size - r_at) {is_enough}")
-        .where(f"({differing}) * {whole + part} <= {whole - part} * (l_size + r_size)")
+        candidates.where(f"least(l_tail, r_tail) {is_enough}")
+        .where(f"shiftright(l_tail + r_tail - ({differing}), 1) {is_enough}")
         .selectExpr("*", "explode(array(array_intersect(l_grams, r_grams))) AS shared")
         .where(f"shared[0] = gram AND size(shared) {is_enough}")
         .selectExpr(
-            *_own_columns(left),
-            *_own_columns(right),
+            *left.own_columns,
+            *right.own_columns,
             "size(shared) / (l_size + r_size - size(shared)) AS score",
         )
     )
-
-
-def _own_columns(indexed: DataFrame) -> list[str]:
-    added = {"grams", *(f"mask{word}" for word in _MASKS)}
-    return [name for name in indexed.columns if name not in added]

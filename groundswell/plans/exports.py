@@ -122,7 +122,7 @@ def _leaves(value: str, path: str, data_type: DataType) -> str:
 
 
 def export_artist_pages(warehouse: Warehouse) -> DataFrame:
-    """Publish the published models as `artist_pages`, one JSON line per artist, and read it back."""
+    """Turn the published models into `artist_pages`, one JSON line per artist, and read it back."""
     pages = artist_pages(*map(warehouse.read, PAGE_MODELS))
     warehouse.commit(Replace("artist_pages", pages, file_format="json"))
     return warehouse.read("artist_pages")

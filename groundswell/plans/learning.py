@@ -95,7 +95,9 @@ def publish_growth_shapes(warehouse: Warehouse, settings: Settings, last_date: d
 def publish_communities(warehouse: Warehouse) -> DataFrame:
     """Publish each artist's scene as `communities`, and the modularity as `communities_quality`."""
     found = find_communities(similarity_links(warehouse.read("artist_similarities")))
-    quality = literal_frame(warehouse.spark, [{"modularity": found.modularity}], "modularity double")
+    quality = literal_frame(
+        warehouse.spark, [{"modularity": found.modularity}], "modularity double"
+    )
     warehouse.commit(
         Replace("communities", name_groups(warehouse.read("artists"), found.groups, "community")),
         Replace("communities_quality", quality),

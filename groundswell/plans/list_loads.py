@@ -49,10 +49,17 @@ _GENRES = _RankedLists("genre", "genres", "genre_artists")
 _COUNTRIES = _RankedLists("country", "countries", "country_artists")
 
 
-def mentions(responses: DataFrame, required: str | None = None) -> DataFrame:
-    """`list_entries` ready for `resolve_mentions`, turning down those that lack a needed field."""
+def resolve_entries(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    required: str | None = None,
+    claims: DataFrame | None = None,
+) -> Resolution:
+    """Resolve the responses' list entries, first turning down those without a `required` field."""
     reason = f"if({required} IS NULL, 'bad_{required}', NULL)" if required else "string(NULL)"
-    return list_entries(responses).withColumn("reason", F.expr(reason))
+    mentions = list_entries(responses).withColumn("reason", F.expr(reason))
+    artists, last_id = warehouse.read("artists"), warehouse.last_id("artists")
+    return resolve_mentions(mentions, artists, last_id, claims)
 
 
 def record_rejections(warehouse: Warehouse, load: str, resolution: Resolution) -> Write:
@@ -74,7 +81,7 @@ def _commit(
 
 def upsert_artists(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Create or complete the artist of every mention in any list, and record who was meant."""
-    resolution = resolve_mentions(mentions(responses), warehouse.read("artists"))
+    resolution = resolve_entries(warehouse, responses)
     meant = resolution.accepted.select(*MENTION_ORDER, "artist_id")
     writes = [warehouse.append_absent("artist_mentions", meant, MENTION_ORDER)]
     _commit(warehouse, "artists", resolution, writes, None)
@@ -92,7 +99,7 @@ def load_charts(
     wanted = responses.where(f"method = '{CHART_LIST}' AND page IS NOT NULL")
     if pages is not None:
         wanted = wanted.where(F.col("page").between(*pages))
-    resolution = resolve_mentions(mentions(wanted), warehouse.read("artists"))
+    resolution = resolve_entries(warehouse, wanted)
     positions = resolution.accepted.selectExpr(
         *MENTION_ORDER,
         "artist_id",
@@ -154,8 +161,8 @@ def _load_ranked_lists(
     new_lists, resolution = concurrently(
         warehouse.spark,
         [
-            lambda: with_fresh_ids(unknown, stored_lists, [kind]),
-            lambda: resolve_mentions(mentions(responses, "list_rank"), warehouse.read("artists")),
+            lambda: with_fresh_ids(unknown, warehouse.last_id(tables.lists), [kind]),
+            lambda: resolve_entries(warehouse, responses, required="list_rank"),
         ],
     )
     list_ids = (
@@ -200,7 +207,7 @@ def load_similar(
     lists = responses.where(f"method = '{SIMILAR_LIST}'")
     answers = resolve_lookups(lists).where("outcome = 'ok'").join(waiting, "artist_id")
     wanted = lists.join(materialize(answers.select("seq")), "seq", "left_semi")
-    resolution = resolve_mentions(mentions(wanted, "match"), warehouse.read("artists"))
+    resolution = resolve_entries(warehouse, wanted, required="match")
     edges = resolution.accepted.selectExpr(
         *MENTION_ORDER,
         "source_id AS artist_id",
@@ -213,7 +220,7 @@ def load_similar(
     )
     table = "artist_similarities"
     firsts = first_per_key(edges, NATURAL_KEYS[table], MENTION_ORDER)
-    added = with_fresh_ids(firsts, warehouse.read(table), MENTION_ORDER)
+    added = with_fresh_ids(firsts, warehouse.last_id(table), MENTION_ORDER)
     if not dry_run:
         _commit(warehouse, "similar", resolution, [Append(table, added)], marks)
     return added.drop(*MENTION_ORDER, "id", "similar_artist_id")
@@ -221,6 +228,5 @@ def load_similar(
 
 def _new_rows(warehouse: Warehouse, table: str, entries: DataFrame) -> DataFrame:
     """The first entry for each key that the table lacks, with a fresh id."""
-    stored = warehouse.read(table)
-    absent = absent_rows(stored, entries, NATURAL_KEYS[table], MENTION_ORDER)
-    return with_fresh_ids(absent, stored, MENTION_ORDER)
+    absent = absent_rows(warehouse.read(table), entries, NATURAL_KEYS[table], MENTION_ORDER)
+    return with_fresh_ids(absent, warehouse.last_id(table), MENTION_ORDER)

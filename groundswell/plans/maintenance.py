@@ -71,13 +71,35 @@ def apply_schema(warehouse: Warehouse) -> list[str]:
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small appends or upserts have scattered over many folders."""
+    """Rewrite a table that many small appends or upserts have scattered over many files.
+
+    Rebalancing gives each partition few files, yet splits a large one over many tasks.
+    """
     rows, state = warehouse.read(table), warehouse.tables[table]
+    rows = rows.hint("rebalance", *filter(None, [state.partition_by]))
     warehouse.commit(
         Replace(table, rows, partition_by=state.partition_by, file_format=state.file_format)
     )
 
 
+def unused_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
+    """The written folders that none of the newest `keep_versions` versions reads.
+
+    They are only listed. An operator may remove them at a time when no job is running.
+    """
+    used = set()
+    for version in range(max(warehouse.version - keep_versions, 0) + 1, warehouse.version + 1):
+        for state in Warehouse(warehouse.spark, warehouse.root, version).tables.values():
+            for folder in (*state.folders, *state.patches):
+                used.add(folder.rsplit("/", 1)[0] if state.partition_of(folder) else folder)
+    written = (
+        f"{warehouse.root}/{table}/{name}"
+        for table in warehouse.tables
+        for name in warehouse.files.names(f"{warehouse.root}/{table}")
+    )
+    return sorted(set(written) - used)
+
+
 def merge_duplicate_artists(warehouse: Warehouse) -> DataFrame:
     """Merge artists whose names differ only in case or outer spaces; returns who became whom.
 
@@ -162,9 +184,8 @@ def roll_up_months(warehouse: Warehouse, months: Sequence[date] | None = None) -
     else:
         starts = [month.replace(day=1) for month in months]
         fresh = month_ends(snapshots.where(F.trunc("snapshot_date", "month").isin(starts)))
-        others = (
-            warehouse.read(MONTHLY_ROLLUP) if warehouse.has(MONTHLY_ROLLUP) else month_ends(snapshots)
-        )
+        is_stored = warehouse.has(MONTHLY_ROLLUP)
+        others = warehouse.read(MONTHLY_ROLLUP) if is_stored else month_ends(snapshots)
         is_wanted = F.col("month_start").isin(starts)
         all_months = fresh.unionByName(others.where(~is_wanted).select(*fresh.columns))
         rollup = with_monthly_changes(all_months).where(is_wanted)

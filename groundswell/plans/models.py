@@ -1,8 +1,7 @@
 """The derived models, and the job that rebuilds and publishes them."""
 
-import threading
-from collections import defaultdict
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from datetime import date
 from functools import partial, wraps
 
@@ -46,15 +45,18 @@ MODEL_NAMES = (
 
 
 def _once(define: Callable[["Models"], DataFrame]) -> property:
-    """A property that is resolved on first use, once, even if several threads ask for it."""
+    """A property that is resolved on first use; all threads share that result or failure."""
     name = define.__name__
 
     @wraps(define)
     def resolve(models: "Models") -> DataFrame:
-        with models._locks[name]:
-            if name not in models._frames:
-                models._frames[name] = models._resolve(name, partial(define, models))
-            return models._frames[name]
+        own: Future[DataFrame] = Future()
+        if models._frames.setdefault(name, own) is own:
+            try:
+                own.set_result(models._resolve(name, partial(define, models)))
+            except BaseException as error:
+                own.set_exception(error)
+        return models._frames[name].result()
 
     return property(resolve)
 
@@ -66,8 +68,7 @@ class Models:
         self.tables = tables
         self.settings = settings
         self.as_of = as_of or today()
-        self._frames: dict[str, DataFrame] = {}
-        self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
+        self._frames: dict[str, Future[DataFrame]] = {}
 
     def _is_published(self, name: str) -> bool:
         return name in MODEL_NAMES and self.tables.has(name)
@@ -91,9 +92,9 @@ class Models:
         return materialize(history.join(named.drop("created_at", "name_key"), "artist_id"))
 
     @_once
-    def ranked_facts(self) -> DataFrame:
-        """`facts` with the listener percentile."""
-        return profiles.with_listener_percentile(self.facts)
+    def genre_facts(self) -> DataFrame:
+        """`facts` with each artist's genres."""
+        return materialize(self.facts.join(self.artist_genres, "artist_id", "left"))
 
     @_once
     def settled_growth(self) -> DataFrame:
@@ -106,13 +107,15 @@ class Models:
     def series_growth(self) -> DataFrame:
         """Each artist's figures from the series start: the profile without genres and ranks."""
         if self._is_published("artist_profile"):
-            return self.artist_profile.drop("genres", "primary_genre", "min_page", "global_rank")
+            return self.series_with_genres.drop("genres", "primary_genre")
         return series.in_window(self.facts, "series")
 
     @_once
     def series_with_genres(self) -> DataFrame:
         """`series_growth` with each artist's genres."""
-        return self.series_growth.join(self.artist_genres, "artist_id", "left")
+        if self._is_published("artist_profile"):
+            return self.artist_profile.drop("min_page", "global_rank")
+        return series.in_window(self.genre_facts, "series")
 
     @_once
     def chart_positions(self) -> DataFrame:
@@ -133,7 +136,7 @@ class Models:
     @_once
     def artist_base(self) -> DataFrame:
         """Names, band and whole history per artist."""
-        return profiles.artist_base(self.ranked_facts)
+        return profiles.artist_base(self.facts)
 
     @_once
     def artist_chart_position(self) -> DataFrame:
@@ -181,9 +184,7 @@ class Models:
     @_once
     def artist_profile(self) -> DataFrame:
         """All that is shown about one artist."""
-        return profiles.artist_profile(
-            self.facts, self.ranked_facts, self.chart_positions, self.artist_genres
-        )
+        return profiles.artist_profile(self.genre_facts, self.chart_positions)
 
     @_once
     def artist_search_table(self) -> DataFrame:

@@ -16,7 +16,7 @@ from groundswell.plans.models import rebuild_models
 from groundswell.plans.snapshot_load import SnapshotLoad, load_snapshots
 from groundswell.settings import Settings
 from groundswell.sources.lease import exclusive_run
-from groundswell.sources.scratch import materialize
+from groundswell.sources.scratch import materialize, scratch_scope
 from groundswell.sources.tables import read_landed
 from groundswell.sources.warehouse import Warehouse
 
@@ -64,8 +64,9 @@ def full_setup(warehouse: Warehouse, landing: str, snapshot_date: date | None =
         pending = [name for name in loads if name not in progress["finished"]]
         for name in pending:
             progress = {**progress, "finished": [*progress["finished"], name]}
-            is_last = name == pending[-1]
-            loads[name](warehouse, responses, marks={"setup": None if is_last else progress})
+            marks = {"setup": None if name == pending[-1] else progress}
+            with scratch_scope():
+                loads[name](warehouse, responses, marks=marks)
             log.info("set-up: loaded %s", name)
         return pending
 

@@ -46,9 +46,9 @@ def mark_dead(artists: DataFrame, deaths: DataFrame, how: str = "left") -> DataF
 
 def append_snapshots(warehouse: Warehouse, readings: DataFrame) -> Write:
     """The write that stores readings, none of which is stored yet, under fresh ids."""
-    columns = ("snapshot_date", "artist_id", "listeners", "playcount")
-    rows = with_fresh_ids(readings.select(*columns), warehouse.read("artist_snapshots"), columns[:2])
-    return Append("artist_snapshots", rows)
+    table, order = "artist_snapshots", ("snapshot_date", "artist_id")
+    rows = readings.select(*order, "listeners", "playcount")
+    return Append(table, with_fresh_ids(rows, warehouse.last_id(table), order))
 
 
 def set_aside_unreadable(warehouse: Warehouse, answers: DataFrame) -> Write:

@@ -99,13 +99,17 @@ def cross_band_links_vs_growth(spark: SparkSession, location: str) -> DataFrame:
 def size_growth_correlation(spark: SparkSession, location: str) -> DataFrame:
     """The rank correlation of starting audience with growth, overall and per genre."""
     return breakdowns.size_growth_correlation(
-        open_models(spark, location).series_with_genres, SETTINGS.min_weeks, SETTINGS.min_cohort_size
+        open_models(
+            spark, location
+        ).series_with_genres, SETTINGS.min_weeks, SETTINGS.min_cohort_size
     )
 
 
 def growth_patterns(spark: SparkSession, location: str) -> DataFrame:
     """Whether each artist's series shows a one-off spike, acceleration or steady growth."""
-    snapshots = series.bound_series(read(spark, location, "artist_snapshots"), SETTINGS.series_start)
+    snapshots = series.bound_series(
+        read(spark, location, "artist_snapshots"), SETTINGS.series_start
+    )
     return patterns.growth_patterns(snapshots, SETTINGS.min_weeks)
 
 

@@ -46,7 +46,7 @@ def spread_genres(spark: SparkSession, location: str) -> DataFrame:
 
 
 def artist_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """The names that shared external ids or accent variants tie together, to check before a merge."""
+    """The names that shared external ids or accent variants tie together, as merge candidates."""
     tables = open_tables(spark, location)
     artists, edges = _graph(tables)
     listed = list_entries(tables.read("api_responses")).select("name", "mbid")

@@ -22,8 +22,14 @@ def audit_duplicate_names(spark: SparkSession, location: str) -> DataFrame:
 
 def audit_coverage(spark: SparkSession, location: str) -> DataFrame:
     """How many artists the chart, genre, similarity and snapshot loads have reached."""
-    sources = ("artists", "weekly_charts", "genre_artists", "artist_similarities", "artist_snapshots")
-    return audits.coverage(*map(open_tables(spark, location).read, sources))
+    tables = open_tables(spark, location)
+    return audits.coverage(
+        tables.read("artists"),
+        tables.read("weekly_charts"),
+        tables.read("genre_artists"),
+        tables.read("artist_similarities"),
+        tables.read("artist_snapshots"),
+    )
 
 
 def audit_snapshot_gaps(spark: SparkSession, location: str) -> DataFrame:
@@ -51,7 +57,7 @@ def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Merge artists with the same name; one row per survivor with the rows it has afterwards."""
     warehouse = trial_warehouse(spark, folder)
     survivor_map = maintenance.merge_duplicate_artists(warehouse)
-    return tally(
+    counts = tally(
         "artist_id",
         stored=warehouse.read("artists").select("id"),
         merged_artists=survivor_map.select("survivor_id"),
@@ -61,7 +67,8 @@ def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
         country_rows=warehouse.read("country_artists").select("artist_id"),
         out_edges=warehouse.read("artist_similarities").select("artist_id"),
         in_edges=warehouse.read("artist_similarities").select("similar_artist_id"),
-    ).where("stored > 0").drop("stored")
+    )
+    return counts.where("stored > 0").drop("stored")
 
 
 def prune_orphan_artists(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small text files on any file system that Spark can reach."""
 
 import json
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,10 +14,10 @@ class Files:
         self._spark = spark
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        # A local file and its checksum side file could not be replaced in one step.
-        is_local = self._fs.getUri().getScheme() == "file"
-        self._raw = self._java("org.apache.hadoop.fs.RawLocalFileSystem")() if is_local else self._fs
-        if is_local:
+        self._raw = self._fs
+        if self._fs.getUri().getScheme() == "file":
+            # A local file and its checksum side file could not be replaced in one step.
+            self._raw = self._java("org.apache.hadoop.fs.RawLocalFileSystem")()
             self._raw.initialize(self._fs.getUri(), self._fs.getConf())
 
     def _java(self, name: str):
@@ -52,17 +53,20 @@ class Files:
         finally:
             stream.close()
 
-    def rename(self, source: str, target: str) -> bool:
-        """Rename a file or folder, and tell whether that worked."""
+    def _rename(self, source: str, target: str) -> bool:
         return self._raw.rename(self._path(source), self._path(target))
 
+    def move_folder(self, source: str, target: str) -> None:
+        """Rename a folder. If the target exists, the folder ends up inside it instead."""
+        self._rename(source, target)
+
     def replace_text(self, path: str, text: str) -> None:
         """Write a UTF-8 file so that readers see the old content or the new, never a part."""
         if self._raw.isDirectory(self._path(path)):
             raise IsADirectoryError(path)
         draft = f"{path}.{uuid4().hex}.draft"
         self.create_text(draft, text)
-        if not self.rename(draft, path):
+        if not self._rename(draft, path):
             # HDFS and object stores replace an existing file only when asked to.
             rename = self._java("org.apache.hadoop.fs.Options$Rename")
             options = self._spark.sparkContext._gateway.new_array(rename, 1)
@@ -105,9 +109,15 @@ class NumberedLog:
         return f"{self._folder}/{number:010}/entry.json"
 
     def last_number(self) -> int:
-        """The highest number taken; 0 if the log is empty."""
-        names = self._files.names(self._folder)
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        """The highest number taken; 0 if the log is empty. Bisects, as there are no gaps."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def read(self, number: int) -> dict:
         """The entry with this number."""
@@ -122,7 +132,7 @@ class NumberedLog:
         token = uuid4().hex
         draft = f"{self._folder}/_draft-{token}"
         self._files.create_text(f"{draft}/entry.json", json.dumps({**entry, "token": token}))
-        self._files.rename(draft, f"{self._folder}/{number:010}")
+        self._files.move_folder(draft, f"{self._folder}/{number:010}")
         return self.read(number).get("token") == token
 
     def rewrite(self, number: int, entry: dict) -> None:

@@ -13,7 +13,7 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,11 @@ from groundswell.sources.files import Files, NumberedLog
 from groundswell.sources.schemas import PARTITION_COLUMNS, SCHEMAS, STORED_TABLES, check_schema
 from groundswell.sources.tables import ParquetFolder
 
-# Upserts that may pile up on a table before the next one folds them all into its base.
+# Upserts that may pile up on a table before the next one folds them into its other rows.
 MAX_PATCHES = 8
 
+_GREATEST_ID = "greatest(max(id), 0) AS greatest_id"
+
 
 class ConcurrentChange(RuntimeError):
     """Another run committed first. Nothing of this change was published, so it can be redone."""
@@ -62,7 +64,11 @@ class Upsert(Write):
 
 @dataclass(frozen=True)
 class TableState:
-    """What the manifest records about a table. Later `patches` override earlier rows by `key`."""
+    """What the manifest records about a table.
+
+    Later `patches` override earlier rows by `key`. `last_id` is the greatest id that a stored
+    table has ever held, once that is known.
+    """
 
     schema: dict
     folders: Sequence[str] = ()
@@ -70,12 +76,18 @@ class TableState:
     partition_by: str | None = None
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
+    last_id: int | None = None
 
     def partition_of(self, folder: str) -> str | None:
         """The partition value that a folder holds; None if it may hold any."""
         column, _, value = folder.rsplit("/", 1)[-1].partition("=")
         return value if column == self.partition_by else None
 
+    @property
+    def is_wholly_partitioned(self) -> bool:
+        """Whether each folder holds one partition, which adopted files need not do."""
+        return self.partition_by is not None and all(map(self.partition_of, self.folders))
+
 
 class Warehouse:
     """One version of the tables under `root`; by default the newest.
@@ -95,6 +107,7 @@ class Warehouse:
         """Move to the given version, or to the newest."""
         self.version = self._manifests.last_number() if version is None else version
         manifest = self._manifests.read(self.version) if self.version else {}
+        self._scanned_ids: dict[str, int] = {}
         self.marks: dict[str, Any] = manifest.get("marks", {})
         self.tables = {name: TableState(**t) for name, t in manifest.get("tables", {}).items()}
 
@@ -151,6 +164,16 @@ class Warehouse:
         )
         return union_all(scan.selectExpr(*schema.names) for scan in scans)
 
+    def last_id(self, table: str) -> int:
+        """Where new ids of a stored table continue. Ids of removed rows are not given out again."""
+        if not self.has(table):
+            return 0
+        if (recorded := self.tables[table].last_id) is not None:
+            return recorded
+        if table not in self._scanned_ids:
+            (self._scanned_ids[table],) = self.read(table).selectExpr(_GREATEST_ID).first()
+        return self._scanned_ids[table]
+
     def append_absent(self, table: str, rows: DataFrame, key: Sequence[str]) -> Append:
         """The write that adds those of the rows whose key the table does not have yet."""
         stored = self.read_or_empty(table, rows.schema).select(*key)
@@ -158,48 +181,57 @@ class Warehouse:
 
     def stage(self, write: Write) -> TableState:
         """Write the rows, and return the state that the table will have once it is published."""
-        old = self.tables.get(write.table)
-        rows = write.rows
-        if write.table in SCHEMAS:
-            check_schema(write.table, rows.schema)
-            rows = rows.selectExpr(*SCHEMAS[write.table].names)
-        if old is None or isinstance(write, Replace):
-            partition_by = write.partition_by or PARTITION_COLUMNS.get(write.table)
-            schema = SCHEMAS.get(write.table, rows.schema)
-            new = TableState(schema.jsonValue(), (), write.file_format, partition_by)
-            return replace(new, folders=self._write_folders(write.table, rows, new))
+        table, rows = write.table, write.rows
+        if table in SCHEMAS:
+            check_schema(table, rows.schema)
+            rows = rows.selectExpr(*SCHEMAS[table].names)
+        state = self.tables.get(table)
+        if state is None or isinstance(write, Replace):
+            partition_by = write.partition_by or PARTITION_COLUMNS.get(table)
+            schema = SCHEMAS.get(table, rows.schema).jsonValue()
+            return self._write(table, rows, TableState(schema, (), write.file_format, partition_by))
         if isinstance(write, Upsert):
-            return self._stage_upsert(write.table, rows, write.key)
-        written = self._write_folders(write.table, rows, old)
-        kept = old.folders
+            return self._stage_upsert(table, rows, write.key)
         if isinstance(write, ReplacePartitions):
-            if not all(map(old.partition_of, kept)):
-                raise ValueError(f"{write.table} is not wholly laid out in partitions")
-            replaced = set(map(old.partition_of, written))
-            kept = [folder for folder in kept if old.partition_of(folder) not in replaced]
-        return replace(old, folders=[*kept, *written])
+            if state.patches or not state.is_wholly_partitioned:
+                raise ValueError(f"{table} is not wholly laid out in partitions")
+            return self._write_partitions(table, rows, state)
+        added = self._write(table, rows, state)
+        return replace(added, folders=[*state.folders, *added.folders])
 
     def _stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> TableState:
-        old = self.tables[table]
-        if len(old.patches) < MAX_PATCHES:
-            patch = self._write_folders(table, rows, replace(old, partition_by=None))
-            return replace(old, key=key, patches=[*old.patches, *patch])
-        folded = overlay(self.read(table), rows, key)
-        return replace(old, folders=self._write_folders(table, folded, old), patches=())
-
-    def _write_folders(self, table: str, rows: DataFrame, layout: TableState) -> list[str]:
+        state = self.tables[table]
+        patch = self._write(table, rows, replace(state, partition_by=None))
+        patches = [*state.patches, *patch.folders]
+        patched = replace(state, key=key, patches=patches, last_id=patch.last_id)
+        if len(patches) <= MAX_PATCHES:
+            return patched
+        folded, unpatched = self.read_state(patched), replace(patched, patches=())
+        if not state.is_wholly_partitioned:
+            return self._write(table, folded, unpatched)
+        (touched,) = self._scan(state, patches).select(F.collect_set(state.partition_by)).first()
+        is_touched = F.col(state.partition_by).isin(touched)
+        return self._write_partitions(table, folded.where(is_touched), unpatched)
+
+    def _write_partitions(self, table: str, rows: DataFrame, state: TableState) -> TableState:
+        written = self._write(table, rows, state)
+        replaced = set(map(state.partition_of, written.folders))
+        kept = [folder for folder in state.folders if state.partition_of(folder) not in replaced]
+        return replace(written, folders=[*kept, *written.folders])
+
+    def _write(self, table: str, rows: DataFrame, layout: TableState) -> TableState:
+        """Write rows to a new place, and return `layout` with just their folders."""
         folder = f"{self.root}/{table}/write=v{self.version + 1}-{uuid4().hex}"
-        options = {"ignoreNullFields": False} if layout.file_format == "json" else {}
-        column = layout.partition_by
-        if column is None:
-            rows.write.save(folder, layout.file_format, **options)
-            return [folder]
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", column).write.save(
-            folder, layout.file_format, partitionBy=column, **options
-        )
-        names = self.files.names(folder)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+        column, ids = layout.partition_by, Observation()
+        if table in STORED_TABLES:
+            rows = rows.observe(ids, F.expr(_GREATEST_ID))
+        rows.write.save(folder, layout.file_format, partitionBy=column, ignoreNullFields=False)
+        if table in STORED_TABLES:
+            layout = replace(layout, last_id=max(self.last_id(table), ids.get["greatest_id"]))
+        if not column:
+            return replace(layout, folders=[folder])
+        children = (f"{folder}/{name}" for name in self.files.names(folder))
+        return replace(layout, folders=list(filter(layout.partition_of, children)))
 
     def publish(
         self, states: Mapping[str, TableState], marks: Mapping[str, Any] | None = None

@@ -53,7 +53,9 @@ def _plan_writes(warehouse: Warehouse, batch: Stored, quota: Quota) -> list[Writ
     }
     # Stored requests matter in a new one's slot of one window length, and in those on each side.
     slot = f"floor(unix_seconds(ts) / {quota.window_seconds})"
-    slots = batch.frame.selectExpr("client_key", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
+    slots = batch.frame.selectExpr(
+        "client_key", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
+    )
     nearby = (
         warehouse.read_or_empty(REQUEST_LEDGER, batch.frame.schema, days)
         .selectExpr("*", f"{slot} AS slot")

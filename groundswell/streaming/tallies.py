@@ -41,7 +41,9 @@ def with_stored_totals(
     return rows.unionByName(stored.join(rows.select(*key).distinct(), list(key), "left_semi"))
 
 
-def _uncounted(warehouse: Warehouse, table: str, batch: Stored, day: str) -> tuple[DataFrame, Write]:
+def _uncounted(
+    warehouse: Warehouse, table: str, batch: Stored, day: str
+) -> tuple[DataFrame, Write]:
     """The responses that `table` has not counted yet, and the write that notes them as counted."""
     ledger = f"{table}_ledger"
     entry = batch.frame.select("seq", day).schema
@@ -55,10 +57,8 @@ def stream_weekly_readings(warehouse: Warehouse, landing: Landing) -> StreamingQ
     readings = (
         counter_answers(landing.read(warehouse.spark, "api_responses"))
         .where("verdict = 'reading' AND artist_id IS NOT NULL")
+        .selectExpr("artist_id", "received_at", "seq", "listeners", "playcount", "1L AS readings")
         .withColumn("snapshot_date", utc_week("received_at"))
-        .selectExpr(
-            "artist_id", "snapshot_date", "received_at", "seq", "listeners", "playcount", "1L AS readings"
-        )
     )
 
     def plan_writes(current: Warehouse, batch: Stored) -> list[Write]:
@@ -72,9 +72,8 @@ def stream_weekly_readings(warehouse: Warehouse, landing: Landing) -> StreamingQ
         ).selectExpr(*key, "earliest.*", "readings")
         return [note_counted, Upsert(WEEKLY_READINGS, weeks, key, partition_by="snapshot_date")]
 
-    return start_stream(
-        warehouse, WEEKLY_READINGS, landing, readings, plan_writes, dates="collect_set(snapshot_date)"
-    )
+    dates = "collect_set(snapshot_date)"
+    return start_stream(warehouse, WEEKLY_READINGS, landing, readings, plan_writes, dates=dates)
 
 
 def stream_fetch_health(warehouse: Warehouse, landing: Landing) -> StreamingQuery:

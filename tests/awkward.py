@@ -14,7 +14,18 @@ ODD_NAMES = ["!!!", "", "  ", "a\tb", "50%_off", "back\\slash", "BadWord band",
 DATES = [date(2026, 4, 27), *map(week, range(-1, 17))]
 GENRES = ["Folk", "folk", "drum & bass", "électro", "all", "unused"]
 COUNTRIES = ["Northland", "Korea, Outer", "Nowhere"]
-BROKEN_BODIES = [None, "", "<html>", '{"artist":', "[]", "null", "{} x", "{}{}", "{}", '{"error":null}']
+BROKEN_BODIES = [
+    None,
+    "",
+    "<html>",
+    '{"artist":',
+    "[]",
+    "null",
+    "{} x",
+    "{}{}",
+    "{}",
+    '{"error":null}',
+]
 
 
 def awkward_tables(seed: int, size: int = 260) -> dict[str, list[dict]]:
@@ -85,13 +96,20 @@ def _snapshots(random: Random, artist_ids: list[int]) -> list[dict]:
     records = []
     for artist_id in artist_ids:
         count = random.choice([0, 8, 800, 800, 8000, 8000, 10_000, 80_000, 250_000, 10**6])
-        first, last = random.choice([(0, 19)] * 3 + [(2, 18)] * 4 + [(0, 1), (0, 2), (9, 18), (17, 18)])
+        first, last = random.choice(
+            [(0, 19)] * 3 + [(2, 18)] * 4 + [(0, 1), (0, 2), (9, 18), (17, 18)]
+        )
         reliability = random.choice([1, 1, 0.7])
         for day in DATES[first:last]:
             if random.random() < reliability:
                 plays = count * random.randint(1, 3) + random.choice([0, 1, 4])
                 records.append(
-                    {"artist_id": artist_id, "snapshot_date": day, "listeners": count, "playcount": plays}
+                    {
+                        "artist_id": artist_id,
+                        "snapshot_date": day,
+                        "listeners": count,
+                        "playcount": plays,
+                    }
                 )
             count = max(count + random.choice([0, 0, 0, 1, 2, 10, -1, -50, 400]), 0)
     return random.sample(records, len(records))
@@ -100,9 +118,13 @@ def _snapshots(random: Random, artist_ids: list[int]) -> list[dict]:
 def _entry(random: Random, ids: list[int]) -> object:
     entry = {
         "name": random.choice([_name(random)] * 9 + [None]),
-        "mbid": random.choice(["", "", "", None, f"m{random.choice(ids)}", f"new{random.randint(1, 40)}"]),
+        "mbid": random.choice(
+            ["", "", "", None, f"m{random.choice(ids)}", f"new{random.randint(1, 40)}"]
+        ),
         "match": random.choice(["0.5", "1", 0, 0.25, "1e-1", "high", "NaN", "", None]),
-        "@attr": random.choice([{"rank": "1"}, {"rank": 2}, {"rank": "007"}, {"rank": "1.5"}, {}, "x"]),
+        "@attr": random.choice(
+            [{"rank": "1"}, {"rank": 2}, {"rank": "007"}, {"rank": "1.5"}, {}, "x"]
+        ),
     }
     return random.choice([entry] * 20 + [None, 5, "text", {}])
 
@@ -117,11 +139,23 @@ def _response(random: Random, seq: int, ids: list[int]) -> dict:
     tags = random.sample([*GENRES, " Polka\t", "Seen Live", "80s", "", None], 8)
     method, body, fields = random.choices(
         [
-            ("artist.getInfo", {"artist": {"stats": {"listeners": seq, "playcount": counter}}}, about),
+            (
+                "artist.getInfo",
+                {"artist": {"stats": {"listeners": seq, "playcount": counter}}},
+                about,
+            ),
             ("artist.getSimilar", {"similarartists": entries}, about),
             ("chart.getTopArtists", {"artists": entries}, {"page": random.choice([1, 2, None])}),
-            ("tag.getTopArtists", {"topartists": entries}, {"subject": random.choice([*GENRES, "polka"])}),
-            ("geo.getTopArtists", {"topartists": entries}, {"subject": random.choice([*COUNTRIES, "New", None])}),
+            (
+                "tag.getTopArtists",
+                {"topartists": entries},
+                {"subject": random.choice([*GENRES, "polka"])},
+            ),
+            (
+                "geo.getTopArtists",
+                {"topartists": entries},
+                {"subject": random.choice([*COUNTRIES, "New", None])},
+            ),
             ("chart.getTopTags", {"tags": {"tag": [{"name": tag} for tag in tags]}}, {}),
         ],
         [12, 6, 2, 2, 2, 1],
@@ -148,13 +182,34 @@ def _request(random: Random, request_id: int, ids: list[int]) -> dict:
             ["search", "profile", "timeseries", "similar", "compare", "leaderboards"] * 2
             + ["genres", "stats", "nope"]
         ),
-        forwarded_for=random.choice(["192.0.2.1", " 192.0.2.1\t, 192.0.2.9", f"c{request_id % 9}", "", " ", None]),
+        forwarded_for=random.choice(
+            ["192.0.2.1", " 192.0.2.1\t, 192.0.2.9", f"c{request_id % 9}", "", " ", None]
+        ),
         real_ip=random.choice(["192.0.2.2", "", None]),
-        slug=random.choice([f"{number}-x", f"{number}", f"00{number}-\n", f"{number}\n", f"{number}x", "٤٢", None]),
-        q=random.choice([_name(random), _name(random)[:3], _name(random).lower(), "\xa0ow ", "ecoh", "owzzz", "zz", "!!", "y" * 65, None]),
-        row_limit=random.choice([None] * 6 + ["1", "003", "25", "26", "50", "51", "0", "", "2.5", "9" * 30]),
+        slug=random.choice(
+            [f"{number}-x", f"{number}", f"00{number}-\n", f"{number}\n", f"{number}x", "٤٢", None]
+        ),
+        q=random.choice(
+            [
+                _name(random),
+                _name(random)[:3],
+                _name(random).lower(),
+                "\xa0ow ",
+                "ecoh",
+                "owzzz",
+                "zz",
+                "!!",
+                "y" * 65,
+                None,
+            ]
+        ),
+        row_limit=random.choice(
+            [None] * 6 + ["1", "003", "25", "26", "50", "51", "0", "", "2.5", "9" * 30]
+        ),
         vs=random.choice(["genre", "size_band", "similar", "Genre", None]),
-        slice_type=random.choice(["most_listeners", "fastest_growing_pct", "biggest_listener_gain", "", None]),
+        slice_type=random.choice(
+            ["most_listeners", "fastest_growing_pct", "biggest_listener_gain", "", None]
+        ),
         slice_key=random.choice([None, "all", "<10k", "500k-1M", ""]),
         genre=random.choice([None, "FOLK", "ÉLECTRO", " folk", "unused", ""]),
     )

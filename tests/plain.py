@@ -104,7 +104,10 @@ class SequentialLoader:
         self.artists = {row["id"]: dict(row) for row in tables["artists"]}
         by_seq = {row["seq"]: row for row in tables["api_responses"]}
         self.responses = [
-            row for _, row in sorted(by_seq.items()) if row.get("artist_id") in (None, *self.artists)
+            row for _, row in sorted(by_seq.items()) if row.get("artist_id") in (
+                None,
+                *self.artists,
+            )
         ]
         self.by_name = {name_key(self.artists[i]["name"]): i for i in sorted(self.artists)[::-1]}
         self.lists = {
@@ -141,7 +144,9 @@ class SequentialLoader:
             entries = _dig(_body(row), LIST_FIELDS[row["method"]], "artist") or []
             for position, entry in enumerate(entries, 1):
                 key, mbid = name_key(_dig(entry, "name")), _dig(entry, "mbid")
-                if not key or not is_usable(entry) or (mbid and owners.setdefault(mbid, key) != key):
+                if not key or not is_usable(entry) or (
+                    mbid and owners.setdefault(mbid, key) != key
+                ):
                     continue
                 if key not in self.by_name:
                     self.by_name[key] = key
@@ -190,9 +195,13 @@ class SequentialLoader:
 
     def _load_ranked(self, kind: str, table: str, subjects: set, responses: list[dict]) -> None:
         self.added[table] += len(subjects - set(self.lists[kind]))
-        ranked = self._resolve(responses, lambda e: _digits(_dig(e, "@attr", "rank"), 9) is not None)
+        ranked = self._resolve(
+            responses, lambda e: _digits(_dig(e, "@attr", "rank"), 9) is not None
+        )
         for row, _, _, artist in ranked:
-            self._add(f"{kind}_artists", artist, self.lists[kind].get(row["subject"], row["subject"]))
+            self._add(
+                f"{kind}_artists", artist, self.lists[kind].get(row["subject"], row["subject"])
+            )
 
     def load_similar(self) -> None:
         waiting = self._tracked() - {key[0] for key in self.keys["artist_similarities"]}
@@ -205,5 +214,7 @@ class SequentialLoader:
             falls_back = "mbid" not in by or _dig(_body(by["mbid"]), "error") == 6
             picked.append(by.get("name") if falls_back else by["mbid"])
         in_order = sorted(filter(None, picked), key=lambda row: row["seq"])
-        for row, _, entry, _ in self._resolve(in_order, lambda e: _finite(e.get("match")) is not None):
+        for row, _, entry, _ in self._resolve(
+            in_order, lambda e: _finite(e.get("match")) is not None
+        ):
             self._add("artist_similarities", row["artist_id"], entry["name"])

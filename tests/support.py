@@ -123,7 +123,9 @@ def database(folder: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in `folder`, or of its replacement."""
     connection = duckdb.connect(config={"threads": 2})
     for table in SCHEMAS:
-        stored = replaced[table] if table in replaced else pq.read_table(f"{folder}/{table}.parquet")
+        stored = replaced[table] if table in replaced else pq.read_table(
+            f"{folder}/{table}.parquet"
+        )
         connection.register(table, stored)
     return connection
 

@@ -45,7 +45,9 @@ def test_listener_percentiles(spark, folder):
     assert len(pairs) == len(set(counts))
     assert [share for _, share in pairs] == sorted(share for _, share in pairs)
     for count, share in pairs:
-        assert abs(share - bisect_left(counts, count) / (len(counts) - 1)) <= 0.005 + 1 / len(counts)
+        assert abs(share - bisect_left(counts, count) / (len(counts) - 1)) <= 0.005 + 1 / len(
+            counts
+        )
 
 
 def test_band_distributions(spark, folder):
@@ -72,4 +74,6 @@ def test_client_reach(spark, folder):
             for route in (row["route"], "all"):
                 seen[period, route].add(client[row["request_id"]])
     estimates = {row[:2]: row[2] for row in rows(requests.approx_client_reach(spark, folder))}
-    assert estimates == pytest.approx({key: len(keys) for key, keys in seen.items()}, rel=0.05, abs=2)
+    assert estimates == pytest.approx(
+        {key: len(keys) for key, keys in seen.items()}, rel=0.05, abs=2
+    )

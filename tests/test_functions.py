@@ -74,8 +74,12 @@ def test_names_get_keys_slugs_and_redaction(spark):
     }
     artists = frame(spark, "artist_id bigint, artist_name string", enumerate(expected))
     named = public_names(artists, "badword")
-    assert [row[1:] for row in rows(named, "artist_id", "name_norm", "slug")] == [*expected.values()]
-    assert rows(named.where("NOT is_display_safe"), "artist_id", "display_name") == [(3, "[redacted]")]
+    assert [row[1:] for row in rows(named, "artist_id", "name_norm", "slug")] == [
+        *expected.values()
+    ]
+    assert rows(named.where("NOT is_display_safe"), "artist_id", "display_name") == [
+        (3, "[redacted]")
+    ]
     assert public_names(artists, None).where("NOT is_display_safe").isEmpty()
 
 
@@ -116,7 +120,9 @@ def test_slugs_are_positive_numbers_with_an_optional_tail(spark):
 
 def test_limits_are_rejected_rather_than_clamped(spark):
     texts = [None, "025", "26", "0", "", "2.5", "9" * 30]
-    assert apply(spark, "t string", texts, requests.result_limit("t", 10, 25)) == [10, 25] + [None] * 5
+    assert apply(spark, "t string", texts, requests.result_limit("t", 10, 25)) == [10, 25] + [
+        None
+    ] * 5
 
 
 def test_the_client_is_the_first_forwarded_address(spark):

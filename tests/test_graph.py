@@ -1,6 +1,6 @@
 """Graph algorithms against plain Python, on a graph with a hub, islands, a chain and bad edges."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from groundswell.operators.graph.components import connected_components
+from groundswell.operators.graph.spreading import MIN_NODES_TO_SHRINK
 from groundswell.plans.learning import publish_communities
 from groundswell.queries import graph
 from tests import plain
@@ -19,6 +20,7 @@ from tests.support import (
     frame,
     read_records,
     rows,
+    stated,
     weekly,
     write_tables,
 )
@@ -47,7 +49,9 @@ def folder(tmp_path_factory, edges):
         tmp_path_factory.mktemp("graph"),
         artists=map(artist, IDS),
         artist_similarities=edges,
-        artist_snapshots=[row for n in LARGE for row in weekly(n, 250_000, 1)] + weekly(2, 5, 10**6),
+        artist_snapshots=[row for n in LARGE for row in weekly(n, 250_000, 1)] + weekly(
+            2, 5, 10**6
+        ),
         genres=[{"genre": genre, "fetched_at": RUN_DATE} for genre in "abB"],
         genre_artists=[
             {"genre_id": "abB".index(genre) + 1, "artist_id": n, "rank_in_genre": 1}
@@ -83,10 +87,20 @@ def test_genres_spread_by_majority(shuffling_spark, folder, edges):
     assert rows(graph.spread_genres(shuffling_spark, folder)) == expected
 
 
+def test_genres_spread_alike_when_the_links_shrink_on_the_way(spark, sample_tables):
+    seeds = dict(rows(stated("artist_genres", sample_tables), "artist_id", "primary_genre"))
+    linked = plain.neighbours(read_records(sample_tables, "artist_similarities"))
+    assert len(linked) > 1.2 * MIN_NODES_TO_SHRINK
+    expected = sorted((n, *state) for n, state in plain.waves(seeds, linked, most_voted).items())
+    assert rows(graph.spread_genres(spark, sample_tables).dropna(subset="genre")) == expected
+
+
 def test_pagerank_is_within_one_percent_of_the_solved_system(shuffling_spark, folder, edges):
     weights = np.zeros((len(IDS), len(IDS)))
     for link in edges:
-        source, target, score = link["artist_id"], link["similar_artist_id"], link["similarity_score"]
+        source, target, score = link["artist_id"], link["similar_artist_id"], link[
+            "similarity_score"
+        ]
         if target not in (None, source) and 0 < score < float("inf"):
             weights[source - 1, target - 1] = max(weights[source - 1, target - 1], score)
     weights[weights.sum(axis=1) == 0] = 1
@@ -99,9 +113,16 @@ def test_pagerank_is_within_one_percent_of_the_solved_system(shuffling_spark, fo
 def test_names_cluster_through_chains_of_ids_and_accents(shuffling_spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        artists=[artist(1, "Bjørn", "m1"), artist(2, "bjørn "), artist(3, "Solo", ""), artist(4, " ")],
+        artists=[
+            artist(1, "Bjørn", "m1"),
+            artist(2, "bjørn "),
+            artist(3, "Solo", ""),
+            artist(4, " "),
+        ],
         artist_similarities=[{**edge(1, None, name="BJORN"), "similar_mbid": "m2"}],
-        api_responses=[chart_page(1, 1, {"name": "Alias", "mbid": "m2"}, {"name": "Duo", "mbid": ""})],
+        api_responses=[
+            chart_page(1, 1, {"name": "Alias", "mbid": "m2"}, {"name": "Duo", "mbid": ""})
+        ],
     )
     assert rows(graph.artist_identity_clusters(shuffling_spark, folder)) == [
         ("alias", "alias", 3, 2, 2),

@@ -26,7 +26,9 @@ def well_tracked(history):
     return {
         artist_id: counts[LEARNING_CUTOFF]
         for artist_id, counts in history.items()
-        if LEARNING_CUTOFF in counts and sum(week(0) <= day <= LEARNING_CUTOFF for day in counts) >= 6
+        if LEARNING_CUTOFF in counts and sum(
+            week(0) <= day <= LEARNING_CUTOFF for day in counts
+        ) >= 6
     }
 
 
@@ -37,7 +39,9 @@ def past_only(sample_tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("past"), artist_snapshots=past)
 
 
-def test_the_forecast_beats_no_change_and_can_be_reused(sample_tables, warehouse_of, history, well_tracked):
+def test_the_forecast_beats_no_change_and_can_be_reused(
+    sample_tables, warehouse_of, history, well_tracked
+):
     warehouse = warehouse_of(sample_tables)
     forecast = rows(learning.publish_forecast(warehouse, SETTINGS, LEARNING_CUTOFF))
     assert {row[0]: row[2] for row in forecast} == well_tracked
@@ -62,7 +66,9 @@ def test_breakouts_are_ranked_well(sample_tables, warehouse_of, history, well_tr
         for n, count in well_tracked.items()
         if 1000 <= count < 250_000
     }
-    yes, no = (np.array([p for _, p, outcome in chances if outcome is kind]) for kind in (True, False))
+    yes, no = (
+        np.array([p for _, p, outcome in chances if outcome is kind]) for kind in (True, False)
+    )
     area = (np.sign(yes[:, None] - no).mean() + 1) / 2
     assert area >= 0.9
     assert rows(warehouse.read("breakout_chances_quality"), "auc") == [(pytest.approx(area),)]
@@ -70,22 +76,35 @@ def test_breakouts_are_ranked_well(sample_tables, warehouse_of, history, well_tr
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    [(queries.listener_forecast, "forecast_listeners"), (queries.breakout_classifier, "probability")],
+    [
+        (queries.listener_forecast, "forecast_listeners"),
+        (queries.breakout_classifier, "probability"),
+    ],
 )
-def test_snapshots_after_the_cutoff_change_no_prediction(spark, sample_tables, past_only, query, column):
+def test_snapshots_after_the_cutoff_change_no_prediction(
+    spark, sample_tables, past_only, query, column
+):
     with_future = dict(rows(query(spark, sample_tables), "artist_id", column))
-    assert dict(rows(query(spark, past_only), "artist_id", column)) == pytest.approx(with_future, rel=1e-9)
+    assert dict(rows(query(spark, past_only), "artist_id", column)) == pytest.approx(
+        with_future, rel=1e-9
+    )
 
 
 def test_predictions_exist_without_any_history_to_learn_from(spark, tmp_path):
-    series = weekly(1, *range(1000, 1060, 10), first_week=6) + weekly(2, 9, 7, 5, 3, 1, 0, first_week=6)
+    series = weekly(1, *range(1000, 1060, 10), first_week=6) + weekly(
+        2, 9, 7, 5, 3, 1, 0, first_week=6
+    )
     folder = write_tables(tmp_path, artist_snapshots=series)
-    forecast = dict(rows(queries.listener_forecast(spark, folder), "artist_id", "forecast_listeners"))
+    forecast = dict(
+        rows(queries.listener_forecast(spark, folder), "artist_id", "forecast_listeners")
+    )
     assert forecast == {1: pytest.approx(1090, abs=3), 2: 0}
     assert rows(queries.breakout_classifier(spark, folder)) == [(1, pytest.approx(0.5), None)]
 
 
-def test_shape_clusters_are_tight_and_numbered_by_their_centres(sample_tables, warehouse_of, history):
+def test_shape_clusters_are_tight_and_numbered_by_their_centres(
+    sample_tables, warehouse_of, history
+):
     counts = {n: [days.get(week(w)) for w in range(16)] for n, days in sorted(history.items())}
     grown = {n: np.array(c) for n, c in counts.items() if None not in c and c[-1] > c[0]}
     curves = np.array([(c - c.min()) / np.ptp(c) for c in grown.values()])
@@ -108,7 +127,9 @@ def test_shape_clusters_are_tight_and_numbered_by_their_centres(sample_tables, w
 @pytest.mark.parametrize("shapes", [0, 1, 4])
 def test_as_many_clusters_are_used_as_there_are_shapes(spark, tmp_path, shapes):
     second_weeks = [1, 2, 3, 10**6][:shapes] * 20
-    series = [row for n, second in enumerate(second_weeks) for row in weekly(n, 0, second, *[10**6] * 14)]
+    series = [
+        row for n, second in enumerate(second_weeks) for row in weekly(n, 0, second, *[10**6] * 14)
+    ]
     found = queries.growth_shape_clusters(spark, write_tables(tmp_path, artist_snapshots=series))
     assert Counter(rows(found, "cluster")) == {(number,): 20 for number in range(1, shapes + 1)}
 
@@ -117,9 +138,13 @@ def test_the_regression_equals_least_squares_on_the_full_design(spark, sample_ta
     links = dict(rows(stated("larger_neighbour_counts", sample_tables)))
     design, outcomes = [], []
     for row in stated("artist_profile", sample_tables).to_pylist():
-        if (row["weeks_tracked"] or 0) >= 6 and row["starting_listeners"] and row["latest_listeners"]:
+        if (row["weeks_tracked"] or 0) >= 6 and row["starting_listeners"] and row[
+            "latest_listeners"
+        ]:
             days = (row["series_end_date"] - row["series_start_date"]).days
-            outcomes.append(700 * np.log(row["latest_listeners"] / row["starting_listeners"]) / days)
+            outcomes.append(
+                700 * np.log(row["latest_listeners"] / row["starting_listeners"]) / days
+            )
             design.append(
                 {
                     "log_listeners": np.log(row["starting_listeners"]),
@@ -147,7 +172,9 @@ def test_the_regression_gives_nulls_when_a_term_never_varies(spark, tmp_path):
 
 def test_predicted_lists_beat_offering_the_most_listed_artists(spark, sample_tables):
     waiting = [n for (n,) in rows(stated("similarity_worklist", sample_tables), "artist_id")]
-    truth = set(rows(stated("seed_similar_artists", sample_tables), "artist_id", "stored_target_id"))
+    truth = set(
+        rows(stated("seed_similar_artists", sample_tables), "artist_id", "stored_target_id")
+    )
     stored = read_records(sample_tables, "artist_similarities")
     fans = Counter(t for _, t in {(e["artist_id"], e["similar_artist_id"]) for e in stored} if t)
     favourites = sorted(fans, key=lambda target: (-fans[target], target))[:21]

@@ -113,8 +113,12 @@ def test_a_dry_run_shows_the_rows_and_changes_nothing(spark, tmp_path, warehouse
 
 def test_similarity_lists_load_in_chart_order_and_resume(spark, tmp_path, warehouse_of):
     charts = [chart_row(1, page=9), chart_row(2, page=1)]
-    warehouse = warehouse_of(write_tables(tmp_path, artists=[artist(1), artist(2)], weekly_charts=charts))
-    body = {"similarartists": {"artist": [{"name": "New", "match": 0}, {"name": "No", "match": "x"}]}}
+    warehouse = warehouse_of(
+        write_tables(tmp_path, artists=[artist(1), artist(2)], weekly_charts=charts)
+    )
+    body = {
+        "similarartists": {"artist": [{"name": "New", "match": 0}, {"name": "No", "match": "x"}]}
+    }
     responses = landed(
         spark, *(response(n, "artist.getSimilar", body, artist_id=n, lookup="name") for n in (1, 2))
     )
@@ -135,7 +139,10 @@ def test_an_interrupted_snapshot_is_finished_by_the_next_run(spark, tmp_path, wa
     )
     warehouse = warehouse_of(folder)
     monday = RUN_DATE.replace(day=31)
-    assert rows(worklists.publish_snapshot_worklist(warehouse, monday, limit=2), "artist_id") == [(1,), (2,)]
+    assert rows(worklists.publish_snapshot_worklist(warehouse, monday, limit=2), "artist_id") == [
+        (1,),
+        (2,),
+    ]
     first = [
         *(reading(1, 1, "10"), reading(2, 1, "11")),
         *(api_error(3, 2, 6, "name"), reading(4, 2, "20")),
@@ -187,7 +194,12 @@ def test_a_stopped_setup_resumes_at_the_unfinished_load(tmp_path, warehouse_of,
     changes = [rows(table_changes(t, old, warehouse.read(t)))[0] for t, old in before.items()]
     assert sorted(changes) == sequential_setup(folder)
     after = {table: warehouse.read(table).toArrow().to_pydict() for table in STORED_TABLES}
-    parents = {"artist_id": "artists", "similar_artist_id": "artists", "genre_id": "genres", "country_id": "countries"}
+    parents = {
+        "artist_id": "artists",
+        "similar_artist_id": "artists",
+        "genre_id": "genres",
+        "country_id": "countries",
+    }
     for columns in after.values():
         assert len(set(columns["id"])) == len(columns["id"])
         for column in parents.keys() & columns.keys():

@@ -27,7 +27,13 @@ def test_a_merge_moves_rows_to_the_survivor_without_repeating_a_key(tmp_path, wa
         tmp_path,
         artists=[artist(1, "Owl"), artist(2, " owl"), artist(3, "OWL"), artist(4, "Öwl")],
         artist_snapshots=weekly(1, 10) + weekly(2, 20, 21),
-        weekly_charts=[chart_row(2, 1), chart_row(3, 2), chart_row(2, 2), chart_row(1), chart_row(1)],
+        weekly_charts=[
+            chart_row(2, 1),
+            chart_row(3, 2),
+            chart_row(2, 2),
+            chart_row(1),
+            chart_row(1),
+        ],
         artist_similarities=[edge(2, 3), edge(4, 2), edge(4, None)],
     )
     warehouse = warehouse_of(folder)
@@ -54,7 +60,9 @@ def test_orphans_are_backed_up_before_they_are_pruned(tmp_path, warehouse_of):
     maintenance.prune_orphan_artists(warehouse)
 
     assert rows(warehouse.read("artists"), "id") == [(1,)]
-    assert rows(warehouse.read("artist_similarities"), "artist_id", "similar_artist_id") == [(1, None)]
+    assert rows(warehouse.read("artist_similarities"), "artist_id", "similar_artist_id") == [
+        (1, None)
+    ]
     assert maintenance.prune_orphan_artists(warehouse).isEmpty()
     warehouse.refresh(warehouse.version - 1)
     assert warehouse.read("artists").count() == 2
@@ -66,8 +74,16 @@ def test_orphans_are_backed_up_before_they_are_pruned(tmp_path, warehouse_of):
 def test_repeated_chart_rows_are_removed_once(tmp_path, warehouse_of):
     charts = [chart_row(1), chart_row(1), chart_row(1, rank=2), chart_row(2)]
     warehouse = warehouse_of(write_tables(tmp_path, weekly_charts=charts))
-    assert rows(maintenance.dedupe_weekly_charts(warehouse), "id", "copies") == [(1, 2), (3, 1), (4, 1)]
-    assert rows(maintenance.dedupe_weekly_charts(warehouse), "id", "copies") == [(1, 1), (3, 1), (4, 1)]
+    assert rows(maintenance.dedupe_weekly_charts(warehouse), "id", "copies") == [
+        (1, 2),
+        (3, 1),
+        (4, 1),
+    ]
+    assert rows(maintenance.dedupe_weekly_charts(warehouse), "id", "copies") == [
+        (1, 1),
+        (3, 1),
+        (4, 1),
+    ]
     assert warehouse.version == 2
 
 
@@ -82,7 +98,9 @@ def test_one_month_of_the_rollup_is_replaced_alone(tiny_tables, warehouse_of):
 
 def test_each_kind_of_check_finds_its_planted_faults(spark):
     frames = {
-        "child": frame(spark, "a int, b string", [(1, "x"), (1, "x"), (7, "y"), (None, None), (None, None)]),
+        "child": frame(
+            spark, "a int, b string", [(1, "x"), (1, "x"), (7, "y"), (None, None), (None, None)]
+        ),
         "parent": frame(spark, "id int", [(7,)]),
     }
     expected = {
@@ -105,7 +123,9 @@ def test_source_checks_report_the_duplicates_of_the_sample(sample_tables, wareho
     repeats = """SELECT count(*), sum(n)::BIGINT
                  FROM (SELECT count(*) AS n FROM {} GROUP BY {} HAVING n > 1)"""
     key = "artist_id,page,rank,snapshot_date"
-    (names,) = database(sample_tables).sql(repeats.format("artists", "lower(trim(name, ' '))")).fetchall()
+    (names,) = database(sample_tables).sql(
+        repeats.format("artists", "lower(trim(name, ' '))")
+    ).fetchall()
     (charts,) = database(sample_tables).sql(repeats.format("weekly_charts", key)).fetchall()
 
     assert report.results.count() == 41

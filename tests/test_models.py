@@ -86,8 +86,14 @@ def test_the_two_growth_windows_differ(built):
 
 def test_neighbours_are_symmetric_displayable_and_ordered(built):
     neighbours = built.read("artist_neighbours")
-    assert rows(neighbours.where("artist_id = 1"), "rank", "similar_artist_id") == [(1, 3), (2, 5), (3, 2)]
-    assert rows(neighbours.where("artist_id = 2"), "similar_artist_id", "similarity_score") == [(1, 0.9)]
+    assert rows(neighbours.where("artist_id = 1"), "rank", "similar_artist_id") == [
+        (1, 3),
+        (2, 5),
+        (3, 2),
+    ]
+    assert rows(neighbours.where("artist_id = 2"), "similar_artist_id", "similarity_score") == [
+        (1, 0.9)
+    ]
 
 
 def test_only_full_window_artists_compete(built):
@@ -140,8 +146,15 @@ def test_the_report_is_one_readable_document_without_any_blocked_name(built, tmp
 
     assert json.loads(path.read_text("utf-8")) == report
     assert "Sölvi Rós" in path.read_text("utf-8")
-    assert [entry["artist_name"] for entry in report["top_growing_artists"]] == ["[redacted]", "Sölvi Rós"]
-    assert report["summary"] == {"artist_count": 6, "weeks_tracked": 4, "latest_snapshot": "2026-05-24"}
+    assert [entry["artist_name"] for entry in report["top_growing_artists"]] == [
+        "[redacted]",
+        "Sölvi Rós",
+    ]
+    assert report["summary"] == {
+        "artist_count": 6,
+        "weeks_tracked": 4,
+        "latest_snapshot": "2026-05-24",
+    }
     assert report["genre_growth"] == []
 
 
@@ -157,10 +170,16 @@ def test_a_refresh_counts_the_loaded_snapshots_everywhere(spark, sample_tables):
     outcomes = stated("weekly_snapshot_load", sample_tables).to_pylist()
     codes = [outcome["error_code"] for outcome in outcomes]
     added = [outcome for outcome in outcomes if outcome["error_code"] is None]
-    loaded = arrow_table("artist_snapshots", read_records(sample_tables, "artist_snapshots") + added)
+    loaded = arrow_table(
+        "artist_snapshots", read_records(sample_tables, "artist_snapshots") + added
+    )
     sizes = stated("rebuild_models", sample_tables, artist_snapshots=loaded)
     counts = {f"models.{model}": count for model, count in rows(sizes, "model", "row_count")}
-    counts |= {"load.written": len(added), "load.dead": codes.count(6), "load.retry": codes.count(-1)}
+    counts |= {
+        "load.written": len(added),
+        "load.dead": codes.count(6),
+        "load.retry": codes.count(-1),
+    }
     report = stated("stats_report", sample_tables, artist_snapshots=loaded)
     more = [{"path": path, "number_value": count} for path, count in counts.items()]
     expected = pa.concat_tables([report, pa.Table.from_pylist(more, report.schema)])

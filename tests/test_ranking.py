@@ -46,19 +46,21 @@ def test_rows_are_numbered_across_partitions(scattered_spark, records):
 def test_tiles_equal_the_window_function(scattered_spark, records, count):
     data = frame(scattered_spark, DDL, records[:count])
     expected = data.selectExpr("id", "ntile(5) OVER (ORDER BY value, id)")
-    assert rows(ranking.with_ntile(data, ["value", "id"], 5, "tile"), "id", "tile") == rows(expected)
+    assert rows(ranking.with_ntile(data, ["value", "id"], 5, "tile"), "id", "tile") == rows(
+        expected
+    )
 
 
-def test_fresh_ids_continue_from_the_greatest_stored_one(spark):
-    new = frame(spark, "name string", [("b",), ("a",)])
-    for stored, first in (([(4,), (40,)], 41), ([], 1)):
-        numbered = ranking.with_fresh_ids(new, frame(spark, "id bigint", stored), ["name"])
-        assert rows(numbered, "name", "id") == [("a", first), ("b", first + 1)]
+def test_fresh_ids_count_on_from_the_last_one(spark):
+    numbered = ranking.with_fresh_ids(frame(spark, "name string", [("b",), ("a",)]), 40, ["name"])
+    assert rows(numbered, "name", "id") == [("a", 41), ("b", 42)]
 
 
 def test_percentiles_interpolate_like_numpy(scattered_spark, records):
     wanted = {"least": 0, "p25": 25, "median": 50, "p90": 90, "greatest": 100}
-    got = ranking.exact_percentiles(frame(scattered_spark, DDL, records), ["cohort"], "value", **wanted)
+    got = ranking.exact_percentiles(
+        frame(scattered_spark, DDL, records), ["cohort"], "value", **wanted
+    )
     assert [row[0] for row in rows(got)] == ["a", "alone", "b", "blank"]
     for cohort, count, *percentiles in rows(got):
         values = [value for _, own, value in records if own == cohort]
@@ -71,9 +73,9 @@ def test_percentiles_interpolate_like_numpy(scattered_spark, records):
 
 
 def test_percent_ranks_skip_nulls_and_share_ties(scattered_spark, records):
-    ranked = ranking.with_percent_ranks(
-        frame(scattered_spark, DDL, records), "value", "id", overall="'all'", own="nullif(cohort, 'b')"
-    )
+    data = frame(scattered_spark, DDL, records)
+    ranks = ranking.percent_ranks(data, "value", overall="'all'", own="nullif(cohort, 'b')")
+    ranked = ranks.add_to(data, "id")
     peers = defaultdict(list)
     for _, cohort, value in records:
         if value is not None:

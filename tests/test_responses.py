@@ -22,13 +22,28 @@ def test_the_first_rule_that_applies_gives_the_outcome(spark):
         (200, ' {"error":null,"a":{"error":6}}\n', "ok"),
         (302, "{}", "ok"),
     ]
-    records = [response(n, "m", body, http_status=status) for n, (status, body, _) in enumerate(cases)]
+    records = [
+        response(n, "m", body, http_status=status) for n, (status, body, _) in enumerate(cases)
+    ]
     got = rows(responses.with_outcome(landed(spark, *records)), "seq", "outcome")
     assert got == [(n, outcome) for n, (_, _, outcome) in enumerate(cases)]
 
 
 def test_only_one_whole_json_object_is_a_body(spark):
-    bodies = [None, "", "null", "5", '"x"', "[]", "[{}]", '{"a":', '{"a":[{}', "{} x", "{}{}", "{},{}"]
+    bodies = [
+        None,
+        "",
+        "null",
+        "5",
+        '"x"',
+        "[]",
+        "[{}]",
+        '{"a":',
+        '{"a":[{}',
+        "{} x",
+        "{}{}",
+        "{},{}",
+    ]
     bodies += ["{}]", '{},{"end_marker":1}]', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":"\t"}']
     records = [response(n, "m", body) for n, body in enumerate(bodies)]
     assert responses.with_outcome(landed(spark, *records)).where("outcome <> 'fatal'").isEmpty()
@@ -90,7 +105,9 @@ def test_a_malformed_entry_keeps_its_place_and_spares_the_others(spark):
 
 def test_the_vocabulary_is_cut_after_dropping_repeats_and_non_genres(spark):
     def tags(seq, *names, **more):
-        return response(seq, "chart.getTopTags", {"tags": {"tag": [{"name": n} for n in names]}}, **more)
+        return response(
+            seq, "chart.getTopTags", {"tags": {"tag": [{"name": n} for n in names]}}, **more
+        )
 
     records = landed(
         spark,

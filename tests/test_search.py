@@ -31,7 +31,9 @@ def indexed(shuffling_spark, texts):
     return index_texts(left, "a", right, "b")
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 20), Fraction(3, 10), Fraction(7, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(3, 20), Fraction(3, 10), Fraction(7, 10), Fraction(1)]
+)
 def test_the_trigram_join_finds_exactly_the_similar_pairs(texts, indexed, threshold):
     grams = {text: plain.trigrams(text) for text in texts}
     scores = ((a, b, plain.score(grams[a], grams[b])) for a, b in product(texts, texts))
@@ -53,7 +55,9 @@ def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, w
         "web_requests",
         [request(n, route="search", q=q, row_limit=limit) for n, (q, limit) in enumerate(searches)],
     )
-    hits = answer_searches(warehouse, Models(warehouse, Settings("badword")), log, normalize_query=True)
+    hits = answer_searches(
+        warehouse, Models(warehouse, Settings("badword")), log, normalize_query=True
+    )
     assert rows(hits, "rank", "artist_id") == [(1, 4), (2, 3), (3, 2), (4, 1)]
     assert rows(warehouse.read("invalid_requests"), "request_id", "reason") == [
         (1, "query_too_short"),

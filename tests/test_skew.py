@@ -30,7 +30,9 @@ def largest_task_share(joined) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(session, facts, how):
     lookup = session.range(4000).selectExpr("id div 2 AS key", "id AS detail")
-    assert rows(lookup_join(facts, lookup, ["key"], ["id"], how)) == rows(facts.join(lookup, "key", how))
+    assert rows(lookup_join(facts, lookup, ["key"], ["id"], how)) == rows(
+        facts.join(lookup, "key", how)
+    )
 
 
 def test_a_hot_key_is_dealt_out_over_the_tasks(session, facts):

@@ -54,7 +54,12 @@ def overlapping_parts(table):
 @pytest.mark.parametrize(
     ("job", "source", "result", "statement"),
     [
-        (tallies.stream_weekly_readings, "api_responses", "weekly_readings", "stream_weekly_readings"),
+        (
+            tallies.stream_weekly_readings,
+            "api_responses",
+            "weekly_readings",
+            "stream_weekly_readings",
+        ),
         (tallies.stream_fetch_health, "api_responses", "fetch_health", "stream_fetch_health"),
         (growth.stream_artist_growth, "artist_snapshots", "live_growth", "stream_artist_growth"),
         (growth.stream_timeseries, "artist_snapshots", "live_timeseries", "artist_timeseries"),
@@ -125,7 +130,10 @@ def test_ids_and_mbid_claims_hold_across_batches(tmp_path, warehouse_of, deliver
     add = partial(deliver, loads.stream_artist_upserts, warehouse, "api_responses")
     add([chart_page(1, 1, {"name": "Owl", "mbid": "a"}, {"name": "owl", "mbid": "b"})])
     add([chart_page(2, 1, {"name": "Thief", "mbid": "b"}, {"name": "Jay"}, {"name": "OWL"})])
-    assert rows(warehouse.read("artists"), "id", "name", "mbid") == [(1, "Owl", "a"), (2, "Jay", None)]
+    assert rows(warehouse.read("artists"), "id", "name", "mbid") == [
+        (1, "Owl", "a"),
+        (2, "Jay", None),
+    ]
     assert rows(warehouse.read("rejected_entries"), "name") == [("Thief",)]
 
 

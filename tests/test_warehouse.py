@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from groundswell.plans.maintenance import apply_schema, compact_table
+from groundswell.plans.maintenance import apply_schema, compact_table, unused_folders
 from groundswell.sources.files import Files, NumberedLog
 from groundswell.sources.lease import WarehouseBusy, exclusive_run
 from groundswell.sources.schemas import STORED_TABLES, SchemaError
@@ -24,7 +24,17 @@ from groundswell.sources.warehouse import (
     Upsert,
     Warehouse,
 )
-from tests.support import arrow_table, artist, chart_row, frame, rows, table_frame, week, write_tables
+from tests.support import (
+    arrow_table,
+    artist,
+    chart_row,
+    frame,
+    rows,
+    table_frame,
+    week,
+    weekly,
+    write_tables,
+)
 
 
 def reopened(warehouse, version=None):
@@ -77,7 +87,9 @@ def test_upserts_override_by_key_and_are_folded_in_time(spark, warehouse_of):
     for step in range(MAX_PATCHES + 3):
         changes = {step % 3: step, 100 + step: step}
         expected |= changes
-        warehouse.commit(Upsert("latest", frame(spark, "key int, value int", changes.items()), ["key"]))
+        warehouse.commit(
+            Upsert("latest", frame(spark, "key int, value int", changes.items()), ["key"])
+        )
         if step in (4, MAX_PATCHES + 2):
             assert rows(warehouse.read("latest")) == sorted(expected.items())
     assert len(warehouse.tables["latest"].patches) == 1
@@ -86,6 +98,29 @@ def test_upserts_override_by_key_and_are_folded_in_time(spark, warehouse_of):
     assert rows(warehouse.read("latest")) == sorted(expected.items())
 
 
+def test_folding_upserts_rewrites_only_the_partitions_they_touch(spark, warehouse_of):
+    def upsert(day, value):
+        changed = frame(spark, "day date, value int", [(day, value)])
+        warehouse.commit(Upsert("days", changed, ["day"], partition_by="day"))
+
+    warehouse = warehouse_of()
+    upsert(week(0), -1)
+    untouched = warehouse.read("days").inputFiles()
+    for step in range(MAX_PATCHES + 1):
+        upsert(week(1), step)
+    assert rows(warehouse.read("days")) == [(week(0), -1), (week(1), MAX_PATCHES)]
+    assert warehouse.read("days", [week(0)]).inputFiles() == untouched
+    assert len(unused_folders(warehouse)) == MAX_PATCHES + 1
+    assert len(unused_folders(warehouse, keep_versions=2)) == 1
+
+
+def test_the_newest_entry_of_a_log_is_found_at_every_length(spark, tmp_path):
+    log = NumberedLog(Files(spark, str(tmp_path)), str(tmp_path))
+    for number in range(10):
+        assert log.last_number() == number
+        assert log.claim(number + 1, {}) and not log.claim(number + 1, {})
+
+
 def test_partitions_are_replaced_and_read_alone(spark, warehouse_of):
     warehouse, ddl = warehouse_of(), "day date, value int"
     days = frame(spark, ddl, [(week(0), 1), (week(1), 2)])
@@ -96,6 +131,15 @@ def test_partitions_are_replaced_and_read_alone(spark, warehouse_of):
     assert warehouse.read("days", [week(0)]).inputFiles() == untouched
 
 
+def test_the_last_id_outlives_the_row_that_had_it(spark, tmp_path, warehouse_of):
+    table = "artist_snapshots"
+    warehouse = warehouse_of(write_tables(tmp_path, artist_snapshots=weekly(1, 5, 6, 7)))
+    assert (warehouse.last_id(table), warehouse.last_id("artists")) == (3, 0)
+    warehouse.commit(Append(table, table_frame(spark, table, [{"id": 9, **weekly(2, 1)[0]}])))
+    warehouse.commit(Replace(table, warehouse.read(table).where("listeners < 0")))
+    assert reopened(warehouse).last_id(table) == 9
+
+
 def test_only_one_run_holds_the_warehouse(warehouse_of):
     warehouse = warehouse_of()
     with exclusive_run(warehouse, lease_seconds=2):
@@ -118,7 +162,10 @@ def test_the_lease_of_a_killed_run_lapses(warehouse_of):
     ("damage", "message"),
     [
         (lambda table: table.drop_columns("mbid"), "artists.mbid is missing"),
-        (lambda table: table.set_column(0, "id", table["id"].cast("string")), "artists.id is string"),
+        (
+            lambda table: table.set_column(0, "id", table["id"].cast("string")),
+            "artists.id is string",
+        ),
     ],
 )
 def test_a_wrong_column_is_named(spark, tmp_path, warehouse_of, damage, message):
@@ -142,7 +189,9 @@ def test_applying_the_schema_upgrades_old_artists_once(spark, tmp_path, warehous
     warehouse.publish({"artists": TableState(old.schema.jsonValue(), [str(tmp_path / "old")])})
 
     assert set(apply_schema(warehouse)) == set(STORED_TABLES)
-    warehouse.commit(Append("artists", table_frame(spark, "artists", [artist(2, last_error_code=6)])))
+    warehouse.commit(
+        Append("artists", table_frame(spark, "artists", [artist(2, last_error_code=6)]))
+    )
     assert rows(warehouse.read("artists"), "id", "last_error_code") == [(1, None), (2, 6)]
     for table, schema in STORED_TABLES.items():
         assert warehouse.read(table).schema == schema
@@ -154,7 +203,9 @@ def test_text_is_replaced_whole_but_a_folder_never_is(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), tmp_path / "note.txt"
     files.replace_text(str(path), "a longer first text")
     files.replace_text(str(path), "é")
-    assert [(file.name, file.read_text("utf-8")) for file in tmp_path.iterdir()] == [("note.txt", "é")]
+    assert [(file.name, file.read_text("utf-8")) for file in tmp_path.iterdir()] == [
+        ("note.txt", "é")
+    ]
     with pytest.raises(IsADirectoryError):
         files.replace_text(str(tmp_path), "x")
 

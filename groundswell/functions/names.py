@@ -19,6 +19,7 @@ WHITE_SPACE = (
 )
 
 _COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
+_CODE_POINT_BITS = 21
 _WORD_SEPARATOR = r"[^\p{L}\p{Nd}]+"
 
 
@@ -72,7 +73,11 @@ def trigrams(text: str) -> Column:
     return F.expr(f"array_distinct(regexp_extract_all({padded}, '(?=(..[^ ]|.[^ ] )).', 1))")
 
 
-def trigram_score(left: str, right: str) -> Column:
-    """Shared trigrams over all trigrams of two `trigrams` arrays; 0 if both are empty."""
-    shared = f"size(array_intersect({left}, {right}))"
-    return F.expr(f"{shared} / greatest(size({left}) + size({right}) - {shared}, 1)")
+def trigram_codes(text: str) -> Column:
+    """`trigrams`, each packed without loss into a bigint, which is far cheaper to compare."""
+
+    def code(trigram: Column) -> Column:
+        points = (F.ascii(F.substring(trigram, place + 1, 1)).cast("bigint") for place in range(3))
+        return sum(F.shiftleft(point, _CODE_POINT_BITS * n) for n, point in enumerate(points))
+
+    return F.transform(trigrams(text), code)

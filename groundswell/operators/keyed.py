@@ -1,4 +1,4 @@
-"""Building blocks for tables with keys, which Parquet itself does not enforce."""
+"""Small building blocks, mostly for tables with keys, which Parquet itself does not enforce."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -36,6 +36,11 @@ def aggregate(frame: DataFrame, key: Sequence[str], **columns: Column | str) ->
     return frame.groupBy(*key).agg(*named)
 
 
+def evaluated_once(frame: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly SQL value. Exploding it keeps later filters from each computing it again."""
+    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """The columns of several one-row frames as a single row."""
     stacked = union_all(summaries, fill_missing=True)

@@ -4,10 +4,11 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from groundswell.functions.names import trigram_score, trigrams
+from groundswell.functions.names import trigram_codes
 from groundswell.operators.keyed import aggregate
 from groundswell.operators.profiles import normalize_names
 from groundswell.operators.skew import lookup_join, tiled_join
+from groundswell.operators.trigrams import with_score
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import materialize
 
@@ -31,13 +32,13 @@ def near_duplicate_names(artists: DataFrame) -> DataFrame:
     named = normalize_names(artists, "name")
     distinct_names = aggregate(named, ["name_key", "name_norm"], name_id="min(id)")
     names = materialize(
-        distinct_names.select("name_id", "name_key", trigrams("name_norm").alias("grams"))
+        distinct_names.select("name_id", "name_key", trigram_codes("name_norm").alias("grams"))
     )
     pairs = _candidates(names)
     for side, other in (("a", "b"), ("b", "a")):
         details = names.toDF(side, f"{side}_key", f"{side}_grams")
         pairs = lookup_join(pairs, details, [side], spread_by=[other])
-    scored = pairs.select("a_key", "b_key", trigram_score("a_grams", "b_grams").alias("score"))
+    scored = with_score(pairs, "a_grams", "b_grams").select("a_key", "b_key", "score")
     pairs = materialize(scored.where(f"score >= {MIN_SCORE}D"))
     for side in ("a", "b"):
         bearers = named.selectExpr(f"name_key AS {side}_key", f"id AS {side}")

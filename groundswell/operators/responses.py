@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.names import name_key, strip_white_space
 from groundswell.functions.numeric import parse_digits, parse_finite
-from groundswell.operators.keyed import aggregate, first_per_key
+from groundswell.operators.keyed import aggregate, evaluated_once, first_per_key
 from groundswell.operators.ranking import top_per_group
 
 ARTIST_INFO = "artist.getInfo"
@@ -71,11 +71,6 @@ def _list_body(entry: str) -> str:
     return ", ".join(f"{field} struct<artist array<{entry}>>" for field in fields)
 
 
-def _evaluated_once(frame: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a costly SQL value. Exploding it keeps later filters from each computing it again."""
-    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
-
-
 def _with_object(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
     """Add the SQL `text` parsed as JSON; null unless it is one whole object that fits `fields`.
 
@@ -86,7 +81,7 @@ def _with_object(frame: DataFrame, name: str, text: str, fields: str) -> DataFra
     schema = f"items array<struct<{fields}, end_marker string>>, unparsed string"
     is_whole = f"""wrapped.unparsed IS NULL AND size(wrapped.items) = 2
                    AND wrapped.items[1].end_marker = string(xxhash64({text}))"""
-    wrapped = _evaluated_once(frame, "wrapped", f"from_json({marked}, '{schema}', {_STRICT_JSON})")
+    wrapped = evaluated_once(frame, "wrapped", f"from_json({marked}, '{schema}', {_STRICT_JSON})")
     return wrapped.selectExpr(*frame.columns, f"if({is_whole}, wrapped.items[0], NULL) AS {name}")
 
 
@@ -166,8 +161,7 @@ def counter_answers(responses: DataFrame) -> DataFrame:
              WHEN outcome IN ('ok', 'fatal') THEN 'unreadable'
         END"""
     return (
-        answered.withColumns(counters)
-        .withColumn("verdict", F.expr(verdict))
+        evaluated_once(answered.withColumns(counters), "verdict", verdict)
         .where("verdict IS NOT NULL")
         .selectExpr(
             "seq",

@@ -3,15 +3,13 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from groundswell.functions.names import trigram_score, trigrams
 from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
-from groundswell.operators.trigrams import IndexedTexts, index_texts, similar_pairs
+from groundswell.operators.trigrams import IndexedTexts, index_texts, similar_pairs, with_score
 from groundswell.operators.validation import MAX_QUERY_LENGTH, MAX_SEARCH_RESULTS, MIN_QUERY_LENGTH
-from groundswell.sources.scratch import materialize, materialize_all
+from groundswell.sources.scratch import materialize
 
 HIT_SCORE = Fraction(3, 10)
 SUGGESTION_SCORE = Fraction(3, 20)
@@ -19,23 +17,28 @@ MAX_SUGGESTIONS = 5
 
 _FAIR_SCORE = Fraction(1, 5)
 _BY_POPULARITY = "latest_listeners DESC, artist_id"
-_RANKED_ON = ("artist_id", "name_norm", "latest_listeners")
+_BY_SCORE = f"score DESC, {_BY_POPULARITY}"
+_SUGGESTED = ("artist_id", "slug", "display_name", "latest_listeners")
 
 
-def _reachable(search_table: DataFrame, limit: int) -> DataFrame:
+def _reachable(artists: DataFrame, limit: int) -> DataFrame:
     """Namesakes tie on every query, so only the first `limit` of them can ever be returned."""
-    return top_per_group(search_table, ["name_norm"], _BY_POPULARITY, limit).drop("rank")
+    return top_per_group(artists, ["name_norm"], _BY_POPULARITY, limit).drop("rank")
 
 
-def _prefix_matches(queries: DataFrame, names: DataFrame) -> DataFrame:
-    """Pair names with the distinct queries that they start with, by joining on their prefixes."""
+def _hits(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
+    """Each query with every name that starts with it or resembles it, and their `score`."""
     lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
     prefixes = (
-        names.where(f"length(name_norm) >= {MIN_QUERY_LENGTH}")
+        names.rows.where(f"length(name_norm) >= {MIN_QUERY_LENGTH}")
         .selectExpr("*", f"explode({lengths}) AS length")
-        .selectExpr(*names.columns, "left(name_norm, length) AS query")
+        .selectExpr("*", "left(name_norm, length) AS query")
     )
-    return lookup_join(prefixes, queries, ["query"], spread_by=["artist_id"])
+    typed = queries.rows.drop("text_id").withColumnRenamed("trigrams", "typed")
+    prefixed = lookup_join(prefixes, typed, ["query"], spread_by=["text_id"])
+    by_prefix = with_score(prefixed, "typed", "trigrams")
+    by_score = similar_pairs(queries, names, HIT_SCORE).where("NOT startswith(name_norm, query)")
+    return by_score.unionByName(by_prefix.selectExpr(*by_score.columns))
 
 
 def search_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
@@ -44,26 +47,13 @@ def search_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
     A hit resembles the query or starts with it literally. The exact name ranks first, then
     prefixes, then the better score and the larger audience.
     """
-    asked, artists = materialize_all(
-        aggregate(searches, ["query"], limits="collect_set(result_limit)"),
-        _reachable(search_table, MAX_SEARCH_RESULTS),
+    queries, names = index_texts(
+        query=aggregate(searches, ["query"], limits="collect_set(result_limit)"),
+        name_norm=_reachable(search_table, MAX_SEARCH_RESULTS),
     )
-    queries, names = asked.select("query"), artists.select(*_RANKED_ON)
-    by_prefix = (
-        _prefix_matches(queries, names)
-        .withColumns({"typed": trigrams("query"), "spelled": trigrams("name_norm")})
-        .select("query", *_RANKED_ON, trigram_score("typed", "spelled").alias("score"))
-    )
-    by_score = similar_pairs(*index_texts(queries, "query", names, "name_norm"), HIT_SCORE)
-    hits = top_per_group(
-        by_prefix.unionByName(by_score.where("NOT startswith(name_norm, query)")),
-        ["query"],
-        f"name_norm = query DESC, startswith(name_norm, query) DESC, score DESC, {_BY_POPULARITY}",
-        MAX_SEARCH_RESULTS,
-    )
-    hits = hits.select("query", "rank", "artist_id", "score").join(asked, "query")
+    order = f"name_norm = query DESC, startswith(name_norm, query) DESC, {_BY_SCORE}"
     return (
-        lookup_join(materialize(hits), artists, ["artist_id"], spread_by=["query"])
+        top_per_group(_hits(queries, names), ["query"], order, MAX_SEARCH_RESULTS)
         .selectExpr(
             "query",
             "explode(limits) AS result_limit",
@@ -86,30 +76,18 @@ def suggest_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
 
     A query that resembles nothing at all keeps one row, with rank 0.
     """
-    asked, artists = materialize_all(
-        aggregate(searches, ["query"], requests="count(DISTINCT request_id)"),
-        _reachable(search_table.select(*_RANKED_ON, "slug", "display_name"), MAX_SUGGESTIONS),
+    queries, names = index_texts(
+        query=aggregate(searches, ["query"], requests="count(DISTINCT request_id)"),
+        name_norm=_reachable(search_table.select("name_norm", *_SUGGESTED), MAX_SUGGESTIONS),
     )
-    queries, names = asked.select("query"), artists.select(*_RANKED_ON)
-    prefixed = _prefix_matches(queries, names).select("query").distinct()
-    unprefixed = materialize(asked.join(prefixed, "query", "left_anti"))
-    waiting, name_index = index_texts(unprefixed.select("query"), "query", names, "name_norm")
-    found = materialize(similar_pairs(waiting, name_index, HIT_SCORE).select("query").distinct())
-    best = _best_matches(waiting.without(found), name_index)
-    missed = unprefixed.join(found, "query", "left_anti").join(best, "query", "left")
-    return lookup_join(missed, artists, ["artist_id"], spread_by=["query"], how="left").select(
-        "query",
-        F.expr("coalesce(rank, 0) AS rank"),
-        "artist_id",
-        "slug",
-        "display_name",
-        "latest_listeners",
-        "requests",
+    missed = queries.without(_hits(queries, names).select("query").distinct())
+    return missed.rows.join(_suggestions(missed, names), "query", "left").selectExpr(
+        "query", "coalesce(rank, 0) AS rank", *_SUGGESTED, "requests"
     )
 
 
-def _best_matches(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
-    """Each query's ranked suggestions.
+def _suggestions(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
+    """Each query's best matches, ranked.
 
     Weak matches are far more numerous than fair ones, and cannot displace them. So they are only
     looked for where the fair ones do not fill the list, which gets rarer as the names grow.
@@ -117,9 +95,9 @@ def _best_matches(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
 
     def best(waiting: IndexedTexts, threshold: Fraction) -> DataFrame:
         matches = similar_pairs(waiting, names, threshold)
-        ranked = top_per_group(matches, ["query"], f"score DESC, {_BY_POPULARITY}", MAX_SUGGESTIONS)
-        return materialize(ranked.select("query", "rank", "artist_id"))
+        ranked = top_per_group(matches, ["query"], _BY_SCORE, MAX_SUGGESTIONS)
+        return ranked.select("query", "rank", *_SUGGESTED)
 
-    fair = best(queries, _FAIR_SCORE)
+    fair = materialize(best(queries, _FAIR_SCORE))
     filled = fair.where(f"rank = {MAX_SUGGESTIONS}").select("query")
     return fair.join(filled, "query").unionByName(best(queries.without(filled), SUGGESTION_SCORE))

@@ -1,125 +1,111 @@
 """Joins on trigram similarity that do not compare every text with every other."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.names import trigrams
-from groundswell.operators.keyed import aggregate
+from groundswell.functions.names import trigram_codes
+from groundswell.operators.keyed import aggregate, evaluated_once, union_all
 from groundswell.operators.skew import lookup_join, tiled_join
-from groundswell.session import concurrently, shuffle_partitions
-from groundswell.sources.scratch import materialize, store
+from groundswell.session import shuffle_partitions
+from groundswell.sources.scratch import materialize, materialize_all
 
 # Trigrams are also hashed into a bit mask of these 64-bit words.
 _WORDS = ("word0", "word1", "word2", "word3")
 
-# Three code points of 21 bits each make one bigint, which is cheaper to compare than text.
-_TRIGRAM_CODE = " + ".join(
-    f"shiftleft(bigint(ascii(substr(trigram, {place + 1}, 1))), {21 * place})" for place in range(3)
-)
-
 
 @dataclass(frozen=True)
 class IndexedTexts:
-    """Rows with the `grams` of their text, rarest first, and a bit mask of each tail of those.
+    """One side of a similarity join.
 
-    `own_columns` are the columns that the rows came with. No row has more than `longest` grams.
+    Attributes:
+        rows: The rows as they were given, with a `text_id` and the `trigrams` of their text.
+        postings: One row per text and trigram (`gram`). With a text's trigrams ordered from rare
+            to common, `tail` counts this one and those after it, and the `_WORDS` are their mask.
     """
 
-    frame: DataFrame
-    own_columns: list[str]
-    longest: int
+    rows: DataFrame
+    postings: DataFrame
 
-    def without(self, rows: DataFrame) -> "IndexedTexts":
-        """All but the rows that match one of `rows`."""
-        return replace(self, frame=self.frame.join(rows, rows.columns, "left_anti"))
+    def without(self, unwanted: DataFrame) -> "IndexedTexts":
+        """All but the rows that equal one of `unwanted` in its columns."""
+        rows = materialize(self.rows.join(unwanted, unwanted.columns, "left_anti"))
+        return IndexedTexts(rows, self.postings.join(rows.select("text_id"), "text_id"))
 
 
-def index_texts(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str
-) -> list[IndexedTexts]:
-    """Prepare two sets of distinct rows for `similar_pairs`, at any threshold.
+def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Add the `score` of two trigram arrays: those they share over all; 0 if both are empty."""
+    counted = evaluated_once(pairs, "shared", f"size(array_intersect({left}, {right}))")
+    score = f"shared / greatest(size({left}) + size({right}) - shared, 1) AS score"
+    return counted.selectExpr(*pairs.columns, score)
 
-    Rows without trigrams, which resemble nothing, are dropped.
-    """
 
-    def occurrences(side: DataFrame, text: str) -> DataFrame:
-        exploded = side.withColumn("trigram", F.explode(trigrams(text)))
-        return exploded.selectExpr(*side.columns, f"{_TRIGRAM_CODE} AS gram")
-
-    spark = left.sparkSession
-    sides = ((left, left_text), (right, right_text))
-    left_grams, right_grams = (occurrences(*side).select("gram") for side in sides)
-    counts = materialize(aggregate(left_grams.union(right_grams), ["gram"], frequency="count(*)"))
-
-    def index(side: DataFrame, text: str) -> IndexedTexts:
-        own = side.columns
-        spread = side.repartition(shuffle_partitions(spark), *own)
-        bit = f"int(pmod(xxhash64(gram), {64 * len(_WORDS)}))"
-        tail = f"PARTITION BY {', '.join(own)} ORDER BY frequency DESC, gram DESC"
-        mask = ", ".join(
-            f"""bit_or(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0))
-                OVER ({tail} ROWS UNBOUNDED PRECEDING) AS {word}"""
-            for number, word in enumerate(_WORDS)
-        )
-        masked = lookup_join(occurrences(spread, text), counts, ["gram"], own).selectExpr(
-            *own, f"struct(frequency, gram, struct({mask}) AS mask) AS entry"
-        )
-        texts = aggregate(masked, own, entries="sort_array(collect_list(entry))")
-        stored = store(
-            texts.selectExpr(*own, "entries.gram AS grams", "entries.mask AS masks"),
-            longest="coalesce(max(size(grams)), 0)",
-        )
-        return IndexedTexts(stored.frame, own, stored.figures["longest"])
-
-    return concurrently(spark, (partial(index, *side) for side in sides))
+def index_texts(**sides: DataFrame) -> list[IndexedTexts]:
+    """Prepare frames for `similar_pairs` with each other. Each keyword names its text column."""
+    stored = materialize_all(*(_with_trigrams(side, text) for text, side in sides.items()))
+    all_grams = union_all(map(_occurrences, stored))
+    frequencies = materialize(aggregate(all_grams, ["gram"], frequency="count(*)"))
+    postings = materialize_all(*(_postings(rows, frequencies) for rows in stored))
+    return list(map(IndexedTexts, stored, postings))
 
 
-def similar_pairs(left: IndexedTexts, right: IndexedTexts, threshold: Fraction) -> DataFrame:
-    """All pairs of rows whose trigram `score` is at least `threshold`, exactly.
+def _with_trigrams(side: DataFrame, text: str) -> DataFrame:
+    added = {"text_id": F.monotonically_increasing_id(), "trigrams": trigram_codes(text)}
+    return side.withColumns(added)
+
 
-    Two texts that reach the threshold must share one of their rarer trigrams (prefix filtering,
-    Xiao et al. 2008), so only those are join keys. A pair counts only at its first shared trigram,
-    so no shuffle is needed to remove repeats. Nearly all other candidates fail on arithmetic
-    alone: too few trigrams follow the shared one, or the masks of these differ too much.
+def _occurrences(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("text_id", "size(trigrams) AS size", "explode(trigrams) AS gram")
+
+
+def _postings(rows: DataFrame, frequencies: DataFrame) -> DataFrame:
+    by_text = rows.repartition(shuffle_partitions(rows.sparkSession), "text_id")
+    counted = lookup_join(
+        _occurrences(by_text), frequencies, ["gram"], ["text_id"], keys_like=_occurrences(rows)
+    )
+    tail = "(PARTITION BY text_id ORDER BY frequency DESC, gram DESC ROWS UNBOUNDED PRECEDING)"
+    bit = f"int(pmod(xxhash64(gram), {64 * len(_WORDS)}))"
+    mask = (
+        f"bit_or(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0)) OVER {tail} AS {word}"
+        for number, word in enumerate(_WORDS)
+    )
+    return counted.selectExpr("gram", "text_id", "size", f"row_number() OVER {tail} AS tail", *mask)
+
+
+def similar_pairs(left: IndexedTexts, right: IndexedTexts, threshold: Fraction) -> DataFrame:
+    """All pairs of rows whose trigram `score` is at least `threshold`, exactly."""
+    candidates = pairs = materialize(_candidates(left.postings, right.postings, threshold))
+    for side, own, other in ((left, "l", "r"), (right, "r", "l")):
+        rows = side.rows.withColumnsRenamed({"text_id": own, "trigrams": f"{own}_trigrams"})
+        pairs = lookup_join(pairs, rows, [own], spread_by=[other], keys_like=candidates)
+    compared = ("l_trigrams", "r_trigrams")
+    similar = with_score(pairs, *compared).where(F.col("score") >= float(threshold))
+    return similar.drop("l", "r", *compared)
+
+
+def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of text ids, `l` and `r`, that might reach the threshold.
+
+    Such a pair must share one of the rarer trigrams of each (prefix filtering, Xiao et al. 2008),
+    so only those are join keys. All that it shares lies in the tails that start at the first
+    shared trigram. Most pairs therefore fail on arithmetic alone, inside the join: their tails
+    are too short, or the masks of their tails differ too much.
     """
     part, whole = threshold.as_integer_ratio()
 
-    def postings(side: IndexedTexts, other: IndexedTexts, tag: str) -> DataFrame:
-        rare = f"int(size(grams) * {whole - part} div {whole}) + 1"
-        return (
-            side.frame.where(f"size(grams) * {part} <= {other.longest * whole}")
-            .selectExpr("*", f"posexplode(slice(grams, 1, {rare})) AS (place, gram)")
-            .selectExpr(
-                "gram",
-                f"size(grams) AS {tag}_size",
-                f"size(grams) - place AS {tag}_tail",
-                *(f"masks[place].{word} AS {tag}_{word}" for word in _WORDS),
-                f"grams AS {tag}_grams",
-                *side.own_columns,
-            )
-        )
-
-    candidates = tiled_join(
-        postings(left, right, "l"),
-        postings(right, left, "r"),
-        "gram",
-        left.own_columns,
-        right.own_columns,
-    )
+    def rarer(postings: DataFrame, side: str) -> DataFrame:
+        measures = (f"{name} AS {side}_{name}" for name in ("size", "tail", *_WORDS))
+        kept = postings.where(f"tail * {whole} >= size * {part}")
+        return kept.selectExpr("gram", f"text_id AS {side}", *measures)
+
     differing = " + ".join(f"bit_count(l_{word} ^ r_{word})" for word in _WORDS)
     is_enough = f"* {whole + part} >= {part} * (l_size + r_size)"
     return (
-        candidates.where(f"least(l_tail, r_tail) {is_enough}")
+        tiled_join(rarer(left, "l"), rarer(right, "r"), "gram", ["l"], ["r"])
+        .where(f"least(l_tail, r_tail) {is_enough}")
         .where(f"shiftright(l_tail + r_tail - ({differing}), 1) {is_enough}")
-        .selectExpr("*", "explode(array(array_intersect(l_grams, r_grams))) AS shared")
-        .where(f"shared[0] = gram AND size(shared) {is_enough}")
-        .selectExpr(
-            *left.own_columns,
-            *right.own_columns,
-            "size(shared) / (l_size + r_size - size(shared)) AS score",
-        )
+        .select("l", "r")
+        .distinct()
     )

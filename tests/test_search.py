@@ -28,7 +28,7 @@ def texts():
 @pytest.fixture(scope="module")
 def indexed(shuffling_spark, texts):
     left, right = (frame(shuffling_spark, f"{name} string", zip(texts)) for name in "ab")
-    return index_texts(left, "a", right, "b")
+    return index_texts(a=left, b=right)
 
 
 @pytest.mark.parametrize(

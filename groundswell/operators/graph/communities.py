@@ -92,7 +92,7 @@ class _Level:
             restless="avg(int(restless))",
         )
 
-    def contract(self, groups: DataFrame) -> "_Level":
+    def coarsen(self, groups: DataFrame) -> "_Level":
         """The next level, with one node per group."""
         between = relabel(self.links.frame, groups)
         return _Level(aggregate(between, ["node", "neighbour"], weight="sum(weight)"))
@@ -109,7 +109,7 @@ def find_communities(links: DataFrame) -> Communities:
     ungrouped, groupings = level.nodes.frame, []
     while level.link_ends:
         groups = level.group_nodes(LATER_SWEEPS if groupings else FIRST_LEVEL_SWEEPS)
-        coarser = level.contract(groups)
+        coarser = level.coarsen(groups)
         level.links.discard()
         gain = coarser.modularity - level.modularity
         if gain > 0:

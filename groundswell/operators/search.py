@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from groundswell.operators.keyed import aggregate
+from groundswell.operators.keyed import aggregate, union_all
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
 from groundswell.operators.trigrams import IndexedTexts, index_texts, similar_pairs, with_score
@@ -15,30 +15,17 @@ HIT_SCORE = Fraction(3, 10)
 SUGGESTION_SCORE = Fraction(3, 20)
 MAX_SUGGESTIONS = 5
 
-_FAIR_SCORE = Fraction(1, 5)
+# Scores to try first, best first, with a rough number of names that it takes for one of them to
+# match a query that well by chance. These affect only the speed, never the result.
+NAMES_PER_MATCH = {
+    Fraction(4, 5): 10**9,
+    Fraction(3, 5): 10**7,
+    Fraction(2, 5): 500_000,
+    Fraction(1, 5): 10_000,
+}
+
 _BY_POPULARITY = "latest_listeners DESC, artist_id"
 _BY_SCORE = f"score DESC, {_BY_POPULARITY}"
-_SUGGESTED = ("artist_id", "slug", "display_name", "latest_listeners")
-
-
-def _reachable(artists: DataFrame, limit: int) -> DataFrame:
-    """Namesakes tie on every query, so only the first `limit` of them can ever be returned."""
-    return top_per_group(artists, ["name_norm"], _BY_POPULARITY, limit).drop("rank")
-
-
-def _hits(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
-    """Each query with every name that starts with it or resembles it, and their `score`."""
-    lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
-    prefixes = (
-        names.rows.where(f"length(name_norm) >= {MIN_QUERY_LENGTH}")
-        .selectExpr("*", f"explode({lengths}) AS length")
-        .selectExpr("*", "left(name_norm, length) AS query")
-    )
-    typed = queries.rows.drop("text_id").withColumnRenamed("trigrams", "typed")
-    prefixed = lookup_join(prefixes, typed, ["query"], spread_by=["text_id"])
-    by_prefix = with_score(prefixed, "typed", "trigrams")
-    by_score = similar_pairs(queries, names, HIT_SCORE).where("NOT startswith(name_norm, query)")
-    return by_score.unionByName(by_prefix.selectExpr(*by_score.columns))
 
 
 def search_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
@@ -51,9 +38,11 @@ def search_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
         query=aggregate(searches, ["query"], limits="collect_set(result_limit)"),
         name_norm=_reachable(search_table, MAX_SEARCH_RESULTS),
     )
+    by_score = _best_resemblances(queries, names, HIT_SCORE, MAX_SEARCH_RESULTS).drop("rank")
+    hits = by_score.unionByName(_prefix_matches(queries, names).selectExpr(*by_score.columns))
     order = f"name_norm = query DESC, startswith(name_norm, query) DESC, {_BY_SCORE}"
     return (
-        top_per_group(_hits(queries, names), ["query"], order, MAX_SEARCH_RESULTS)
+        top_per_group(hits, ["query"], order, MAX_SEARCH_RESULTS)
         .selectExpr(
             "query",
             "explode(limits) AS result_limit",
@@ -76,28 +65,55 @@ def suggest_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
 
     A query that resembles nothing at all keeps one row, with rank 0.
     """
+    shown = ("artist_id", "slug", "display_name", "latest_listeners")
     queries, names = index_texts(
         query=aggregate(searches, ["query"], requests="count(DISTINCT request_id)"),
-        name_norm=_reachable(search_table.select("name_norm", *_SUGGESTED), MAX_SUGGESTIONS),
+        name_norm=_reachable(search_table.select("name_norm", *shown), MAX_SUGGESTIONS),
     )
-    missed = queries.without(_hits(queries, names).select("query").distinct())
-    return missed.rows.join(_suggestions(missed, names), "query", "left").selectExpr(
-        "query", "coalesce(rank, 0) AS rank", *_SUGGESTED, "requests"
+    hits = (_prefix_matches(queries, names), _best_resemblances(queries, names, HIT_SCORE, 1))
+    missed = queries.without(union_all(kind.select("query") for kind in hits).distinct())
+    suggestions = _best_resemblances(missed, names, SUGGESTION_SCORE, MAX_SUGGESTIONS)
+    return missed.rows.join(suggestions.drop("requests"), "query", "left").selectExpr(
+        "query", "coalesce(rank, 0) AS rank", *shown, "requests"
     )
 
 
-def _suggestions(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
-    """Each query's best matches, ranked.
+def _reachable(artists: DataFrame, limit: int) -> DataFrame:
+    """Namesakes tie on every query, so only the first `limit` of them can ever be returned."""
+    return top_per_group(artists, ["name_norm"], _BY_POPULARITY, limit).drop("rank")
 
-    Weak matches are far more numerous than fair ones, and cannot displace them. So they are only
-    looked for where the fair ones do not fill the list, which gets rarer as the names grow.
-    """
 
-    def best(waiting: IndexedTexts, threshold: Fraction) -> DataFrame:
-        matches = similar_pairs(waiting, names, threshold)
-        ranked = top_per_group(matches, ["query"], _BY_SCORE, MAX_SUGGESTIONS)
-        return ranked.select("query", "rank", *_SUGGESTED)
+def _prefix_matches(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
+    """Each query with every name that starts with it, found by joining on the names' prefixes."""
+    lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
+    prefixes = (
+        names.rows.where(f"length(name_norm) >= {MIN_QUERY_LENGTH}")
+        .selectExpr("*", f"explode({lengths}) AS length")
+        .selectExpr("*", "left(name_norm, length) AS query")
+    )
+    typed = queries.rows.drop("text_id").withColumnRenamed("trigrams", "typed")
+    return with_score(lookup_join(prefixes, typed, ["query"], ["text_id"]), "typed", "trigrams")
+
+
+def _best_resemblances(
+    queries: IndexedTexts, names: IndexedTexts, min_score: Fraction, limit: int
+) -> DataFrame:
+    """Each query's `limit` best names that reach `min_score` but do not start with it, ranked.
+
+    Weak matches are far more numerous than strong ones, and cannot displace them. So where there
+    are enough names for strong matches to fill most lists, those are looked for first, and only
+    the queries that are left go on to a lower score.
+    """
 
-    fair = materialize(best(queries, _FAIR_SCORE))
-    filled = fair.where(f"rank = {MAX_SUGGESTIONS}").select("query")
-    return fair.join(filled, "query").unionByName(best(queries.without(filled), SUGGESTION_SCORE))
+    def best(waiting: IndexedTexts, score: Fraction) -> DataFrame:
+        matches = similar_pairs(waiting, names, score).where("NOT startswith(name_norm, query)")
+        return top_per_group(matches, ["query"], _BY_SCORE, limit)
+
+    full_lists = []
+    for score, names_per_match in NAMES_PER_MATCH.items():
+        if score > min_score and names.count >= names_per_match * limit:
+            strong = materialize(best(queries, score))
+            filled = strong.where(f"rank = {limit}").select("query")
+            full_lists.append(strong.join(filled, "query"))
+            queries = queries.without(filled)
+    return union_all([best(queries, min_score), *full_lists])

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from groundswell.functions.names import trigram_codes
 from groundswell.operators.keyed import aggregate, evaluated_once, union_all
 from groundswell.operators.skew import lookup_join, tiled_join
-from groundswell.session import shuffle_partitions
-from groundswell.sources.scratch import materialize, materialize_all
+from groundswell.session import concurrently, shuffle_partitions
+from groundswell.sources.scratch import Stored, materialize, store
 
 # Trigrams are also hashed into a bit mask of these 64-bit words.
 _WORDS = ("word0", "word1", "word2", "word3")
@@ -22,17 +23,20 @@ class IndexedTexts:
 
     Attributes:
         rows: The rows as they were given, with a `text_id` and the `trigrams` of their text.
+        count: How many rows there are.
         postings: One row per text and trigram (`gram`). With a text's trigrams ordered from rare
             to common, `tail` counts this one and those after it, and the `_WORDS` are their mask.
     """
 
     rows: DataFrame
+    count: int
     postings: DataFrame
 
     def without(self, unwanted: DataFrame) -> "IndexedTexts":
         """All but the rows that equal one of `unwanted` in its columns."""
-        rows = materialize(self.rows.join(unwanted, unwanted.columns, "left_anti"))
-        return IndexedTexts(rows, self.postings.join(rows.select("text_id"), "text_id"))
+        rest = store(self.rows.join(unwanted, unwanted.columns, "left_anti"), rows="count(*)")
+        postings = self.postings.join(rest.frame.select("text_id"), "text_id")
+        return IndexedTexts(rest.frame, rest.figures["rows"], postings)
 
 
 def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -44,16 +48,23 @@ def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 def index_texts(**sides: DataFrame) -> list[IndexedTexts]:
     """Prepare frames for `similar_pairs` with each other. Each keyword names its text column."""
-    stored = materialize_all(*(_with_trigrams(side, text) for text, side in sides.items()))
-    all_grams = union_all(map(_occurrences, stored))
+    spark = next(iter(sides.values())).sparkSession
+    stored = concurrently(
+        spark, (partial(_store_texts, side, text) for text, side in sides.items())
+    )
+    all_grams = union_all(_occurrences(side.frame) for side in stored)
     frequencies = materialize(aggregate(all_grams, ["gram"], frequency="count(*)"))
-    postings = materialize_all(*(_postings(rows, frequencies) for rows in stored))
-    return list(map(IndexedTexts, stored, postings))
+
+    def index(side: Stored) -> IndexedTexts:
+        postings = materialize(_postings(side.frame, frequencies))
+        return IndexedTexts(side.frame, side.figures["rows"], postings)
+
+    return concurrently(spark, (partial(index, side) for side in stored))
 
 
-def _with_trigrams(side: DataFrame, text: str) -> DataFrame:
+def _store_texts(side: DataFrame, text: str) -> Stored:
     added = {"text_id": F.monotonically_increasing_id(), "trigrams": trigram_codes(text)}
-    return side.withColumns(added)
+    return store(side.withColumns(added), rows="count(*)")
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:

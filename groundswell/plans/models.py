@@ -43,6 +43,9 @@ MODEL_NAMES = (
     "warehouse_health",
 )
 
+# The models that read `steps` themselves. Building one beside others makes it worth storing.
+_STEP_MODELS = {"listener_growth", "weekly_growth_by_size_band", "artist_timeseries"}
+
 
 def _once(define: Callable[["Models"], DataFrame]) -> property:
     """A property that is resolved on first use; all threads share that result or failure."""
@@ -252,7 +255,7 @@ class _Rebuild(Models):
         if name in self._wanted:
             self.staged[name] = self._warehouse.stage(Replace(name, define()))
             return self._warehouse.read_state(self.staged[name])
-        if name == "steps" and len(self._wanted) > 1:
+        if name == "steps" and len(self._wanted) > 1 and _STEP_MODELS & set(self._wanted):
             return materialize(define())
         return define()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.operators.identity import artist_directory
 from groundswell.queries.context import QUOTA, empty_warehouse, read, trial_warehouse
-from groundswell.sources.scratch import scratch_location
+from groundswell.sources.scratch import scratch_folder, scratch_scope
 from groundswell.sources.warehouse import Warehouse
 from groundswell.streaming import growth, loads, quota, tallies
 from groundswell.streaming.replay import replay
@@ -22,8 +22,8 @@ _ARRIVAL_ORDER = {
 
 def _replayed(job: Callable, warehouse: Warehouse, location: str, table: str) -> Warehouse:
     history = read(warehouse.spark, location, table)
-    landing = scratch_location(warehouse.spark, "landing")
-    replay(job, warehouse, history, _ARRIVAL_ORDER[table], landing)
+    with scratch_scope():
+        replay(job, warehouse, history, _ARRIVAL_ORDER[table], scratch_folder(warehouse.spark).path)
     return warehouse
 
 

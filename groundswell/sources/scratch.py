@@ -71,14 +71,19 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def store(frame: DataFrame, **figures: str) -> Stored:
-    """Write `frame` for the rest of the run, gathering the named SQL aggregates on the way."""
-    spark = frame.sparkSession
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new shared folder that lasts until the enclosing `scratch_scope`, or the run, ends."""
     root = scratch_root(spark)
     folder = Files(spark, root).new_folder(root)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    observation = Observation()
+    return folder
+
+
+def store(frame: DataFrame, **figures: str) -> Stored:
+    """Write `frame` for the rest of the run, gathering the named SQL aggregates on the way."""
+    spark = frame.sparkSession
+    folder, observation = scratch_folder(spark), Observation()
     if figures:
         frame = frame.observe(
             observation, *(F.expr(f"{figure} AS `{name}`") for name, figure in figures.items())

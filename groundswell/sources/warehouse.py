@@ -125,6 +125,8 @@ class Warehouse:
         state = self.tables[table]
         if dates is None:
             return self.read_state(state)
+        if state.partition_by is None:
+            raise ValueError(f"{table} is not partitioned")
         wanted = {None, *map(str, dates)}
         folders = [folder for folder in state.folders if state.partition_of(folder) in wanted]
         rows = self.read_state(replace(state, folders=folders))

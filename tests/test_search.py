@@ -7,14 +7,26 @@ from random import Random
 
 import pytest
 
+from groundswell.operators import search
 from groundswell.operators.near_duplicates import near_duplicate_names
 from groundswell.operators.trigrams import index_texts, similar_pairs
 from groundswell.plans.models import Models
 from groundswell.plans.requests import answer_searches
+from groundswell.queries import requests
 from groundswell.queries.learning import near_duplicate_artist_names
 from groundswell.settings import Settings
 from tests import plain
-from tests.support import artist, frame, request, rows, stated, table_frame, weekly, write_tables
+from tests.support import (
+    artist,
+    assert_same_rows,
+    frame,
+    request,
+    rows,
+    stated,
+    table_frame,
+    weekly,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +78,19 @@ def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, w
     ]
 
 
+@pytest.mark.parametrize("query", [requests.search_artists, requests.suggest_artists])
+def test_trying_strong_matches_first_changes_no_result(spark, tmp_path, monkeypatch, texts, query):
+    monkeypatch.setattr(search, "NAMES_PER_MATCH", {Fraction(2, 5): 0, Fraction(1, 5): 0})
+    typed = [*texts[::4], *(f"{text} zyxwv" for text in texts[::4])]
+    folder = write_tables(
+        tmp_path,
+        artists=[artist(n, text) for n, text in enumerate(texts, 1)],
+        artist_snapshots=[row for n in range(1, len(texts) + 1) for row in weekly(n, n % 7)],
+        web_requests=[request(n, route="search", q=q, row_limit="25") for n, q in enumerate(typed)],
+    )
+    assert_same_rows(query(spark, folder), stated(query.__name__, folder))
+
+
 def test_near_duplicates_are_true_and_nearly_complete(spark, sample_tables):
     names = rows(stated("artist_names", sample_tables), "artist_id", "name_key", "name_norm")
     artists = [(artist_id, key, plain.trigrams(norm)) for artist_id, key, norm in names]

@@ -71,10 +71,13 @@ def momentum(snapshots: DataFrame, series_start: date, cutoff: date) -> DataFram
 
 
 def _linear(model: LinearRegressionModel | LogisticRegressionModel, features: list[str]) -> str:
-    """A fitted model's weighted sum as SQL, which scores rows without building vectors."""
-    weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight!r}D * {feature}" for weight, feature in zip(weights, features, strict=True))
-    return f"({model.intercept!r}D + {' + '.join(terms)})"
+    """A fitted model's weighted sum as SQL, which scores rows without building vectors.
+
+    The weights' last digits depend on the order in which tasks finished, so they are dropped.
+    """
+    weights = [model.intercept, *model.coefficients.toArray()]
+    terms = zip(weights, ["1", *features], strict=True)
+    return f"({' + '.join(f'{weight:.7f}D * {feature}' for weight, feature in terms)})"
 
 
 def _with_prior(examples: DataFrame, width: int, labels: tuple[float, ...]) -> DataFrame:

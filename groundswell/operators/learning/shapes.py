@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.operators.keyed import aggregate, literal_frame
+from groundswell.session import concurrently
 from groundswell.sources.scratch import store
 
 _DISTANCE = """sqrt(aggregate(zip_with(curve, centre, (a, b) -> (a - b) * (a - b)),
@@ -44,13 +46,18 @@ def growth_curves(snapshots: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def cluster_curves(curves: DataFrame, clusters: int = 4, seed: int = 1) -> Shapes:
-    """Cluster `growth_curves` with k-means, numbered from the latest growth to the earliest."""
+def cluster_curves(curves: DataFrame, clusters: int = 4, starts: int = 3) -> Shapes:
+    """Cluster `growth_curves` with k-means, numbered from the latest growth to the earliest.
+
+    K-means can get stuck in a poor split, so the tightest of several `starts` is kept.
+    """
     stored = store(curves, artists="count(*)")
     grouped = stored.frame.withColumn("features", array_to_vector("curve"))
     if stored.figures["artists"]:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="group")
-        grouped = kmeans.fit(grouped).transform(grouped)
+        kmeans = partial(KMeans, k=clusters, maxIter=50, tol=1e-3, predictionCol="group")
+        fits = (partial(kmeans(seed=seed).fit, grouped) for seed in range(starts))
+        models = concurrently(curves.sparkSession, fits)
+        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(grouped)
     else:
         grouped = grouped.withColumn("group", F.lit(0))
 

@@ -15,8 +15,10 @@ from groundswell.operators.series import month_ends, with_monthly_changes
 from groundswell.operators.skew import lookup_join
 from groundswell.plans.worklists import tracking_flags
 from groundswell.session import concurrently
+from groundswell.sources.files import Files
 from groundswell.sources.schemas import (
     ADDED_COLUMNS,
+    LANDED_LOGS,
     NATURAL_KEYS,
     PARTITION_COLUMNS,
     SCHEMAS,
@@ -31,23 +33,40 @@ MONTHLY_ROLLUP = "monthly_snapshots"
 
 
 def _declared_state(table: str, folders: Sequence[str] = ()) -> TableState:
-    schema = SCHEMAS[table].jsonValue()
+    schema = STORED_TABLES[table].jsonValue()
     return TableState(schema, folders, partition_by=PARTITION_COLUMNS.get(table))
 
 
+def _landed_state(log: str, landing: str) -> TableState:
+    return TableState(LANDED_LOGS[log].jsonValue(), landing=landing)
+
+
 def adopt_tables(
-    warehouse: Warehouse, folder: ParquetFolder, tables: Sequence[str] = tuple(SCHEMAS)
+    warehouse: Warehouse, source: ParquetFolder | Warehouse, tables: Sequence[str] = tuple(SCHEMAS)
 ) -> None:
-    """Start declared tables from the Parquet files in `folder`, which are not copied or changed.
+    """Start declared tables from the files of `source`, which are not copied or ever changed.
 
-    Tables that the folder lacks, or that the warehouse has rows for, are skipped.
+    Tables that the source lacks, or that the warehouse has been given rows for, are skipped.
     """
-    filled = {table for table, state in warehouse.tables.items() if state.folders or state.patches}
-    found = [table for table in tables if table not in filled and folder.has(table)]
-    checks = (partial(folder.check, table, ADDED_COLUMNS.get(table, ())) for table in found)
-    concurrently(warehouse.spark, checks)
+
+    def adopted(table: str) -> TableState:
+        if isinstance(source, Warehouse):
+            return source.tables[table]
+        if table in LANDED_LOGS:
+            return _landed_state(table, source.path(table))
+        source.check(table, may_lack=ADDED_COLUMNS.get(table, ()))
+        return _declared_state(table, [source.path(table)])
+
+    filled = {name for name, t in warehouse.tables.items() if t.folders or t.patches or t.landing}
+    found = [table for table in tables if table not in filled and source.has(table)]
     if found:
-        warehouse.publish({table: _declared_state(table, [folder.path(table)]) for table in found})
+        states = concurrently(warehouse.spark, (partial(adopted, table) for table in found))
+        warehouse.publish(dict(zip(found, states, strict=True)))
+
+
+def attach_log(warehouse: Warehouse, log: str, landing: str) -> None:
+    """Make a landing folder readable as the table `api_responses` or `web_requests`."""
+    warehouse.publish({log: _landed_state(log, Files(warehouse.spark, landing).absolute(landing))})
 
 
 def apply_schema(warehouse: Warehouse) -> list[str]:

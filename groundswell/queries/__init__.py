@@ -1,8 +1,8 @@
 """Ready-made queries, each a function of a session and the location of the tables.
 
-Queries that only read accept a warehouse or a plain folder of Parquet tables. Queries that stand
-for a writing job take a plain folder: they run the real job on a throwaway warehouse that starts
-from it, and return what the job did. The given tables are never changed.
+The location is a warehouse or a plain folder of Parquet tables, and is never changed. Queries that
+stand for a writing job run the real job on a throwaway warehouse that starts from those tables,
+and return what the job did.
 """
 
 QUERY_MODULES = (

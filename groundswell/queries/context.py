@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from groundswell.plans.maintenance import adopt_tables
 from groundswell.plans.models import Models, rebuild_models
 from groundswell.settings import Quota, Settings
-from groundswell.sources.schemas import STORED_TABLES
+from groundswell.sources.schemas import SCHEMAS
 from groundswell.sources.scratch import scratch_location
-from groundswell.sources.tables import STAGED_NAMES, ParquetFolder
+from groundswell.sources.tables import STAGED_NAMES
 from groundswell.sources.warehouse import Warehouse, open_tables
 
 # Example values, fixed so that results are repeatable. The jobs take all of them as arguments.
@@ -37,15 +37,15 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_location(spark, "warehouse"))
 
 
-def trial_warehouse(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
-    """A new warehouse that starts from the named tables in `folder`, or from all stored ones."""
+def trial_warehouse(spark: SparkSession, location: str, *tables: str) -> Warehouse:
+    """A new warehouse that starts from the named tables at `location`, or from all of them."""
     warehouse = empty_warehouse(spark)
-    adopt_tables(warehouse, ParquetFolder(spark, folder), tables or tuple(STORED_TABLES))
+    adopt_tables(warehouse, open_tables(spark, location), tables or tuple(SCHEMAS))
     return warehouse
 
 
-def built_warehouse(spark: SparkSession, folder: str, *names: str) -> Warehouse:
+def built_warehouse(spark: SparkSession, location: str, *names: str) -> Warehouse:
     """A trial warehouse in which the named models have been published."""
-    warehouse = trial_warehouse(spark, folder, *STAGED_NAMES)
+    warehouse = trial_warehouse(spark, location, *STAGED_NAMES)
     rebuild_models(warehouse, SETTINGS, REPORT_DATE, names)
     return warehouse

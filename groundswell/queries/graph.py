@@ -54,6 +54,6 @@ def artist_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
     return components.identity_clusters(artists, sightings)
 
 
-def similarity_communities(spark: SparkSession, folder: str) -> DataFrame:
+def similarity_communities(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's scene in the similarity graph: a peer cohort that needs no genre tags."""
-    return publish_communities(trial_warehouse(spark, folder, "artists", "artist_similarities"))
+    return publish_communities(trial_warehouse(spark, location, "artists", "artist_similarities"))

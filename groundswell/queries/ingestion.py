@@ -11,7 +11,6 @@ from groundswell.plans.runs import full_setup
 from groundswell.plans.snapshot_load import load_snapshots
 from groundswell.queries.context import RUN_DAY, SNAPSHOT_DATE, read, trial_warehouse
 from groundswell.sources.schemas import STORED_TABLES
-from groundswell.sources.tables import ParquetFolder
 from groundswell.sources.warehouse import open_tables
 
 
@@ -24,14 +23,14 @@ def tracked_artists(spark: SparkSession, location: str) -> DataFrame:
     return worklists.tracked_artists(open_tables(spark, location))
 
 
-def snapshot_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The artists that the fetcher still has to request for this week's snapshot."""
-    return worklists.publish_snapshot_worklist(trial_warehouse(spark, folder), run_day=RUN_DAY)
+    return worklists.publish_snapshot_worklist(trial_warehouse(spark, location), run_day=RUN_DAY)
 
 
-def similarity_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def similarity_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The tracked artists without a similarity list, best chart position first."""
-    return worklists.publish_similarity_worklist(trial_warehouse(spark, folder))
+    return worklists.publish_similarity_worklist(trial_warehouse(spark, location))
 
 
 def classify_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -49,46 +48,46 @@ def genre_vocabulary(spark: SparkSession, location: str) -> DataFrame:
     return responses.genre_vocabulary(_landed(spark, location))
 
 
-def upsert_artists(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_artists(spark: SparkSession, location: str) -> DataFrame:
     """Resolve every mention in the landed lists; one row per name with the artist that it means."""
-    warehouse = trial_warehouse(spark, folder, "artists")
+    warehouse = trial_warehouse(spark, location, "artists")
     before = warehouse.read("artists")
-    list_loads.upsert_artists(warehouse, _landed(spark, folder))
+    list_loads.upsert_artists(warehouse, _landed(spark, location))
     return artist_directory(before, warehouse.read("artists"))
 
 
-def seed_chart_artists(spark: SparkSession, folder: str) -> DataFrame:
+def seed_chart_artists(spark: SparkSession, location: str) -> DataFrame:
     """Load the landed chart pages; one row per chart position that was added."""
-    warehouse = trial_warehouse(spark, folder, "artists", "weekly_charts")
-    return list_loads.load_charts(warehouse, _landed(spark, folder))
+    warehouse = trial_warehouse(spark, location, "artists", "weekly_charts")
+    return list_loads.load_charts(warehouse, _landed(spark, location))
 
 
-def seed_genre_artists(spark: SparkSession, folder: str) -> DataFrame:
+def seed_genre_artists(spark: SparkSession, location: str) -> DataFrame:
     """Load the genres and their ranked artists; one row per membership that was added."""
-    warehouse = trial_warehouse(spark, folder, "artists", "genres", "genre_artists")
-    return list_loads.load_genres(warehouse, _landed(spark, folder))
+    warehouse = trial_warehouse(spark, location, "artists", "genres", "genre_artists")
+    return list_loads.load_genres(warehouse, _landed(spark, location))
 
 
-def seed_country_artists(spark: SparkSession, folder: str) -> DataFrame:
+def seed_country_artists(spark: SparkSession, location: str) -> DataFrame:
     """Load the countries and their ranked artists; one row per membership that was added."""
-    warehouse = trial_warehouse(spark, folder, "artists", "countries", "country_artists")
-    return list_loads.load_countries(warehouse, _landed(spark, folder))
+    warehouse = trial_warehouse(spark, location, "artists", "countries", "country_artists")
+    return list_loads.load_countries(warehouse, _landed(spark, location))
 
 
-def seed_similar_artists(spark: SparkSession, folder: str) -> DataFrame:
+def seed_similar_artists(spark: SparkSession, location: str) -> DataFrame:
     """Load the similarity lists of artists that have none; one row per edge that was added."""
-    return list_loads.load_similar(trial_warehouse(spark, folder), _landed(spark, folder))
+    return list_loads.load_similar(trial_warehouse(spark, location), _landed(spark, location))
 
 
-def weekly_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_snapshot_load(spark: SparkSession, location: str) -> DataFrame:
     """Finish the week's snapshot; one row per waiting artist, with its counters or error code."""
-    warehouse = trial_warehouse(spark, folder)
-    return load_snapshots(warehouse, _landed(spark, folder), SNAPSHOT_DATE).outcomes
+    warehouse = trial_warehouse(spark, location)
+    return load_snapshots(warehouse, _landed(spark, location), SNAPSHOT_DATE).outcomes
 
 
-def full_setup_run(spark: SparkSession, folder: str) -> DataFrame:
+def full_setup_run(spark: SparkSession, location: str) -> DataFrame:
     """Run all five loads in order; one row per stored table with the rows added and changed."""
-    warehouse = trial_warehouse(spark, folder)
+    warehouse = trial_warehouse(spark, location)
     before = {table: warehouse.read(table) for table in STORED_TABLES}
-    full_setup(warehouse, ParquetFolder(spark, folder).path("api_responses"), SNAPSHOT_DATE)
+    full_setup(warehouse, warehouse.tables["api_responses"].landing, SNAPSHOT_DATE)
     return union_all(table_changes(name, old, warehouse.read(name)) for name, old in before.items())

@@ -30,24 +30,24 @@ def growth_factor_regression(spark: SparkSession, location: str) -> DataFrame:
     return growth_regression(linked, SETTINGS.min_weeks)
 
 
-def listener_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def listener_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Each well-tracked artist's expected listeners four weeks after the cut-off."""
-    warehouse = trial_warehouse(spark, folder, "artist_snapshots")
+    warehouse = trial_warehouse(spark, location, "artist_snapshots")
     return learning.publish_forecast(warehouse, SETTINGS, LEARNING_CUTOFF)
 
 
-def breakout_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def breakout_classifier(spark: SparkSession, location: str) -> DataFrame:
     """Each smaller artist's chance of gaining 3% in the four weeks after the cut-off."""
-    warehouse = trial_warehouse(spark, folder, "artist_snapshots")
+    warehouse = trial_warehouse(spark, location, "artist_snapshots")
     return learning.publish_breakouts(warehouse, SETTINGS, LEARNING_CUTOFF)
 
 
-def growth_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def growth_shape_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Artists grouped by the shape of their growth curve, from late surge to early spike."""
-    warehouse = trial_warehouse(spark, folder, "artist_snapshots")
+    warehouse = trial_warehouse(spark, location, "artist_snapshots")
     return learning.publish_growth_shapes(warehouse, SETTINGS, LAST_FULL_WEEK)
 
 
-def predict_similar_artists(spark: SparkSession, folder: str) -> DataFrame:
+def predict_similar_artists(spark: SparkSession, location: str) -> DataFrame:
     """Twenty likely similar artists for each tracked artist whose own list is still missing."""
-    return learning.publish_predicted_similarities(trial_warehouse(spark, folder), SETTINGS)
+    return learning.publish_predicted_similarities(trial_warehouse(spark, location), SETTINGS)

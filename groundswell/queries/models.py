@@ -10,13 +10,13 @@ from groundswell.sources.tables import staged
 from groundswell.sources.warehouse import open_tables
 
 
-def _published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return built_warehouse(spark, folder, name).read(name)
+def _published(spark: SparkSession, location: str, name: str) -> DataFrame:
+    return built_warehouse(spark, location, name).read(name)
 
 
-def rebuild_models(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_models(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild and publish all 16 models at once; one row per model with its size."""
-    return models.model_sizes(built_warehouse(spark, folder, *models.MODEL_NAMES))
+    return models.model_sizes(built_warehouse(spark, location, *models.MODEL_NAMES))
 
 
 def artist_names(spark: SparkSession, location: str) -> DataFrame:
@@ -27,82 +27,82 @@ def artist_names(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def artist_base(spark: SparkSession, folder: str) -> DataFrame:
+def artist_base(spark: SparkSession, location: str) -> DataFrame:
     """Each snapshotted artist's names, whole history, size band and listener percentile."""
-    return _published(spark, folder, "artist_base")
+    return _published(spark, location, "artist_base")
 
 
-def artist_chart_position(spark: SparkSession, folder: str) -> DataFrame:
+def artist_chart_position(spark: SparkSession, location: str) -> DataFrame:
     """Every artist's best chart page and overall rank; null if it never charted."""
-    return _published(spark, folder, "artist_chart_position")
+    return _published(spark, location, "artist_chart_position")
 
 
-def listener_growth(spark: SparkSession, folder: str) -> DataFrame:
+def listener_growth(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's change in listeners from one snapshot to the next, after the first run."""
-    return _published(spark, folder, "listener_growth")
+    return _published(spark, location, "listener_growth")
 
 
-def artist_growth_summary(spark: SparkSession, folder: str) -> DataFrame:
+def artist_growth_summary(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's total and mean weekly growth over the dates after the first run."""
-    return _published(spark, folder, "artist_growth_summary")
+    return _published(spark, location, "artist_growth_summary")
 
 
-def weekly_growth_by_size_band(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_growth_by_size_band(spark: SparkSession, location: str) -> DataFrame:
     """The total audience of each size band, and its change from week to week."""
-    return _published(spark, folder, "weekly_growth_by_size_band")
+    return _published(spark, location, "weekly_growth_by_size_band")
 
 
-def genre_stats(spark: SparkSession, folder: str) -> DataFrame:
+def genre_stats(spark: SparkSession, location: str) -> DataFrame:
     """Each genre's mean audience, plays per listener, and numbers of small and large artists."""
-    return _published(spark, folder, "genre_stats")
+    return _published(spark, location, "genre_stats")
 
 
-def genre_growth(spark: SparkSession, folder: str) -> DataFrame:
+def genre_growth(spark: SparkSession, location: str) -> DataFrame:
     """Mean and median growth of each genre with enough well-tracked artists."""
-    return _published(spark, folder, "genre_growth")
+    return _published(spark, location, "genre_growth")
 
 
-def artist_similarity_network(spark: SparkSession, folder: str) -> DataFrame:
+def artist_similarity_network(spark: SparkSession, location: str) -> DataFrame:
     """Each similarity edge between snapshotted artists, and whether it crosses size bands."""
-    return _published(spark, folder, "artist_similarity_network")
+    return _published(spark, location, "artist_similarity_network")
 
 
-def artist_timeseries(spark: SparkSession, folder: str) -> DataFrame:
+def artist_timeseries(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's weekly series, with changes and an index that starts at 100."""
-    return _published(spark, folder, "artist_timeseries")
+    return _published(spark, location, "artist_timeseries")
 
 
-def artist_profile(spark: SparkSession, folder: str) -> DataFrame:
+def artist_profile(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's profile and growth ranks. The published list of genres is joined with '|'."""
-    profile = _published(spark, folder, "artist_profile")
+    profile = _published(spark, location, "artist_profile")
     return profile.withColumn("genres", F.array_join("genres", "|"))
 
 
-def artist_search_table(spark: SparkSession, folder: str) -> DataFrame:
+def artist_search_table(spark: SparkSession, location: str) -> DataFrame:
     """The narrow table of displayable artists that search reads."""
-    return _published(spark, folder, "artist_search_table")
+    return _published(spark, location, "artist_search_table")
 
 
-def artist_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def artist_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's 20 closest displayable neighbours, counting edges in both directions."""
-    return _published(spark, folder, "artist_neighbours")
+    return _published(spark, location, "artist_neighbours")
 
 
-def cohort_weekly(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_weekly(spark: SparkSession, location: str) -> DataFrame:
     """Weekly quartiles of indexed listeners for a fixed panel: overall, by band and by genre."""
-    return _published(spark, folder, "cohort_weekly")
+    return _published(spark, location, "cohort_weekly")
 
 
-def leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+def leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """The top 50 artists by growth, gain and audience, overall and in each size band."""
-    return _published(spark, folder, "leaderboards")
+    return _published(spark, location, "leaderboards")
 
 
-def genre_overview(spark: SparkSession, folder: str) -> DataFrame:
+def genre_overview(spark: SparkSession, location: str) -> DataFrame:
     """Each genre's audience figures, with its growth where there is enough data."""
-    return _published(spark, folder, "genre_overview")
+    return _published(spark, location, "genre_overview")
 
 
-def warehouse_health(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_health(spark: SparkSession, location: str) -> DataFrame:
     """The size, coverage and freshness of the data, in one row."""
-    return _published(spark, folder, "warehouse_health")
+    return _published(spark, location, "warehouse_health")

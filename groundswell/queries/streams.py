@@ -27,11 +27,11 @@ def _replayed(job: Callable, warehouse: Warehouse, location: str, table: str) ->
     return warehouse
 
 
-def stream_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_snapshot_load(spark: SparkSession, location: str) -> DataFrame:
     """Load readings of any run date as they land; one row per added snapshot or dead artist."""
-    warehouse = trial_warehouse(spark, folder, "artists", "artist_snapshots")
+    warehouse = trial_warehouse(spark, location, "artists", "artist_snapshots")
     before = warehouse.read("artist_snapshots")
-    _replayed(loads.stream_snapshot_load, warehouse, folder, "api_responses")
+    _replayed(loads.stream_snapshot_load, warehouse, location, "api_responses")
     last_id = before.selectExpr("greatest(max(id), 0)").scalar()
     after = warehouse.read("artist_snapshots")
     added = after.where(after.id > last_id).selectExpr(
@@ -43,11 +43,11 @@ def stream_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return added.unionByName(dead, allowMissingColumns=True)
 
 
-def stream_artist_upserts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_artist_upserts(spark: SparkSession, location: str) -> DataFrame:
     """Keep the artists current as lists land; one row per name with the artist that it means."""
-    warehouse = trial_warehouse(spark, folder, "artists")
+    warehouse = trial_warehouse(spark, location, "artists")
     before = warehouse.read("artists")
-    _replayed(loads.stream_artist_upserts, warehouse, folder, "api_responses")
+    _replayed(loads.stream_artist_upserts, warehouse, location, "api_responses")
     return artist_directory(before, warehouse.read("artists"))
 
 

@@ -37,14 +37,14 @@ def audit_snapshot_gaps(spark: SparkSession, location: str) -> DataFrame:
     return audits.snapshot_gaps(read(spark, location, "artist_snapshots"))
 
 
-def source_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+def source_data_tests(spark: SparkSession, location: str) -> DataFrame:
     """Test the source tables' required columns and keys; one row per check with its failures."""
-    return data_tests.check_sources(trial_warehouse(spark, folder, *STAGED_NAMES)).results
+    return data_tests.check_sources(trial_warehouse(spark, location, *STAGED_NAMES)).results
 
 
-def serving_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+def serving_data_tests(spark: SparkSession, location: str) -> DataFrame:
     """Publish the serving models and test them; one row per check with its failures."""
-    warehouse = built_warehouse(spark, folder, *data_tests.SERVING_MODELS)
+    warehouse = built_warehouse(spark, location, *data_tests.SERVING_MODELS)
     return data_tests.check_serving_models(warehouse).results.selectExpr(
         "table_name AS model",
         "check_name",
@@ -53,9 +53,9 @@ def serving_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
+def merge_duplicate_artists(spark: SparkSession, location: str) -> DataFrame:
     """Merge artists with the same name; one row per survivor with the rows it has afterwards."""
-    warehouse = trial_warehouse(spark, folder)
+    warehouse = trial_warehouse(spark, location)
     survivor_map = maintenance.merge_duplicate_artists(warehouse)
     counts = tally(
         "artist_id",
@@ -71,9 +71,9 @@ def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where("stored > 0").drop("stored")
 
 
-def prune_orphan_artists(spark: SparkSession, folder: str) -> DataFrame:
+def prune_orphan_artists(spark: SparkSession, location: str) -> DataFrame:
     """Remove artists that only edges know; one row per former artist with the edges it keeps."""
-    warehouse = trial_warehouse(spark, folder)
+    warehouse = trial_warehouse(spark, location)
     artists, edges = warehouse.read("artists"), warehouse.read("artist_similarities")
     maintenance.prune_orphan_artists(warehouse)
     counts = tally(
@@ -93,11 +93,11 @@ def prune_orphan_artists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dedupe_weekly_charts(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_weekly_charts(spark: SparkSession, location: str) -> DataFrame:
     """Remove chart rows that re-runs repeated; each remaining row with its number of copies."""
-    return maintenance.dedupe_weekly_charts(trial_warehouse(spark, folder, "weekly_charts"))
+    return maintenance.dedupe_weekly_charts(trial_warehouse(spark, location, "weekly_charts"))
 
 
-def monthly_snapshot_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_snapshot_rollup(spark: SparkSession, location: str) -> DataFrame:
     """The weekly snapshots compacted to one row per artist and month."""
-    return maintenance.roll_up_months(trial_warehouse(spark, folder, "artist_snapshots"))
+    return maintenance.roll_up_months(trial_warehouse(spark, location, "artist_snapshots"))

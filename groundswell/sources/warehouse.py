@@ -6,7 +6,7 @@ nothing that a reader can see. Data is never overwritten or deleted.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from groundswell.operators.keyed import empty_frame, first_per_key, overlay, union_all
 from groundswell.session import concurrently
 from groundswell.sources.files import Files, NumberedLog
-from groundswell.sources.schemas import PARTITION_COLUMNS, SCHEMAS, STORED_TABLES, check_schema
+from groundswell.sources.schemas import LANDED_LOGS, PARTITION_COLUMNS, STORED_TABLES, check_schema
 from groundswell.sources.tables import ParquetFolder
 
 # Upserts that may pile up on a table before the next one folds them into its other rows.
@@ -67,7 +67,8 @@ class TableState:
     """What the manifest records about a table.
 
     Later `patches` override earlier rows by `key`. `last_id` is the greatest id that a stored
-    table has ever held, once that is known.
+    table has ever held, once that is known. A `landing` folder is filled by someone else, and is
+    read with all its subfolders.
     """
 
     schema: dict
@@ -77,6 +78,12 @@ class TableState:
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
     last_id: int | None = None
+    landing: str | None = None
+
+    def with_paths(self, convert: Callable[[str], str]) -> "TableState":
+        """The same state with every path converted."""
+        folders, patches = (list(map(convert, paths)) for paths in (self.folders, self.patches))
+        return replace(self, folders=folders, patches=patches)
 
     def partition_of(self, folder: str) -> str | None:
         """The partition value that a folder holds; None if it may hold any."""
@@ -107,9 +114,20 @@ class Warehouse:
         """Move to the given version, or to the newest."""
         self.version = self._manifests.last_number() if version is None else version
         manifest = self._manifests.read(self.version) if self.version else {}
+        self._opened: dict[str, DataFrame] = {}
         self._scanned_ids: dict[str, int] = {}
         self.marks: dict[str, Any] = manifest.get("marks", {})
-        self.tables = {name: TableState(**t) for name, t in manifest.get("tables", {}).items()}
+        self.tables = {
+            name: TableState(**state).with_paths(self._absolute)
+            for name, state in manifest.get("tables", {}).items()
+        }
+
+    def _relative(self, path: str) -> str:
+        """Manifests name the warehouse's own folders from its root, so that it can be moved."""
+        return f".{path.removeprefix(self.root)}" if path.startswith(f"{self.root}/") else path
+
+    def _absolute(self, path: str) -> str:
+        return f"{self.root}{path[1:]}" if path.startswith("./") else path
 
     def has(self, table: str) -> bool:
         """Whether the table exists in this version."""
@@ -124,7 +142,9 @@ class Warehouse:
             raise LookupError(f"{self.root} has no table {table}")
         state = self.tables[table]
         if dates is None:
-            return self.read_state(state)
+            if table not in self._opened:
+                self._opened[table] = self.read_state(state)
+            return self._opened[table]
         if state.partition_by is None:
             raise ValueError(f"{table} is not partitioned")
         wanted = {None, *map(str, dates)}
@@ -140,6 +160,9 @@ class Warehouse:
 
     def read_state(self, state: TableState) -> DataFrame:
         """The rows of a published or merely staged table."""
+        if state.landing:
+            reader = self.spark.read.schema(StructType.fromJson(state.schema))
+            return reader.parquet(state.landing, recursiveFileLookup=True)
         rows = self._scan(state, state.folders)
         if not state.patches:
             return rows
@@ -184,13 +207,15 @@ class Warehouse:
     def stage(self, write: Write) -> TableState:
         """Write the rows, and return the state that the table will have once it is published."""
         table, rows = write.table, write.rows
-        if table in SCHEMAS:
+        if table in LANDED_LOGS:
+            raise ValueError(f"{table} is landed from outside and cannot be written to")
+        if table in STORED_TABLES:
             check_schema(table, rows.schema)
-            rows = rows.selectExpr(*SCHEMAS[table].names)
+            rows = rows.selectExpr(*STORED_TABLES[table].names)
         state = self.tables.get(table)
         if state is None or isinstance(write, Replace):
             partition_by = write.partition_by or PARTITION_COLUMNS.get(table)
-            schema = SCHEMAS.get(table, rows.schema).jsonValue()
+            schema = STORED_TABLES.get(table, rows.schema).jsonValue()
             return self._write(table, rows, TableState(schema, (), write.file_format, partition_by))
         if isinstance(write, Upsert):
             return self._stage_upsert(table, rows, write.key)
@@ -249,7 +274,10 @@ class Warehouse:
             guarded |= set(STORED_TABLES)
         newest = self
         while True:
-            tables = {name: asdict(state) for name, state in {**newest.tables, **states}.items()}
+            tables = {
+                name: asdict(state.with_paths(self._relative))
+                for name, state in {**newest.tables, **states}.items()
+            }
             manifest = {"tables": tables, "marks": {**newest.marks, **marks}}
             if self._manifests.claim(newest.version + 1, manifest):
                 self.refresh(newest.version + 1)

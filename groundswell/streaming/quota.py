@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.dates import utc_date
@@ -40,40 +41,65 @@ def stream_request_quota(warehouse: Warehouse, landing: Landing, quota: Quota) -
         calls,
         lambda current, batch: _plan_writes(current, batch, quota),
         dates="collect_set(day)",
+        first_second="coalesce(min(unix_seconds(ts)), 0)",
+        last_second="coalesce(max(unix_seconds(ts)), 0)",
     )
 
 
 def _plan_writes(warehouse: Warehouse, batch: Stored, quota: Quota) -> list[Write]:
+    counted = materialize(_recount(warehouse, batch, quota))
+    totals = materialize(_client_totals(warehouse, counted))
     call = batch.frame.columns
-    reach = quota.window_seconds // 86_400 + 1
-    days = {
-        day + timedelta(days=shift)
-        for day in batch.figures["dates"]
-        for shift in range(-reach, reach + 1)
-    }
-    # Stored requests matter in a new one's slot of one window length, and in those on each side.
-    slot = f"floor(unix_seconds(ts) / {quota.window_seconds})"
-    slots = batch.frame.selectExpr(
+    return [
+        Append(REQUEST_LEDGER, counted.where("is_new").select(*call), partition_by="day"),
+        Append(DENIED_REQUESTS, counted.where("is_denial").select(*call), partition_by="day"),
+        Upsert(CLIENT_TOTALS, totals, ["client_key"]),
+        Upsert(THROTTLED_CLIENTS, totals.where("denied > 0"), ["client_key"]),
+    ]
+
+
+def _around(warehouse: Warehouse, table: str, batch: Stored, seconds: int) -> DataFrame:
+    """The table's requests on and next to the batch's dates, within so many seconds of its span."""
+    reach = seconds // 86_400 + 1
+    shifts = [timedelta(days=days) for days in range(-reach, reach + 1)]
+    dates = {day + shift for day in batch.figures["dates"] for shift in shifts}
+    first, last = batch.figures["first_second"] - seconds, batch.figures["last_second"] + seconds
+    return warehouse.read_or_empty(table, batch.frame.schema, dates).where(
+        f"ts BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last + 1})"
+    )
+
+
+def _recount(warehouse: Warehouse, batch: Stored, quota: Quota) -> DataFrame:
+    """The batch's requests and the stored ones near them, with `hits`, `is_new` and `is_denial`.
+
+    Stored requests at the edge are undercounted here, which is harmless: they were counted in
+    full when they came, and neither a denial nor a peak is ever taken back.
+    """
+    call, window = batch.frame.columns, quota.window_seconds
+    slot = f"floor(unix_seconds(ts) / {window})"
+    adjacent_slots = batch.frame.selectExpr(
         "client_key", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
     )
     nearby = (
-        warehouse.read_or_empty(REQUEST_LEDGER, batch.frame.schema, days)
+        _around(warehouse, REQUEST_LEDGER, batch, window)
         .selectExpr("*", f"{slot} AS slot")
-        .join(slots.distinct(), ["client_key", "slot"], "left_semi")
+        .join(adjacent_slots.distinct(), ["client_key", "slot"], "left_semi")
     )
     calls = aggregate(
         batch.frame.selectExpr(*call, "true AS is_new").union(nearby.selectExpr(*call, "false")),
         call,
         is_new="every(is_new)",
     )
-    # Requests at the edge of `nearby` are undercounted here, which is harmless: they were counted
-    # in full when they came, and neither a denial nor a peak is ever taken back.
-    denied_before = warehouse.read_or_empty(DENIED_REQUESTS, batch.frame.schema, days)
-    counted = materialize(
-        with_hits(calls, "client_key", quota.window_seconds)
+    denied_before = _around(warehouse, DENIED_REQUESTS, batch, window)
+    return (
+        with_hits(calls, "client_key", window)
         .join(denied_before.selectExpr("request_id", "true AS was_denied"), "request_id", "left")
         .selectExpr("*", f"hits > {quota.max_requests} AND was_denied IS NULL AS is_denial")
     )
+
+
+def _client_totals(warehouse: Warehouse, counted: DataFrame) -> DataFrame:
+    """The new totals of the clients that have a recounted request."""
     tallies = counted.selectExpr(
         "client_key",
         "bigint(is_new) AS requests",
@@ -82,20 +108,12 @@ def _plan_writes(warehouse: Warehouse, batch: Stored, quota: Quota) -> list[Writ
         "if(is_denial, ts, NULL) AS first_denied_at",
         "if(is_denial, ts, NULL) AS last_denied_at",
     )
-    totals = materialize(
-        aggregate(
-            with_stored_totals(warehouse, CLIENT_TOTALS, tallies, ["client_key"]),
-            ["client_key"],
-            requests="sum(requests)",
-            denied="sum(denied)",
-            peak_hits="max(peak_hits)",
-            first_denied_at="min(first_denied_at)",
-            last_denied_at="max(last_denied_at)",
-        )
+    return aggregate(
+        with_stored_totals(warehouse, CLIENT_TOTALS, tallies, ["client_key"]),
+        ["client_key"],
+        requests="sum(requests)",
+        denied="sum(denied)",
+        peak_hits="max(peak_hits)",
+        first_denied_at="min(first_denied_at)",
+        last_denied_at="max(last_denied_at)",
     )
-    return [
-        Append(REQUEST_LEDGER, counted.where("is_new").select(*call), partition_by="day"),
-        Append(DENIED_REQUESTS, counted.where("is_denial").select(*call), partition_by="day"),
-        Upsert(CLIENT_TOTALS, totals, ["client_key"]),
-        Upsert(THROTTLED_CLIENTS, totals.where("denied > 0"), ["client_key"]),
-    ]

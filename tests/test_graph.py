@@ -1,6 +1,6 @@
 """Graph algorithms against plain Python, on a graph with a hub, islands, a chain and bad edges."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
@@ -14,6 +14,7 @@ from groundswell.queries import graph
 from tests import plain
 from tests.support import (
     RUN_DATE,
+    arrow_table,
     artist,
     chart_page,
     edge,
@@ -133,6 +134,32 @@ def test_names_cluster_through_chains_of_ids_and_accents(shuffling_spark, tmp_pa
     ]
 
 
+def test_name_clusters_of_the_sample_equal_a_plain_search(spark, sample_tables):
+    stored = [(row["name"], row["mbid"]) for row in read_records(sample_tables, "artists")]
+    edges = read_records(sample_tables, "artist_similarities")
+    sightings = [*stored, *((row["similar_name"], row["similar_mbid"]) for row in edges)]
+    sightings += rows(stated("list_entries", sample_tables), "name", "mbid")
+    keys = sorted({plain.name_key(name) for name, _ in sightings} - {""})
+    as_artists = arrow_table("artists", [{"name": key} for key in keys])
+    folded = stated("artist_names", sample_tables, artists=as_artists)
+    ties = [(key, ("norm", norm)) for key, norm in rows(folded, "name_key", "name_norm")]
+    ties += [(plain.name_key(name), ("mbid", mbid)) for name, mbid in sightings if mbid]
+    linked = defaultdict(set)
+    for key, tie in ties:
+        if key:
+            linked[key].add(tie)
+            linked[tie].add(key)
+    bearers = Counter(plain.name_key(name) for name, _ in stored)
+
+    expected = []
+    for key, cluster in plain.components(keys, linked).items():
+        if isinstance(key, str):
+            names = {node for node in cluster if isinstance(node, str)}
+            mbids = sum(kind == "mbid" for kind, _ in cluster - names)
+            expected.append((key, min(names), len(names), mbids, sum(bearers[n] for n in names)))
+    assert rows(graph.artist_identity_clusters(spark, sample_tables)) == sorted(expected)
+
+
 def test_two_cliques_with_a_bridge_are_two_communities(shuffling_spark, tmp_path):
     pairs = [*combinations(range(1, 6), 2), *combinations(range(6, 11), 2), (5, 6), (11, 12)]
     edges = [edge(*pair) for pair in pairs]

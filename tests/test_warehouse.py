@@ -1,5 +1,6 @@
 """Atomic commits, concurrent writers, declared schemas and scratch space."""
 
+import shutil
 import time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -53,6 +54,17 @@ def test_readers_keep_their_version_while_tables_change(spark, warehouse_of):
     assert warehouse.marks == {"step": 1}
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path, warehouse_of):
+    warehouse = warehouse_of()
+    warehouse.commit(Replace("numbers", spark.range(2)))
+    copy = Warehouse(
+        spark, str(shutil.copytree(urlparse(warehouse.root).path, tmp_path / "a copy"))
+    )
+    assert rows(copy.read("numbers")) == [(0,), (1,)]
+    assert all("copy/numbers" in file for file in copy.read("numbers").inputFiles())
+    assert unused_folders(copy) == []
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, warehouse_of):
     warehouse = warehouse_of()
     warehouse.commit(Replace("good", spark.range(1)))

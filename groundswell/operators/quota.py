@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from groundswell.functions.dates import utc_date
 from groundswell.functions.requests import client_address, client_key
 from groundswell.operators.keyed import aggregate
-from groundswell.operators.skew import lookup_join
+from groundswell.operators.ranking import with_running_total
+from groundswell.operators.skew import fits_broadcast, hot_key_hashes, lookup_join
 from groundswell.operators.validation import ROUTES, SLUG_ROUTES, validate_requests
 from groundswell.settings import Quota
 from groundswell.sources.scratch import materialize
 
 
-def with_hits(requests: DataFrame, client: str, window_seconds: int) -> DataFrame:
+def with_hits(
+    requests: DataFrame, client: str, window_seconds: int, keys_like: DataFrame
+) -> DataFrame:
     """Add `hits`: the client's requests in the sliding window that ends with this one.
 
     `requests` has one row per `request_id`, with its `ts`. Each request enters the window at its
-    time and leaves it one window later, so hits is a running sum of entries and exits. Time is
-    cut into slots one window long. What is inside the window when a slot begins is exactly what
-    leaves during it, so every slot is summed by itself and a busy client spreads over many tasks.
+    time and leaves it one window later, so hits is a running sum of entries and exits.
+
+    Time is cut into slots one window long. What is inside the window when a slot begins is exactly
+    what leaves during it, so every slot is summed by itself and a busy client spreads over many
+    tasks. Should even one slot of one client be too large, judging by the cheaper `keys_like`,
+    a single sum runs over all clients in turn; it is back at 0 after each.
     """
     window = window_seconds * 1_000_000
     events = (
@@ -26,21 +32,25 @@ def with_hits(requests: DataFrame, client: str, window_seconds: int) -> DataFram
         .selectExpr("*", f"unix_micros(ts) + if(change > 0, 0, {window}L) AS moment")
         .selectExpr("*", f"moment - pmod(moment, {window}L) AS slot")
     )
-    # The leading hash lets the sort compare numbers instead of the clients' text.
-    in_slot = f"""PARTITION BY xxhash64({client}, slot), {client}, slot
-                  ORDER BY moment, change, request_id ROWS"""
-    hits = f"""
-        count_if(change < 0) OVER ({in_slot} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-        + sum(change) OVER ({in_slot} UNBOUNDED PRECEDING)"""
-    counted = events.withColumn("hits", F.expr(hits))
+    order = ["moment", "change", "request_id"]
+    burst = [client, f"floor(unix_seconds(ts) / {window_seconds})"]
+    if not fits_broadcast(keys_like) and hot_key_hashes(keys_like, burst):
+        counted = with_running_total(events, [client, *order], "change", "hits")
+    else:
+        # The leading hash lets the sort compare numbers instead of the clients' text.
+        in_slot = f"""PARTITION BY xxhash64({client}, slot), {client}, slot
+                      ORDER BY {", ".join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"""
+        hits = f"""count_if(change < 0) OVER ({in_slot} UNBOUNDED FOLLOWING)
+                   + sum(change) OVER ({in_slot} CURRENT ROW)"""
+        counted = events.withColumn("hits", F.expr(hits))
     return counted.where("change > 0").select(*requests.columns, "hits")
 
 
 def quota_audit(requests: DataFrame, quota: Quota) -> DataFrame:
     """Whether each logged request was within the quota. Denied requests count against it too."""
-    calls = requests.select("request_id", client_address().alias("address"), "ts").distinct()
+    calls = requests.select("request_id", client_address().alias("address"), "ts")
     return (
-        with_hits(calls, "address", quota.window_seconds)
+        with_hits(calls.distinct(), "address", quota.window_seconds, keys_like=calls)
         .withColumn("client_key", client_key("address", quota.salt))
         .selectExpr(
             "request_id",
@@ -71,7 +81,7 @@ def replay_statuses(requests: DataFrame, artists: DataFrame, quota: Quota) -> Da
     calls = lookup_join(
         narrow.distinct(), known, ["artist_id"], ["request_id"], "left", keys_like=narrow
     ).selectExpr("request_id", "address", "ts", "route", unthrottled_status)
-    answered = with_hits(calls, "address", quota.window_seconds).withColumns(
+    answered = with_hits(calls, "address", quota.window_seconds, keys_like=narrow).withColumns(
         {
             "request_date": utc_date("ts"),
             "status": F.expr(f"if(hits > {quota.max_requests}, 429, status)"),

@@ -34,11 +34,30 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> N
     """
     placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = f"int(shiftright({name}, {_ROW_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
+    rows_before, total = _totals_before(placed, partition, "1")
+    position = f"{rows_before} + {name} % {2**_ROW_BITS} + 1"
+    return Numbered(placed.withColumn(name, F.expr(position)), total)
+
+
+def _totals_before(frame: DataFrame, part: str, value: str) -> tuple[str, int]:
+    """SQL for the sum of `value` over all parts before a row's own, and the sum over all parts.
+
+    `part` is an int expression that counts from 0, up to about the number of tasks.
+    """
+    sums = dict(frame.groupBy(F.expr(part)).agg(F.expr(f"sum({value})")).collect())
+    in_order = (sums.get(index, 0) for index in range(max(sums, default=0) + 1))
     offsets = list(accumulate(in_order, initial=0))
-    position = f"from_json('{offsets}', 'array<bigint>')[{partition}] + {name} % {2**_ROW_BITS} + 1"
-    return Numbered(placed.withColumn(name, F.expr(position)), offsets[-1])
+    return f"from_json('{offsets}', 'array<bigint>')[{part}]", offsets[-1]
+
+
+def with_running_total(frame: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the whole-number `value` over this row and all before it in `order`."""
+    numbered, total = number_rows(frame, order, "_place")
+    pieces = PIECES_PER_TASK * shuffle_partitions(frame.sparkSession)
+    piece = f"int(_place div {total // pieces + 1})"
+    before, _ = _totals_before(numbered, piece, value)
+    within = f"sum({value}) OVER (PARTITION BY {piece} ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    return numbered.selectExpr(*frame.columns, f"{before} + {within} AS {name}")
 
 
 def with_fresh_ids(rows: DataFrame, last_id: int, order: Sequence[Column | str]) -> DataFrame:

@@ -17,8 +17,11 @@ from groundswell.sources.scratch import store
 # Hot work is cut into more pieces than there are tasks, as some pieces hash to the same task.
 PIECES_PER_TASK = 4
 
-# Keys salted per join. Lesser ones are left to Spark's adaptive skew handling.
+# Keys that are treated as hot at most, and the least share of the rows that the sketch can tell
+# from noise. Lesser keys are left to Spark's adaptive skew handling.
 MAX_HOT_KEYS = 100
+MIN_HOT_SHARE = 0.002
+_SKETCH_SIZE = 3000
 
 # A key that yields fewer pairs than this is not worth splitting.
 MIN_PAIRS_TO_TILE = 10_000
@@ -30,6 +33,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each key that outweighs one piece of work, from one pass with a sketch."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    # Coalescing bounds how many sketches have to be merged.
+    hashes = rows.selectExpr(f"xxhash64({', '.join(key)}) AS hash").coalesce(tasks)
+    sketch = f"approx_top_k(hash, {MAX_HOT_KEYS}, {_SKETCH_SIZE})"
+    total, frequent = hashes.selectExpr("count(*)", sketch).first()
+    least = total * max(1 / (PIECES_PER_TASK * tasks), MIN_HOT_SHARE)
+    return [item for item, count in frequent or () if count > max(least, 1)]
+
+
 class SkewedRows:
     """Rows whose join `key` may be hot. `spread_by` names columns that vary within a key.
 
@@ -52,12 +66,8 @@ class SkewedRows:
         self._pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
 
     @cached_property
-    def hot_hashes(self) -> list[int]:
-        """Hashes of the keys that outweigh one piece, from a single pass with a sketch."""
-        total, frequent = self._keys.selectExpr(
-            "count(*)", f"approx_top_k({self._key_hash}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-        ).first()
-        return [item for item, count in frequent or () if count > max(total / self._pieces, 1)]
+    def _hot_hashes(self) -> list[int]:
+        return hot_key_hashes(self._keys, self._key)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a frame with few rows per key; `how` is inner, left, left_semi or left_anti.
@@ -65,12 +75,12 @@ class SkewedRows:
         A lookup that is small enough to broadcast needs no help. Otherwise the rows of each hot
         key are dealt out over many tasks, and its lookup rows are copied to all of them.
         """
-        if fits_broadcast(lookup) or not self.hot_hashes:
+        if fits_broadcast(lookup) or not self._hot_hashes:
             return self._rows.join(lookup, self._key, how)
         key_types = {name: self._rows.schema[name].dataType for name in self._key}
         if any(lookup.schema[name].dataType != key_type for name, key_type in key_types.items()):
             raise TypeError(f"both sides must have the same types for {self._key}")
-        is_hot = f"{self._key_hash} IN ({', '.join(f'{item}L' for item in self.hot_hashes)})"
+        is_hot = f"{self._key_hash} IN ({', '.join(f'{item}L' for item in self._hot_hashes)})"
         salt = f"if({is_hot}, int(pmod({self._row_hash}, {self._pieces})), 0)"
         every_salt = f"explode(sequence(0, if({is_hot}, {self._pieces - 1}, 0)))"
         salted = self._rows.withColumn("_salt", F.expr(salt))

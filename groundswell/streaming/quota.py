@@ -9,6 +9,7 @@ from groundswell.functions.dates import utc_date
 from groundswell.functions.requests import client_address, client_key
 from groundswell.operators.keyed import aggregate
 from groundswell.operators.quota import with_hits
+from groundswell.operators.skew import lookup_join
 from groundswell.settings import Quota
 from groundswell.sources.scratch import Stored, materialize
 from groundswell.sources.warehouse import Append, Upsert, Warehouse, Write
@@ -80,10 +81,13 @@ def _recount(warehouse: Warehouse, batch: Stored, quota: Quota) -> DataFrame:
     adjacent_slots = batch.frame.selectExpr(
         "client_key", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot"
     )
-    nearby = (
-        _around(warehouse, REQUEST_LEDGER, batch, window)
-        .selectExpr("*", f"{slot} AS slot")
-        .join(adjacent_slots.distinct(), ["client_key", "slot"], "left_semi")
+    stored = _around(warehouse, REQUEST_LEDGER, batch, window)
+    nearby = lookup_join(
+        stored.selectExpr("*", f"{slot} AS slot"),
+        adjacent_slots.distinct(),
+        ["client_key", "slot"],
+        spread_by=["request_id"],
+        how="left_semi",
     )
     calls = aggregate(
         batch.frame.selectExpr(*call, "true AS is_new").union(nearby.selectExpr(*call, "false")),
@@ -92,7 +96,7 @@ def _recount(warehouse: Warehouse, batch: Stored, quota: Quota) -> DataFrame:
     )
     denied_before = _around(warehouse, DENIED_REQUESTS, batch, window)
     return (
-        with_hits(calls, "client_key", window)
+        with_hits(calls, "client_key", window, keys_like=batch.frame.unionByName(stored))
         .join(denied_before.selectExpr("request_id", "true AS was_denied"), "request_id", "left")
         .selectExpr("*", f"hits > {quota.max_requests} AND was_denied IS NULL AS is_denial")
     )

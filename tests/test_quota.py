@@ -12,7 +12,11 @@ from tests.support import request, rows, table_frame
 
 
 @pytest.mark.parametrize("window_seconds", [1, 60])
-def test_hits_equal_counting_every_earlier_request(spark, window_seconds):
+@pytest.mark.parametrize("splits_bursts", [False, True])
+def test_hits_equal_counting_every_earlier_request(
+    spark, shuffling_spark, window_seconds, splits_bursts
+):
+    session = shuffling_spark if splits_bursts else spark
     random, window = Random(window_seconds), timedelta(seconds=window_seconds)
     log = [
         request(
@@ -23,7 +27,7 @@ def test_hits_equal_counting_every_earlier_request(spark, window_seconds):
         for n in range(300)
     ]
     quota = Quota("salt", window_seconds, max_requests=20)
-    audit = quota_audit(table_frame(spark, "web_requests", log + log[:50]), quota)
+    audit = quota_audit(table_frame(session, "web_requests", log + log[:50]), quota)
 
     def audited(call):
         hits = sum(
@@ -36,3 +40,5 @@ def test_hits_equal_counting_every_earlier_request(spark, window_seconds):
         return call["request_id"], key, call["ts"], hits, hits <= 20, max(20 - hits, 0)
 
     assert rows(audit) == list(map(audited, log))
+    # Only the route that splits bursts reads back sorted events.
+    assert bool(audit.inputFiles()) == splits_bursts

@@ -72,7 +72,8 @@ def absent_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The rows that `batch` adds to `stored` when the first write of a key wins."""
-    return first_per_key(batch, key, order).join(stored.select(*key), list(key), "left_anti")
+    stored_keys = stored.select(*key).distinct()
+    return first_per_key(batch, key, order).join(stored_keys, list(key), "left_anti")
 
 
 def overlay(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -51,13 +51,13 @@ _COUNTRIES = _RankedLists("country", "countries", "country_artists")
 
 def resolve_entries(
     warehouse: Warehouse,
-    responses: DataFrame,
+    entries: DataFrame,
     required: str | None = None,
     claims: DataFrame | None = None,
 ) -> Resolution:
-    """Resolve the responses' list entries, first turning down those without a `required` field."""
+    """Resolve `list_entries` to artists, first turning down those without a `required` field."""
     reason = f"if({required} IS NULL, 'bad_{required}', NULL)" if required else "string(NULL)"
-    mentions = list_entries(responses).withColumn("reason", F.expr(reason))
+    mentions = entries.withColumn("reason", F.expr(reason))
     artists, last_id = warehouse.read("artists"), warehouse.last_id("artists")
     return resolve_mentions(mentions, artists, last_id, claims)
 
@@ -81,7 +81,7 @@ def _commit(
 
 def upsert_artists(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Create or complete the artist of every mention in any list, and record who was meant."""
-    resolution = resolve_entries(warehouse, responses)
+    resolution = resolve_entries(warehouse, list_entries(responses))
     meant = resolution.accepted.select(*MENTION_ORDER, "artist_id")
     writes = [warehouse.append_absent("artist_mentions", meant, MENTION_ORDER)]
     _commit(warehouse, "artists", resolution, writes, None)
@@ -99,7 +99,7 @@ def load_charts(
     wanted = responses.where(f"method = '{CHART_LIST}' AND page IS NOT NULL")
     if pages is not None:
         wanted = wanted.where(F.col("page").between(*pages))
-    resolution = resolve_entries(warehouse, wanted)
+    resolution = resolve_entries(warehouse, list_entries(wanted))
     positions = resolution.accepted.selectExpr(
         *MENTION_ORDER,
         "artist_id",
@@ -127,8 +127,10 @@ def load_genres(
         genre_vocabulary(responses, genre_limit).selectExpr("run_date", "genre AS subject")
     )
     lists = responses.where(f"method = '{GENRE_LIST}'")
-    wanted = lookup_join(lists, vocabulary, ["run_date", "subject"], ["seq"], "left_semi")
-    return _load_ranked_lists(warehouse, _GENRES, vocabulary, wanted, dry_run, marks)
+    entries = lookup_join(
+        list_entries(lists), vocabulary, ["run_date", "subject"], MENTION_ORDER, keys_like=lists
+    )
+    return _load_ranked_lists(warehouse, _GENRES, vocabulary, entries, dry_run, marks)
 
 
 def load_countries(
@@ -142,17 +144,18 @@ def load_countries(
     wanted = responses.where(f"method = '{COUNTRY_LIST}' AND subject IS NOT NULL")
     if countries is not None:
         wanted = wanted.where(F.col("subject").isin(*countries))
-    return _load_ranked_lists(warehouse, _COUNTRIES, wanted, wanted, dry_run, marks)
+    return _load_ranked_lists(warehouse, _COUNTRIES, wanted, list_entries(wanted), dry_run, marks)
 
 
 def _load_ranked_lists(
     warehouse: Warehouse,
     tables: _RankedLists,
     subjects: DataFrame,
-    responses: DataFrame,
+    entries: DataFrame,
     dry_run: bool,
     marks: Marks,
 ) -> DataFrame:
+    """Store each new `subject` as a list, and each list's new members among the entries."""
     kind = tables.kind
     stored_lists = warehouse.read(tables.lists)
     unknown = aggregate(
@@ -162,7 +165,7 @@ def _load_ranked_lists(
         warehouse.spark,
         [
             lambda: with_fresh_ids(unknown, warehouse.last_id(tables.lists), [kind]),
-            lambda: resolve_entries(warehouse, responses, required="list_rank"),
+            lambda: resolve_entries(warehouse, entries, required="list_rank"),
         ],
     )
     list_ids = (
@@ -170,7 +173,7 @@ def _load_ranked_lists(
         .unionByName(new_lists.withColumn("is_new", F.lit(True)))
         .selectExpr(kind, f"id AS {kind}_id", f"is_new AS new_{kind}")
     )
-    entries = resolution.accepted.selectExpr(
+    accepted = resolution.accepted.selectExpr(
         *MENTION_ORDER,
         "artist_id",
         "stored_artist_id",
@@ -179,7 +182,7 @@ def _load_ranked_lists(
         f"list_rank AS rank_in_{kind}",
         "run_date AS fetched_at",
     )
-    members = lookup_join(entries, list_ids, [kind], spread_by=MENTION_ORDER)
+    members = lookup_join(accepted, list_ids, [kind], spread_by=MENTION_ORDER)
     added = _new_rows(warehouse, tables.members, members)
     if not dry_run:
         writes = [Append(tables.lists, new_lists), Append(tables.members, added)]
@@ -206,8 +209,8 @@ def load_similar(
         waiting = similarity_worklist(warehouse).where(f"fetch_order <= {limit}")
     lists = responses.where(f"method = '{SIMILAR_LIST}'")
     answers = resolve_lookups(lists).where("outcome = 'ok'").join(waiting, "artist_id")
-    wanted = lists.join(materialize(answers.select("seq")), "seq", "left_semi")
-    resolution = resolve_entries(warehouse, wanted, required="match")
+    entries = list_entries(lists).join(materialize(answers.select("seq")), "seq", "left_semi")
+    resolution = resolve_entries(warehouse, entries, required="match")
     edges = resolution.accepted.selectExpr(
         *MENTION_ORDER,
         "source_id AS artist_id",

@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.operators.keyed import absent_rows, first_per_key
-from groundswell.operators.responses import LIST_FIELDS, counter_answers
+from groundswell.operators.responses import LIST_FIELDS, counter_answers, list_entries
 from groundswell.plans.list_loads import record_rejections, resolve_entries
 from groundswell.plans.snapshot_load import append_snapshots, mark_dead, set_aside_unreadable
 from groundswell.plans.worklists import living_artists
@@ -67,7 +67,7 @@ def stream_artist_upserts(warehouse: Warehouse, landing: Landing) -> StreamingQu
 
     def plan_writes(current: Warehouse, batch: Stored) -> list[Write]:
         claims = current.read(MBID_CLAIMS) if current.has(MBID_CLAIMS) else None
-        resolution = resolve_entries(current, batch.frame, claims=claims)
+        resolution = resolve_entries(current, list_entries(batch.frame), claims=claims)
         return [
             Upsert("artists", resolution.changed_artists, ["id"]),
             Append(MBID_CLAIMS, resolution.new_claims),

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, side_by_side, tally, union_all
 from groundswell.functions.names import name_key
-from groundswell.operators.keyed import aggregate, side_by_side, tally, union_all
 from groundswell.operators.ranking import top_rows
 from groundswell.operators.series import BY_DATE
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.bands import FIRST_LARGE_BAND
 from groundswell.functions.numeric import (
     from_hundredths,
@@ -18,7 +19,6 @@ from groundswell.functions.numeric import (
     round_computed,
 )
 from groundswell.operators.cohorts import cohort_membership
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import exact_percentiles, mid_ranks, top_rows
 from groundswell.operators.similarity import with_larger_neighbours
 from groundswell.sources.scratch import materialize

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.keyed import union_all
+from groundswell.frames import union_all
 from groundswell.operators.skew import lookup_join
 
 Frames = Mapping[str, DataFrame]

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.numeric import from_hundredths, hundredths, sorted_percentile
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import exact_percentiles
 from groundswell.operators.skew import lookup_join
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.dates import utc_date
 from groundswell.functions.requests import client_address
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.quintiles import QUINTILES
 from groundswell.operators.series import banded_endpoints, series_endpoints
 from groundswell.sources.scratch import materialize

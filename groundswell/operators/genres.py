@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.bands import FIRST_LARGE_BAND
 from groundswell.functions.numeric import (
     from_hundredths,
@@ -11,7 +12,6 @@ from groundswell.functions.numeric import (
     mean_of_rounded,
     round_computed,
 )
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import exact_percentiles, number_rows
 from groundswell.operators.skew import lookup_join
 

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import aggregate
 from groundswell.operators.graph.links import follow_labels, relabel
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.sources.scratch import Stored, materialize, store
 

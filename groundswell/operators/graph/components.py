@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import aggregate
 from groundswell.operators.graph.links import follow_labels, name_groups, relabel
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.profiles import normalize_names
 from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import Stored, materialize, store

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from groundswell.operators.keyed import aggregate
+from groundswell.frames import aggregate
 from groundswell.operators.similarity import symmetrize_edges
 from groundswell.operators.skew import lookup_join
 

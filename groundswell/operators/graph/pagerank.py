@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.keyed import aggregate
+from groundswell.frames import aggregate
 from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.sources.scratch import materialize, store
 

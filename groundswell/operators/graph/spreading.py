@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, union_all
 from groundswell.functions.bands import FIRST_LARGE_BAND
 from groundswell.operators.graph.links import similarity_links
-from groundswell.operators.keyed import aggregate, first_per_key, union_all
+from groundswell.operators.keyed import first_per_key
 from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.session import concurrently
 from groundswell.sources.scratch import Stored, store

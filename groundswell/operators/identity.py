@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, union_all
 from groundswell.functions.names import name_key
-from groundswell.operators.keyed import aggregate, first_per_key, union_all
+from groundswell.operators.keyed import first_per_key
 from groundswell.operators.ranking import with_fresh_ids
 from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.sources.scratch import materialize

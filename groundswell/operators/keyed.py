@@ -1,60 +1,10 @@
-"""Small building blocks, mostly for tables with keys, which Parquet itself does not enforce."""
+"""Building blocks for tables with keys, which Parquet itself does not enforce."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-
-def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
-    """A handful of rows as a constant of the plan, which needs no Python worker to read."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{ddl}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
-    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
-
-
-def aggregate(frame: DataFrame, key: Sequence[str], **columns: Column | str) -> DataFrame:
-    """`groupBy(key).agg(...)` with named aggregates, each a Column or a SQL expression."""
-    named = (
-        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
-        for name, value in columns.items()
-    )
-    return frame.groupBy(*key).agg(*named)
-
-
-def evaluated_once(frame: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a costly SQL value. Exploding it keeps later filters from each computing it again."""
-    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
-
-
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """The columns of several one-row frames as a single row."""
-    stacked = union_all(summaries, fill_missing=True)
-    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
-
-
-def tally(key: str, **occurrences: DataFrame) -> DataFrame:
-    """Count how often each `key` occurs in each named one-column frame, with a single shuffle."""
-    tagged = union_all(
-        frame.toDF(key).withColumn("_source", F.lit(index))
-        for index, frame in enumerate(occurrences.values())
-    )
-    counts = {name: f"count_if(_source = {index})" for index, name in enumerate(occurrences)}
-    return aggregate(tagged, [key], **counts)
+from groundswell.frames import aggregate
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, tally
 from groundswell.operators.graph.communities import tight_scenes
 from groundswell.operators.graph.links import similarity_links
-from groundswell.operators.keyed import aggregate, tally
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import materialize, materialize_all, store

@@ -8,8 +8,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, literal_frame
 from groundswell.functions.numeric import sorted_percentile
-from groundswell.operators.keyed import aggregate, literal_frame
 from groundswell.operators.ranking import exact_percentiles, mid_ranks
 from groundswell.operators.series import BY_DATE
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.keyed import aggregate, literal_frame
+from groundswell.frames import aggregate, literal_frame
 from groundswell.sources.scratch import store
 
 TERMS = {

@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.keyed import aggregate, literal_frame
+from groundswell.frames import aggregate, literal_frame
 from groundswell.session import concurrently
 from groundswell.sources.scratch import store
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.requests import is_valid_slug, slug_artist_id
 from groundswell.operators.cohorts import MIN_TREND_WEEKS
-from groundswell.operators.keyed import aggregate, first_per_key
+from groundswell.operators.keyed import first_per_key
 from groundswell.operators.ranking import number_rows
 from groundswell.operators.skew import lookup_join
 

@@ -4,8 +4,8 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import aggregate
 from groundswell.functions.names import trigram_codes
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.profiles import normalize_names
 from groundswell.operators.skew import lookup_join, tiled_join
 from groundswell.operators.trigrams import with_score

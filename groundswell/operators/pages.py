@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.operators.cohorts import (
     MIN_TREND_WEEKS,
     QUARTILES,
     compare_to_cohort,
     compare_to_peers,
 )
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.lookups import hide_blocked_names
 from groundswell.operators.validation import COMPARISONS
 

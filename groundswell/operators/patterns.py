@@ -4,8 +4,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import aggregate
 from groundswell.functions.numeric import sorted_percentile
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.series import BY_DATE
 
 # Acceleration is this many closing steps, each gaining faster than the one before.

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions import names
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import Ranks, percent_ranks
 from groundswell.session import concurrently
 

@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import aggregate, union_all
 from groundswell.functions.numeric import round_computed
-from groundswell.operators.keyed import aggregate, union_all
 from groundswell.operators.ranking import exact_percentiles, with_ntile
 from groundswell.operators.series import bound_series, series_endpoints
 from groundswell.session import concurrently

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.dates import utc_date
 from groundswell.functions.requests import client_address, client_key
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import with_running_total
 from groundswell.operators.skew import fits_broadcast, hot_key_hashes, lookup_join
 from groundswell.operators.validation import ROUTES, SLUG_ROUTES, validate_requests

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.numeric import exact_ratio
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.skew import PIECES_PER_TASK, lookup_join
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import materialize

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.names import name_key
-from groundswell.operators.keyed import aggregate, first_per_key
+from groundswell.operators.keyed import first_per_key
 from groundswell.operators.skew import SkewedRows, lookup_join
 
 

@@ -6,9 +6,10 @@ The landing log has one row per HTTP attempt. Rows with the same `seq` are copie
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, evaluated_once
 from groundswell.functions.names import name_key, strip_white_space
 from groundswell.functions.numeric import parse_digits, parse_finite
-from groundswell.operators.keyed import aggregate, evaluated_once, first_per_key
+from groundswell.operators.keyed import first_per_key
 from groundswell.operators.ranking import top_per_group
 
 ARTIST_INFO = "artist.getInfo"

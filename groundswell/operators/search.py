@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from groundswell.operators.keyed import aggregate, union_all
+from groundswell.frames import aggregate, union_all
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
 from groundswell.operators.trigrams import IndexedTexts, index_texts, similar_pairs, with_score

@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.functions.bands import size_band_columns
 from groundswell.functions.numeric import from_hundredths, hundredths, percent
-from groundswell.operators.keyed import aggregate
 
 BY_DATE = "(PARTITION BY artist_id ORDER BY snapshot_date)"
 _SO_FAR = "(PARTITION BY artist_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING)"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import aggregate
 from groundswell.functions.bands import SIZE_BANDS
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
 

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.keyed import aggregate
+from groundswell.frames import aggregate
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import store
 

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate, evaluated_once, union_all
 from groundswell.functions.names import trigram_codes
-from groundswell.operators.keyed import aggregate, evaluated_once, union_all
 from groundswell.operators.skew import lookup_join, tiled_join
 from groundswell.session import concurrently, shuffle_partitions
 from groundswell.sources.scratch import Stored, materialize, store

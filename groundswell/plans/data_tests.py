@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import literal_frame, union_all
 from groundswell.functions.bands import SIZE_BANDS
 from groundswell.functions.names import name_key
 from groundswell.operators.checks import (
@@ -19,7 +20,6 @@ from groundswell.operators.checks import (
     Unique,
     count_failures,
 )
-from groundswell.operators.keyed import literal_frame, union_all
 from groundswell.operators.leaderboards import BOARD_METRICS
 from groundswell.sources.schemas import NATURAL_KEYS
 from groundswell.sources.tables import STAGED_NAMES

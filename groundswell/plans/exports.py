@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
+from groundswell.frames import side_by_side
 from groundswell.operators.breakdowns import top_small_growers
-from groundswell.operators.keyed import side_by_side
 from groundswell.operators.pages import artist_pages
 from groundswell.operators.profiles import public_names
 from groundswell.operators.quintiles import growth_by_quintile, with_growth

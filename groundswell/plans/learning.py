@@ -11,9 +11,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
+from groundswell.frames import literal_frame
 from groundswell.operators.graph.communities import find_communities
 from groundswell.operators.graph.links import name_groups, similarity_links
-from groundswell.operators.keyed import literal_frame
 from groundswell.operators.learning import momentum, shapes
 from groundswell.operators.learning.link_prediction import predict_similar
 from groundswell.plans.worklists import artists_without_edges

@@ -13,8 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import aggregate
 from groundswell.operators.identity import MENTION_ORDER, Resolution, resolve_mentions
-from groundswell.operators.keyed import absent_rows, aggregate, first_per_key, overlay
+from groundswell.operators.keyed import absent_rows, first_per_key, overlay
 from groundswell.operators.ranking import with_fresh_ids
 from groundswell.operators.responses import (
     CHART_LIST,

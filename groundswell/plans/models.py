@@ -7,6 +7,7 @@ from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 
+from groundswell.frames import union_all
 from groundswell.functions.dates import today
 from groundswell.operators import (
     audits,
@@ -17,7 +18,6 @@ from groundswell.operators import (
     series,
     similarity,
 )
-from groundswell.operators.keyed import union_all
 from groundswell.session import concurrently
 from groundswell.settings import Settings
 from groundswell.sources.scratch import materialize

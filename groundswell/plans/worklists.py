@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.frames import tally
 from groundswell.functions.dates import latest_sunday
-from groundswell.operators.keyed import tally
 from groundswell.operators.profiles import best_chart_positions
 from groundswell.operators.ranking import number_rows
 from groundswell.operators.responses import NOT_FOUND

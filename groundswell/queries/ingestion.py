@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundswell.frames import union_all
 from groundswell.operators import responses
 from groundswell.operators.audits import table_changes
 from groundswell.operators.identity import artist_directory
-from groundswell.operators.keyed import union_all
 from groundswell.plans import list_loads, worklists
 from groundswell.plans.runs import full_setup
 from groundswell.plans.snapshot_load import load_snapshots

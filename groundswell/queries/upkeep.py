@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundswell.frames import tally
 from groundswell.operators import audits
-from groundswell.operators.keyed import tally
 from groundswell.plans import data_tests, maintenance
 from groundswell.queries.context import built_warehouse, read, trial_warehouse
 from groundswell.sources.tables import STAGED_NAMES, register_staged

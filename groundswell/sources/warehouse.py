@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from groundswell.operators.keyed import empty_frame, first_per_key, overlay, union_all
+from groundswell.frames import empty_frame, union_all
+from groundswell.operators.keyed import first_per_key, overlay
 from groundswell.session import concurrently
 from groundswell.sources.files import Files, NumberedLog
 from groundswell.sources.schemas import LANDED_LOGS, PARTITION_COLUMNS, STORED_TABLES, check_schema

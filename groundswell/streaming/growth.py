@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from groundswell.frames import aggregate, union_all
 from groundswell.functions.numeric import percent
-from groundswell.operators.keyed import aggregate, overlay, union_all
+from groundswell.operators.keyed import overlay
 from groundswell.operators.series import artist_timeseries, bound_series, snapshot_steps
 from groundswell.settings import Settings
 from groundswell.sources.scratch import Stored, store

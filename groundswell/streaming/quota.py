@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from groundswell.frames import aggregate
 from groundswell.functions.dates import utc_date
 from groundswell.functions.requests import client_address, client_key
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.quota import with_hits
 from groundswell.operators.skew import lookup_join
 from groundswell.settings import Quota

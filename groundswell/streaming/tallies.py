@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from groundswell.frames import aggregate
 from groundswell.functions.dates import utc_date, utc_hour, utc_week
-from groundswell.operators.keyed import aggregate
 from groundswell.operators.responses import RATE_LIMITED, counter_answers, with_outcome
 from groundswell.sources.scratch import Stored, materialize
 from groundswell.sources.warehouse import Append, Upsert, Warehouse, Write

@@ -80,7 +80,7 @@ def _is_ok(response: dict) -> bool:
     return _body(response) is not None and _body(response).get("error") is None
 
 
-def _dig(value, *path):
+def dig(value, *path):
     for field in path:
         value = value.get(field) if isinstance(value, dict) else None
     return value
@@ -141,9 +141,9 @@ class SequentialLoader:
         held = {row["mbid"]: name_key(row["name"]) for row in self.artists.values()}
         owners = dict(held)
         for row in filter(_is_ok, responses):
-            entries = _dig(_body(row), LIST_FIELDS[row["method"]], "artist") or []
+            entries = dig(_body(row), LIST_FIELDS[row["method"]], "artist") or []
             for position, entry in enumerate(entries, 1):
-                key, mbid = name_key(_dig(entry, "name")), _dig(entry, "mbid")
+                key, mbid = name_key(dig(entry, "name")), dig(entry, "mbid")
                 if not key or not is_usable(entry) or (
                     mbid and owners.setdefault(mbid, key) != key
                 ):
@@ -171,17 +171,17 @@ class SequentialLoader:
                 continue
             if self.artists[artist]["last_error_code"] == 6:
                 continue
-            stats = _dig(_body(row), "artist", "stats")
-            counters = [_digits(_dig(stats, name), 18) for name in ("listeners", "playcount")]
+            stats = dig(_body(row), "artist", "stats")
+            counters = [_digits(dig(stats, name), 18) for name in ("listeners", "playcount")]
             if _is_ok(row) and None not in counters:
                 self._add("artist_snapshots", artist, day)
-            elif _dig(_body(row), "error") == 6 and row["lookup"] == "name":
+            elif dig(_body(row), "error") == 6 and row["lookup"] == "name":
                 self.artists[artist]["last_error_code"] = 6
 
     def load_genres(self) -> None:
         vocabulary = {}
         for row in filter(_is_ok, self._of("chart.getTopTags")):
-            tags = (_dig(tag, "name") or "" for tag in _dig(_body(row), "tags", "tag") or [])
+            tags = (dig(tag, "name") or "" for tag in dig(_body(row), "tags", "tag") or [])
             genres = dict.fromkeys(tag.lower().strip() for tag in tags)
             kept = [genre for genre in genres if genre not in ("", *NON_GENRE_TAGS)]
             vocabulary.setdefault(row["run_date"], kept[:100])
@@ -196,7 +196,7 @@ class SequentialLoader:
     def _load_ranked(self, kind: str, table: str, subjects: set, responses: list[dict]) -> None:
         self.added[table] += len(subjects - set(self.lists[kind]))
         ranked = self._resolve(
-            responses, lambda e: _digits(_dig(e, "@attr", "rank"), 9) is not None
+            responses, lambda e: _digits(dig(e, "@attr", "rank"), 9) is not None
         )
         for row, _, _, artist in ranked:
             self._add(
@@ -211,7 +211,7 @@ class SequentialLoader:
                 last[row["artist_id"], row["run_date"]][row["lookup"]] = row
         picked = []
         for by in last.values():
-            falls_back = "mbid" not in by or _dig(_body(by["mbid"]), "error") == 6
+            falls_back = "mbid" not in by or dig(_body(by["mbid"]), "error") == 6
             picked.append(by.get("name") if falls_back else by["mbid"])
         in_order = sorted(filter(None, picked), key=lambda row: row["seq"])
         for row, _, entry, _ in self._resolve(

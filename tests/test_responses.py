@@ -1,6 +1,11 @@
 """Classifying and parsing landed responses. The broken bodies are made up for these tests."""
 
+import json
+from contextlib import suppress
+from random import Random
+
 from groundswell.operators import responses
+from tests import plain
 from tests.support import api_error, chart_page, reading, response, rows, table_frame
 
 
@@ -49,6 +54,33 @@ def test_only_one_whole_json_object_is_a_body(spark):
     assert responses.with_outcome(landed(spark, *records)).where("outcome <> 'fatal'").isEmpty()
 
 
+def test_randomly_damaged_bodies_are_read_like_a_strict_parser_reads_them(spark):
+    entries = [{"name": name, "mbid": "m", "@attr": {"rank": 1}, "x": [{}]} for name in "ab"]
+    whole, random = json.dumps({"artists": {"artist": entries}, "error": None}), Random(7)
+    junk = ["", *'{}[],:"5 ', "null", "{}", "[]", '"x"', "5,", "[5],", '"@attr":[{}],', "NaN"]
+
+    def damaged(body):
+        start = random.randrange(len(body) + 1)
+        return body[:start] + random.choice(junk) + body[start + random.choice([0, 0, 1, 3, 11]) :]
+
+    bodies = sorted({damaged(random.choice([whole, damaged(whole)])) for _ in range(8000)})
+    usable = {}
+    for seq, body in enumerate(bodies):
+        with suppress(ValueError):
+            parsed = json.loads(body, parse_constant=int)
+            if isinstance(parsed, dict) and parsed.get("error") is None:
+                usable[seq] = plain.dig(parsed, "artists", "artist")
+    log = landed(spark, *(response(n, "chart.getTopArtists", b) for n, b in enumerate(bodies)))
+    assert rows(responses.with_outcome(log).where("outcome = 'ok'"), "seq") == list(zip(usable))
+    named = responses.list_entries(log).where("name IN ('a', 'b')")
+    assert rows(named, "seq", "position", "name") == [
+        (seq, position, entry["name"])
+        for seq, listed in usable.items()
+        for position, entry in enumerate(listed if isinstance(listed, list) else [], 1)
+        if plain.dig(entry, "name") in ("a", "b")
+    ]
+
+
 def test_the_last_attempt_decides_and_copies_count_once(spark):
     throttled = api_error(1, 1, 29, "mbid")
     records = landed(spark, throttled, throttled, reading(2, 1, "5", attempt=2))

@@ -4,8 +4,6 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 reader prune columns, and tells the planner its true size.
 """
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -24,14 +22,9 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="groundswell-"))
-        root = context.getCheckpointDir()
+    """Under `spark.checkpoint.dir`, or under the session's SQL warehouse where that is unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return f"{root.rstrip('/')}/groundswell"
 
 

@@ -1,0 +1,273 @@
+"""Finding test items in training text, also where they were reworded or edited.
+
+Rare word n-grams of the items serve as seeds. The passages around them are joined to the items
+that have the same seed, and a Smith-Waterman alignment scores each such pair. Words are runs of
+letters and digits, in any case. The benchmark is never collected or broadcast whole: tasks get
+only a Bloom filter of bounded size, which keeps nearly all text out of the shuffle.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from groundswell.frames import aggregate
+from groundswell.llm.bloom import BloomFilter, bloom_filter
+from groundswell.llm.rows import ROW_KEY, TEXT, declared, spare_name
+from groundswell.llm.words import as_lists, in_chunks, offsets_of, plain_words
+from groundswell.operators.skew import lookup_join
+from groundswell.session import shuffle_partitions
+from groundswell.sources.scratch import materialize, store
+
+# Alignment points for an equal word, a different word, and a word that one side lacks.
+MATCH, MISMATCH, GAP = 2, -1, -1
+
+# The rarest of this many consecutive n-grams is always a seed, however common it is.
+SEED_WINDOW = 4
+
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class LeakRule:
+    """When a passage counts as a copy of an item.
+
+    Its alignment must earn `min_similarity` of the points of a verbatim copy, or as many as
+    `long_match_words` equal words do, which catches excerpts of long items. An n-gram of
+    `seed_words` is rare if, by the corpus frequencies of its words, it would arise by accident at
+    no more than `max_seed_chance` of all positions. Its own count is not used, as an item that
+    has leaked a million times must stay findable.
+    """
+
+    seed_words: int = 3
+    max_seed_chance: float = 1e-7
+    min_similarity: float = 0.5
+    long_match_words: int = 25
+
+    def __post_init__(self) -> None:
+        if min(self.seed_words, self.long_match_words) < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("lengths must be positive, and min_similarity above 0 and at most 1")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The passages of `docs` that copy one of the `items`, which have an `item_id` and a `text`.
+
+    Gives `doc_id`, `row_key`, `item_id`, the `alignment_score`, the `similarity` from 0 to 1, and
+    the document's words from `first_word` up to `end_word`, counted from 0. Of several copies of
+    one item that lie close together, the best is given.
+
+    Null texts are empty. An item with fewer than `seed_words` words identifies nothing and matches
+    nothing. Null ids are reported as they are, repeated rows count once, other columns are
+    ignored, and an empty table on either side gives no rows.
+    """
+    texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
+    split_items = store(
+        items.selectExpr("item_id", f"{TEXT} AS text")
+        .distinct()
+        .mapInArrow(
+            partial(_split_items, width=rule.seed_words),
+            f"{declared(items, 'item_id')}, item_words array<bigint>, grams array<bigint>",
+        )
+        .withColumn("item", F.monotonically_increasing_id()),
+        words="coalesce(sum(size(item_words)), 0)",
+        longest="coalesce(max(size(item_words)), 0)",
+    )
+    tests, sizes = split_items.frame, split_items.figures
+    seeds = materialize(_rare_seeds(texts, tests, sizes["words"], rule))
+
+    # No alignment with a positive score spans more words than this.
+    reach = sizes["longest"] * (1 + MATCH // -GAP)
+    cut = partial(
+        _cut_passages,
+        seeds=bloom_filter(seeds, "gram", sizes["words"]),
+        width=rule.seed_words,
+        reach=reach,
+    )
+    passage_columns = "row_key string, start bigint, words array<bigint>, grams array<bigint>"
+    passages = materialize(
+        texts.mapInArrow(cut, f"{declared(docs, 'doc_id')}, {passage_columns}").withColumn(
+            "passage", F.monotonically_increasing_id()
+        )
+    )
+    sown = passages.selectExpr("passage", "explode(grams) AS gram")
+    candidates = materialize(
+        lookup_join(sown, seeds, ["gram"], ["passage"]).select("passage", "item").distinct()
+    )
+    pairs = (
+        lookup_join(candidates, tests.drop("grams"), ["item"], ["passage"])
+        .repartition(shuffle_partitions(docs.sparkSession), "passage")
+        .join(passages.drop("grams"), "passage")
+    )
+    # Marked so that the filter below does not get its own copy of the costly call.
+    aligner = F.arrow_udf(_align_pairs, "array<bigint>").asNondeterministic()
+    enough = f"least({rule.min_similarity} * size(item_words), {rule.long_match_words})"
+    return materialize(
+        pairs.withColumn("best", aligner("item_words", "words"))
+        .where(f"best[0] >= {MATCH} * {enough}")
+        .selectExpr(
+            "doc_id",
+            "row_key",
+            "item_id",
+            "best[0] AS alignment_score",
+            f"best[0] / ({MATCH} * size(item_words)) AS similarity",
+            "start + best[1] AS first_word",
+            "start + best[2] AS end_word",
+        )
+        .distinct()
+    )
+
+
+def mark_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """For each input row: `doc_id`, whether it is `contaminated`, and its number of `leaks`.
+
+    The other columns of `find_leaks` describe the most similar leak, the earliest on a tie. They
+    are null for a clean document, except that its `similarity` is 0.
+    """
+    details = "struct(item_id, alignment_score, first_word, end_word)"
+    worst = aggregate(
+        find_leaks(docs, items, rule),
+        ["row_key"],
+        leaks="count(*)",
+        similarity="max(similarity)",
+        best=f"min_by({details}, struct(-similarity, first_word, item_id, end_word))",
+    )
+    return (
+        docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key")
+        .join(worst, "row_key", "left")
+        .selectExpr(
+            "doc_id",
+            "leaks IS NOT NULL AS contaminated",
+            "coalesce(leaks, 0) AS leaks",
+            "coalesce(similarity, 0D) AS similarity",
+            "best.*",
+        )
+    )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing, with their columns unchanged."""
+    leaked = spare_name(docs, "leaked")
+    leaks = find_leaks(docs, items, rule).select(F.col("row_key").alias(leaked))
+    return docs.join(leaks, F.expr(ROW_KEY) == F.col(leaked), "left_anti")
+
+
+def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """The best local alignment's score, and its start and end in `passage`.
+
+    A cell keeps its score in the high bits and the start of its path in the low ones, so one row
+    is all the memory needed. Gaps along a row are resolved with a running maximum.
+    """
+    point = 1 << 32
+    fresh = np.arange(len(passage) + 1)
+    slope = fresh * (GAP * point)
+    row, best = fresh, (0, 0, 0)
+    for word in item:
+        diagonal = row[:-1] + np.where(passage == word, MATCH * point, MISMATCH * point)
+        row = np.maximum(fresh, row + GAP * point)
+        np.maximum(row[1:], diagonal, out=row[1:])
+        row = np.maximum.accumulate(row - slope) + slope
+        end = int((row >> 32).argmax())
+        score, start = divmod(int(row[end]), point)
+        if score > best[0]:
+            best = (score, start, end)
+    return best
+
+
+def _rare_seeds(texts: DataFrame, tests: DataFrame, test_words: int, rule: LeakRule) -> DataFrame:
+    """Each `item` with the hash of every `gram` that seeds it."""
+    placed = tests.selectExpr(
+        "item",
+        "posexplode(arrays_zip(item_words, grams)) AS (place, entry)",
+    ).selectExpr("item", "place", "entry.item_words AS word", "entry.grams AS gram")
+    count = partial(_count_words, wanted=bloom_filter(placed, "word", test_words))
+    partial_counts = texts.select("text").mapInArrow(count, "word bigint, uses bigint")
+    counts = store(aggregate(partial_counts, ["word"], uses="sum(uses)"), total="sum(uses)")
+
+    def rows(first: int, last: int) -> str:
+        frame = f"ROWS BETWEEN {first} PRECEDING AND {last} FOLLOWING"
+        return f"OVER (PARTITION BY item ORDER BY place {frame})"
+
+    frequency = f"(coalesce(uses, 0) + 1) / {(counts.figures['total'] or 0) + 1}"
+    ranked = (
+        lookup_join(placed, counts.frame, ["word"], ["item", "place"], "left")
+        .selectExpr("*", f"exp(sum(ln({frequency})) {rows(0, rule.seed_words - 1)}) AS chance")
+        .where("gram IS NOT NULL")
+        .selectExpr("*", f"min(chance) {rows(0, SEED_WINDOW - 1)} AS rarest_ahead")
+        .selectExpr("*", f"max(rarest_ahead) {rows(SEED_WINDOW - 1, 0)} AS rarest_nearby")
+    )
+    rare = ranked.where(f"chance <= greatest({rule.max_seed_chance!r}D, rarest_nearby)")
+    return rare.select("item", "gram").distinct()
+
+
+def _gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` words from each position that has so many."""
+    grams = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for shift in range(width):
+        grams = grams * _MIXER + words[shift : shift + len(grams)].view(np.uint64)
+    return grams.view(np.int64)
+
+
+def _split_items(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        words = plain_words(chunk["text"])
+        lists = as_lists(words.hashes()[words.codes].view(np.int64), words.lengths)
+        grams = [_gram_hashes(item.values.to_numpy(), width) for item in lists]
+        yield pa.record_batch(
+            {"item_id": chunk["item_id"], "item_words": lists, "grams": pa.array(grams, lists.type)}
+        )
+
+
+def _count_words(
+    batches: Iterator[pa.RecordBatch], wanted: BloomFilter
+) -> Iterator[pa.RecordBatch]:
+    """The uses of each wanted word, and under a null word those of all others together."""
+    for chunk in in_chunks(batches):
+        words = plain_words(chunk["text"])
+        hashes = words.hashes().view(np.int64)
+        found = wanted.find(hashes)
+        uses = np.bincount(words.codes, minlength=len(hashes))[found]
+        yield pa.record_batch(
+            {
+                "word": pa.concat_arrays([pa.array(hashes[found]), pa.nulls(1, pa.int64())]),
+                "uses": np.append(uses, len(words.codes) - uses.sum()),
+            }
+        )
+
+
+def _cut_passages(
+    batches: Iterator[pa.RecordBatch], seeds: BloomFilter, width: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """The seeds in each stretch of `reach` words, with `reach` more words on either side."""
+    for chunk in in_chunks(batches):
+        words = plain_words(chunk["text"])
+        hashes, bounds = words.hashes()[words.codes].view(np.int64), offsets_of(words.lengths)
+        grams = _gram_hashes(hashes, width)
+        hits = seeds.find(grams)
+        rows, starts, passages, sown = [], [], [], []
+        while len(hits):
+            row = np.searchsorted(bounds, hits[0], side="right") - 1
+            first, end = bounds[row : row + 2]
+            near, hits = np.split(hits, [np.searchsorted(hits, min(hits[0] + reach + 1, end))])
+            near = near[near + width <= end]
+            if len(near):
+                start = max(near[0] - reach, first)
+                rows.append(row)
+                starts.append(int(start - first))
+                passages.append(hashes[start : min(near[-1] + reach, end)])
+                sown.append(np.unique(grams[near]))
+        if rows:
+            owners = chunk.select(["doc_id", "row_key"]).take(rows)
+            found = {"start": starts, "words": passages, "grams": sown}
+            yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | found)
+
+
+def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
+    alignments = [
+        smith_waterman(item.values.to_numpy(), passage.values.to_numpy())
+        for item, passage in zip(items, passages)
+    ]
+    return pa.array(alignments, pa.list_(pa.int64()))

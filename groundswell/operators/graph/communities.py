@@ -1,6 +1,8 @@
 """Scenes in the similarity graph, by the Louvain method (Blondel et al. 2008) run in parallel."""
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -9,15 +11,10 @@ from groundswell.operators.graph.links import follow_labels, relabel
 from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.sources.scratch import Stored, materialize, store
 
-# Only this share of the nodes moves at a time, or neighbours would keep trading places.
-MOVING_PERCENT = 80
+log = logging.getLogger(__name__)
 
-# A level ends when at most this share of its nodes wants to move, or after so many sweeps.
-RESTLESS_SHARE = 0.05
-FIRST_LEVEL_SWEEPS, LATER_SWEEPS = 8, 4
-
-# No further level is tried after one that adds less modularity than this.
-MIN_GAIN = 0.02
+# A change of modularity below this is the rounding error of its sums, not a gain.
+_ROUNDING_ERROR = 1e-12
 
 
 @dataclass(frozen=True)
@@ -48,26 +45,44 @@ class _Level:
         inside, squares = self.links.figures["inside"], self.nodes.figures["squares"]
         return inside / self.link_ends - squares / self.link_ends**2
 
-    def group_nodes(self, sweeps: int) -> DataFrame:
-        """Let nodes move, sweep by sweep, to the neighbouring community that gains the most."""
+    def group_nodes(self) -> DataFrame:
+        """Move nodes to the neighbouring community that gains most, until modularity stops rising.
+
+        Nodes move at once, so neighbours could keep trading places. Each sweep therefore puts the
+        communities in a new order and allows moves in one direction only. If that does not raise
+        modularity, it is undone and the other direction is tried.
+        """
+        if not self.link_ends:
+            return self.nodes.frame.select("node", "label")
         degrees = self.nodes.frame.select("node", "degree")
         between = self.links.frame.where("node <> neighbour")
         # A weightless link to itself offers each node the choice of staying.
         staying = degrees.selectExpr("*", "node AS neighbour", "0L AS weight")
         offers = store(lookup_join(between, degrees, ["node"], ["neighbour"]).unionByName(staying))
         links = SkewedRows(offers.frame, ["neighbour"], spread_by=["node"])
-        state = self.nodes
-        for sweep in range(sweeps if self.link_ends else 0):
-            moved = self._sweep(links, state.frame, sweep)
-            if state is not self.nodes:
-                state.discard()
-            state = moved
-            if state.figures["restless"] <= RESTLESS_SHARE:
+        state = self._assess(links, self.nodes.frame)
+        for sweep in count():
+            better = state.figures["restless"] and self._sweep(links, state, sweep)
+            if not better:
                 break
+            state.discard()
+            state = better
+        log.info("%d sweeps; %d nodes would still move", sweep, state.figures["restless"])
         offers.discard()
         return state.frame.select("node", "label")
 
-    def _sweep(self, links: SkewedRows, nodes: DataFrame, sweep: int) -> Stored:
+    def _sweep(self, links: SkewedRows, state: Stored, sweep: int) -> Stored | None:
+        for direction in "<>":
+            may_move = f"xxhash64({sweep}, label) {direction} xxhash64({sweep}, best)"
+            label = f"if({may_move}, best, label) AS label"
+            moved = self._assess(links, state.frame.selectExpr("node", "degree", label))
+            if moved.figures["merit"] > state.figures["merit"] + _ROUNDING_ERROR:
+                return moved
+            moved.discard()
+        return None
+
+    def _assess(self, links: SkewedRows, nodes: DataFrame) -> Stored:
+        """Each node's `best` community. `merit` is the present modularity but for a constant."""
         options = aggregate(
             links.join(nodes.selectExpr("node AS neighbour", "label")),
             ["node", "degree", "label"],
@@ -82,14 +97,13 @@ class _Level:
             lookup_join(options, volumes, ["label"], spread_by=["node"], keys_like=nodes),
             ["node", "degree"],
             own="max(if(is_own, label, NULL))",
+            own_gain=f"max(if(is_own, {gain}, NULL))",
             best=f"max_by(label, {gain} + {tie_break})",
         )
-        may_move = f"pmod(xxhash64({sweep}, node, degree), 100) < {MOVING_PERCENT}"
         return store(
-            choices.selectExpr(
-                "node", f"if({may_move}, best, own) AS label", "degree", "best <> own AS restless"
-            ),
-            restless="avg(int(restless))",
+            choices.withColumnRenamed("own", "label"),
+            restless="count_if(best <> label)",
+            merit=f"sum(own_gain) / {self.link_ends}",
         )
 
     def coarsen(self, groups: DataFrame) -> "_Level":
@@ -100,7 +114,7 @@ class _Level:
 
 def tight_scenes(links: DataFrame) -> DataFrame:
     """The small, dense groups that the first level finds, as `node` and `label`."""
-    return _Level(links.selectExpr("*", "1L AS weight")).group_nodes(FIRST_LEVEL_SWEEPS)
+    return _Level(links.selectExpr("*", "1L AS weight")).group_nodes()
 
 
 def find_communities(links: DataFrame) -> Communities:
@@ -108,13 +122,11 @@ def find_communities(links: DataFrame) -> Communities:
     level = _Level(links.selectExpr("*", "1L AS weight"))
     ungrouped, groupings = level.nodes.frame, []
     while level.link_ends:
-        groups = level.group_nodes(LATER_SWEEPS if groupings else FIRST_LEVEL_SWEEPS)
+        groups = level.group_nodes()
         coarser = level.coarsen(groups)
         level.links.discard()
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            groupings.append(groups)
-            level = coarser
-        if gain < MIN_GAIN:
+        if coarser.modularity <= level.modularity + _ROUNDING_ERROR:
             break
+        groupings.append(groups)
+        level = coarser
     return Communities(materialize(follow_labels(groupings or [ungrouped])), level.modularity)

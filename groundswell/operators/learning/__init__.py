@@ -1 +1,4 @@
 """Models fitted to the weekly series and to the similarity graph."""
+
+# Spark's estimators insist on an iteration limit. With this one, only their tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

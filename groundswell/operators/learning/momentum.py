@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, literal_frame
 from groundswell.functions.numeric import sorted_percentile
+from groundswell.operators.learning import UNTIL_CONVERGED
 from groundswell.operators.ranking import exact_percentiles, mid_ranks
 from groundswell.operators.series import BY_DATE
 
@@ -144,7 +145,9 @@ def fit_breakout(rows: DataFrame) -> LogisticRegressionModel:
         f"double({_broke_out('later_listeners', 'listeners')}) AS label",
         "1D AS weight",
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=0.002, maxIter=UNTIL_CONVERGED, tol=1e-4
+    )
     return regression.fit(_with_prior(examples, len(_BREAKOUT_FEATURES), labels=(0.0, 1.0)))
 
 

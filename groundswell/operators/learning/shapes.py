@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, literal_frame
+from groundswell.operators.learning import UNTIL_CONVERGED
 from groundswell.session import concurrently
 from groundswell.sources.scratch import store
 
@@ -49,12 +50,15 @@ def growth_curves(snapshots: DataFrame, first: date, last: date) -> DataFrame:
 def cluster_curves(curves: DataFrame, clusters: int = 4, starts: int = 3) -> Shapes:
     """Cluster `growth_curves` with k-means, numbered from the latest growth to the earliest.
 
-    K-means can get stuck in a poor split, so the tightest of several `starts` is kept.
+    Each fit runs until its centres stop moving. That can be in a poor split, so the tightest of
+    several `starts` is kept.
     """
     stored = store(curves, artists="count(*)")
     grouped = stored.frame.withColumn("features", array_to_vector("curve"))
     if stored.figures["artists"]:
-        kmeans = partial(KMeans, k=clusters, maxIter=50, tol=1e-3, predictionCol="group")
+        kmeans = partial(
+            KMeans, k=clusters, maxIter=UNTIL_CONVERGED, tol=1e-3, predictionCol="group"
+        )
         fits = (partial(kmeans(seed=seed).fit, grouped) for seed in range(starts))
         models = concurrently(curves.sparkSession, fits)
         grouped = min(models, key=lambda model: model.summary.trainingCost).transform(grouped)

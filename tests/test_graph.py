@@ -1,5 +1,6 @@
 """Graph algorithms against plain Python, on a graph with a hub, islands, a chain and bad edges."""
 
+import logging
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
@@ -7,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from groundswell.operators.graph.communities import tight_scenes
 from groundswell.operators.graph.components import connected_components
 from groundswell.operators.graph.spreading import MIN_NODES_TO_SHRINK
 from groundswell.plans.learning import publish_communities
@@ -168,6 +170,23 @@ def test_two_cliques_with_a_bridge_are_two_communities(shuffling_spark, tmp_path
     assert Counter(rows(found.drop("artist_id"))) == {(1, 5): 5, (6, 5): 5, (11, 2): 2, (13, 1): 1}
 
 
+def test_a_level_sweeps_for_as_long_as_modularity_rises(spark, caplog):
+    random = Random(3)
+    pairs = {(a, a // 100 * 100 + random.randrange(100)) for a in list(range(300)) * 5}
+    links = {link for a, b in pairs if a != b for link in ((a, b), (b, a))}
+    with caplog.at_level(logging.INFO, "groundswell"):
+        scenes = dict(rows(tight_scenes(frame(spark, "node bigint, neighbour bigint", links))))
+    sweeps, restless = caplog.records[-1].args
+    assert sweeps > 8 and restless == 0
+
+    volumes = Counter(scenes[node] for node, _ in links)
+    for node, own in scenes.items():
+        ties = Counter(scenes[b] for a, b in links if a == node)
+        share = ties.total() / len(links)
+        staying = ties[own] - (volumes[own] - ties.total()) * share
+        assert all(ties[other] - volumes[other] * share <= staying + 1e-8 for other in ties)
+
+
 def test_communities_of_the_sample_reach_the_modularity_they_report(sample_tables, warehouse_of):
     warehouse = warehouse_of(sample_tables)
     community = dict(rows(publish_communities(warehouse), "artist_id", "community_id"))

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.frames import aggregate, union_all
+from groundswell.frames import aggregate
 from groundswell.functions.bands import FIRST_LARGE_BAND
 from groundswell.operators.graph.links import similarity_links
 from groundswell.operators.keyed import first_per_key
 from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.session import concurrently
-from groundswell.sources.scratch import Stored, store
+from groundswell.sources.scratch import Stored, read_together, store
 
 # With fewer open nodes than this, rewriting the links costs more than scanning them again.
 MIN_NODES_TO_SHRINK = 1000
@@ -36,7 +36,7 @@ class _OpenLinks:
 
     def shrink(self, settled: list[Stored]) -> "_OpenLinks":
         """Replace these links with those that do not lead into the waves."""
-        ends = union_all(wave.frame for wave in settled).selectExpr("node AS neighbour")
+        ends = read_together(settled).selectExpr("node AS neighbour")
         rest = _OpenLinks(
             lookup_join(self.stored.frame, ends, ["neighbour"], ["node"], "left_anti")
         )
@@ -63,13 +63,13 @@ def spread_labels(
         reached = choose(open_links.offers_from(wave.frame))
         if still_linked:
             # A wave's neighbours lie in the wave before it, in itself or in the next one.
-            recent = union_all(earlier.frame for earlier in still_linked[-2:])
+            recent = read_together(still_linked[-2:])
             reached = reached.join(recent, "node", "left_anti")
         wave = _store_wave(reached, len(waves))
         waves.append(wave)
         still_linked.append(wave)
     open_links.stored.discard()
-    return union_all(wave.frame for wave in waves)
+    return read_together(waves)
 
 
 def _store_wave(nodes: DataFrame, step: int) -> Stored:

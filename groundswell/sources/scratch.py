@@ -4,7 +4,7 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 reader prune columns, and tells the planner its true size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -86,6 +86,12 @@ def store(frame: DataFrame, **figures: str) -> Stored:
     return Stored(written, observation.get if figures else {}, folder)
 
 
+def read_together(parts: Sequence[Stored]) -> DataFrame:
+    """The rows of stored results with one schema as a single scan, however many there are."""
+    first = parts[0].frame
+    return first.sparkSession.read.schema(first.schema).parquet(*(p._folder.path for p in parts))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, for results that several later steps read."""
     return store(frame).frame

@@ -223,6 +223,7 @@ def test_text_is_replaced_whole_but_a_folder_never_is(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_only_its_own_part_is_removed(spark):
+    assert scratch_root(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
     kept = materialize(spark.range(3))
     with scratch_scope():
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)

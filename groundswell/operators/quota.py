@@ -1,5 +1,7 @@
 """The sliding request limit, replayed over a log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from groundswell.frames import aggregate
 from groundswell.functions.dates import utc_date
 from groundswell.functions.requests import client_address, client_key
 from groundswell.operators.ranking import with_running_total
-from groundswell.operators.skew import fits_broadcast, hot_key_hashes, lookup_join
+from groundswell.operators.skew import fits_broadcast, has_hash, hot_key_hashes, lookup_join
 from groundswell.operators.validation import ROUTES, SLUG_ROUTES, validate_requests
 from groundswell.settings import Quota
 from groundswell.sources.scratch import materialize
 
+_EVENT_ORDER = ("moment", "change", "request_id")
+
 
 def with_hits(
     requests: DataFrame, client: str, window_seconds: int, keys_like: DataFrame
@@ -23,73 +27,95 @@ def with_hits(
 
     Time is cut into slots one window long. What is inside the window when a slot begins is exactly
     what leaves during it, so every slot is summed by itself and a busy client spreads over many
-    tasks. Should even one slot of one client be too large, judging by the cheaper `keys_like`,
-    a single sum runs over all clients in turn; it is back at 0 after each.
+    tasks. A slot that is too large even so, judging by the cheaper `keys_like`, is sorted by range
+    and stored on the way. So `client` must not be a raw address.
     """
     window = window_seconds * 1_000_000
-    events = (
-        requests.selectExpr("*", "explode(array(1, -1)) AS change")
-        .selectExpr("*", f"unix_micros(ts) + if(change > 0, 0, {window}L) AS moment")
-        .selectExpr("*", f"moment - pmod(moment, {window}L) AS slot")
-    )
-    order = ["moment", "change", "request_id"]
-    burst = [client, f"floor(unix_seconds(ts) / {window_seconds})"]
-    if not fits_broadcast(keys_like) and hot_key_hashes(keys_like, burst):
-        counted = with_running_total(events, [client, *order], "change", "hits")
+
+    def entries_and_exits(calls: DataFrame) -> DataFrame:
+        return (
+            calls.selectExpr("*", "explode(array(1L, -1L)) AS change")
+            .selectExpr("*", f"unix_micros(ts) + if(change > 0, 0, {window}L) AS moment")
+            .selectExpr("*", f"moment - pmod(moment, {window}L) AS slot")
+        )
+
+    slot = [client, "slot"]
+    bursts = [] if fits_broadcast(keys_like) else hot_key_hashes(entries_and_exits(keys_like), slot)
+    if bursts:
+        events, in_burst = entries_and_exits(materialize(requests)), has_hash(slot, bursts)
+        counted = _sum_in_slots(events.where(f"NOT {in_burst}"), client).unionByName(
+            _sum_bursts(events.where(in_burst), client)
+        )
     else:
-        # The leading hash lets the sort compare numbers instead of the clients' text.
-        in_slot = f"""PARTITION BY xxhash64({client}, slot), {client}, slot
-                      ORDER BY {", ".join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"""
-        hits = f"""count_if(change < 0) OVER ({in_slot} UNBOUNDED FOLLOWING)
-                   + sum(change) OVER ({in_slot} CURRENT ROW)"""
-        counted = events.withColumn("hits", F.expr(hits))
+        counted = _sum_in_slots(entries_and_exits(requests), client)
     return counted.where("change > 0").select(*requests.columns, "hits")
 
 
+def _sum_in_slots(events: DataFrame, client: str) -> DataFrame:
+    # The leading hash lets the sort compare numbers instead of the clients' text.
+    in_slot = f"""PARTITION BY xxhash64({client}, slot), {client}, slot
+                  ORDER BY {", ".join(_EVENT_ORDER)} ROWS BETWEEN UNBOUNDED PRECEDING AND"""
+    hits = f"""count_if(change < 0) OVER ({in_slot} UNBOUNDED FOLLOWING)
+               + sum(change) OVER ({in_slot} CURRENT ROW)"""
+    return events.withColumn("hits", F.expr(hits))
+
+
+def _sum_bursts(events: DataFrame, client: str) -> DataFrame:
+    """One sum runs over all slots. An opening and a closing row bring each from 0 and back to 0."""
+    carried = aggregate(
+        events, [client, "slot"], before="count_if(change < 0)", after="count_if(change > 0)"
+    ).selectExpr(client, "slot", "stack(2, 0, before, 2, -after) AS (phase, change)")
+    framed = events.withColumn("phase", F.lit(1)).unionByName(carried, allowMissingColumns=True)
+    summed = with_running_total(framed, [client, "slot", "phase", *_EVENT_ORDER], "change", "hits")
+    return summed.where("phase = 1").drop("phase")
+
+
+def _hashed(requests: DataFrame, quota: Quota) -> DataFrame:
+    """The requests with a `client_key` in place of their addresses."""
+    keyed = requests.withColumn("client_key", client_key(client_address(), quota.salt))
+    return keyed.drop("forwarded_for", "real_ip")
+
+
 def quota_audit(requests: DataFrame, quota: Quota) -> DataFrame:
     """Whether each logged request was within the quota. Denied requests count against it too."""
-    calls = requests.select("request_id", client_address().alias("address"), "ts")
-    return (
-        with_hits(calls.distinct(), "address", quota.window_seconds, keys_like=calls)
-        .withColumn("client_key", client_key("address", quota.salt))
-        .selectExpr(
-            "request_id",
-            "client_key",
-            "ts",
-            "hits",
-            f"hits <= {quota.max_requests} AS allowed",
-            f"int(greatest({quota.max_requests} - hits, 0)) AS remaining",
-        )
+    calls = _hashed(requests, quota).select("request_id", "client_key", "ts")
+    return with_hits(calls.distinct(), "client_key", quota.window_seconds, calls).selectExpr(
+        "*",
+        f"hits <= {quota.max_requests} AS allowed",
+        f"int(greatest({quota.max_requests} - hits, 0)) AS remaining",
     )
 
 
-def replay_statuses(requests: DataFrame, artists: DataFrame, quota: Quota) -> DataFrame:
-    """Requests and clients per UTC day, route and the HTTP status that the read API gives.
+def request_statuses(
+    requests: DataFrame, artists: DataFrame, quota: Quota, details: Sequence[str] = ()
+) -> DataFrame:
+    """Each request's `request_id`, `client_key`, `ts`, `route` and the HTTP `status` that it gets.
 
-    `artists` has one row per `artist_id` that the API knows.
+    `artists` has one row per `artist_id` that the API knows. `details` are further SQL columns to
+    keep, which may use those of `validate_requests`.
     """
-    checked = validate_requests(requests).withColumn("address", client_address())
-    narrow = checked.selectExpr(
-        "request_id", "address", "ts", "route", "artist_id", "reason IS NULL AS is_valid"
+    narrow = validate_requests(_hashed(requests, quota)).selectExpr(
+        "request_id", "client_key", "ts", "route", *details, "artist_id", "reason IS NULL AS valid"
     )
     known = materialize(artists.selectExpr("artist_id", "true AS is_known"))
     unthrottled_status = f"""
-        CASE WHEN NOT is_valid THEN 400
+        CASE WHEN NOT valid THEN 400
              WHEN route NOT IN {ROUTES} OR (route IN {SLUG_ROUTES} AND is_known IS NULL) THEN 404
              ELSE 200
         END AS status"""
     calls = lookup_join(
         narrow.distinct(), known, ["artist_id"], ["request_id"], "left", keys_like=narrow
-    ).selectExpr("request_id", "address", "ts", "route", unthrottled_status)
-    answered = with_hits(calls, "address", quota.window_seconds, keys_like=narrow).withColumns(
-        {
-            "request_date": utc_date("ts"),
-            "status": F.expr(f"if(hits > {quota.max_requests}, 429, status)"),
-        }
-    )
+    ).selectExpr(*narrow.columns[:-2], unthrottled_status)
+    counted = with_hits(calls, "client_key", quota.window_seconds, keys_like=narrow)
+    status = F.expr(f"if(hits > {quota.max_requests}, 429, status)")
+    return counted.withColumn("status", status).drop("hits")
+
+
+def replay_statuses(requests: DataFrame, artists: DataFrame, quota: Quota) -> DataFrame:
+    """Requests and clients per UTC day, route and the status that `request_statuses` gives."""
     return aggregate(
-        answered,
+        request_statuses(requests, artists, quota).withColumn("request_date", utc_date("ts")),
         ["request_date", "route", "status"],
         requests="count(*)",
-        clients="count(DISTINCT address)",
+        clients="count(DISTINCT client_key)",
     )

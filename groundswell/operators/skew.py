@@ -44,11 +44,17 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [item for item, count in frequent or () if count > max(least, 1)]
 
 
+def has_hash(key: Sequence[str], hashes: Sequence[int]) -> str:
+    """SQL for whether a row's key is one of those that `hot_key_hashes` gave."""
+    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{item}L' for item in hashes)})"
+
+
 class SkewedRows:
     """Rows whose join `key` may be hot. `spread_by` names columns that vary within a key.
 
-    Finding the hot keys takes a pass over the key columns. If the rows are costly to compute,
-    `keys_like` can give a cheaper frame in which the same keys are hot.
+    Finding the hot keys takes a pass over the key columns, which must not repeat a shuffle. So
+    rows that come out of a join, window or aggregate are either stored first, or come with
+    `keys_like`, a plain scan in which the same keys are hot.
     """
 
     def __init__(
@@ -61,7 +67,6 @@ class SkewedRows:
         self._rows = rows
         self._keys = rows if keys_like is None else keys_like
         self._key = list(key)
-        self._key_hash = f"xxhash64({', '.join(key)})"
         self._row_hash = f"xxhash64({', '.join(spread_by)})"
         self._pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
 
@@ -80,7 +85,7 @@ class SkewedRows:
         key_types = {name: self._rows.schema[name].dataType for name in self._key}
         if any(lookup.schema[name].dataType != key_type for name, key_type in key_types.items()):
             raise TypeError(f"both sides must have the same types for {self._key}")
-        is_hot = f"{self._key_hash} IN ({', '.join(f'{item}L' for item in self._hot_hashes)})"
+        is_hot = has_hash(self._key, self._hot_hashes)
         salt = f"if({is_hot}, int(pmod({self._row_hash}, {self._pieces})), 0)"
         every_salt = f"explode(sequence(0, if({is_hot}, {self._pieces - 1}, 0)))"
         salted = self._rows.withColumn("_salt", F.expr(salt))

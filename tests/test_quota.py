@@ -3,10 +3,12 @@
 from datetime import timedelta
 from hashlib import sha256
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from groundswell.operators.quota import quota_audit
+from groundswell.operators.quota import quota_audit, request_statuses
 from groundswell.settings import Quota
 from tests.support import request, rows, table_frame
 
@@ -42,3 +44,15 @@ def test_hits_equal_counting_every_earlier_request(
     assert rows(audit) == list(map(audited, log))
     # Only the route that splits bursts reads back sorted events.
     assert bool(audit.inputFiles()) == splits_bursts
+
+
+def test_only_bursts_are_sorted_by_range_and_no_address_is_stored(shuffling_spark):
+    burst = [request(n, n / 100, forwarded_for="198.51.100.1") for n in range(1000)]
+    calm = [request(n, n, real_ip=f"198.51.100.{n % 50}") for n in range(1000, 3000)]
+    log, quota = table_frame(shuffling_spark, "web_requests", burst + calm), Quota("salt")
+    statuses = request_statuses(log, shuffling_spark.range(1).toDF("artist_id"), quota)
+    for result in (quota_audit(log, quota), statuses):
+        stored = [pq.read_table(urlparse(file).path) for file in result.inputFiles()]
+        assert not any("198.51.100" in str(table.to_pydict()) for table in stored)
+        # An entry and an exit for each request of the burst, and two rows for each of its slots.
+        assert sum(len(table) for table in stored if "phase" in table.column_names) == 2004

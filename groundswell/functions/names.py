@@ -37,6 +37,11 @@ def strip_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def tag_text(name: Column | str) -> Column:
+    """The form in which tags and genres are compared: lower case, without outer white space."""
+    return strip_white_space(F.lower(name))
+
+
 def name_key(name: str) -> Column:
     """The identity of a name: case and outer spaces are ignored, accents are not."""
     return F.expr(f"lower(trim({name}))")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, evaluated_once
-from groundswell.functions.names import name_key, strip_white_space
+from groundswell.functions.names import name_key, tag_text
 from groundswell.functions.numeric import parse_digits, parse_finite
 from groundswell.operators.keyed import first_per_key
 from groundswell.operators.ranking import top_per_group
@@ -57,10 +57,12 @@ NON_GENRE_TAGS = (
 
 GENRE_LIMIT = 100
 
-# Body schemas. Every leaf is text, because numbers come quoted, bare or as junk.
+# Body schemas. Numbers are read as text, because they come quoted, bare or as junk. A variant is
+# used where the JSON type of a value matters.
 _INFO_BODY = "artist struct<stats struct<listeners string, playcount string>>"
 _TAGS_BODY = "tags struct<tag array<string>>"
-_ENTRY = "struct<name string, mbid string, match string, `@attr` struct<rank string>>"
+_ARTIST_TAGS_BODY = f"artist struct<{_TAGS_BODY}>"
+_ENTRY = "struct<name variant, mbid variant, match string, `@attr` struct<rank string>>"
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'unparsed')"""
 
@@ -72,6 +74,11 @@ def _list_body(entry: str) -> str:
     return ", ".join(f"{field} struct<artist array<{entry}>>" for field in fields)
 
 
+def _scalar_text(value: str) -> str:
+    """SQL for a variant as text; null if it is an object or a list."""
+    return f"if(schema_of_variant({value}) RLIKE '^(OBJECT|ARRAY)', NULL, string({value}))"
+
+
 def _with_object(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
     """Add the SQL `text` parsed as JSON; null unless it is one whole object that fits `fields`.
 
@@ -90,23 +97,25 @@ def with_outcome(responses: DataFrame, body_fields: str | None = None) -> DataFr
     """Add each attempt's `outcome` (ok, not_found, transient or fatal), `api_error` and `payload`.
 
     The payload holds the `body_fields`, given as DDL, and is null if the body does not fit them.
-    Only such bodies are parsed a second time, to tell an odd shape from broken JSON.
+    Only such bodies are parsed a second time, to tell an odd shape from broken JSON. Only a JSON
+    number is an error code; any other error, such as a quoted "6", is fatal.
     """
-    fields = ", ".join(filter(None, ["error string", body_fields]))
+    fields = ", ".join(filter(None, ["error variant", body_fields]))
     typed = _with_object(responses, "payload", "body", fields)
-    parsed = _with_object(typed, "misfit", "if(payload IS NULL, body, NULL)", "error string")
-    error = "coalesce(payload.error, misfit.error)"
+    parsed = _with_object(typed, "misfit", "if(payload IS NULL, body, NULL)", "error variant")
+    error = "nullif(to_json(coalesce(payload.error, misfit.error)), 'null')"
+    code = f"try_cast({error} AS double)"
     return parsed.selectExpr(
         *typed.columns,
-        f"{error} AS api_error",
+        f"{code} AS api_error",
         f"""CASE WHEN http_status IS NULL OR http_status IN {TRANSIENT_STATUSES} THEN 'transient'
                  WHEN http_status >= 400 OR (payload IS NULL AND misfit IS NULL) THEN 'fatal'
                  WHEN {error} IS NULL THEN 'ok'
-                 WHEN {error} = '{NOT_FOUND}' THEN 'not_found'
-                 WHEN {error} IN {tuple(map(str, TRANSIENT_ERRORS))} THEN 'transient'
+                 WHEN {code} = {NOT_FOUND} THEN 'not_found'
+                 WHEN {code} IN {TRANSIENT_ERRORS} THEN 'transient'
                  ELSE 'fatal'
             END AS outcome""",
-    )
+    ).withColumn("payload", F.col("payload").dropFields("error"))
 
 
 def classify_requests(responses: DataFrame) -> DataFrame:
@@ -196,9 +205,9 @@ def list_entries(responses: DataFrame) -> DataFrame:
         "*", f"posexplode(if(payload IS NULL, {one_by_one}, {listed('payload')})) AS (index, entry)"
     )
     fields = {
-        "name": F.col("entry.name"),
-        "name_key": name_key("entry.name"),
-        "mbid": F.expr("nullif(entry.mbid, '')"),
+        "name": F.expr(_scalar_text("entry.name")),
+        "name_key": name_key(_scalar_text("entry.name")),
+        "mbid": F.expr(f"nullif({_scalar_text('entry.mbid')}, '')"),
         "list_rank": parse_digits("entry.`@attr`.rank", max_digits=9).cast("int"),
         "match": parse_finite("entry.match"),
     }
@@ -207,6 +216,27 @@ def list_entries(responses: DataFrame) -> DataFrame:
     return typed.selectExpr("seq", "index + 1 AS position", *request, *fields).distinct()
 
 
+def tag_entries(responses: DataFrame) -> DataFrame:
+    """One row per tag in a successful counter response, with the `reason` if it is unusable."""
+    answered = with_outcome(responses.where(f"method = '{ARTIST_INFO}'"), _ARTIST_TAGS_BODY)
+    reason = """CASE WHEN NOT schema_of_variant(name) <=> 'STRING' THEN 'name_is_not_text'
+                     WHEN tag = '' THEN 'empty_tag' END"""
+    return (
+        answered.where("outcome = 'ok'")
+        .selectExpr("*", "posexplode(payload.artist.tags.tag) AS (index, text)")
+        .withColumn("name", F.from_json("text", "name variant")["name"])
+        .withColumn("tag", tag_text(F.col("name").cast("string")))
+        .selectExpr(
+            "seq",
+            "index + 1 AS tag_position",
+            "artist_id",
+            "tag",
+            "run_date AS fetched_at",
+            f"{reason} AS reason",
+        )
+    )
+
+
 def genre_vocabulary(responses: DataFrame, limit: int = GENRE_LIMIT) -> DataFrame:
     """Each run's first `limit` genres, taken from its first successful list of top tags."""
     lists = with_outcome(responses.where(f"method = '{TOP_TAGS}'")).where("outcome = 'ok'")
@@ -214,7 +244,8 @@ def genre_vocabulary(responses: DataFrame, limit: int = GENRE_LIMIT) -> DataFram
     tags = (
         first_lists.withColumn("list", F.from_json("body", _TAGS_BODY))
         .selectExpr("run_date", "posexplode(list.tags.tag) AS (index, text)")
-        .withColumn("genre", strip_white_space(F.lower(F.from_json("text", _ENTRY)["name"])))
+        .withColumn("entry", F.from_json("text", _ENTRY))
+        .withColumn("genre", tag_text(F.expr(_scalar_text("entry.name"))))
         .where(f"genre NOT IN {('', *NON_GENRE_TAGS)}")
     )
     distinct_tags = aggregate(tags, ["run_date", "genre"], index="min(index)")

@@ -36,6 +36,8 @@ from groundswell.sources.warehouse import Append, Replace, Warehouse, Write
 
 Marks = Mapping[str, Any] | None
 
+SIMILAR_CLAIMS = "similar_mbid_claims"
+
 
 @dataclass(frozen=True)
 class _RankedLists:
@@ -202,7 +204,9 @@ def load_similar(
 ) -> DataFrame:
     """Store the similarity lists of tracked artists that have none, or of the first `limit`.
 
-    The artists that this creates are not tracked, or the crawl would never stop growing.
+    The artists that this creates are not tracked, or the crawl would never stop growing. Later
+    runs no longer see the lists that were loaded, so the names that those gave to new mbids are
+    kept: an entry that was turned down for its mbid stays turned down.
     """
     if limit is None:
         waiting = artists_without_edges(warehouse)
@@ -211,7 +215,8 @@ def load_similar(
     lists = responses.where(f"method = '{SIMILAR_LIST}'")
     answers = resolve_lookups(lists).where("outcome = 'ok'").join(waiting, "artist_id")
     entries = list_entries(lists).join(materialize(answers.select("seq")), "seq", "left_semi")
-    resolution = resolve_entries(warehouse, entries, required="match")
+    claims = warehouse.read(SIMILAR_CLAIMS) if warehouse.has(SIMILAR_CLAIMS) else None
+    resolution = resolve_entries(warehouse, entries, required="match", claims=claims)
     edges = resolution.accepted.selectExpr(
         *MENTION_ORDER,
         "source_id AS artist_id",
@@ -226,7 +231,8 @@ def load_similar(
     firsts = first_per_key(edges, NATURAL_KEYS[table], MENTION_ORDER)
     added = with_fresh_ids(firsts, warehouse.last_id(table), MENTION_ORDER)
     if not dry_run:
-        _commit(warehouse, "similar", resolution, [Append(table, added)], marks)
+        writes = [Append(table, added), Append(SIMILAR_CLAIMS, resolution.new_claims)]
+        _commit(warehouse, "similar", resolution, writes, marks)
     return added.drop(*MENTION_ORDER, "id", "similar_artist_id")
 
 

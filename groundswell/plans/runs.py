@@ -22,6 +22,8 @@ from groundswell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_UNLOADED_WEEKS = "unloaded_weeks"
+
 
 class LoadFailed(RuntimeError):
     """The snapshot load failed. Models and report were still built from what was stored."""
@@ -88,22 +90,28 @@ def weekly_refresh(
 ) -> Refresh:
     """Load the week's snapshots, rebuild all models, and write the report.
 
-    Both dates are fixed at the start, so a run that lasts past midnight stays one snapshot.
-    Running again loads only what is still missing.
+    Both dates are fixed at the start, so a run that lasts past midnight stays one snapshot. The
+    snapshot date is saved until its load is committed, so a run that starts in a later week first
+    finishes the stopped one. Running again loads only what is still missing.
     """
     settings.checked_blocklist()
     snapshot_date, report_date = snapshot_date or latest_sunday(), report_date or today()
     with exclusive_run(warehouse):
+        stopped = set(warehouse.marks.get(_UNLOADED_WEEKS, ())) - {str(snapshot_date)}
+        weeks = [*sorted(stopped), str(snapshot_date)]
+        warehouse.publish({}, {_UNLOADED_WEEKS: weeks})
         load = failure = None
         try:
             responses = read_landed(warehouse.spark, "api_responses", landing)
-            load = load_snapshots(warehouse, responses, snapshot_date)
+            while weeks:
+                day, weeks = date.fromisoformat(weeks[0]), weeks[1:]
+                load = load_snapshots(warehouse, responses, day, marks={_UNLOADED_WEEKS: weeks})
         except Exception as error:
             log.exception("the snapshot load failed; going on with what is stored")
             failure = error
             warehouse.refresh()
         models = rebuild_models(warehouse, settings, as_of=report_date)
         report = write_report(models, report_path, report_date)
-    if load is None:
+    if failure:
         raise LoadFailed(f"the snapshot of {snapshot_date} was not loaded") from failure
     return Refresh(load, report)

@@ -1,6 +1,8 @@
 SELECT seq, position::INT AS position, method, run_date, artist_id AS source_id, subject, page,
-       entry ->> 'name' AS name, lower(trim(name, ' ')) AS name_key,
-       nullif(entry ->> 'mbid', '') AS mbid,
+       if(json_type(entry -> 'name') IN ('OBJECT', 'ARRAY'), NULL, entry ->> 'name') AS name,
+       lower(trim(name, ' ')) AS name_key,
+       if(json_type(entry -> 'mbid') IN ('OBJECT', 'ARRAY'), NULL, nullif(entry ->> 'mbid', ''))
+           AS mbid,
        try_cast(regexp_extract(entry ->> '$."@attr".rank', '^[0-9]{1,9}$') AS INT) AS list_rank,
        if(isfinite(try_cast(entry ->> 'match' AS DOUBLE)),
           try_cast(entry ->> 'match' AS DOUBLE), NULL) AS match

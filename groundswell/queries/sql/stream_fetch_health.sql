@@ -5,6 +5,7 @@ SELECT method, to_timestamp(epoch_us(received_at) // 3600000000 * 3600) AS hour_
        count(*) FILTER (outcome = 'transient') AS transient,
        count(*) FILTER (outcome = 'fatal') AS fatal,
        count(*) FILTER (attempt > 1) AS retries,
-       count(*) FILTER (http_status = 429 OR (doc ->> 'error') = '29') AS throttled
+       count(*) FILTER (http_status = 429 OR try_cast((doc -> 'error')::TEXT AS DOUBLE) = 29)
+           AS throttled
 FROM response_outcomes
 GROUP BY ALL

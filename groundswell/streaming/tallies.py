@@ -25,7 +25,7 @@ _HEALTH_COUNTS = {
     "attempts": "true",
     **{outcome: f"outcome = '{outcome}'" for outcome in ("ok", "not_found", "transient", "fatal")},
     "retries": "attempt > 1",
-    "throttled": f"http_status <=> 429 OR api_error <=> '{RATE_LIMITED}'",
+    "throttled": f"http_status <=> 429 OR api_error <=> {RATE_LIMITED}",
 }
 
 

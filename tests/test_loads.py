@@ -8,6 +8,7 @@ from groundswell.operators.audits import table_changes
 from groundswell.plans import list_loads, runs, worklists
 from groundswell.plans.snapshot_load import load_snapshots
 from groundswell.queries.ingestion import full_setup_run
+from groundswell.settings import Settings
 from groundswell.sources.schemas import SCHEMAS, STORED_TABLES
 from tests import plain
 from tests.awkward import awkward_tables
@@ -205,3 +206,42 @@ def test_a_stopped_setup_resumes_at_the_unfinished_load(tmp_path, warehouse_of,
         for column in parents.keys() & columns.keys():
             assert set(columns[column]) <= {None, *after[parents[column]]["id"]}
     assert max(Counter(filter(None, after["artists"]["mbid"])).values()) == 1
+
+
+def test_an_entry_turned_down_for_its_mbid_stays_out_on_a_rerun(spark, tmp_path, warehouse_of):
+    def similar(source, name):
+        body = {"similarartists": {"artist": [{"name": name, "mbid": "new", "match": "1"}]}}
+        return response(source, "artist.getSimilar", body, artist_id=source, lookup="name")
+
+    artists = [artist(1), artist(2), artist(3, "Owl", "old")]
+    charts = [chart_row(1), chart_row(2)]
+    warehouse = warehouse_of(write_tables(tmp_path, artists=artists, weekly_charts=charts))
+    responses = landed(spark, similar(1, "Owl"), similar(2, "Jay"))
+    assert rows(list_loads.load_similar(warehouse, responses), "similar_name") == [("Owl",)]
+    assert rows(list_loads.load_similar(warehouse, responses)) == []
+
+
+def test_a_refresh_that_restarts_next_week_finishes_both_weeks(tmp_path, warehouse_of, monkeypatch):
+    folder = write_tables(
+        tmp_path,
+        artists=[artist(1)],
+        weekly_charts=[chart_row(1)],
+        api_responses=[reading(n, 1, str(n), run_date=week(n)) for n in (1, 2)],
+    )
+    warehouse = warehouse_of(folder)
+
+    def refresh(sunday, load):
+        monkeypatch.setattr(runs, "latest_sunday", lambda: sunday)
+        monkeypatch.setattr(runs, "load_snapshots", load)
+        runs.weekly_refresh(warehouse, f"{folder}/api_responses.parquet", Settings("x"), "unused")
+
+    def stopped(*arguments, **options):
+        raise SystemExit
+
+    for step in ("rebuild_models", "write_report"):
+        monkeypatch.setattr(runs, step, lambda *arguments, **options: None)
+    with pytest.raises(SystemExit):
+        refresh(week(1), stopped)
+    refresh(week(2), load_snapshots)
+    assert rows(warehouse.read("artist_snapshots"), "snapshot_date") == [(week(1),), (week(2),)]
+    assert warehouse.marks["unloaded_weeks"] == []

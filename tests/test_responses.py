@@ -20,7 +20,10 @@ def test_the_first_rule_that_applies_gives_the_outcome(spark):
         (404, '{"error":6}', "fatal"),
         (501, "{}", "fatal"),
         (200, '{"error":6}', "not_found"),
-        (200, '{"error":"6","artist":"x"}', "not_found"),
+        (200, '{"error":6,"artist":"x"}', "not_found"),
+        (200, '{"error":"6"}', "fatal"),
+        (200, '{"error":"29"}', "fatal"),
+        (200, '{"error":"null"}', "fatal"),
         (200, '{"error":16}', "transient"),
         (200, '{"error":10}', "fatal"),
         (200, '{"error":{"code":6}}', "fatal"),
@@ -149,3 +152,14 @@ def test_the_vocabulary_is_cut_after_dropping_repeats_and_non_genres(spark):
     )
     got = rows(responses.genre_vocabulary(records, limit=2), "genre_position", "genre")
     assert got == [(1, "rock"), (2, "jazz")]
+
+
+def test_objects_and_lists_are_neither_names_nor_ids(spark):
+    entries = [{"name": {"a": 1}}, {"name": ["A"]}, {"name": 311, "mbid": {}}, {"name": "{}"}]
+    found = responses.list_entries(landed(spark, chart_page(1, 1, *entries)))
+    assert rows(found, "position", "name", "mbid") == [
+        (1, None, None),
+        (2, None, None),
+        (3, "311", None),
+        (4, "{}", None),
+    ]

@@ -38,11 +38,13 @@ def move_to_survivors(table: DataFrame, survivor_map: DataFrame, key: Sequence[s
     return moved.select(*table.columns).unionByName(unmoved)
 
 
-def repoint(table: DataFrame, column: str, survivor_map: DataFrame) -> DataFrame:
-    """Replace every loser's id in `column` with that of its survivor."""
+def repoint(
+    table: DataFrame, column: str, survivor_map: DataFrame, keys_like: DataFrame
+) -> DataFrame:
+    """Replace every loser's id in `column` with its survivor's. `keys_like` is the stored table."""
     targets = survivor_map.withColumnRenamed("loser_id", column)
     return (
-        lookup_join(table, targets, [column], spread_by=["id"], how="left")
+        lookup_join(table, targets, [column], ["id"], "left", keys_like)
         .withColumn(column, F.coalesce("survivor_id", column))
         .select(*table.columns)
     )

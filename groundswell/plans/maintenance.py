@@ -90,15 +90,11 @@ def apply_schema(warehouse: Warehouse) -> list[str]:
 
 
 def compact_table(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small appends or upserts have scattered over many files.
-
-    Rebalancing gives each partition few files, yet splits a large one over many tasks.
-    """
+    """Rewrite a table that many small appends or upserts have scattered, keeping its layout."""
     rows, state = warehouse.read(table), warehouse.tables[table]
-    rows = rows.hint("rebalance", *filter(None, [state.partition_by]))
-    warehouse.commit(
-        Replace(table, rows, partition_by=state.partition_by, file_format=state.file_format)
-    )
+    layout = {name: getattr(state, name) for name in ("partition_by", "sort_by", "file_format")}
+    gathered = rows if state.partition_by else rows.hint("rebalance")
+    warehouse.commit(Replace(table, gathered, **layout))
 
 
 def unused_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
@@ -137,7 +133,12 @@ def merge_duplicate_artists(warehouse: Warehouse) -> DataFrame:
     def moved(table: str) -> DataFrame:
         return repairs.move_to_survivors(warehouse.read(table), survivor_map, NATURAL_KEYS[table])
 
-    edges = repairs.repoint(moved("artist_similarities"), "similar_artist_id", survivor_map)
+    edges = repairs.repoint(
+        moved("artist_similarities"),
+        "similar_artist_id",
+        survivor_map,
+        keys_like=warehouse.read("artist_similarities"),
+    )
     warehouse.commit(
         Append("merged_artists", survivor_map),
         Replace("artists", without_losers("artists", "id")),
@@ -193,20 +194,31 @@ def dedupe_weekly_charts(warehouse: Warehouse) -> DataFrame:
 def roll_up_months(warehouse: Warehouse, months: Sequence[date] | None = None) -> DataFrame:
     """Compact the snapshots to one row per artist and month, in one partition per month.
 
-    Given `months` (any day of each), only their snapshots are read and only their partitions are
-    replaced; the other months come from the rollup as it stands.
+    Given `months` (any day of each) and an earlier rollup, only their snapshots are read; the other
+    months come from the rollup as it stands. A later month is rewritten too if an artist's change
+    there was measured from a replaced count.
     """
     snapshots = warehouse.read("artist_snapshots")
-    if months is None:
+    if months is None or not warehouse.has(MONTHLY_ROLLUP):
         rollup = with_monthly_changes(month_ends(snapshots))
-        warehouse.commit(Replace(MONTHLY_ROLLUP, rollup, partition_by="month_start"))
-    else:
-        starts = [month.replace(day=1) for month in months]
-        fresh = month_ends(snapshots.where(F.trunc("snapshot_date", "month").isin(starts)))
-        is_stored = warehouse.has(MONTHLY_ROLLUP)
-        others = warehouse.read(MONTHLY_ROLLUP) if is_stored else month_ends(snapshots)
-        is_wanted = F.col("month_start").isin(starts)
-        all_months = fresh.unionByName(others.where(~is_wanted).select(*fresh.columns))
-        rollup = with_monthly_changes(all_months).where(is_wanted)
-        warehouse.commit(ReplacePartitions(MONTHLY_ROLLUP, rollup, partition_by="month_start"))
+        warehouse.commit(
+            Replace(MONTHLY_ROLLUP, rollup, partition_by="month_start", sort_by=["artist_id"])
+        )
+        return warehouse.read(MONTHLY_ROLLUP)
+
+    starts = {month.replace(day=1) for month in months}
+    fresh = month_ends(snapshots.where(F.trunc("snapshot_date", "month").isin(*starts)))
+    others = warehouse.read(MONTHLY_ROLLUP).where(~F.col("month_start").isin(*starts))
+    others = others.selectExpr(*fresh.columns, "listener_delta AS published_delta")
+    rollup = store(
+        with_monthly_changes(fresh.unionByName(others, allowMissingColumns=True)),
+        filled="collect_set(month_start)",
+        moved="collect_set(if(listener_delta <=> published_delta, NULL, month_start))",
+    )
+    rewritten = rollup.frame.where(F.col("month_start").isin(*starts, *rollup.figures["moved"]))
+    state = warehouse.stage(ReplacePartitions(MONTHLY_ROLLUP, rewritten.drop("published_delta")))
+    filled = set(map(str, rollup.figures["filled"]))
+    folders = [folder for folder in state.folders if state.partition_of(folder) in filled]
+    warehouse.publish({MONTHLY_ROLLUP: replace(state, folders=folders)})
+    rollup.discard()
     return warehouse.read(MONTHLY_ROLLUP)

@@ -100,8 +100,26 @@ NATURAL_KEYS = {
 # Columns that older data may lack. They read as null once the schema has been applied.
 ADDED_COLUMNS = {"artists": ("last_error_code", "last_error_at")}
 
-# Stored tables that are laid out in one folder per value of a column.
-PARTITION_COLUMNS = {"artist_snapshots": "snapshot_date"}
+# Tables that are laid out in one folder per value of a column.
+PARTITION_COLUMNS = {
+    "artist_snapshots": "snapshot_date",
+    "listener_growth": "snapshot_date",
+    "artist_timeseries": "snapshot_date",
+}
+
+# Tables whose files are sorted, so that a read of one artist can skip the ranges of others.
+SORT_COLUMNS = {
+    "artist_snapshots": ("artist_id",),
+    "listener_growth": ("artist_id",),
+    "artist_timeseries": ("artist_id",),
+    "artist_base": ("artist_id",),
+    "artist_chart_position": ("artist_id",),
+    "artist_growth_summary": ("artist_id",),
+    "artist_similarity_network": ("artist_id", "similar_name"),
+    "artist_profile": ("artist_id",),
+    "artist_search_table": ("artist_id",),
+    "artist_neighbours": ("artist_id", "rank"),
+}
 
 
 def check_schema(table: str, found: StructType, may_lack: tuple[str, ...] = ()) -> None:

@@ -21,7 +21,13 @@ from groundswell.frames import empty_frame, union_all
 from groundswell.operators.keyed import first_per_key, overlay
 from groundswell.session import concurrently
 from groundswell.sources.files import Files, NumberedLog
-from groundswell.sources.schemas import LANDED_LOGS, PARTITION_COLUMNS, STORED_TABLES, check_schema
+from groundswell.sources.schemas import (
+    LANDED_LOGS,
+    PARTITION_COLUMNS,
+    SORT_COLUMNS,
+    STORED_TABLES,
+    check_schema,
+)
 from groundswell.sources.tables import ParquetFolder
 
 # Upserts that may pile up on a table before the next one folds them into its other rows.
@@ -36,11 +42,15 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for a table. Subclasses say what happens to the rows that it has already."""
+    """Rows for a table. Subclasses say what happens to the rows that it has already.
+
+    The layout is set when a table is created or replaced, and all later writes keep to it.
+    """
 
     table: str
     rows: DataFrame
     partition_by: str | None = field(default=None, kw_only=True)
+    sort_by: Sequence[str] = field(default=(), kw_only=True)
     file_format: str = field(default="parquet", kw_only=True)
 
 
@@ -80,6 +90,7 @@ class TableState:
     patches: Sequence[str] = ()
     last_id: int | None = None
     landing: str | None = None
+    sort_by: Sequence[str] = ()
 
     def with_paths(self, convert: Callable[[str], str]) -> "TableState":
         """The same state with every path converted."""
@@ -217,7 +228,8 @@ class Warehouse:
         if state is None or isinstance(write, Replace):
             partition_by = write.partition_by or PARTITION_COLUMNS.get(table)
             schema = STORED_TABLES.get(table, rows.schema).jsonValue()
-            return self._write(table, rows, TableState(schema, (), write.file_format, partition_by))
+            layout = TableState(schema, (), write.file_format, partition_by, sort_by=write.sort_by)
+            return self._write(table, rows, layout)
         if isinstance(write, Upsert):
             return self._stage_upsert(table, rows, write.key)
         if isinstance(write, ReplacePartitions):
@@ -253,9 +265,11 @@ class Warehouse:
         column, ids = layout.partition_by, Observation()
         if table in STORED_TABLES:
             rows = rows.observe(ids, F.expr(_GREATEST_ID))
+        rows = _arranged(rows, column, layout.sort_by or SORT_COLUMNS.get(table, ()))
         rows.write.save(folder, layout.file_format, partitionBy=column, ignoreNullFields=False)
         if table in STORED_TABLES:
-            layout = replace(layout, last_id=max(self.last_id(table), ids.get["greatest_id"]))
+            greatest_id = ids.get.get("greatest_id", 0)
+            layout = replace(layout, last_id=max(self.last_id(table), greatest_id))
         if not column:
             return replace(layout, folders=[folder])
         children = (f"{folder}/{name}" for name in self.files.names(folder))
@@ -298,6 +312,16 @@ class Warehouse:
         self.publish(dict(zip(tables, states, strict=True)), marks)
 
 
+def _arranged(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that the number of files follows their size, and sort each file.
+
+    Rebalancing gathers a small partition in one task, yet splits a large one over many.
+    """
+    if partition_by:
+        return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    return rows.orderBy(*sort_by) if sort_by else rows
+
+
 def open_tables(spark: SparkSession, location: str) -> Warehouse | ParquetFolder:
     """The tables at `location`, which is a warehouse or a plain folder of Parquet tables."""
     warehouse = Warehouse(spark, location)

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 from groundswell.operators import checks
 from groundswell.plans import data_tests, maintenance
 from groundswell.queries import upkeep
+from groundswell.sources.warehouse import Replace
 from tests.support import (
     artist,
     assert_same_rows,
@@ -16,7 +17,9 @@ from tests.support import (
     edge,
     frame,
     rows,
+    snapshots,
     stated,
+    table_frame,
     weekly,
     write_tables,
 )
@@ -96,6 +99,28 @@ def test_one_month_of_the_rollup_is_replaced_alone(tiny_tables, warehouse_of):
     assert rewritten and all("month_start=2026-07-01" in file for file in rewritten)
 
 
+def test_replacing_a_backfilled_month_also_mends_each_artists_next_row(spark, warehouse_of):
+    def stored(by_artist):
+        dated = ({date(2026, *day): n for day, n in own.items()} for own in by_artist)
+        records = [row for n, counts in enumerate(dated, 1) for row in snapshots(n, counts)]
+        return Replace("artist_snapshots", table_frame(spark, "artist_snapshots", records))
+
+    warehouse, july = warehouse_of(), [date(2026, 7, 9)]
+    first, second = {(6, 7): 9, (8, 2): 200, (10, 4): 300}, {(9, 6): 80}
+    warehouse.commit(stored([{**first, (7, 5): 100}, second]))
+    before = maintenance.roll_up_months(warehouse)
+    warehouse.commit(stored([{**first, (7, 5): 100, (7, 26): 150}, {**second, (7, 5): 40}]))
+    mended = maintenance.roll_up_months(warehouse, july)
+    changes = rows(mended, "artist_id", "listeners", "listener_delta", "listener_pct_change")
+    assert {(1, 200, 50, 33.33), (2, 80, 40, 100)} <= set(changes)
+    assert len(set(mended.inputFiles()) & set(before.inputFiles())) == 2
+    assert_same_rows(mended, maintenance.roll_up_months(warehouse))
+
+    warehouse.commit(stored([first, second]))
+    emptied = maintenance.roll_up_months(warehouse, july)
+    assert_same_rows(emptied, maintenance.roll_up_months(warehouse))
+
+
 def test_each_kind_of_check_finds_its_planted_faults(spark):
     frames = {
         "child": frame(

@@ -72,6 +72,7 @@ def identity_clusters(artists: DataFrame, other_names: DataFrame) -> DataFrame:
     labelled = lookup_join(names, labels, ["name_key"], ["mbid"], "left").selectExpr(
         "name_key", "mbid", "stored", "coalesce(label, name_key) AS label"
     )
+    labelled = materialize(labelled)
     clusters = aggregate(
         labelled,
         ["label"],
@@ -81,4 +82,5 @@ def identity_clusters(artists: DataFrame, other_names: DataFrame) -> DataFrame:
         cluster_artists="sum(stored)",
     )
     members = labelled.select("name_key", "label").distinct()
-    return lookup_join(members, materialize(clusters), ["label"], ["name_key"]).drop("label")
+    named = lookup_join(members, materialize(clusters), ["label"], ["name_key"], keys_like=labelled)
+    return named.drop("label")

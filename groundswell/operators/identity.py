@@ -83,6 +83,7 @@ def resolve_mentions(
             names.select("name_key", "artist_id", "stored_artist_id"),
             ["name_key"],
             MENTION_ORDER,
+            keys_like=usable,
         ),
         rejected=mentions.where("reason IS NOT NULL").unionByName(conflicting),
         changed_artists=names.where("is_changed").selectExpr("artist_id AS id", "artist.*"),

@@ -34,10 +34,10 @@ def near_duplicate_names(artists: DataFrame) -> DataFrame:
     names = materialize(
         distinct_names.select("name_id", "name_key", trigram_codes("name_norm").alias("grams"))
     )
-    pairs = _candidates(names)
+    candidates = pairs = _candidates(names)
     for side, other in (("a", "b"), ("b", "a")):
         details = names.toDF(side, f"{side}_key", f"{side}_grams")
-        pairs = lookup_join(pairs, details, [side], spread_by=[other])
+        pairs = lookup_join(pairs, details, [side], spread_by=[other], keys_like=candidates)
     scored = with_score(pairs, "a_grams", "b_grams").select("a_key", "b_key", "score")
     pairs = materialize(scored.where(f"score >= {MIN_SCORE}D"))
     for side in ("a", "b"):

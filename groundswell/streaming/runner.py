@@ -1,12 +1,12 @@
 """Running a file stream into the warehouse, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from groundswell.session import default_settings
 from groundswell.sources.schemas import SCHEMAS
 from groundswell.sources.scratch import Stored, scratch_scope, store
 from groundswell.sources.warehouse import ConcurrentChange, Warehouse, Write
@@ -81,23 +81,10 @@ def start_stream(
                     if not attempts_left:
                         raise
 
-    with _default_settings(warehouse.spark, _STATE_ON_DISK):
+    with default_settings(warehouse.spark, _STATE_ON_DISK):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)
             .trigger(**landing.trigger)
             .start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
         )
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for the block; a stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

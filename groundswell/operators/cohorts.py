@@ -9,6 +9,7 @@ from groundswell.frames import aggregate
 from groundswell.functions.numeric import from_hundredths, hundredths, sorted_percentile
 from groundswell.operators.ranking import exact_percentiles
 from groundswell.operators.skew import lookup_join
+from groundswell.sources.scratch import materialize
 
 QUARTILES = {"p25_indexed": 25, "median_indexed": 50, "p75_indexed": 75}
 
@@ -72,7 +73,7 @@ def compare_to_cohort(
         "artist_id", "vs", "if(vs = 'genre', primary_genre, size_band) AS cohort_key"
     )
     paired = lookup_join(
-        keyed.join(timeseries.select("artist_id", *_OWN_SERIES), "artist_id"),
+        materialize(keyed.join(timeseries.select("artist_id", *_OWN_SERIES), "artist_id")),
         cohorts.selectExpr(
             "cohort_type AS vs", "cohort_key", "snapshot_date", "artist_count", *QUARTILES
         ),
@@ -100,6 +101,7 @@ def compare_to_peers(wanted: DataFrame, neighbours: DataFrame, timeseries: DataF
         series.selectExpr("artist_id AS similar_artist_id", "points"),
         ["similar_artist_id"],
         spread_by=["artist_id"],
+        keys_like=neighbours,
     )
     pools = aggregate(peer_series, ["artist_id"], pool="sort_array(flatten(collect_list(points)))")
     # The pool is sorted by date and then by index, so each date's values are one sorted slice.

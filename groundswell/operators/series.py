@@ -108,6 +108,11 @@ def artist_timeseries(steps: DataFrame) -> DataFrame:
     )
 
 
+def series_from(snapshots: DataFrame, series_start: date) -> DataFrame:
+    """`artist_timeseries` straight from the snapshots, reading no date before the start."""
+    return artist_timeseries(snapshot_steps(bound_series(snapshots, series_start), series_start))
+
+
 def artist_history(steps: DataFrame) -> DataFrame:
     """One row per artist: its size band, and a struct that sums up each of the three windows.
 
@@ -184,6 +189,17 @@ def weekly_growth_by_size_band(steps: DataFrame) -> DataFrame:
     return with_changes(totals, "total_listeners", "previous_total_listeners")
 
 
+def band_transitions(snapshots: DataFrame) -> DataFrame:
+    """Per date, how many artists' current audience is in another band than at their last one."""
+    bands = snapshots.withColumns(size_band_columns("listeners")).selectExpr(
+        "snapshot_date",
+        f"lag(size_band) OVER {BY_DATE} AS from_band",
+        "size_band AS to_band",
+        f"if(size_band_sort > lag(size_band_sort) OVER {BY_DATE}, 'up', 'down') AS direction",
+    )
+    return aggregate(bands.where("from_band <> to_band"), bands.columns, artists="count(*)")
+
+
 def month_ends(snapshots: DataFrame) -> DataFrame:
     """One row per artist and calendar month, with the month's last counts."""
     return aggregate(

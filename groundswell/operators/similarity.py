@@ -34,10 +34,15 @@ def symmetrize_edges(similarities: DataFrame) -> DataFrame:
     )
 
 
-def _links_to(similarities: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """`symmetrize_edges`, joined to one row per `similar_artist_id`."""
+def _links_to(
+    similarities: DataFrame, neighbours: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """`symmetrize_edges` from all artists or `only` some, joined to one row per neighbour."""
     ends = similarities.selectExpr("stack(2, artist_id, similar_artist_id) AS (similar_artist_id)")
     links = symmetrize_edges(similarities)
+    if only is not None:
+        sources = ends.toDF("artist_id")
+        links = lookup_join(links, only, ["artist_id"], ["similar_artist_id"], "left_semi", sources)
     return lookup_join(links, neighbours, ["similar_artist_id"], ["artist_id"], keys_like=ends)
 
 
@@ -61,14 +66,19 @@ def artist_similarity_network(similarities: DataFrame, artists: DataFrame) -> Da
     )
 
 
-def artist_neighbours(similarities: DataFrame, profile: DataFrame, limit: int) -> DataFrame:
-    """Each displayable artist's `limit` closest displayable neighbours, with their figures."""
+def artist_neighbours(
+    similarities: DataFrame, profile: DataFrame, limit: int, only: DataFrame | None = None
+) -> DataFrame:
+    """Each displayable artist's `limit` closest displayable neighbours, with their figures.
+
+    `only` narrows the work to the lists of some `artist_id`s.
+    """
     visible = profile.where("is_display_safe")
     details = visible.selectExpr("artist_id AS similar_artist_id", *NEIGHBOUR_DETAILS)
     order = "similarity_score DESC, latest_listeners DESC NULLS FIRST, similar_artist_id"
     # Hidden artists lose their whole list, so that check can wait until hubs have been trimmed.
     return (
-        top_per_group(_links_to(similarities, details), ["artist_id"], order, limit)
+        top_per_group(_links_to(similarities, details, only), ["artist_id"], order, limit)
         .join(visible.select("artist_id"), "artist_id")
         .selectExpr(
             "artist_id", "similar_artist_id", "similarity_score", *NEIGHBOUR_DETAILS, "rank"

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from datetime import date
 from functools import partial, wraps
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ from groundswell.session import concurrently
 from groundswell.settings import Settings
 from groundswell.sources.scratch import materialize
 from groundswell.sources.tables import Tables, staged
-from groundswell.sources.warehouse import Replace, TableState, Warehouse
+from groundswell.sources.warehouse import Replace, TableState, Warehouse, Write
 
 MODEL_NAMES = (
     "artist_base",
@@ -47,6 +48,15 @@ MODEL_NAMES = (
 _STEP_MODELS = {"listener_growth", "weekly_growth_by_size_band", "artist_timeseries"}
 
 
+class ModelMismatch(RuntimeError):
+    """A published model does not come from the build that is needed, so it must be rebuilt."""
+
+
+def build_of(tables: Tables, model: str) -> dict[str, str]:
+    """The `id` of the build that published a model and the digest of its `settings`, if known."""
+    return tables.marks.get(f"build/{model}", {})
+
+
 def _once(define: Callable[["Models"], DataFrame]) -> property:
     """A property that is resolved on first use; all threads share that result or failure."""
     name = define.__name__
@@ -65,7 +75,10 @@ def _once(define: Callable[["Models"], DataFrame]) -> property:
 
 
 class Models:
-    """Every model as a DataFrame: the published table if there is one, else derived on demand."""
+    """Every model as a DataFrame: the published table if there is one, else derived on demand.
+
+    A table that was published under other settings is refused, as it may show blocked names.
+    """
 
     def __init__(self, tables: Tables, settings: Settings, as_of: date | None = None) -> None:
         self.tables = tables
@@ -74,7 +87,11 @@ class Models:
         self._frames: dict[str, Future[DataFrame]] = {}
 
     def _is_published(self, name: str) -> bool:
-        return name in MODEL_NAMES and self.tables.has(name)
+        if name not in MODEL_NAMES or not self.tables.has(name):
+            return False
+        if build_of(self.tables, name).get("settings") != self.settings.digest():
+            raise ModelMismatch(f"{name} was built under other settings; pass those, or rebuild")
+        return True
 
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         return self.tables.read(name) if self._is_published(name) else define()
@@ -82,6 +99,27 @@ class Models:
     def _source(self, table: str) -> DataFrame:
         return staged(self.tables, table)
 
+    def timeseries_of(self, artists: DataFrame) -> DataFrame:
+        """`artist_timeseries` of just these distinct `artist_id`s, deriving no one else's."""
+        if self._is_published("artist_timeseries"):
+            return self.artist_timeseries.join(artists, "artist_id", "left_semi")
+        snapshots = self._source("artist_snapshots").join(artists, "artist_id", "left_semi")
+        return series.series_from(snapshots, self.settings.series_start)
+
+    def neighbours_of(self, artists: DataFrame) -> DataFrame:
+        """`artist_neighbours` of just these distinct `artist_id`s, ranking no one else's."""
+        if self._is_published("artist_neighbours"):
+            return self.artist_neighbours.join(artists, "artist_id", "left_semi")
+        edges, limit = self._source("artist_similarities"), self.settings.max_neighbours
+        return similarity.artist_neighbours(edges, self.series_growth, limit, only=artists)
+
+    def keep(self, name: str) -> None:
+        """Compute a model once, unless it is published, as several later steps will read it."""
+        if not self._is_published(name):
+            stored: Future[DataFrame] = Future()
+            stored.set_result(materialize(getattr(self, name)))
+            self._frames[name] = stored
+
     @_once
     def steps(self) -> DataFrame:
         """Every snapshot beside the artist's previous one."""
@@ -182,7 +220,7 @@ class Models:
     @_once
     def artist_timeseries(self) -> DataFrame:
         """The weekly series of every artist."""
-        return series.artist_timeseries(self.steps)
+        return series.series_from(self._source("artist_snapshots"), self.settings.series_start)
 
     @_once
     def artist_profile(self) -> DataFrame:
@@ -237,8 +275,15 @@ class Models:
         )
 
 
-class _Rebuild(Models):
-    """Derives everything afresh, and stages each wanted model so that others read it from there."""
+class FreshModels(Models):
+    """Derives every model from the sources, whatever has been published."""
+
+    def _is_published(self, name: str) -> bool:
+        return False
+
+
+class _Rebuild(FreshModels):
+    """Stages each wanted model, so that the others read it from there."""
 
     def __init__(
         self, warehouse: Warehouse, settings: Settings, as_of: date | None, wanted: Sequence[str]
@@ -246,18 +291,16 @@ class _Rebuild(Models):
         super().__init__(warehouse, settings, as_of)
         self._warehouse = warehouse
         self._wanted = wanted
+        self._shares_steps = len(wanted) > 1 and not _STEP_MODELS.isdisjoint(wanted)
         self.staged: dict[str, TableState] = {}
 
-    def _is_published(self, name: str) -> bool:
-        return False
-
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
+        from_steps = name == "artist_timeseries" and self._shares_steps
+        rows = series.artist_timeseries(self.steps) if from_steps else define()
         if name in self._wanted:
-            self.staged[name] = self._warehouse.stage(Replace(name, define()))
+            self.staged[name] = self._warehouse.stage(Replace(name, rows))
             return self._warehouse.read_state(self.staged[name])
-        if name == "steps" and len(self._wanted) > 1 and _STEP_MODELS & set(self._wanted):
-            return materialize(define())
-        return define()
+        return materialize(rows) if name == "steps" and self._shares_steps else rows
 
 
 def rebuild_models(
@@ -265,17 +308,21 @@ def rebuild_models(
     settings: Settings,
     as_of: date | None = None,
     names: Sequence[str] = MODEL_NAMES,
+    along_with: Sequence[Write] = (),
 ) -> Models:
     """Rebuild the named models from one version of the sources and publish them together.
 
-    Returns the models of this build, whose intermediate results later steps can reuse.
+    Any writes `along_with` them become visible in the same step. Returns the models of this build,
+    whose intermediate results later steps can reuse.
     """
     settings.checked_blocklist()
     if unknown := set(names) - set(MODEL_NAMES):
         raise ValueError(f"unknown models: {sorted(unknown)}")
     build = _Rebuild(warehouse, settings, as_of, names)
     concurrently(warehouse.spark, (partial(getattr, build, name) for name in names))
-    warehouse.publish(build.staged)
+    others = {write.table: warehouse.stage(write) for write in along_with}
+    origin = {"id": uuid4().hex, "settings": settings.digest()}
+    warehouse.publish(build.staged | others, {f"build/{name}": origin for name in names})
     return build
 
 

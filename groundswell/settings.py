@@ -1,7 +1,9 @@
 """The thresholds and switches that a deployment may tune."""
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from hashlib import sha256
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,12 @@ class Settings:
     leaderboard_min_listeners: int = 1000
     leaderboard_size: int = 50
 
+    def digest(self) -> str:
+        """Tells whether two builds had the same settings, without giving the blocklist away."""
+        values = {**asdict(self), "blocklist": self.checked_blocklist()}
+        del values["allow_unfiltered_names"]
+        return sha256(json.dumps(values, default=str, sort_keys=True).encode()).hexdigest()
+
     def checked_blocklist(self) -> str | None:
         """Return the blocklist, or None if going without one was explicitly allowed."""
         if self.blocklist and self.blocklist.strip():

@@ -1,6 +1,7 @@
 """Typed reads of plain Parquet tables, and the staged form that the models start from."""
 
-from typing import Protocol
+from collections.abc import Mapping
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,10 @@ STAGED_NAMES = {
 
 
 class Tables(Protocol):
-    """Anything that serves tables by name."""
+    """Anything that serves tables by name, with the notes that were committed with them."""
 
     spark: SparkSession
+    marks: Mapping[str, Any]
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -35,6 +37,7 @@ class ParquetFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.marks: Mapping[str, Any] = {}
         self._files = Files(spark, folder)
         self._folder = self._files.absolute(folder)
         self._checked: dict[str, DataFrame] = {}

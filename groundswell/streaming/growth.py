@@ -9,16 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from groundswell.frames import aggregate, union_all
 from groundswell.functions.numeric import percent
 from groundswell.operators.keyed import overlay
-from groundswell.operators.series import artist_timeseries, bound_series, snapshot_steps
+from groundswell.operators.series import bound_series, series_from
 from groundswell.settings import Settings
-from groundswell.sources.scratch import Stored, store
+from groundswell.sources.scratch import Stored, materialize, store
 from groundswell.sources.warehouse import ReplacePartitions, Upsert, Warehouse, Write
 from groundswell.streaming.runner import Landing, start_stream
 
 LIVE_GROWTH = "live_growth"
 LIVE_TIMESERIES = "live_timeseries"
 
-# Each artist's first and last published point, from which its series can be continued.
+_GROWTH_STATE = "live_growth_state"
+
+# Each artist's published dates and its first and last point, from which its series is continued.
 _SERIES_ENDS = "live_timeseries_ends"
 
 _POINT = ("snapshot_date", "listeners", "playcount")
@@ -29,30 +31,46 @@ def stream_artist_growth(
 ) -> StreamingQuery:
     """Keep one row of headline figures per artist, writing only the artists that a batch changes.
 
-    An artist's state is the set of its weekly counts, which the calendar bounds and which
-    neither the order of arrival nor a repeated row can affect.
+    An artist's state is its set of dates and three points: the first and the last two. Neither the
+    order of arrival nor a repeated row can affect it.
     """
     snapshots = bound_series(landing.read(warehouse.spark, "artist_snapshots"), series_start)
-    newest_first = "sort_array(collect_set(struct(snapshot_date, listeners)), false)"
     growth = percent("latest_listeners - starting_listeners", "starting_listeners")
-    figures = (
-        aggregate(snapshots, ["artist_id"], weeks=newest_first)
-        .selectExpr(
-            "artist_id",
-            "bigint(size(weeks)) AS weeks_tracked",
-            "element_at(weeks, -1).snapshot_date AS series_start_date",
-            "weeks[0].snapshot_date AS series_end_date",
-            "element_at(weeks, -1).listeners AS starting_listeners",
-            "weeks[0].listeners AS latest_listeners",
-            "weeks[0].listeners - get(weeks, 1).listeners AS latest_delta",
-        )
-        .withColumn("total_pct_growth", F.when(F.expr("weeks_tracked > 1"), growth))
-    )
 
     def plan_writes(current: Warehouse, batch: Stored) -> list[Write]:
-        return [Upsert(LIVE_GROWTH, batch.frame, ["artist_id"])]
-
-    return start_stream(warehouse, LIVE_GROWTH, landing, figures, plan_writes)
+        state = materialize(_advance_growth_state(current, batch.frame))
+        figures = state.selectExpr(
+            "artist_id",
+            "bigint(size(dates)) AS weeks_tracked",
+            "element_at(points, -1).snapshot_date AS series_start_date",
+            "points[0].snapshot_date AS series_end_date",
+            "element_at(points, -1).listeners AS starting_listeners",
+            "points[0].listeners AS latest_listeners",
+            "points[0].listeners - get(points, 1).listeners AS latest_delta",
+        ).withColumn("total_pct_growth", F.when(F.expr("weeks_tracked > 1"), growth))
+        key = ["artist_id"]
+        return [Upsert(LIVE_GROWTH, figures, key), Upsert(_GROWTH_STATE, state, key)]
+
+    return start_stream(warehouse, LIVE_GROWTH, landing, snapshots, plan_writes)
+
+
+def _advance_growth_state(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """The `dates`, and the `points` newest first, of just the artists that have new snapshots."""
+    arrived = aggregate(
+        snapshots,
+        ["artist_id"],
+        dates="collect_set(snapshot_date)",
+        points="collect_set(struct(snapshot_date, listeners))",
+    )
+    stored = warehouse.read_or_empty(_GROWTH_STATE, arrived.schema)
+    merged = aggregate(
+        arrived.unionByName(stored.join(arrived, "artist_id", "left_semi")),
+        ["artist_id"],
+        dates="array_distinct(flatten(collect_list(dates)))",
+        points="sort_array(array_distinct(flatten(collect_list(points))), false)",
+    )
+    needed = "filter(points, (point, place) -> place IN (0, 1, size(points) - 1))"
+    return merged.withColumn("points", F.expr(needed))
 
 
 def stream_timeseries(
@@ -70,58 +88,72 @@ def stream_timeseries(
 def extend_timeseries(warehouse: Warehouse, delivery: DataFrame, series_start: date) -> list[Write]:
     """The writes that work a delivery of snapshots into the published series.
 
-    An artist whose new points all follow its last one is continued from its two stored ends.
-    Only artists with a backfilled or repeated date have their history read back. Either way,
-    no date before the delivery's earliest is rewritten.
+    An artist's series is continued from its first point and the one before its earliest new date.
+    Unless that date is backfilled or repeated, both are among its stored ends. Otherwise only the
+    dates from that previous point on are read back. No date before the delivery's earliest is
+    rewritten.
     """
     key = ["artist_id", "snapshot_date"]
     delivered = bound_series(delivery, series_start).select("artist_id", *_POINT)
-    layout = artist_timeseries(snapshot_steps(delivered, series_start))
-    ends = warehouse.read_or_empty(_SERIES_ENDS, _ends(layout).schema)
+    layout = series_from(delivered, series_start)
+    ends = warehouse.read_or_empty(_SERIES_ENDS, _ends(delivered).schema)
     artists = store(
         aggregate(delivered, ["artist_id"], since="min(snapshot_date)")
         .join(ends, "artist_id", "left")
-        .selectExpr("*", "since <= last_point.snapshot_date AS is_backfilled"),
-        backfilled="count_if(is_backfilled)",
+        .selectExpr("*", "coalesce(filter(dates, day -> day < since), array()) AS earlier")
+        .selectExpr(
+            "*",
+            "if(since <= last_point.snapshot_date, coalesce(array_max(earlier), since), NULL)"
+            " AS reread_from",
+        ),
+        backfilled="count(reread_from)",
     )
     known = [
         delivered,
-        artists.frame.where("NOT is_backfilled").selectExpr(
+        artists.frame.where("dates IS NOT NULL").selectExpr(
             "artist_id", "inline(array(first_point, last_point))"
         ),
     ]
     if artists.figures["backfilled"]:
-        history = warehouse.read(LIVE_TIMESERIES).select(*delivered.columns)
-        known.append(history.join(artists.frame.where("is_backfilled"), "artist_id", "left_semi"))
+        needed = artists.frame.selectExpr(
+            "artist_id", "explode(filter(dates, day -> day >= reread_from)) AS snapshot_date"
+        )
+        (dates,) = needed.select(F.collect_set("snapshot_date")).first()
+        history = warehouse.read(LIVE_TIMESERIES, dates).select(*delivered.columns)
+        known.append(history.join(needed, key, "left_semi"))
 
-    weeks_between_ends = "if(is_backfilled, 0, greatest(weeks - 2, 0))"
+    # Of an artist's earlier points, only the first and the last are among those known here.
     changed = store(
-        artist_timeseries(snapshot_steps(union_all(known).distinct(), series_start))
+        series_from(union_all(known).distinct(), series_start)
         .join(artists.frame, "artist_id")
         .where("snapshot_date >= since")
-        .withColumn("week_number", F.expr(f"week_number + {weeks_between_ends}"))
+        .withColumn("week_number", F.expr("week_number + greatest(size(earlier) - 2, 0)"))
         .select(*layout.columns),
         dates="collect_set(snapshot_date)",
     )
     published = warehouse.read_or_empty(LIVE_TIMESERIES, layout.schema, changed.figures["dates"])
-    old_starts = artists.frame.where("weeks > 0").selectExpr(
-        "artist_id", "1 AS week_number", "first_point.*"
+    new_ends = aggregate(
+        _ends(delivered).unionByName(artists.frame.select(*ends.columns)),
+        ["artist_id"],
+        dates="array_distinct(flatten(collect_list(dates)))",
+        first_point="min(first_point)",
+        last_point="max(last_point)",
     )
-    new_ends = _ends(old_starts.unionByName(changed.frame.select(*old_starts.columns)))
+    series = overlay(published, changed.frame, key)
     return [
         ReplacePartitions(
-            LIVE_TIMESERIES, overlay(published, changed.frame, key), partition_by="snapshot_date"
+            LIVE_TIMESERIES, series, partition_by="snapshot_date", sort_by=["artist_id"]
         ),
         Upsert(_SERIES_ENDS, new_ends, ["artist_id"]),
     ]
 
 
-def _ends(series: DataFrame) -> DataFrame:
+def _ends(points: DataFrame) -> DataFrame:
     point = f"struct({', '.join(_POINT)})"
     return aggregate(
-        series,
+        points,
         ["artist_id"],
-        weeks="max(week_number)",
+        dates="collect_set(snapshot_date)",
         first_point=f"min({point})",
         last_point=f"max({point})",
     )

@@ -1,5 +1,7 @@
 """Answers to logged read requests, as joins against the models."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from groundswell.operators.cohorts import MIN_TREND_WEEKS
 from groundswell.operators.keyed import first_per_key
 from groundswell.operators.ranking import number_rows
 from groundswell.operators.skew import lookup_join
+from groundswell.sources.scratch import materialize
+
+# Gives the rows of a model for some distinct `artist_id`s, so that no others need be derived.
+ListsOf = Callable[[DataFrame], DataFrame]
 
 
 def hide_blocked_names(profile: DataFrame) -> DataFrame:
@@ -17,12 +23,13 @@ def hide_blocked_names(profile: DataFrame) -> DataFrame:
 
 
 def _resolve_slugs(requests: DataFrame, artists: DataFrame) -> DataFrame:
-    """Add to rows with a `requested_slug` their `status` and, if 'ok', the columns of `artists`."""
+    """The distinct rows with a `requested_slug`, their `status` and, if 'ok', their `artists`."""
     parsed = requests.withColumns(
         {"artist_id": slug_artist_id("requested_slug"), "is_valid": is_valid_slug("requested_slug")}
     )
     known = artists.withColumn("is_known", F.lit(True))
-    return lookup_join(parsed, known, ["artist_id"], requests.columns, "left").withColumns(
+    found = lookup_join(parsed.distinct(), known, ["artist_id"], requests.columns, "left", parsed)
+    return found.withColumns(
         {
             "status": F.expr("if(is_known, 'ok', if(is_valid, 'not_found', 'invalid'))"),
             "artist_id": F.expr("if(is_known, artist_id, NULL)"),
@@ -47,16 +54,17 @@ def lookup_profiles(requests: DataFrame, profile: DataFrame) -> DataFrame:
         f"coalesce(weeks_tracked, 0) < {MIN_TREND_WEEKS} AS insufficient_data",
     )
     asked = requests.where("route = 'profile'").selectExpr("request_id", "slug AS requested_slug")
-    resolved = _resolve_slugs(asked.distinct(), answers)
+    resolved = _resolve_slugs(asked, answers)
     return resolved.select("request_id", "status", *answers.columns)
 
 
 def _lookup_lists(
-    requests: DataFrame, artists: DataFrame, lists: DataFrame, position: str
+    requests: DataFrame, artists: DataFrame, lists_of: ListsOf, position: str
 ) -> DataFrame:
     """Each distinct slug with its artist's list, or one row at `position` 0 if there is none."""
-    slugs = requests.selectExpr("coalesce(slug, '') AS requested_slug").distinct()
-    resolved = _resolve_slugs(slugs, artists.select("artist_id"))
+    slugs = requests.selectExpr("coalesce(slug, '') AS requested_slug")
+    resolved = materialize(_resolve_slugs(slugs, artists.select("artist_id")))
+    lists = lists_of(resolved.select("artist_id").dropna().distinct())
     return lookup_join(resolved, lists, ["artist_id"], ["requested_slug"], "left").selectExpr(
         "requested_slug",
         "status",
@@ -66,14 +74,14 @@ def _lookup_lists(
     )
 
 
-def lookup_timeseries(requests: DataFrame, artists: DataFrame, timeseries: DataFrame) -> DataFrame:
+def lookup_timeseries(requests: DataFrame, artists: DataFrame, series_of: ListsOf) -> DataFrame:
     """The series behind each distinct requested slug; a known artist without one is still 'ok'."""
-    return _lookup_lists(requests.where("route = 'timeseries'"), artists, timeseries, "week_number")
+    return _lookup_lists(requests.where("route = 'timeseries'"), artists, series_of, "week_number")
 
 
-def lookup_similar(requests: DataFrame, artists: DataFrame, neighbours: DataFrame) -> DataFrame:
+def lookup_similar(requests: DataFrame, artists: DataFrame, neighbours_of: ListsOf) -> DataFrame:
     """The neighbours behind each distinct requested slug; a known artist without any is 'ok'."""
-    return _lookup_lists(requests.where("route = 'similar'"), artists, neighbours, "rank")
+    return _lookup_lists(requests.where("route = 'similar'"), artists, neighbours_of, "rank")
 
 
 def leaderboard_slices(valid_requests: DataFrame, boards: DataFrame) -> DataFrame:

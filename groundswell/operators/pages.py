@@ -15,7 +15,7 @@ from groundswell.operators.cohorts import (
 from groundswell.operators.lookups import hide_blocked_names
 from groundswell.operators.validation import COMPARISONS
 
-_COMPARISON_POINT = (
+COMPARISON_POINT = (
     "snapshot_date",
     "week_number",
     "listeners",
@@ -45,7 +45,7 @@ def artist_pages(
         compare_to_peers(everyone, neighbours, timeseries).withColumn("vs", F.lit("similar"))
     )
     point_lists = {
-        f"vs_{vs}": _ordered_list(_COMPARISON_POINT, "snapshot_date", f"vs = '{vs}'")
+        f"vs_{vs}": _ordered_list(COMPARISON_POINT, "snapshot_date", f"vs = '{vs}'")
         for vs in COMPARISONS
     }
     by_artist = ["artist_id"]

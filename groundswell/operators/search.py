@@ -1,119 +1,118 @@
 """Typo-tolerant name search, for a whole table of searches at once."""
 
-from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from groundswell.frames import aggregate, union_all
+from groundswell.frames import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
-from groundswell.operators.trigrams import IndexedTexts, index_texts, similar_pairs, with_score
+from groundswell.operators.trigrams import best_matches, index_texts, with_score
 from groundswell.operators.validation import MAX_QUERY_LENGTH, MAX_SEARCH_RESULTS, MIN_QUERY_LENGTH
 from groundswell.sources.scratch import materialize
 
-HIT_SCORE = Fraction(3, 10)
-SUGGESTION_SCORE = Fraction(3, 20)
+HIT_SCORE = 3 / 10
+SUGGESTION_SCORE = 3 / 20
 MAX_SUGGESTIONS = 5
 
-# Scores to try first, best first, with a rough number of names that it takes for one of them to
-# match a query that well by chance. These affect only the speed, never the result.
-NAMES_PER_MATCH = {
-    Fraction(4, 5): 10**9,
-    Fraction(3, 5): 10**7,
-    Fraction(2, 5): 500_000,
-    Fraction(1, 5): 10_000,
-}
+SUGGESTION_DETAILS = ("artist_id", "slug", "display_name", "latest_listeners")
+HIT_DETAILS = (
+    "artist_id",
+    "slug",
+    "display_name",
+    "size_band",
+    "latest_listeners",
+    "listener_percentile",
+    "weeks_tracked",
+    "score",
+)
 
-_BY_POPULARITY = "latest_listeners DESC, artist_id"
-_BY_SCORE = f"score DESC, {_BY_POPULARITY}"
+_BY_POPULARITY = ("latest_listeners DESC", "artist_id")
 
 
-def search_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
-    """The ranked hits of each distinct `query` and `result_limit` among valid searches.
+class NameSearch:
+    """Valid searches, each with a `request_id`, `query` and `result_limit`, against the artists.
 
-    A hit resembles the query or starts with it literally. The exact name ranks first, then
-    prefixes, then the better score and the larger audience.
+    A hit resembles the query or starts with it literally.
     """
-    queries, names = index_texts(
-        query=aggregate(searches, ["query"], limits="collect_set(result_limit)"),
-        name_norm=_reachable(search_table, MAX_SEARCH_RESULTS),
-    )
-    by_score = _best_resemblances(queries, names, HIT_SCORE, MAX_SEARCH_RESULTS).drop("rank")
-    hits = by_score.unionByName(_prefix_matches(queries, names).selectExpr(*by_score.columns))
-    order = f"name_norm = query DESC, startswith(name_norm, query) DESC, {_BY_SCORE}"
-    return (
-        top_per_group(hits, ["query"], order, MAX_SEARCH_RESULTS)
-        .selectExpr(
-            "query",
-            "explode(limits) AS result_limit",
-            "rank",
-            "artist_id",
-            "slug",
-            "display_name",
-            "size_band",
-            "latest_listeners",
-            "listener_percentile",
-            "weeks_tracked",
-            "score",
+
+    def __init__(self, searches: DataFrame, search_table: DataFrame) -> None:
+        self._searches = searches
+        # Namesakes tie on every query, so only the first of them can ever be returned.
+        reachable = top_per_group(
+            search_table, ["name_norm"], ", ".join(_BY_POPULARITY), MAX_SEARCH_RESULTS
+        )
+        self._queries, self._names = index_texts(
+            query=aggregate(searches, ["query"], limits="collect_set(result_limit)"),
+            name_norm=reachable.drop("rank"),
         )
-        .where("rank <= result_limit")
-    )
 
+    def hits(self) -> DataFrame:
+        """The ranked hits of each distinct `query` and `result_limit`.
+
+        The exact name ranks first, then prefixes, then the better score and the larger audience.
+        So a query that prefixes alone can answer needs no fuzzy search.
+        """
+        counts = aggregate(self._prefix_matches, ["query"], prefixes="count(*)")
+        unfilled = (
+            self._queries.withColumn("wanted", F.array_max("limits"))
+            .join(counts, "query", "left")
+            .where("coalesce(prefixes, 0) < wanted")
+        )
+        similar = self._best(materialize(unfilled), HIT_SCORE, MAX_SEARCH_RESULTS)
+        similar = similar.where("NOT startswith(name_norm, query)")
+
+        typed = self._queries.selectExpr("query", "limits", "trigrams AS typed")
+        prefixed = lookup_join(self._prefix_matches, typed, ["query"], spread_by=["text_id"])
+        prefixed = with_score(prefixed.join(self._names, "text_id"), "typed", "trigrams")
+
+        columns = ("query", "limits", "name_norm", *HIT_DETAILS)
+        order = ("name_norm = query DESC", "startswith(name_norm, query) DESC", "score DESC")
+        ranked = top_per_group(
+            similar.select(*columns).union(prefixed.select(*columns)),
+            ["query"],
+            ", ".join([*order, *_BY_POPULARITY]),
+            MAX_SEARCH_RESULTS,
+        )
+        listed = ranked.selectExpr("query", "explode(limits) AS result_limit", "rank", *HIT_DETAILS)
+        return listed.where("rank <= result_limit")
+
+    def suggestions(self, hits: DataFrame | None = None) -> DataFrame:
+        """Looser matches for each `query` without a hit, and how often it was asked.
+
+        A query that resembles nothing at all keeps one row, with rank 0. Passing stored `hits`
+        saves finding out again which queries have any.
+        """
+        missed = self._queries
+        if hits is None:
+            missed = _without(missed.withColumn("wanted", F.lit(1)), self._prefix_matches)
+            hits = self._best(missed, HIT_SCORE, 1)
+        missed = _without(missed.withColumn("wanted", F.lit(MAX_SUGGESTIONS)), hits)
+        asked = aggregate(self._searches, ["query"], requests="count(DISTINCT request_id)")
+        return (
+            asked.join(missed, "query", "left_semi")
+            .join(self._best(missed, SUGGESTION_SCORE, MAX_SUGGESTIONS), "query", "left")
+            .selectExpr("query", "coalesce(rank, 0) AS rank", *SUGGESTION_DETAILS, "requests")
+        )
 
-def suggest_artists(searches: DataFrame, search_table: DataFrame) -> DataFrame:
-    """Looser matches for each valid `query` without a hit, and how often it was asked.
+    @cached_property
+    def _prefix_matches(self) -> DataFrame:
+        """Each `query` with the `text_id` of every name that starts with it."""
+        lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
+        prefixes = (
+            self._names.where(f"length(name_norm) >= {MIN_QUERY_LENGTH}")
+            .selectExpr("text_id", "name_norm", f"explode({lengths}) AS length")
+            .selectExpr("text_id", "left(name_norm, length) AS query")
+        )
+        typed = self._queries.select("query")
+        return materialize(lookup_join(prefixes, typed, ["query"], ["text_id"], "left_semi"))
+
+    def _best(self, queries: DataFrame, min_score: float, most: int) -> DataFrame:
+        matches = best_matches(queries, self._names, min_score, _BY_POPULARITY, most)
+        asking = queries.selectExpr("text_id AS query_id", "query", "limits")
+        return matches.join(asking, "query_id")
 
-    A query that resembles nothing at all keeps one row, with rank 0.
-    """
-    shown = ("artist_id", "slug", "display_name", "latest_listeners")
-    queries, names = index_texts(
-        query=aggregate(searches, ["query"], requests="count(DISTINCT request_id)"),
-        name_norm=_reachable(search_table.select("name_norm", *shown), MAX_SUGGESTIONS),
-    )
-    hits = (_prefix_matches(queries, names), _best_resemblances(queries, names, HIT_SCORE, 1))
-    missed = queries.without(union_all(kind.select("query") for kind in hits).distinct())
-    suggestions = _best_resemblances(missed, names, SUGGESTION_SCORE, MAX_SUGGESTIONS)
-    return missed.rows.join(suggestions.drop("requests"), "query", "left").selectExpr(
-        "query", "coalesce(rank, 0) AS rank", *shown, "requests"
-    )
-
-
-def _reachable(artists: DataFrame, limit: int) -> DataFrame:
-    """Namesakes tie on every query, so only the first `limit` of them can ever be returned."""
-    return top_per_group(artists, ["name_norm"], _BY_POPULARITY, limit).drop("rank")
-
-
-def _prefix_matches(queries: IndexedTexts, names: IndexedTexts) -> DataFrame:
-    """Each query with every name that starts with it, found by joining on the names' prefixes."""
-    lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
-    prefixes = (
-        names.rows.where(f"length(name_norm) >= {MIN_QUERY_LENGTH}")
-        .selectExpr("*", f"explode({lengths}) AS length")
-        .selectExpr("*", "left(name_norm, length) AS query")
-    )
-    typed = queries.rows.drop("text_id").withColumnRenamed("trigrams", "typed")
-    return with_score(lookup_join(prefixes, typed, ["query"], ["text_id"]), "typed", "trigrams")
-
-
-def _best_resemblances(
-    queries: IndexedTexts, names: IndexedTexts, min_score: Fraction, limit: int
-) -> DataFrame:
-    """Each query's `limit` best names that reach `min_score` but do not start with it, ranked.
-
-    Weak matches are far more numerous than strong ones, and cannot displace them. So where there
-    are enough names for strong matches to fill most lists, those are looked for first, and only
-    the queries that are left go on to a lower score.
-    """
 
-    def best(waiting: IndexedTexts, score: Fraction) -> DataFrame:
-        matches = similar_pairs(waiting, names, score).where("NOT startswith(name_norm, query)")
-        return top_per_group(matches, ["query"], _BY_SCORE, limit)
-
-    full_lists = []
-    for score, names_per_match in NAMES_PER_MATCH.items():
-        if score > min_score and names.count >= names_per_match * limit:
-            strong = materialize(best(queries, score))
-            filled = strong.where(f"rank = {limit}").select("query")
-            full_lists.append(strong.join(filled, "query"))
-            queries = queries.without(filled)
-    return union_all([best(queries, min_score), *full_lists])
+def _without(queries: DataFrame, answered: DataFrame) -> DataFrame:
+    return materialize(queries.join(answered.select("query").distinct(), "query", "left_anti"))

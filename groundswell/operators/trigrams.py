@@ -1,7 +1,11 @@
-"""Joins on trigram similarity that do not compare every text with every other."""
+"""Joins on trigram similarity that do not compare every text with every other.
 
-from dataclasses import dataclass
-from fractions import Fraction
+With all trigrams ordered from rare to common, two texts are joined on the first two that they
+share and on a size class (prefix filtering with longer signatures, Wang et al. 2012). A text
+offers only those pairs that leave enough trigrams after them to reach the wanted score.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,34 +13,22 @@ from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, evaluated_once, union_all
 from groundswell.functions.names import trigram_codes
+from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join, tiled_join
 from groundswell.session import concurrently, shuffle_partitions
-from groundswell.sources.scratch import Stored, materialize, store
+from groundswell.sources.scratch import materialize, materialize_all
 
 # Trigrams are also hashed into a bit mask of these 64-bit words.
 _WORDS = ("word0", "word1", "word2", "word3")
 
+# The columns that `index_texts` adds.
+INDEX_COLUMNS = ("text_id", "trigrams", *_WORDS)
 
-@dataclass(frozen=True)
-class IndexedTexts:
-    """One side of a similarity join.
-
-    Attributes:
-        rows: The rows as they were given, with a `text_id` and the `trigrams` of their text.
-        count: How many rows there are.
-        postings: One row per text and trigram (`gram`). With a text's trigrams ordered from rare
-            to common, `tail` counts this one and those after it, and the `_WORDS` are their mask.
-    """
-
-    rows: DataFrame
-    count: int
-    postings: DataFrame
+# The keys that could give at least this score are joined first. It does not affect the result.
+_STRONG = 0.6
 
-    def without(self, unwanted: DataFrame) -> "IndexedTexts":
-        """All but the rows that equal one of `unwanted` in its columns."""
-        rest = store(self.rows.join(unwanted, unwanted.columns, "left_anti"), rows="count(*)")
-        postings = self.postings.join(rest.frame.select("text_id"), "text_id")
-        return IndexedTexts(rest.frame, rest.figures["rows"], postings)
+# Bounds are loosened by this much, so that rounding cannot rule out a pair on the threshold.
+_SLACK = 1e-9
 
 
 def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -46,77 +38,115 @@ def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return counted.selectExpr(*pairs.columns, score)
 
 
-def index_texts(**sides: DataFrame) -> list[IndexedTexts]:
-    """Prepare frames for `similar_pairs` with each other. Each keyword names its text column."""
-    spark = next(iter(sides.values())).sparkSession
-    stored = concurrently(
-        spark, (partial(_store_texts, side, text) for text, side in sides.items())
+def index_texts(**sides: DataFrame) -> list[DataFrame]:
+    """Prepare frames for `best_matches` with each other. Each keyword names its text column."""
+    stored = materialize_all(
+        *(
+            side.withColumns(
+                {"text_id": F.monotonically_increasing_id(), "trigrams": trigram_codes(text)}
+            )
+            for text, side in sides.items()
+        )
     )
-    all_grams = union_all(_occurrences(side.frame) for side in stored)
+    all_grams = union_all(map(_occurrences, stored))
     frequencies = materialize(aggregate(all_grams, ["gram"], frequency="count(*)"))
+    indexings = (partial(_order_by_rarity, side, frequencies) for side in stored)
+    return concurrently(frequencies.sparkSession, indexings)
 
-    def index(side: Stored) -> IndexedTexts:
-        postings = materialize(_postings(side.frame, frequencies))
-        return IndexedTexts(side.frame, side.figures["rows"], postings)
 
-    return concurrently(spark, (partial(index, side) for side in stored))
+def best_matches(
+    queries: DataFrame, texts: DataFrame, min_score: float, tie_break: Sequence[str], most: int
+) -> DataFrame:
+    """Exactly the best `texts` of each query that score at least `min_score`, with their `rank`.
+
+    Both sides come from `index_texts`. Each query says how many matches are `wanted`, which is at
+    `most` so many. Gives `query_id`, `score`, `rank` and the columns of `texts`.
+
+    A query's rarest keys are joined first. Once they have filled its list, its last score is the
+    threshold for its commoner keys, which rules out most of them.
+    """
+    order = ", ".join(["score DESC", *tie_break])
+    at_minimum = F.lit(min_score)
+    text_keys = _keys(texts.withColumn("floor", at_minimum), "r", "array(int(log2(size + 0.5D)))")
+
+    def ranked(matches: DataFrame) -> DataFrame:
+        return top_per_group(matches, ["query_id"], order, most).where("rank <= wanted")
 
+    def matches(asking: DataFrame, keys: str, earlier: Sequence[DataFrame] = ()) -> DataFrame:
+        found = union_all([_candidates(asking, keys, text_keys), *earlier]).distinct()
+        return ranked(_verified(materialize(found), asking, texts))
 
-def _store_texts(side: DataFrame, text: str) -> Stored:
-    added = {"text_id": F.monotonically_increasing_id(), "trigrams": trigram_codes(text)}
-    return store(side.withColumns(added), rows="count(*)")
+    is_strong = f"l_room >= {_STRONG} * l_size"
+    strong = materialize(matches(queries.withColumn("floor", at_minimum), is_strong))
+    floors = strong.where("rank = wanted").selectExpr("query_id AS text_id", "score AS floor")
+    raised = materialize(queries.join(floors, "text_id", "left").fillna(min_score, "floor"))
+    known = strong.selectExpr("query_id AS l", "text_id AS r")
+    return matches(raised, f"NOT ({is_strong})", [known]).drop("wanted")
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("text_id", "size(trigrams) AS size", "explode(trigrams) AS gram")
+    return rows.selectExpr("text_id", "explode(trigrams) AS gram")
 
 
-def _postings(rows: DataFrame, frequencies: DataFrame) -> DataFrame:
-    by_text = rows.repartition(shuffle_partitions(rows.sparkSession), "text_id")
-    counted = lookup_join(
-        _occurrences(by_text), frequencies, ["gram"], ["text_id"], keys_like=_occurrences(rows)
-    )
-    tail = "(PARTITION BY text_id ORDER BY frequency DESC, gram DESC ROWS UNBOUNDED PRECEDING)"
+def _order_by_rarity(rows: DataFrame, frequencies: DataFrame) -> DataFrame:
     bit = f"int(pmod(xxhash64(gram), {64 * len(_WORDS)}))"
-    mask = (
-        f"bit_or(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0)) OVER {tail} AS {word}"
-        for number, word in enumerate(_WORDS)
+    ordered = aggregate(
+        lookup_join(_occurrences(rows), frequencies, ["gram"], spread_by=["text_id"]),
+        ["text_id"],
+        trigrams="sort_array(collect_list(struct(frequency, gram))).gram",
+        **{
+            word: f"bit_or(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0))"
+            for number, word in enumerate(_WORDS)
+        },
     )
-    return counted.selectExpr("gram", "text_id", "size", f"row_number() OVER {tail} AS tail", *mask)
+    joined = rows.drop("trigrams").join(ordered, "text_id", "left")
+    return materialize(joined.withColumn("trigrams", F.expr("coalesce(trigrams, array())")))
 
 
-def similar_pairs(left: IndexedTexts, right: IndexedTexts, threshold: Fraction) -> DataFrame:
-    """All pairs of rows whose trigram `score` is at least `threshold`, exactly."""
-    candidates = pairs = materialize(_candidates(left.postings, right.postings, threshold))
-    for side, own, other in ((left, "l", "r"), (right, "r", "l")):
-        rows = side.rows.withColumnsRenamed({"text_id": own, "trigrams": f"{own}_trigrams"})
-        pairs = lookup_join(pairs, rows, [own], spread_by=[other], keys_like=candidates)
-    compared = ("l_trigrams", "r_trigrams")
-    similar = with_score(pairs, *compared).where(F.col("score") >= float(threshold))
-    return similar.drop("l", "r", *compared)
+def _keys(rows: DataFrame, side: str, size_classes: str) -> DataFrame:
+    """The join keys of texts that need a score of `floor`.
 
+    `room` is the most that a text can share with another if this key holds the first two shared
+    trigrams. A closing mark stands in for the second where a single one is enough.
+    """
+    measures = ("size", "floor", *_WORDS)
+    return (
+        rows.select(*INDEX_COLUMNS, "floor")
+        .repartition(shuffle_partitions(rows.sparkSession), "text_id")
+        .withColumns({"size": F.size("trigrams"), "floor": F.col("floor") - _SLACK})
+        .selectExpr("*", "posexplode(array_append(trigrams, -1L)) AS (place, second)")
+        .withColumn("room", F.expr("size - place + 1"))
+        .where("place > 0 AND room >= floor * size")
+        .selectExpr("*", f"explode({size_classes}) AS size_class")
+        .selectExpr("*", "explode(slice(trigrams, 1, place)) AS first")
+        .selectExpr(
+            "xxhash64(first, second, size_class) AS key",
+            f"text_id AS {side}",
+            *(f"{name} AS {side}_{name}" for name in ("room", *measures)),
+        )
+    )
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of text ids, `l` and `r`, that might reach the threshold.
 
-    Such a pair must share one of the rarer trigrams of each (prefix filtering, Xiao et al. 2008),
-    so only those are join keys. All that it shares lies in the tails that start at the first
-    shared trigram. Most pairs therefore fail on arithmetic alone, inside the join: their tails
-    are too short, or the masks of their tails differ too much.
-    """
-    part, whole = threshold.as_integer_ratio()
+def _joined_pairs(queries: DataFrame, keys: str, text_keys: DataFrame) -> DataFrame:
+    """Join the queries' keys that meet a condition, each in the size classes that it can match."""
+    smallest, largest = "ceil(floor * size)", "floor(room * (1 + floor) / floor - size)"
+    size_classes = f"sequence(int(log2({smallest} + 0.5D)), int(log2({largest} + 0.5D)))"
+    query_keys = _keys(queries, "l", size_classes).where(keys)
+    return tiled_join(query_keys, text_keys, "key", ["l"], ["r"])
 
-    def rarer(postings: DataFrame, side: str) -> DataFrame:
-        measures = (f"{name} AS {side}_{name}" for name in ("size", "tail", *_WORDS))
-        kept = postings.where(f"tail * {whole} >= size * {part}")
-        return kept.selectExpr("gram", f"text_id AS {side}", *measures)
 
+def _candidates(queries: DataFrame, keys: str, text_keys: DataFrame) -> DataFrame:
+    """The ids, `l` and `r`, of the joined pairs that neither room nor bit masks rule out."""
     differing = " + ".join(f"bit_count(l_{word} ^ r_{word})" for word in _WORDS)
-    is_enough = f"* {whole + part} >= {part} * (l_size + r_size)"
-    return (
-        tiled_join(rarer(left, "l"), rarer(right, "r"), "gram", ["l"], ["r"])
-        .where(f"least(l_tail, r_tail) {is_enough}")
-        .where(f"shiftright(l_tail + r_tail - ({differing}), 1) {is_enough}")
-        .select("l", "r")
-        .distinct()
-    )
+    most_shared = f"least(l_room, r_room, shiftright(l_size + r_size - ({differing}), 1))"
+    is_enough = f"{most_shared} * (1 + l_floor) >= l_floor * (l_size + r_size)"
+    return _joined_pairs(queries, keys, text_keys).where(is_enough).select("l", "r")
+
+
+def _verified(candidates: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFrame:
+    pairs = candidates.toDF("query_id", "text_id")
+    asking = queries.selectExpr("text_id AS query_id", "trigrams AS typed", "floor", "wanted")
+    asked = lookup_join(pairs, asking, ["query_id"], spread_by=["text_id"])
+    both = lookup_join(asked, texts.drop(*_WORDS), ["text_id"], ["query_id"], keys_like=pairs)
+    similar = with_score(both, "typed", "trigrams").where("score >= floor")
+    return similar.drop("typed", "trigrams", "floor")

@@ -59,8 +59,9 @@ def valid_requests(requests: DataFrame, route: str) -> DataFrame:
     return validate_requests(requests.where(F.col("route") == route)).where("reason IS NULL")
 
 
-def invalid_requests(requests: DataFrame, route: str) -> DataFrame:
-    """Each failing request of one route, once, with its parameters but without any address."""
-    failing = validate_requests(requests.where(F.col("route") == route)).where("reason IS NOT NULL")
+def invalid_requests(requests: DataFrame, *routes: str) -> DataFrame:
+    """Each failing request of the routes, once, with its parameters but without any address."""
+    checked = validate_requests(requests.where(F.col("route").isin(*routes)))
+    failing = checked.where("reason IS NOT NULL")
     parameters = ("slug", "q", "row_limit", "vs", "slice_type", "slice_key")
     return failing.select("request_id", "ts", "route", "reason", *parameters).distinct()

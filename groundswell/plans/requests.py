@@ -2,49 +2,82 @@
 
 from pyspark.sql import DataFrame
 
-from groundswell.operators import lookups, search
+from groundswell.operators import cohorts, lookups
 from groundswell.operators.profiles import normalize_names
 from groundswell.operators.quota import quota_audit
+from groundswell.operators.search import NameSearch
 from groundswell.operators.validation import invalid_requests, valid_requests
 from groundswell.plans.models import Models
 from groundswell.session import concurrently
 from groundswell.settings import Quota
-from groundswell.sources.warehouse import Replace, Warehouse
+from groundswell.sources.scratch import materialize, materialize_all
+from groundswell.sources.warehouse import Replace, Warehouse, Write
 
 
-def set_aside_invalid(warehouse: Warehouse, requests: DataFrame, route: str) -> None:
-    """Add a route's invalid requests, with their reasons, to the table `invalid_requests`."""
-    invalid = invalid_requests(requests, route)
-    warehouse.commit(warehouse.append_absent("invalid_requests", invalid, ["request_id"]))
+def set_aside_invalid(warehouse: Warehouse, requests: DataFrame, *routes: str) -> Write:
+    """The write that adds the routes' invalid requests and their reasons to `invalid_requests`."""
+    invalid = invalid_requests(requests, *routes)
+    return warehouse.append_absent("invalid_requests", invalid, ["request_id"])
 
 
-def answer_searches(
+def prepare_searches(
     warehouse: Warehouse, models: Models, requests: DataFrame, normalize_query: bool = False
-) -> DataFrame:
-    """The hits of all valid searches; the invalid ones are set aside in the warehouse.
+) -> NameSearch:
+    """The search of all valid requests; the invalid ones are set aside in the warehouse.
 
     Queries are taken as typed, so 'Ra' is no prefix of 'radio'. `normalize_query` first folds
     their case and accents like those of the names.
     """
     valid = valid_requests(requests, "search")
     if normalize_query:
-        valid = normalize_names(valid, "query").selectExpr("name_norm AS query", "result_limit")
-    hits, _ = concurrently(
+        valid = normalize_names(valid, "query").selectExpr(
+            "request_id", "name_norm AS query", "result_limit"
+        )
+    search, _ = concurrently(
         warehouse.spark,
         [
-            lambda: search.search_artists(valid, models.artist_search_table),
-            lambda: set_aside_invalid(warehouse, requests, "search"),
+            lambda: NameSearch(valid, models.artist_search_table),
+            lambda: warehouse.commit(set_aside_invalid(warehouse, requests, "search")),
         ],
     )
-    return hits
+    return search
+
+
+def answer_searches(
+    warehouse: Warehouse, models: Models, requests: DataFrame, normalize_query: bool = False
+) -> None:
+    """Publish `search_hits`, and `search_suggestions` for the queries that have none."""
+    search = prepare_searches(warehouse, models, requests, normalize_query)
+    hits = materialize(search.hits())
+    suggestions = search.suggestions(hits)
+    warehouse.commit(Replace("search_hits", hits), Replace("search_suggestions", suggestions))
 
 
 def answer_leaderboards(warehouse: Warehouse, models: Models, requests: DataFrame) -> DataFrame:
     """The boards that valid requests ask for; the invalid ones are set aside in the warehouse."""
-    set_aside_invalid(warehouse, requests, "leaderboards")
+    warehouse.commit(set_aside_invalid(warehouse, requests, "leaderboards"))
     return lookups.leaderboard_slices(valid_requests(requests, "leaderboards"), models.leaderboards)
 
 
+def cohort_comparisons(models: Models, comparisons: DataFrame) -> DataFrame:
+    """Each `artist_id` among valid compare requests beside the genre or band that `vs` names."""
+    models.keep("artist_timeseries")
+    wanted, weekly = materialize_all(
+        comparisons.where("vs <> 'similar'").select("artist_id", "vs").distinct(),
+        models.cohort_weekly,
+    )
+    profile, timeseries = models.series_with_genres, models.artist_timeseries
+    return cohorts.compare_to_cohort(wanted, profile, timeseries, weekly)
+
+
+def peer_comparisons(models: Models, comparisons: DataFrame) -> DataFrame:
+    """Each `artist_id` that asks for its peers beside them. No other artist's series is built."""
+    wanted = materialize(comparisons.where("vs = 'similar'").select("artist_id").distinct())
+    peers = materialize(models.neighbours_of(wanted).select("artist_id", "similar_artist_id"))
+    involved = wanted.union(peers.select("similar_artist_id")).distinct()
+    return cohorts.compare_to_peers(wanted, peers, materialize(models.timeseries_of(involved)))
+
+
 def publish_quota_audit(warehouse: Warehouse, requests: DataFrame, quota: Quota) -> DataFrame:
     """Publish `quota_audit`: each request's hashed client, and whether it was within the limit."""
     warehouse.commit(Replace("quota_audit", quota_audit(requests, quota)))

@@ -2,120 +2,96 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundswell.functions.numeric import round_computed
-from groundswell.operators import breakdowns, estimates, genres, patterns, quintiles, series
-from groundswell.queries.context import SETTINGS, open_models, read
-from groundswell.sources.scratch import materialize
-
-
-def _total_growth(spark: SparkSession, location: str) -> DataFrame:
-    return quintiles.total_growth(read(spark, location, "artist_snapshots"), SETTINGS.series_start)
-
-
-def _lifetime(spark: SparkSession, location: str) -> DataFrame:
-    return series.banded_endpoints(read(spark, location, "artist_snapshots"))
+from groundswell.operators import estimates, patterns, series
+from groundswell.plans import findings
+from groundswell.queries.context import SITE_EXAMPLE, open_models, parameters, read, trial_warehouse
+from groundswell.sources.schemas import STORED_TABLES
 
 
 def growth_by_listener_quintile(spark: SparkSession, location: str) -> DataFrame:
     """Do smaller artists grow faster? Growth per size quintile, of all and of six-week artists."""
-    growth = materialize(_total_growth(spark, location))
-    return quintiles.growth_by_quintile(growth, min_weeks=(1, SETTINGS.min_weeks))
+    return findings.growth_by_listener_quintile(open_models(spark, location))
 
 
 def quintile_migration(spark: SparkSession, location: str) -> DataFrame:
     """How cutting quintiles on latest instead of starting listeners moves fast growers upward."""
-    return quintiles.quintile_migration(_total_growth(spark, location), SETTINGS.min_weeks)
+    return findings.quintile_migration(open_models(spark, location))
 
 
 def band_engagement(spark: SparkSession, location: str) -> DataFrame:
     """Mean audience and plays per listener in each size band."""
-    return breakdowns.band_engagement(_lifetime(spark, location))
+    return findings.band_engagement(open_models(spark, location))
 
 
 def band_listener_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Exact percentiles of current listeners in each size band."""
-    return breakdowns.band_listener_percentiles(_lifetime(spark, location))
+    return findings.band_listener_percentiles(open_models(spark, location))
 
 
 def band_ratio_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Exact quartiles of plays per listener in each size band."""
-    return breakdowns.band_ratio_percentiles(_lifetime(spark, location))
+    return findings.band_ratio_percentiles(open_models(spark, location))
 
 
 def band_growth(spark: SparkSession, location: str) -> DataFrame:
     """Mean, median and 90th percentile of total growth in each size band."""
-    return breakdowns.band_growth(open_models(spark, location).settled_growth, SETTINGS.min_weeks)
+    return findings.band_growth(open_models(spark, location))
 
 
 def top_small_growers(spark: SparkSession, location: str) -> DataFrame:
     """The 25 fastest-growing smaller artists, under their raw names."""
-    summary = open_models(spark, location).artist_growth_summary
-    return (
-        breakdowns.top_small_growers(summary, SETTINGS.min_weeks, limit=25)
-        .withColumn("avg_weekly_pct_change", round_computed("average_listener_pct"))
-        .selectExpr(
-            "rank",
-            "artist_id",
-            "artist_name",
-            "min_page",
-            "starting_count AS listeners_start",
-            "ending_count AS listeners_latest",
-            "total_listener_delta",
-            "total_pct_growth",
-            "avg_weekly_pct_change",
-            "weeks_tracked",
-        )
-    )
+    return findings.top_small_growers(open_models(spark, location))
 
 
 def genre_growth_ranking(spark: SparkSession, location: str) -> DataFrame:
     """The genres in order from the slowest median growth to the fastest."""
-    return genres.rank_by_growth(open_models(spark, location).genre_growth)
+    return findings.genre_growth_ranking(open_models(spark, location))
 
 
 def chart_depth_breakdown(spark: SparkSession, location: str) -> DataFrame:
     """Similarity coverage, audience and growth by chart depth, uncharted artists included."""
-    models = open_models(spark, location)
-    return breakdowns.chart_depth_breakdown(
-        models.series_growth, models.chart_positions, models.tables.read("artist_similarities")
-    )
+    return findings.chart_depth_breakdown(open_models(spark, location))
 
 
 def country_growth(spark: SparkSession, location: str) -> DataFrame:
     """Growth of the artists that are popular in each country."""
-    models = open_models(spark, location)
-    listed, countries = models.tables.read("country_artists"), models.tables.read("countries")
-    return breakdowns.country_growth(models.settled_growth, listed, countries, SETTINGS.min_weeks)
+    return findings.country_growth(open_models(spark, location))
 
 
 def cross_band_links_vs_growth(spark: SparkSession, location: str) -> DataFrame:
     """Do smaller artists grow faster the more larger artists they are linked to?"""
-    models = open_models(spark, location)
-    return breakdowns.cross_band_links_vs_growth(
-        models.series_growth, models.tables.read("artist_similarities"), SETTINGS.min_weeks
-    )
+    return findings.cross_band_links_vs_growth(open_models(spark, location))
 
 
 def size_growth_correlation(spark: SparkSession, location: str) -> DataFrame:
     """The rank correlation of starting audience with growth, overall and per genre."""
-    return breakdowns.size_growth_correlation(
-        open_models(
-            spark, location
-        ).series_with_genres, SETTINGS.min_weeks, SETTINGS.min_cohort_size
-    )
+    return findings.size_growth_correlation(open_models(spark, location))
+
+
+def publish_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Publish all thirteen analyses under a site's own settings; one row per published cell."""
+    warehouse = trial_warehouse(spark, location, *STORED_TABLES)
+    findings.publish_findings(warehouse, parameters(SITE_EXAMPLE).settings)
+    return findings.finding_cells(warehouse)
+
+
+def weekly_band_transitions(spark: SparkSession, location: str) -> DataFrame:
+    """How many artists' current audience crossed into another size band on each date."""
+    return series.band_transitions(read(spark, location, "artist_snapshots"))
 
 
 def growth_patterns(spark: SparkSession, location: str) -> DataFrame:
     """Whether each artist's series shows a one-off spike, acceleration or steady growth."""
     snapshots = series.bound_series(
-        read(spark, location, "artist_snapshots"), SETTINGS.series_start
+        read(spark, location, "artist_snapshots"), parameters().settings.series_start
     )
-    return patterns.growth_patterns(snapshots, SETTINGS.min_weeks)
+    return patterns.growth_patterns(snapshots, parameters().settings.min_weeks)
 
 
 def approx_growth_quintiles(spark: SparkSession, location: str) -> DataFrame:
     """Growth by size quintile from sketches, for populations too large to sort."""
-    return estimates.approx_growth_quintiles(_total_growth(spark, location), SETTINGS.min_weeks)
+    growth = findings.total_growth(open_models(spark, location))
+    return estimates.approx_growth_quintiles(growth, parameters().settings.min_weeks)
 
 
 def approx_band_distributions(spark: SparkSession, location: str) -> DataFrame:

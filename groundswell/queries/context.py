@@ -1,6 +1,11 @@
 """The parameters that the ready-made queries run with, and where they run."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, fields, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +17,51 @@ from groundswell.sources.scratch import scratch_location
 from groundswell.sources.tables import STAGED_NAMES
 from groundswell.sources.warehouse import Warehouse, open_tables
 
-# Example values, fixed so that results are repeatable. The jobs take all of them as arguments.
-SETTINGS = Settings(blocklist="badword|grawlix")
-QUOTA = Quota(salt="demo-salt")
-RUN_DAY = date(2026, 8, 31)
-SNAPSHOT_DATE = date(2026, 8, 30)
-REPORT_DATE = date(2026, 9, 6)
-LEARNING_CUTOFF = date(2026, 7, 26)
-LAST_FULL_WEEK = date(2026, 8, 23)
+
+@dataclass(frozen=True)
+class Parameters:
+    """What the queries run with. The defaults are examples, fixed so that results repeat."""
+
+    settings: Settings = Settings(blocklist="badword|grawlix")
+    quota: Quota = Quota(salt="demo-salt")
+    run_day: date = date(2026, 8, 31)
+    snapshot_date: date = date(2026, 8, 30)
+    report_date: date = date(2026, 9, 6)
+    learning_cutoff: date = date(2026, 7, 26)
+    last_full_week: date = date(2026, 8, 23)
+
+
+EXAMPLE = Parameters()
+
+# A second example, for the queries that show a site with settings of its own.
+SITE_EXAMPLE = Parameters(
+    Settings(blocklist="badword|grawlix|trio", series_start=date(2026, 6, 7)), Quota("site-salt")
+)
+
+_chosen: ContextVar[Mapping[str, Any]] = ContextVar("chosen_parameters", default={})
+
+
+@contextmanager
+def using(**values: Any) -> Iterator[None]:
+    """Run the queries in the block with these fields of `Parameters`, `Settings` or `Quota`."""
+    known = {field.name for kind in (Parameters, Settings, Quota) for field in fields(kind)}
+    if unknown := values.keys() - known:
+        raise TypeError(f"unknown parameters: {sorted(unknown)}")
+    token = _chosen.set({**_chosen.get(), **values})
+    try:
+        yield
+    finally:
+        _chosen.reset(token)
+
+
+def parameters(defaults: Parameters = EXAMPLE) -> Parameters:
+    """The `defaults`, but for what an enclosing `using` block has chosen."""
+
+    def overridden[T](record: T) -> T:
+        return replace(record, **{k: v for k, v in _chosen.get().items() if k in vars(record)})
+
+    own = overridden(defaults)
+    return replace(own, settings=overridden(own.settings), quota=overridden(own.quota))
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -29,7 +71,7 @@ def read(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def open_models(spark: SparkSession, location: str) -> Models:
     """The models over the tables at `location`."""
-    return Models(open_tables(spark, location), SETTINGS, REPORT_DATE)
+    return Models(open_tables(spark, location), parameters().settings, parameters().report_date)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -47,5 +89,5 @@ def trial_warehouse(spark: SparkSession, location: str, *tables: str) -> Warehou
 def built_warehouse(spark: SparkSession, location: str, *names: str) -> Warehouse:
     """A trial warehouse in which the named models have been published."""
     warehouse = trial_warehouse(spark, location, *STAGED_NAMES)
-    rebuild_models(warehouse, SETTINGS, REPORT_DATE, names)
+    rebuild_models(warehouse, parameters().settings, parameters().report_date, names)
     return warehouse

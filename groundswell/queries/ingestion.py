@@ -9,7 +9,8 @@ from groundswell.operators.identity import artist_directory
 from groundswell.plans import list_loads, worklists
 from groundswell.plans.runs import full_setup
 from groundswell.plans.snapshot_load import load_snapshots
-from groundswell.queries.context import RUN_DAY, SNAPSHOT_DATE, read, trial_warehouse
+from groundswell.plans.tags import backfill_tags
+from groundswell.queries.context import parameters, read, trial_warehouse
 from groundswell.sources.schemas import STORED_TABLES
 from groundswell.sources.warehouse import open_tables
 
@@ -25,7 +26,8 @@ def tracked_artists(spark: SparkSession, location: str) -> DataFrame:
 
 def snapshot_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The artists that the fetcher still has to request for this week's snapshot."""
-    return worklists.publish_snapshot_worklist(trial_warehouse(spark, location), run_day=RUN_DAY)
+    warehouse = trial_warehouse(spark, location)
+    return worklists.publish_snapshot_worklist(warehouse, run_day=parameters().run_day)
 
 
 def similarity_worklist(spark: SparkSession, location: str) -> DataFrame:
@@ -79,15 +81,21 @@ def seed_similar_artists(spark: SparkSession, location: str) -> DataFrame:
     return list_loads.load_similar(trial_warehouse(spark, location), _landed(spark, location))
 
 
+def backfill_artist_tags(spark: SparkSession, location: str) -> DataFrame:
+    """Fill the tag table from landed responses; each added tag and the genre that it spells."""
+    warehouse = trial_warehouse(spark, location, "artists", "genres", "genre_artists")
+    return backfill_tags(warehouse, _landed(spark, location))
+
+
 def weekly_snapshot_load(spark: SparkSession, location: str) -> DataFrame:
     """Finish the week's snapshot; one row per waiting artist, with its counters or error code."""
     warehouse = trial_warehouse(spark, location)
-    return load_snapshots(warehouse, _landed(spark, location), SNAPSHOT_DATE).outcomes
+    return load_snapshots(warehouse, _landed(spark, location), parameters().snapshot_date).outcomes
 
 
 def full_setup_run(spark: SparkSession, location: str) -> DataFrame:
     """Run all five loads in order; one row per stored table with the rows added and changed."""
     warehouse = trial_warehouse(spark, location)
     before = {table: warehouse.read(table) for table in STORED_TABLES}
-    full_setup(warehouse, warehouse.tables["api_responses"].landing, SNAPSHOT_DATE)
+    full_setup(warehouse, warehouse.tables["api_responses"].landing, parameters().snapshot_date)
     return union_all(table_changes(name, old, warehouse.read(name)) for name, old in before.items())

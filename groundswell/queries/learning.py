@@ -6,14 +6,7 @@ from groundswell.operators.learning.regression import growth_regression
 from groundswell.operators.near_duplicates import near_duplicate_names
 from groundswell.operators.similarity import with_larger_neighbours
 from groundswell.plans import learning
-from groundswell.queries.context import (
-    LAST_FULL_WEEK,
-    LEARNING_CUTOFF,
-    SETTINGS,
-    open_models,
-    read,
-    trial_warehouse,
-)
+from groundswell.queries.context import open_models, parameters, read, trial_warehouse
 
 
 def near_duplicate_artist_names(spark: SparkSession, location: str) -> DataFrame:
@@ -27,27 +20,31 @@ def growth_factor_regression(spark: SparkSession, location: str) -> DataFrame:
     profile = models.series_with_genres.join(models.chart_positions, "artist_id", "left")
     edges = models.tables.read("artist_similarities")
     linked = with_larger_neighbours(profile, edges, models.series_growth)
-    return growth_regression(linked, SETTINGS.min_weeks)
+    return growth_regression(linked, parameters().settings.min_weeks)
 
 
 def listener_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Each well-tracked artist's expected listeners four weeks after the cut-off."""
     warehouse = trial_warehouse(spark, location, "artist_snapshots")
-    return learning.publish_forecast(warehouse, SETTINGS, LEARNING_CUTOFF)
+    given = parameters()
+    return learning.publish_forecast(warehouse, given.settings, given.learning_cutoff)
 
 
 def breakout_classifier(spark: SparkSession, location: str) -> DataFrame:
     """Each smaller artist's chance of gaining 3% in the four weeks after the cut-off."""
     warehouse = trial_warehouse(spark, location, "artist_snapshots")
-    return learning.publish_breakouts(warehouse, SETTINGS, LEARNING_CUTOFF)
+    given = parameters()
+    return learning.publish_breakouts(warehouse, given.settings, given.learning_cutoff)
 
 
 def growth_shape_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Artists grouped by the shape of their growth curve, from late surge to early spike."""
     warehouse = trial_warehouse(spark, location, "artist_snapshots")
-    return learning.publish_growth_shapes(warehouse, SETTINGS, LAST_FULL_WEEK)
+    given = parameters()
+    return learning.publish_growth_shapes(warehouse, given.settings, given.last_full_week)
 
 
 def predict_similar_artists(spark: SparkSession, location: str) -> DataFrame:
     """Twenty likely similar artists for each tracked artist whose own list is still missing."""
-    return learning.publish_predicted_similarities(trial_warehouse(spark, location), SETTINGS)
+    warehouse = trial_warehouse(spark, location)
+    return learning.publish_predicted_similarities(warehouse, parameters().settings)

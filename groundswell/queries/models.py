@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.operators.profiles import public_names
 from groundswell.plans import models
-from groundswell.queries.context import SETTINGS, built_warehouse
+from groundswell.queries.context import built_warehouse, parameters
 from groundswell.sources.tables import staged
 from groundswell.sources.warehouse import open_tables
 
@@ -22,7 +22,7 @@ def rebuild_models(spark: SparkSession, location: str) -> DataFrame:
 def artist_names(spark: SparkSession, location: str) -> DataFrame:
     """Every artist's identity key, search key, display name and slug, with blocked names hidden."""
     artists = staged(open_tables(spark, location), "artists")
-    return public_names(artists, SETTINGS.checked_blocklist()).select(
+    return public_names(artists, parameters().settings.checked_blocklist()).select(
         "artist_id", "name_key", "name_norm", "is_display_safe", "display_name", "slug"
     )
 

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundswell.operators import cohorts, estimates, lookups, quota, search
+from groundswell.operators import estimates, lookups, quota
+from groundswell.operators.search import NameSearch
 from groundswell.operators.validation import valid_requests
-from groundswell.plans.requests import answer_leaderboards, answer_searches
-from groundswell.queries.context import QUOTA, empty_warehouse, open_models, read
-from groundswell.sources.scratch import materialize, materialize_all
+from groundswell.plans import answers, requests
+from groundswell.queries.context import (
+    SITE_EXAMPLE,
+    empty_warehouse,
+    open_models,
+    parameters,
+    read,
+    trial_warehouse,
+)
+from groundswell.sources.scratch import materialize
+from groundswell.sources.tables import STAGED_NAMES
 
 
 def _logged(spark: SparkSession, location: str) -> DataFrame:
@@ -19,14 +28,14 @@ def _snapshotted(spark: SparkSession, location: str) -> DataFrame:
 
 def search_artists(spark: SparkSession, location: str) -> DataFrame:
     """The ranked typo-tolerant and prefix matches of every distinct logged search."""
-    models = open_models(spark, location)
-    return answer_searches(empty_warehouse(spark), models, _logged(spark, location))
+    models, log = open_models(spark, location), _logged(spark, location)
+    return requests.prepare_searches(empty_warehouse(spark), models, log).hits()
 
 
 def suggest_artists(spark: SparkSession, location: str) -> DataFrame:
     """Looser suggestions for the searches that found nothing, and how often each was made."""
     searches = valid_requests(_logged(spark, location), "search")
-    return search.suggest_artists(searches, open_models(spark, location).artist_search_table)
+    return NameSearch(searches, open_models(spark, location).artist_search_table).suggestions()
 
 
 def lookup_profiles(spark: SparkSession, location: str) -> DataFrame:
@@ -37,22 +46,20 @@ def lookup_profiles(spark: SparkSession, location: str) -> DataFrame:
 
 def lookup_timeseries(spark: SparkSession, location: str) -> DataFrame:
     """The series of every requested slug, telling an empty series from an unknown artist."""
-    timeseries = open_models(spark, location).artist_timeseries
-    known = _snapshotted(spark, location)
-    return lookups.lookup_timeseries(_logged(spark, location), known, timeseries)
+    models, known = open_models(spark, location), _snapshotted(spark, location)
+    return lookups.lookup_timeseries(_logged(spark, location), known, models.timeseries_of)
 
 
 def lookup_similar(spark: SparkSession, location: str) -> DataFrame:
     """The neighbours of every requested slug, telling an empty list from an unknown artist."""
-    models = open_models(spark, location)
-    neighbours = materialize(models.artist_neighbours)
-    return lookups.lookup_similar(_logged(spark, location), models.series_growth, neighbours)
+    models, log = open_models(spark, location), _logged(spark, location)
+    return lookups.lookup_similar(log, models.series_growth, models.neighbours_of)
 
 
 def leaderboard_slices(spark: SparkSession, location: str) -> DataFrame:
     """The places of every distinct valid leaderboard request, and how often it was made."""
     models = open_models(spark, location)
-    return answer_leaderboards(empty_warehouse(spark), models, _logged(spark, location))
+    return requests.answer_leaderboards(empty_warehouse(spark), models, _logged(spark, location))
 
 
 def lookup_genres(spark: SparkSession, location: str) -> DataFrame:
@@ -61,36 +68,35 @@ def lookup_genres(spark: SparkSession, location: str) -> DataFrame:
     return lookups.lookup_genres(_logged(spark, location), overview)
 
 
-def _comparisons(spark: SparkSession, location: str) -> DataFrame:
-    return valid_requests(_logged(spark, location), "compare").select("artist_id", "vs").distinct()
-
-
 def compare_to_cohort(spark: SparkSession, location: str) -> DataFrame:
     """Each requested artist's series beside the quartiles of its genre or size band."""
-    models = open_models(spark, location)
-    wanted, weekly = materialize_all(
-        _comparisons(spark, location).where("vs <> 'similar'"), models.cohort_weekly
-    )
-    profile, timeseries = models.series_with_genres, models.artist_timeseries
-    return cohorts.compare_to_cohort(wanted, profile, timeseries, weekly)
+    asked = valid_requests(_logged(spark, location), "compare")
+    return requests.cohort_comparisons(open_models(spark, location), asked)
 
 
 def compare_to_peers(spark: SparkSession, location: str) -> DataFrame:
     """Each requested artist's series beside the quartiles of its own similar artists."""
-    models = open_models(spark, location)
-    wanted = _comparisons(spark, location).where("vs = 'similar'").drop("vs")
-    inputs = materialize_all(wanted, models.artist_neighbours, models.artist_timeseries)
-    return cohorts.compare_to_peers(*inputs)
+    asked = valid_requests(_logged(spark, location), "compare")
+    return requests.peer_comparisons(open_models(spark, location), asked)
 
 
 def request_quota_audit(spark: SparkSession, location: str) -> DataFrame:
     """Whether each request was within 30 per sliding minute, under hashed client keys."""
-    return quota.quota_audit(_logged(spark, location), QUOTA)
+    return quota.quota_audit(_logged(spark, location), parameters().quota)
 
 
 def replay_request_statuses(spark: SparkSession, location: str) -> DataFrame:
     """How many requests were throttled, rejected, not found or served, per day and route."""
-    return quota.replay_statuses(_logged(spark, location), _snapshotted(spark, location), QUOTA)
+    known = _snapshotted(spark, location)
+    return quota.replay_statuses(_logged(spark, location), known, parameters().quota)
+
+
+def answer_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Answer all routes under a site's own settings; each request's status and what it got."""
+    site, warehouse = parameters(SITE_EXAMPLE), trial_warehouse(spark, location, *STAGED_NAMES)
+    return answers.answer_request_log(
+        warehouse, _logged(spark, location), site.settings, site.quota, site.report_date
+    ).drop("question")
 
 
 def approx_client_reach(spark: SparkSession, location: str) -> DataFrame:

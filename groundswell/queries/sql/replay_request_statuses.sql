@@ -1,12 +1,4 @@
-SELECT make_timestamp(epoch_us(r.ts))::DATE AS request_date, route,
-       CASE WHEN NOT allowed THEN 429
-            WHEN NOT is_valid THEN 400
-            WHEN route IN ('search', 'leaderboards', 'genres', 'stats') THEN 200
-            WHEN route IN ('profile', 'timeseries', 'similar', 'compare')
-                 AND artist_id IS NOT NULL THEN 200
-            ELSE 404 END AS status,
+SELECT make_timestamp(epoch_us(ts))::DATE AS request_date, route, status,
        count(*) AS requests, count(DISTINCT client_key) AS clients
-FROM parsed_requests r
-JOIN request_quota_audit USING (request_id)
-LEFT JOIN artist_base ON artist_id = wanted_id
+FROM request_statuses
 GROUP BY ALL

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.operators import cohorts, leaderboards, repairs, responses, series, similarity
 from groundswell.plans import maintenance
-from groundswell.queries.context import SETTINGS, open_models, read
+from groundswell.queries.context import open_models, parameters, read
 from groundswell.sources.warehouse import open_tables
 
 
@@ -68,6 +68,7 @@ def cohort_membership(spark: SparkSession, location: str) -> DataFrame:
 def leaderboard_scopes(spark: SparkSession, location: str) -> DataFrame:
     """Every eligible artist's value on every board that it competes on, placed or not."""
     profile = open_models(spark, location).series_growth
-    candidates = leaderboards.leaderboard_candidates(profile, SETTINGS.leaderboard_min_listeners)
+    min_listeners = parameters().settings.leaderboard_min_listeners
+    candidates = leaderboards.leaderboard_candidates(profile, min_listeners)
     entries = leaderboards.leaderboard_scopes(candidates)
     return entries.select("slice_type", "slice_key", "artist_id", "metric_value")

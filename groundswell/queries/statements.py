@@ -8,6 +8,8 @@ import re
 from functools import cache
 from importlib.resources import files
 
+from groundswell.queries.context import EXAMPLE, Parameters
+
 
 @cache
 def _texts() -> dict[str, str]:
@@ -29,8 +31,18 @@ def _needed(name: str) -> dict[str, str]:
     return needed
 
 
-def statement(name: str) -> str:
-    """One self-contained statement, over views that are named like the tables."""
+def _literals(given: Parameters) -> list[str]:
+    values = (given.settings.series_start, given.settings.blocklist, f"{given.quota.salt}:")
+    return ["'{}'".format(str(value).replace("'", "''")) for value in values]
+
+
+def statement(name: str, given: Parameters = EXAMPLE) -> str:
+    """One self-contained statement, over views that are named like the tables.
+
+    The files spell out the example's series start, blocklist and salt; those `given` replace them.
+    """
     parts = {**_needed(name), name: _texts()[name]}
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    for example, literal in zip(_literals(EXAMPLE), _literals(given), strict=True):
+        definitions = definitions.replace(example, literal)
     return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.operators.identity import artist_directory
-from groundswell.queries.context import QUOTA, empty_warehouse, read, trial_warehouse
+from groundswell.queries.context import empty_warehouse, parameters, read, trial_warehouse
 from groundswell.sources.scratch import scratch_folder, scratch_scope
 from groundswell.sources.warehouse import Warehouse
 from groundswell.streaming import growth, loads, quota, tallies
@@ -69,20 +69,20 @@ def stream_fetch_health(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_artist_growth(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's headline growth figures, kept current as snapshots are written."""
-    job = growth.stream_artist_growth
+    job = partial(growth.stream_artist_growth, series_start=parameters().settings.series_start)
     warehouse = _replayed(job, empty_warehouse(spark), location, "artist_snapshots")
     return warehouse.read(growth.LIVE_GROWTH)
 
 
 def incremental_timeseries_refresh(spark: SparkSession, location: str) -> DataFrame:
     """The artist series, built delivery by delivery without rewriting earlier dates."""
-    job = growth.stream_timeseries
+    job = partial(growth.stream_timeseries, series_start=parameters().settings.series_start)
     warehouse = _replayed(job, empty_warehouse(spark), location, "artist_snapshots")
     return warehouse.read(growth.LIVE_TIMESERIES)
 
 
 def stream_request_quota(spark: SparkSession, location: str) -> DataFrame:
     """The clients that the sliding limit has throttled, with their totals and peaks."""
-    job = partial(quota.stream_request_quota, quota=QUOTA)
+    job = partial(quota.stream_request_quota, quota=parameters().quota)
     warehouse = _replayed(job, empty_warehouse(spark), location, "web_requests")
     return warehouse.read(quota.THROTTLED_CLIENTS)

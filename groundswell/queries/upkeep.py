@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.frames import tally
-from groundswell.operators import audits
-from groundswell.plans import data_tests, maintenance
-from groundswell.queries.context import built_warehouse, read, trial_warehouse
+from groundswell.operators import audits, payloads
+from groundswell.plans import data_tests, layout, maintenance
+from groundswell.queries.context import built_warehouse, parameters, read, trial_warehouse
 from groundswell.sources.tables import STAGED_NAMES, register_staged
 from groundswell.sources.warehouse import open_tables
 
@@ -37,6 +37,11 @@ def audit_snapshot_gaps(spark: SparkSession, location: str) -> DataFrame:
     return audits.snapshot_gaps(read(spark, location, "artist_snapshots"))
 
 
+def audit_response_fields(spark: SparkSession, location: str) -> DataFrame:
+    """Every field that the upstream service sent, with its types and coverage in each run."""
+    return payloads.response_fields(read(spark, location, "api_responses"))
+
+
 def source_data_tests(spark: SparkSession, location: str) -> DataFrame:
     """Test the source tables' required columns and keys; one row per check with its failures."""
     return data_tests.check_sources(trial_warehouse(spark, location, *STAGED_NAMES)).results
@@ -98,6 +103,13 @@ def dedupe_weekly_charts(spark: SparkSession, location: str) -> DataFrame:
     return maintenance.dedupe_weekly_charts(trial_warehouse(spark, location, "weekly_charts"))
 
 
+def lay_out_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Store the snapshots and models by date and artist; each slice as measured on its files."""
+    warehouse = trial_warehouse(spark, location, *STAGED_NAMES)
+    layout.lay_out_warehouse(warehouse, parameters().settings, parameters().report_date)
+    return layout.measure_layout(warehouse)
+
+
 def monthly_snapshot_rollup(spark: SparkSession, location: str) -> DataFrame:
     """The weekly snapshots compacted to one row per artist and month."""
     return maintenance.roll_up_months(trial_warehouse(spark, location, "artist_snapshots"))

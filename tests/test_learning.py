@@ -8,7 +8,7 @@ import pytest
 
 from groundswell.plans import learning
 from groundswell.queries import learning as queries
-from groundswell.queries.context import LAST_FULL_WEEK, LEARNING_CUTOFF, SETTINGS
+from groundswell.queries.context import EXAMPLE
 from tests.support import artist, chart_row, read_records, rows, stated, week, weekly, write_tables
 
 
@@ -24,10 +24,10 @@ def history(sample_tables):
 def well_tracked(history):
     """The count on the cut-off of each artist with six snapshots in the series by then."""
     return {
-        artist_id: counts[LEARNING_CUTOFF]
+        artist_id: counts[EXAMPLE.learning_cutoff]
         for artist_id, counts in history.items()
-        if LEARNING_CUTOFF in counts and sum(
-            week(0) <= day <= LEARNING_CUTOFF for day in counts
+        if EXAMPLE.learning_cutoff in counts and sum(
+            week(0) <= day <= EXAMPLE.learning_cutoff for day in counts
         ) >= 6
     }
 
@@ -35,7 +35,7 @@ def well_tracked(history):
 @pytest.fixture(scope="module")
 def past_only(sample_tables, tmp_path_factory):
     stored = read_records(sample_tables, "artist_snapshots")
-    past = [row for row in stored if row["snapshot_date"] <= LEARNING_CUTOFF]
+    past = [row for row in stored if row["snapshot_date"] <= EXAMPLE.learning_cutoff]
     return write_tables(tmp_path_factory.mktemp("past"), artist_snapshots=past)
 
 
@@ -43,7 +43,7 @@ def test_the_forecast_beats_no_change_and_can_be_reused(
     sample_tables, warehouse_of, history, well_tracked
 ):
     warehouse = warehouse_of(sample_tables)
-    forecast = rows(learning.publish_forecast(warehouse, SETTINGS, LEARNING_CUTOFF))
+    forecast = rows(learning.publish_forecast(warehouse, EXAMPLE.settings, EXAMPLE.learning_cutoff))
     assert {row[0]: row[2] for row in forecast} == well_tracked
     known = [(history[n][day], old, new) for n, day, old, new in forecast if history[n].get(day)]
     error = median(abs(new - actual) / actual for actual, _, new in known)
@@ -52,15 +52,15 @@ def test_the_forecast_beats_no_change_and_can_be_reused(
     reported = dict(rows(warehouse.read("listener_forecast_quality"), "method", "median_error"))
     assert reported == pytest.approx({"forecast": error, "no_change": baseline})
 
-    learning.publish_forecast(warehouse, SETTINGS, week(12), refit=False)
+    learning.publish_forecast(warehouse, EXAMPLE.settings, week(12), refit=False)
     later = dict(rows(warehouse.read("listener_forecast_quality"), "method", "median_error"))
     assert later["forecast"] <= 0.25 * later["no_change"]
 
 
 def test_breakouts_are_ranked_well(sample_tables, warehouse_of, history, well_tracked):
     warehouse = warehouse_of(sample_tables)
-    chances = rows(learning.publish_breakouts(warehouse, SETTINGS, LEARNING_CUTOFF))
-    later = {n: history[n].get(LAST_FULL_WEEK) for n in well_tracked}
+    chances = rows(learning.publish_breakouts(warehouse, EXAMPLE.settings, EXAMPLE.learning_cutoff))
+    later = {n: history[n].get(EXAMPLE.last_full_week) for n in well_tracked}
     assert {n: outcome for n, _, outcome in chances} == {
         n: None if later[n] is None else 100 * later[n] >= 103 * count
         for n, count in well_tracked.items()
@@ -109,7 +109,9 @@ def test_shape_clusters_are_tight_and_numbered_by_their_centres(
     grown = {n: np.array(c) for n, c in counts.items() if None not in c and c[-1] > c[0]}
     curves = np.array([(c - c.min()) / np.ptp(c) for c in grown.values()])
     warehouse = warehouse_of(sample_tables)
-    found = rows(learning.publish_growth_shapes(warehouse, SETTINGS, LAST_FULL_WEEK))
+    found = rows(
+        learning.publish_growth_shapes(warehouse, EXAMPLE.settings, EXAMPLE.last_full_week)
+    )
     ids, clusters, distances = map(np.array, zip(*found, strict=True))
     centres = np.array([curves[clusters == number].mean(axis=0) for number in range(1, 5)])
     to_centres = np.linalg.norm(curves[:, None] - centres, axis=2)

@@ -1,24 +1,22 @@
 """Trigram joins against comparing every pair, and the order of search results."""
 
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import combinations
 from math import ceil
 from random import Random
 
 import pytest
 
-from groundswell.operators import search
 from groundswell.operators.near_duplicates import near_duplicate_names
-from groundswell.operators.trigrams import index_texts, similar_pairs
+from groundswell.operators.trigrams import best_matches, index_texts
 from groundswell.plans.models import Models
-from groundswell.plans.requests import answer_searches
+from groundswell.plans.requests import prepare_searches
 from groundswell.queries import requests
 from groundswell.queries.learning import near_duplicate_artist_names
 from groundswell.settings import Settings
 from tests import plain
 from tests.support import (
     artist,
-    assert_same_rows,
     frame,
     request,
     rows,
@@ -46,11 +44,21 @@ def indexed(shuffling_spark, texts):
 @pytest.mark.parametrize(
     "threshold", [Fraction(3, 20), Fraction(3, 10), Fraction(7, 10), Fraction(1)]
 )
-def test_the_trigram_join_finds_exactly_the_similar_pairs(texts, indexed, threshold):
+@pytest.mark.parametrize("wanted", [3, 1000])
+def test_the_trigram_join_finds_exactly_the_best_pairs(texts, indexed, threshold, wanted):
     grams = {text: plain.trigrams(text) for text in texts}
-    scores = ((a, b, plain.score(grams[a], grams[b])) for a, b in product(texts, texts))
-    expected = [(a, b, float(score)) for a, b, score in scores if score >= threshold]
-    assert rows(similar_pairs(*indexed, threshold)) == expected
+    expected = [
+        (a, rank, b, float(-score))
+        for a in texts
+        for rank, (score, b) in enumerate(
+            sorted((-plain.score(grams[a], grams[b]), b) for b in texts)[:wanted], 1
+        )
+        if -score >= threshold
+    ]
+    queries = indexed[0].selectExpr("*", f"{wanted} AS wanted")
+    found = best_matches(queries, indexed[1], float(threshold), ["b"], wanted)
+    named = found.join(queries.selectExpr("text_id AS query_id", "a"), "query_id")
+    assert rows(named, "a", "rank", "b", "score") == expected
 
 
 def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, warehouse_of):
@@ -67,9 +75,9 @@ def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, w
         "web_requests",
         [request(n, route="search", q=q, row_limit=limit) for n, (q, limit) in enumerate(searches)],
     )
-    hits = answer_searches(
+    hits = prepare_searches(
         warehouse, Models(warehouse, Settings("badword")), log, normalize_query=True
-    )
+    ).hits()
     assert rows(hits, "rank", "artist_id") == [(1, 4), (2, 3), (3, 2), (4, 1)]
     assert rows(warehouse.read("invalid_requests"), "request_id", "reason") == [
         (1, "query_too_short"),
@@ -78,17 +86,32 @@ def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, w
     ]
 
 
-@pytest.mark.parametrize("query", [requests.search_artists, requests.suggest_artists])
-def test_trying_strong_matches_first_changes_no_result(spark, tmp_path, monkeypatch, texts, query):
-    monkeypatch.setattr(search, "NAMES_PER_MATCH", {Fraction(2, 5): 0, Fraction(1, 5): 0})
-    typed = [*texts[::4], *(f"{text} zyxwv" for text in texts[::4])]
+def test_hits_and_suggestions_equal_ranking_every_name(spark, tmp_path, texts):
+    typed = {text.strip() for text in (*texts[::4], *(f"{t} zyxwv qrstu" for t in texts[::4]))}
+    limits = {q: 1 + n % 25 for n, q in enumerate(sorted(typed)) if len(q) > 1}
     folder = write_tables(
         tmp_path,
         artists=[artist(n, text) for n, text in enumerate(texts, 1)],
         artist_snapshots=[row for n in range(1, len(texts) + 1) for row in weekly(n, n % 7)],
-        web_requests=[request(n, route="search", q=q, row_limit="25") for n, q in enumerate(typed)],
+        web_requests=[
+            request(n, route="search", q=q, row_limit=str(limits[q])) for n, q in enumerate(limits)
+        ],
     )
-    assert_same_rows(query(spark, folder), stated(query.__name__, folder))
+    hits, suggestions = [], []
+    for query, limit in limits.items():
+        names = enumerate((text.strip().replace("é", "e") for text in texts), 1)
+        grams = plain.trigrams(query)
+        scored = [(plain.score(grams, plain.trigrams(name)), name, n) for n, name in names]
+        scored.sort(key=lambda s: (s[1] != query, not s[1].startswith(query), -s[0], -(s[2] % 7)))
+        found = [n for score, name, n in scored if 10 * score >= 3 or name.startswith(query)]
+        hits += [(query, *place) for place in enumerate(found[:limit], 1)]
+        if not found:
+            looser = list(enumerate((n for score, _, n in scored[:5] if 20 * score >= 3), 1))
+            suggestions += [(query, *place) for place in looser or [(0, None)]]
+    assert len(suggestions) > 50
+    columns = ("query", "rank", "artist_id")
+    assert rows(requests.search_artists(spark, folder), *columns) == hits
+    assert rows(requests.suggest_artists(spark, folder), *columns) == suggestions
 
 
 def test_near_duplicates_are_true_and_nearly_complete(spark, sample_tables):

@@ -1,11 +1,13 @@
 """Streams end in the batch result, whatever the order, repeats and crashes on the way."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from groundswell.queries.context import QUOTA
+from groundswell.queries.context import EXAMPLE
 from groundswell.sources.warehouse import Warehouse
 from groundswell.streaming import growth, loads, quota, tallies
 from groundswell.streaming.runner import Landing
@@ -78,8 +80,9 @@ def test_the_table_is_right_after_each_batch_in_any_order(
 
 def test_late_requests_are_counted_and_each_denial_is_written_once(folder, warehouse_of, deliver):
     warehouse = warehouse_of()
+    job = partial(quota.stream_request_quota, quota=EXAMPLE.quota)
     for part in overlapping_parts("web_requests"):
-        deliver(partial(quota.stream_request_quota, quota=QUOTA), warehouse, "web_requests", part)
+        deliver(job, warehouse, "web_requests", part)
 
     assert_same_rows(warehouse.read("throttled_clients"), stated("stream_request_quota", folder))
     audit = rows(stated("request_quota_audit", folder), "request_id", "allowed")
@@ -101,6 +104,20 @@ def test_a_backfill_leaves_earlier_dates_untouched(warehouse_of, deliver):
     assert rows(last, *columns) == [(1, 4, 30, 150.0), (2, 4, 3, 200.0)]
 
 
+def test_a_backfill_reads_no_date_before_the_previous_point(warehouse_of, deliver):
+    warehouse = warehouse_of()
+    add = partial(deliver, growth.stream_timeseries, warehouse, "artist_snapshots")
+    add(weekly(1, 100, 101, 102, 110, None, None, 150))
+    # The early files are corrupted for the test, so that any read of them would fail.
+    for file in warehouse.read("live_timeseries", [week(0), week(1), week(2)]).inputFiles():
+        Path(urlparse(file).path).write_bytes(b"unreadable")
+    add(weekly(1, 120, first_week=5))
+
+    later = warehouse.read("live_timeseries", [week(5), week(6)])
+    columns = ("week_number", "listener_delta", "listeners_indexed")
+    assert rows(later, *columns) == [(5, 10, 120.0), (6, 30, 150.0)]
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_crash_around_the_commit_loses_and_doubles_nothing(
     tmp_path, warehouse_of, deliver, monkeypatch, after_commit

@@ -5,10 +5,13 @@ counted as independent witnesses. Expectation maximisation learns the tree and i
 from the counts of the distinct vote patterns.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+# Weaker or negative ties are left out. The clean class could use them to explain away agreement.
+_MIN_CORRELATION = 0.3
+
 _SMOOTHING = 0.05
 _TOLERANCE = 1e-7
 
@@ -62,38 +65,51 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, texts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to rows of 0/1 `votes` that each stand for so many `texts`, until it stops improving.
+    """Fit to rows of 0/1 `votes` that each stand for so many `texts`.
 
-    `labels` are NaN where unknown. Known ones pin down what the classes mean, so together they
-    weigh at least as much as all the rest.
+    The probabilities are fitted until they stop improving, and then the tree is chosen anew, until
+    no new tree comes up. `labels` are NaN where unknown. Known ones pin down what the classes mean,
+    so together they weigh at least as much as all the rest.
     """
     known = ~np.isnan(labels)
     boost = max(texts[~known].sum() / max(texts[known].sum(), 1), 1)
     weights = np.where(known, boost, 1) * texts
     belief = np.where(known, labels, np.minimum(votes.sum(axis=1) / 2, 1))
-    fit = -np.inf
-    while True:
-        model = _most_likely(votes, np.stack([1 - belief, belief]) * weights)
-        clean, toxic = model.log_joint(votes)
-        each = np.where(known, (1 - belief) * clean + belief * toxic, np.logaddexp(clean, toxic))
-        before, fit = fit, weights @ each
-        if fit - before <= _TOLERANCE * weights.sum():
-            return model
-        belief = np.where(known, labels, model.posterior(votes))
-
-
-def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+
+    def estimate(parents: np.ndarray) -> LabelModel:
+        return _most_likely(votes, np.stack([1 - belief, belief]) * weights, parents)
+
+    model, tried = estimate(np.arange(votes.shape[1])), set()
+    while tuple(parents := _dependencies(model, texts.sum())) not in tried:
+        tried.add(tuple(parents))
+        fit, gain = -np.inf, np.inf
+        while gain > _TOLERANCE * weights.sum():
+            model = estimate(parents)
+            clean, toxic = model.log_joint(votes)
+            labelled = (1 - belief) * clean + belief * toxic
+            before, fit = fit, weights @ np.where(known, labelled, np.logaddexp(clean, toxic))
+            gain, belief = fit - before, np.where(known, labels, model.posterior(votes))
+    return model
+
+
+def _most_likely(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> LabelModel:
     """The best model for vote patterns that have the given weight in each class."""
     cast = np.stack([1 - votes, votes]).astype(float)
     counts = np.array([[[(a.T * w) @ b for b in cast] for a in cast] for w in weights]) + _SMOOTHING
     joint = counts / counts.sum(axis=(1, 2), keepdims=True)
-    apart = joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True)
-    information = (counts * np.log(joint / apart)).sum(axis=(0, 1, 2))
-    # A dependency has to pay for its two parameters, by the Bayesian information criterion.
-    parents = _spanning_forest(information - np.log(weights.sum() + 2))
     return LabelModel((weights[1].sum() + 1) / (weights.sum() + 2), joint, parents)
 
 
+def _dependencies(model: LabelModel, texts: int) -> np.ndarray:
+    """The tree that keeps most of what the voters tell about each other once the class is known."""
+    apart = model.joint.sum(axis=2, keepdims=True) * model.joint.sum(axis=1, keepdims=True)
+    clean, toxic = (model.joint * np.log(model.joint / apart)).sum(axis=(1, 2))
+    information = texts * ((1 - model.toxic_share) * clean + model.toxic_share * toxic)
+    # A dependency has to pay for its two parameters, by the Bayesian information criterion.
+    gain = information - np.log(texts + 2)
+    return _spanning_forest(gain * (model.correlations >= _MIN_CORRELATION))
+
+
 def _spanning_forest(gain: np.ndarray) -> np.ndarray:
     """Each node's parent in the forest of positive edges with the greatest total gain."""
     parents, offer = np.arange(len(gain)), np.zeros(len(gain))

@@ -29,6 +29,10 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # The rarest of this many consecutive n-grams is always a seed, however common it is.
 SEED_WINDOW = 4
 
+# Word frequencies are smoothed over a vocabulary of this size, so that in a small corpus no word
+# looks common after a few uses.
+_ASSUMED_VOCABULARY = 1_000_000
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,7 +44,7 @@ class LeakRule:
     `long_match_words` equal words do, which catches excerpts of long items. An n-gram of
     `seed_words` is rare if, by the corpus frequencies of its words, it would arise by accident at
     no more than `max_seed_chance` of all positions. Its own count is not used, as an item that
-    has leaked a million times must stay findable.
+    has leaked a million times must stay findable. A copy that keeps no seed intact is not found.
     """
 
     seed_words: int = 3
@@ -191,7 +195,7 @@ def _rare_seeds(texts: DataFrame, tests: DataFrame, test_words: int, rule: LeakR
         frame = f"ROWS BETWEEN {first} PRECEDING AND {last} FOLLOWING"
         return f"OVER (PARTITION BY item ORDER BY place {frame})"
 
-    frequency = f"(coalesce(uses, 0) + 1) / {(counts.figures['total'] or 0) + 1}"
+    frequency = f"(coalesce(uses, 0) + 1) / {(counts.figures['total'] or 0) + _ASSUMED_VOCABULARY}"
     ranked = (
         lookup_join(placed, counts.frame, ["word"], ["item", "place"], "left")
         .selectExpr("*", f"exp(sum(ln({frequency})) {rows(0, rule.seed_words - 1)}) AS chance")

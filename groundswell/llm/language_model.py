@@ -23,6 +23,7 @@ from groundswell.frames import aggregate
 from groundswell.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
 from groundswell.llm.rows import TEXT, declared
 from groundswell.llm.words import Words, as_lists, in_chunks, offsets_of, split_words
+from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import materialize, store
 
 # The end of a text. No word can be spelt like it.
@@ -107,10 +108,13 @@ class LanguageModel:
             .withColumn("row", F.monotonically_increasing_id())
             .withColumn("n_rare", F.size("rare_words"))
         )
-        # A word that is rare in training may be hot here; adaptive execution splits this join.
-        rare = scored.selectExpr("row", "explode(rare_words) AS word").join(self.counts, "word")
+        # A word that is rare in training may still be hot among these texts.
+        rare = scored.selectExpr("row", "explode(rare_words) AS word")
         seen = aggregate(
-            rare, ["row"], n_seen="count(*)", seen_score=f"sum(log10(uses + {PSEUDO_COUNT}D))"
+            lookup_join(rare, self.counts, ["word"], spread_by=["row"]),
+            ["row"],
+            n_seen="count(*)",
+            seen_score=f"sum(log10(uses + {PSEUDO_COUNT}D))",
         )
         unseen = "(n_rare - coalesce(n_seen, 0))"
         counted = f"common_score + coalesce(seen_score, 0) + {unseen} * log10({PSEUDO_COUNT}D)"

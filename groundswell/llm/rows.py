@@ -1,5 +1,6 @@
 """Identifying and sampling documents without trusting their ids or their other columns."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,11 @@ def declared(frame: DataFrame, column: str) -> str:
     return f"{column} {frame.select(column).schema[0].dataType.simpleString()}"
 
 
+def constant_array(values: list, element_type: str) -> Column:
+    """A small lookup table as one constant of the plan, rather than an expression per entry."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def labels_by_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The mean `label` of each distinct `text_key`, from `labels` of `doc_id` and `label`.
 

@@ -5,7 +5,6 @@ more finely wherever a splitter is still too far from its target. The documents
 exchanged once, at the end. Everything runs as Spark SQL.
 """
 
-import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
-from groundswell.llm.rows import TEXT, spare_name
+from groundswell.llm.rows import TEXT, constant_array, spare_name
 from groundswell.operators.skew import PIECES_PER_TASK
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import store
@@ -88,8 +87,8 @@ def assign_shards(
     return placed.withColumns(
         {
             "size": F.expr(SIZE),
-            "shard": F.get(_constant(shard_of, "int"), cell),
-            "slot": F.get(_constant(first_slot, "bigint"), cell) + place_in_cell,
+            "shard": F.get(constant_array(shard_of, "int"), cell),
+            "slot": F.get(constant_array(first_slot, "bigint"), cell) + place_in_cell,
         }
     ).drop(key, cell)
 
@@ -161,14 +160,10 @@ def _choose_splitters(cells: Sequence[_Cell], shards: int, tolerance: float) ->
 
 def _cell_number(key: Column, probes: Sequence[_Key]) -> Column:
     """The index of the last probe that is not above `key`, by binary search."""
-    table = _constant([probe._asdict() for probe in probes], "struct<major:bigint,minor:bigint>")
+    table = constant_array(list(map(_Key._asdict, probes)), "struct<major:bigint,minor:bigint>")
     strides = [1 << power for power in reversed(range(len(probes).bit_length()))]
     return F.aggregate(
-        _constant(strides, "int"),
+        constant_array(strides, "int"),
         F.lit(0),
         lambda at, stride: F.when(F.get(table, at + stride) <= key, at + stride).otherwise(at),
     )
-
-
-def _constant(values: list, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

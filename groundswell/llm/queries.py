@@ -32,6 +32,24 @@ TOXICITY_HOLDOUT = f"{_FOLD} % 5 <=> 0"
 QUALITY_HOLDOUT = f"{_FOLD} % 3 <=> 1"
 LANGUAGE_HOLDOUT = f"{_FOLD} % 5 <=> 1"
 
+# Two of the results in plain SQL, for cross-checking them in DuckDB.
+EXACT_COPY_GROUPS_SQL = r"""
+    SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = keep_id AS kept, text_sha256
+    FROM (SELECT doc_id,
+                 sha256(regexp_replace(coalesce(text, ''), '[ \t-\r]+', ' ', 'g')) AS text_sha256
+          FROM documents)
+    WINDOW copies AS (PARTITION BY text_sha256)"""
+
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, payload_bytes, payload_digest,
+           if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+           if(record_type = 'revisit', last_id, NULL) AS refers_to
+    FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+                 sha1(coalesce(html, '')) AS payload_digest,
+                 max(page_id) OVER (PARTITION BY html) AS last_id
+          FROM pages)"""
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One of the corpus tables."""

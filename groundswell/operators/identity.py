@@ -31,12 +31,14 @@ class Resolution:
         rejected: Mentions with the `reason` why they were turned down.
         changed_artists: Whole rows of the artists that were created or given an mbid.
         new_claims: The mbid and name_key of each external id seen for the first time.
+        mentions: All mentions as they were stored, which is far cheaper to read than the others.
     """
 
     accepted: DataFrame
     rejected: DataFrame
     changed_artists: DataFrame
     new_claims: DataFrame
+    mentions: DataFrame
 
 
 def canonical_artists(artists: DataFrame) -> DataFrame:
@@ -90,6 +92,7 @@ def resolve_mentions(
         new_claims=sightings.where(f"claim = {_MENTIONED} AND owner = name_key").select(
             "mbid", "name_key"
         ),
+        mentions=mentions,
     )
 
 
@@ -117,9 +120,8 @@ def _artists_for_names(sightings: DataFrame, artists: DataFrame, last_id: int) -
         first="min(struct(seq, position, name))",
         free_mbid=f"min(if(claim > {_STORED}, struct(seq, position, mbid), NULL)).mbid",
     )
-    mentioned = artists.withColumn("name_key", name_key("name"))
-    mentioned = lookup_join(mentioned, names.select("name_key"), ["name_key"], ["id"], "left_semi")
-    stored = canonical_artists(mentioned).withColumnRenamed("id", "stored_artist_id")
+    # Namesakes collapse before the shuffle, so even a very common name needs no salt here.
+    stored = canonical_artists(artists).withColumnRenamed("id", "stored_artist_id")
     # Unknown names sort first, so the fresh ids that are actually used leave no gaps.
     order = [F.asc_nulls_first("stored_artist_id"), "first.seq", "first.position"]
     return with_fresh_ids(names.join(stored, "name_key", "left"), last_id, order).selectExpr(

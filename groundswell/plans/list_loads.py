@@ -185,7 +185,8 @@ def _load_ranked_lists(
         f"list_rank AS rank_in_{kind}",
         "run_date AS fetched_at",
     )
-    members = lookup_join(accepted, list_ids, [kind], spread_by=MENTION_ORDER)
+    subjects_like = resolution.mentions.selectExpr(f"subject AS {kind}")
+    members = lookup_join(accepted, list_ids, [kind], MENTION_ORDER, keys_like=subjects_like)
     added = _new_rows(warehouse, tables.members, members)
     if not dry_run:
         writes = [Append(tables.lists, new_lists), Append(tables.members, added)]

@@ -169,9 +169,10 @@ def prune_orphan_artists(warehouse: Warehouse) -> DataFrame:
     backup = warehouse.append_absent("pruned_artists", orphans, ["id", "name"])
     warehouse.commit(replace(backup, file_format="json"))
 
-    edges = warehouse.read("artist_similarities")
+    stored_edges = edges = warehouse.read("artist_similarities")
     for end in ("similar_artist_id", "artist_id"):
-        edges = lookup_join(edges, orphans.selectExpr(f"id AS {end}"), [end], ["id"], "left_anti")
+        ends = orphans.selectExpr(f"id AS {end}")
+        edges = lookup_join(edges, ends, [end], ["id"], "left_anti", keys_like=stored_edges)
     warehouse.commit(
         Replace("artists", warehouse.read("artists").join(orphans, "id", "left_anti")),
         Replace("artist_similarities", edges),

@@ -142,10 +142,6 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values, strict=True), key=lambda row: [_sort_key(value) for value in row])
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def _sort_key(value):
     if isinstance(value, float):
         return (math.isnan(value), 0 if math.isnan(value) else round(value, 7))

@@ -47,7 +47,7 @@ def edges():
 
 
 @pytest.fixture(scope="module")
-def folder(tmp_path_factory, edges):
+def folder(tmp_path_factory, edges, watched_plans):
     return write_tables(
         tmp_path_factory.mktemp("graph"),
         artists=map(artist, IDS),

@@ -7,11 +7,14 @@ side is its completion, with a mask of the characters that the loss should cover
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
 from groundswell.llm.rows import TEXT
+from groundswell.operators.ranking import number_rows
+from groundswell.operators.skew import SkewedRows, lookup_join
+from groundswell.sources.scratch import materialize, store
 
 _LAST_TURN = 2**63 - 1
 
@@ -62,69 +65,44 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of `conv_id`, `turn`, `role` and `text` by conversation and turn number.
+    """Pair the conversations in two tables of `conv_id`, `turn`, `role` and `text`.
 
     Gives `conv_id`, `part`, `prompt`, `prompt_turns`, `chosen`, `chosen_mask`, `rejected`,
-    `rejected_mask`, and `trainable`, which is true if both completions have a trained turn. A row
-    holds `turns_per_row` turn numbers, so no conversation is ever gathered whole; a longer one
-    goes on in further parts, whose texts join up in order and whose masks are each their own.
-
-    The prompt ends before the first number at which the sides differ. Equal conversations are all
-    prompt, and one that a side lacks is all completion. A null text is empty, a null role is
-    `unknown`, null turn numbers come last, and null ids form one conversation. Repeated rows count
-    once. Different messages with one number are kept together, ordered by role and text. Other
-    columns are ignored, and no rows give no rows.
+    `rejected_mask`, and `trainable`, which is true if both masks have a span. A row holds at most
+    `turns_per_row` turns of each side. A longer conversation is never gathered whole: it goes on
+    in further parts, whose texts join up in order and whose masks are each their own.
+
+    Turn numbers only give the order, with nulls last and ties broken by role and text. Equal
+    conversations are all prompt, and one that a side lacks is all completion. A null text is
+    empty, a null role is `unknown`, and null ids form one conversation. Repeated rows count once,
+    other columns are ignored, and no rows give no rows.
     """
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be positive")
     turns = _side(chosen, True).unionByName(_side(rejected, False))
-    turns = turns.withColumn("part", F.expr(f"turn div {turns_per_row}"))
-    trained = F.col("role").isin(*template.trained_roles)
-
-    # The fork is found from digests, so the texts are shuffled only once.
-    messages = aggregate(
-        turns.withColumn("digest", F.unhex(F.sha2("text", 256))),
-        ["pair", "part", "turn", "role", "digest"],
-        in_chosen="bool_or(is_chosen)",
-        in_rejected="bool_or(NOT is_chosen)",
+    in_order = "sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE {}))"
+    gathered = aggregate(
+        _in_parts(turns, turns_per_row),
+        ["pair", "part", "past_fork"],
+        better=in_order.format("is_chosen"),
+        worse=in_order.format("NOT is_chosen"),
     )
-    of_pair = Window.partitionBy("pair")
-    last_trained = [F.max(side).over(of_pair) for side in ("chosen_end", "rejected_end")]
-    fork = F.min("fork").over(of_pair)
-    forks = aggregate(
-        messages,
-        ["pair", "part"],
-        fork="min(turn) FILTER (WHERE in_chosen <> in_rejected)",
-        chosen_end=F.max(F.when(trained & F.col("in_chosen"), F.col("turn"))),
-        rejected_end=F.max(F.when(trained & F.col("in_rejected"), F.col("turn"))),
-    ).select(
-        "pair",
-        "part",
-        fork.alias("fork"),
-        ((last_trained[0] >= fork) & (last_trained[1] >= fork)).eqNullSafe(True).alias("trainable"),
-    )
-
-    in_order = "sort_array(collect_set(struct(turn, role, text, is_chosen)))"
-    gathered = aggregate(turns, ["pair", "part"], turns=in_order)
-    split = gathered.join(forks, ["pair", "part"]).selectExpr(
-        "pair.conv_id",
-        "part",
-        "filter(turns, t -> t.is_chosen AND (fork IS NULL OR t.turn < fork)) AS shared",
-        "filter(turns, t -> t.is_chosen AND t.turn >= fork) AS better",
-        "filter(turns, t -> NOT t.is_chosen AND t.turn >= fork) AS worse",
-        "trainable",
+    alike = "zip_with(better, worse, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
+    shared = f"if(past_fork, 0, int(array_position(array_append({alike}, false), false)) - 1)"
+    split = gathered.withColumn("prompt_turns", F.expr(shared))
+    better, worse = (
+        F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("better", "worse")
     )
     return split.select(
-        "conv_id",
+        "pair.conv_id",
         "part",
-        template.render(F.col("shared")).alias("prompt"),
-        F.size("shared").alias("prompt_turns"),
-        template.render(F.col("better")).alias("chosen"),
-        template.mask(F.col("better")).alias("chosen_mask"),
-        template.render(F.col("worse")).alias("rejected"),
-        template.mask(F.col("worse")).alias("rejected_mask"),
-        "trainable",
-    )
+        template.render(F.expr("slice(better, 1, prompt_turns)")).alias("prompt"),
+        "prompt_turns",
+        template.render(better).alias("chosen"),
+        template.mask(better).alias("chosen_mask"),
+        template.render(worse).alias("rejected"),
+        template.mask(worse).alias("rejected_mask"),
+    ).withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
 
 
 def _side(turns: DataFrame, is_chosen: bool) -> DataFrame:
@@ -136,3 +114,33 @@ def _side(turns: DataFrame, is_chosen: bool) -> DataFrame:
         f"{TEXT} AS text",
         f"{is_chosen} AS is_chosen",
     )
+
+
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's `part`, and whether the sides have parted before that: `past_fork`."""
+    whole = {"part": F.lit(0).cast("bigint"), "past_fork": F.lit(False)}
+    longer_side = "greatest(count_if(is_chosen), count_if(NOT is_chosen))"
+    lengths = aggregate(turns, ["pair"], length=longer_side)
+    too_long = store(lengths.where(f"length > {size}").select("pair"), pairs="count(*)")
+    if not too_long.figures["pairs"]:
+        return turns.withColumns(whole)
+    by_pair = SkewedRows(turns, ["pair"], spread_by=["turn", "text"])
+    short = by_pair.join(too_long.frame, "left_anti").withColumns(whole)
+    return short.unionByName(_cut(by_pair.join(too_long.frame, "left_semi").distinct(), size))
+
+
+def _cut(turns: DataFrame, size: int) -> DataFrame:
+    """Number the turns with a range sort, which spreads even one conversation over all tasks."""
+    side = ["pair", "is_chosen"]
+    numbered = number_rows(turns, [*side, "turn", "role", "text"], "number").frame
+    starts = aggregate(numbered, side, start="min(number)")
+    placed = lookup_join(numbered, starts, side, spread_by=["number"])
+    placed = materialize(placed.withColumn("place", F.expr("number - start")))
+    alike = "count(*) = 2 AND min(struct(role, text)) = max(struct(role, text))"
+    differing = aggregate(placed, ["pair", "place"], alike=alike).where("NOT alike")
+    forks = aggregate(differing, ["pair"], fork="min(place)")
+    return lookup_join(placed, forks, ["pair"], ["number"], "left").selectExpr(
+        *turns.columns,
+        f"place div {size} AS part",
+        f"coalesce(fork div {size} < place div {size}, false) AS past_fork",
+    )

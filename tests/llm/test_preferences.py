@@ -47,7 +47,8 @@ def test_prompts_completions_and_masks_equal_a_walk(shuffling_spark, turns_per_r
         start, ending = messages(), messages()
         sides = [start + messages() + ending for _ in tables]
         for table, side in zip(tables, sides):
-            table += [(conv_id, turn, *message) for turn, message in enumerate(side)]
+            numbers = sorted(random.sample(range(-99, 10**6), len(side)))
+            table += [(conv_id, turn, *message) for turn, message in zip(numbers, side)]
         shared = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(*sides))))
         masks = [[f"{t}]" for role, t in side[shared:] if role == "assistant"] for side in sides]
         texts = [rendered(sides[0][:shared]), *(rendered(side[shared:]) for side in sides)]
@@ -61,18 +62,18 @@ def test_prompts_completions_and_masks_equal_a_walk(shuffling_spark, turns_per_r
         parts += [masked(row, "chosen"), masked(row, "rejected")]
         found[row.conv_id] = [so_far + part for so_far, part in zip(found[row.conv_id], parts)]
         assert row.prompt_turns <= turns_per_row
-        assert row.trainable == all(expected[row.conv_id][-2:])
+        assert row.trainable == all(parts[-2:])
     assert found == expected
 
 
-def test_odd_turns_have_their_stated_results(spark):
+@pytest.mark.parametrize("turns_per_row", [1024, 3])
+def test_odd_turns_have_their_stated_results(spark, turns_per_row):
     both = [(None, 0, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, "user", "z")]
-    chosen = [*both, *both, (None, 1, "assistant", LONG_TEXT), (2, -5, "assistant", "alone")]
-    found = format_preferences(turns(spark, chosen), turns(spark, both), SHORT)
-    assert found.orderBy("conv_id", "part").select("prompt", "chosen", "rejected").collect() == [
+    chosen = [*both * 3, (None, 1, "assistant", LONG_TEXT), (2, -5, "assistant", "alone")]
+    found = format_preferences(turns(spark, chosen), turns(spark, both), SHORT, turns_per_row)
+    assert found.orderBy("conv_id").select("prompt", "chosen", "rejected").collect() == [
         ("[unknown:] ", f"[assistant:{LONG_TEXT}] ", ""),
-        ("[user:a] [user:b] ", "", ""),
-        ("[user:z] ", "", ""),
+        ("[user:a] [user:b] [user:z] ", "", ""),
         ("", "[assistant:alone] ", ""),
     ]
     assert found.where("trainable").isEmpty()

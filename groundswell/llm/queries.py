@@ -141,7 +141,6 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     }
     records = warc.read_records(warc.read_index(spark, seekable.path), seekable.path)
     resolved = warc.resolve_revisits(records.withColumns(measures).drop("payload"), list(measures))
-    seekable.remove()
     return resolved.selectExpr(
         "bigint(page_id) AS page_id", *measures, "record_type", "bigint(refers_to) AS refers_to"
     )

@@ -22,9 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from groundswell.llm.rows import TEXT, declared
+from groundswell.llm.rows import TEXT, constant_array, declared
 from groundswell.llm.words import (
     Words,
     as_lists,
@@ -43,6 +42,13 @@ _TOKENS_AT_ONCE = 250_000
 # No byte-level word contains a space, so a leading one marks a special token.
 _SPECIAL = " "
 
+# In the byte-level alphabet, visible Latin-1 characters stand for their own code. The other bytes
+# are written, in order, as the characters from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)), 0x100)
+}
+
 
 class MergeRules:
     """The merges of a vocabulary. Tokens are numbered here in the order in which they arise."""
@@ -115,14 +121,17 @@ class MergeRules:
 
 
 class Vocabulary:
-    """A byte-level BPE tokenizer file, which is read where the job is submitted."""
+    """A byte-level BPE tokenizer file, which is read where the job is submitted.
+
+    `spellings` has the token of each id, or its bytes in hexadecimal if it `decodes_bytes`.
+    """
 
     def __init__(self, path: str) -> None:
         source = Path(path).read_text(encoding="utf-8")
         tokenizer, spec = Tokenizer.from_str(source), json.loads(source)
         model, added = spec["model"], spec["added_tokens"]
         word_end = model.get("end_of_word_suffix") or ""
-        _require_plain_bpe(model, added, word_end)
+        _require_plain_bpe(spec, word_end)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._rules = MergeRules(model["vocab"], merges, word_end)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -130,9 +139,9 @@ class Vocabulary:
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._drops_spaces = self._split(" a \n b ") == ["a", "b"]
-        ids = range(max(tokenizer.get_vocab().values()) + 1)
-        self.tokens = pa.array(map(tokenizer.id_to_token, ids), pa.string())
-        self.decoder = tokenizer.decoder
+        self.decodes_bytes = spec["decoder"] is not None
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        self.spellings = list(map(_hex_bytes, tokens) if self.decodes_bytes else tokens)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The token ids of each text, a few texts at a time."""
@@ -185,25 +194,16 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `decoded` text of `token_ids`, special tokens included, replacing any such column.
 
-    A vocabulary that names no decoder gives its tokens joined by spaces. Null and unknown ids are
+    A vocabulary that names no decoder gives its tokens joined by spaces. A byte-level decoder
+    gives the text itself, with U+FFFD for bytes that form no character. Null and unknown ids are
     skipped, and a null list gives an empty text.
     """
-    tokens, decoder = vocabulary.tokens, vocabulary.decoder
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in spans_within(lengths, _TOKENS_AT_ONCE):
-                ids = lists[rows].flatten().fill_null(-1).to_numpy()
-                known = (ids >= 0) & (ids < len(tokens))
-                bounds = offsets_of(known)[offsets_of(lengths[rows])]
-                pieces = pa.ListArray.from_arrays(bounds, tokens.take(ids[known]))
-                if decoder:
-                    yield pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
-                else:
-                    yield pc.binary_join(pieces, " ")
-
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
+    spellings = constant_array(vocabulary.spellings, "string")
+    pieces = F.transform(F.coalesce("token_ids", F.array()), lambda n: F.get(spellings, n))
+    if not vocabulary.decodes_bytes:
+        return encoded.withColumn("decoded", F.array_join(pieces, " "))
+    restored = F.unhex(F.array_join(pieces, "")).cast("string")
+    return encoded.withColumn("decoded", F.make_valid_utf8(restored))
 
 
 def _encode_batches(
@@ -221,7 +221,16 @@ def _strings(array: pa.Array) -> Iterator[str]:
         yield from array[start : start + _WORDS_PER_TRIE].to_numpy(zero_copy_only=False)
 
 
-def _require_plain_bpe(model: dict, added: list[dict], word_end: str) -> None:
+def _hex_bytes(token: str | None) -> str | None:
+    if token and _BYTE_OF.keys() >= set(token):
+        return bytes(map(_BYTE_OF.get, token)).hex()
+    return token and token.encode().hex()
+
+
+def _require_plain_bpe(spec: dict, word_end: str) -> None:
+    model, added = spec["model"], spec["added_tokens"]
+    if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
+        raise ValueError(f"a {spec['decoder']['type']} decoder is not supported")
     if model["type"] != "BPE":
         raise ValueError(f"a {model['type']} vocabulary has no merges")
     options = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]
@@ -230,6 +239,6 @@ def _require_plain_bpe(model: dict, added: list[dict], word_end: str) -> None:
         options.append(re.search(r"\s", token["content"]))
     if any(options):
         raise ValueError("only plain merges and literal special tokens are supported")
-    symbols = {letter + end for letter in ByteLevel.alphabet() for end in ("", word_end)}
+    symbols = {letter + end for letter in _BYTE_OF for end in ("", word_end)}
     if not symbols <= model["vocab"].keys():
         raise ValueError("the vocabulary must have a token for every byte")

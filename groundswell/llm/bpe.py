@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from groundswell.llm.rows import TEXT, constant_array, declared
+from groundswell.llm.rows import VALID_TEXT, constant_array, declared
 from groundswell.llm.words import (
     Words,
     as_lists,
@@ -186,7 +186,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     and empty texts give no tokens. Null ids and repeated rows pass through, no rows give no rows,
     and other columns are ignored.
     """
-    texts = docs.selectExpr("doc_id", f"{TEXT} AS text")
+    texts = docs.selectExpr("doc_id", f"{VALID_TEXT} AS text")
     schema = f"{declared(docs, 'doc_id')}, token_ids array<int>"
     return texts.mapInArrow(partial(_encode_batches, vocabulary=vocabulary), schema)
 

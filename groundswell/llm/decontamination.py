@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
 from groundswell.llm.bloom import BloomFilter, bloom_filter
-from groundswell.llm.rows import ROW_KEY, TEXT, declared, spare_name
+from groundswell.llm.rows import ROW_KEY, VALID_TEXT, declared, spare_name
 from groundswell.llm.words import as_lists, in_chunks, offsets_of, plain_words
 from groundswell.operators.skew import lookup_join
 from groundswell.session import shuffle_partitions
@@ -68,9 +68,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     nothing. Null ids are reported as they are, repeated rows count once, other columns are
     ignored, and an empty table on either side gives no rows.
     """
-    texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
+    texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{VALID_TEXT} AS text")
     split_items = store(
-        items.selectExpr("item_id", f"{TEXT} AS text")
+        items.selectExpr("item_id", f"{VALID_TEXT} AS text")
         .distinct()
         .mapInArrow(
             partial(_split_items, width=rule.seed_words),

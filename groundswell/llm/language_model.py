@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
 from groundswell.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
-from groundswell.llm.rows import TEXT, declared
+from groundswell.llm.rows import VALID_TEXT, declared
 from groundswell.llm.words import Words, as_lists, in_chunks, offsets_of, split_words
 from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import materialize, store
@@ -102,7 +102,7 @@ class LanguageModel:
         read = partial(_score, common=self.common, masses=self.symbol_masses, chain=self.chain)
         schema = f"""{declared(docs, "doc_id")}, n_tokens bigint, symbol_score double,
             common_score double, rare_words array<string>"""
-        texts = docs.selectExpr("doc_id", f"{TEXT} AS text")
+        texts = docs.selectExpr("doc_id", f"{VALID_TEXT} AS text")
         scored = materialize(
             texts.mapInArrow(read, schema)
             .withColumn("row", F.monotonically_increasing_id())
@@ -134,7 +134,7 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     A null text is an empty one, and repeated rows each count. Without any rows the model is still
     usable, and knows no word.
     """
-    texts = docs.selectExpr(f"{TEXT} AS text")
+    texts = docs.selectExpr(f"{VALID_TEXT} AS text")
     tallies = texts.mapInArrow(_tally_tokens, "word string, uses bigint")
     counts = store(
         aggregate(tallies, ["word"], uses="sum(uses)"),

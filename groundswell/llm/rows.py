@@ -11,6 +11,9 @@ from groundswell.frames import aggregate
 TEXT = "coalesce(text, '')"
 TEXT_KEY = f"xxhash64({TEXT})"
 
+# Arrow refuses bytes that form no character, so Python tasks get U+FFFD in their place.
+VALID_TEXT = f"make_valid_utf8({TEXT})"
+
 # Never null, and tells documents apart even where ids are missing or used twice.
 ROW_KEY = f"concat_ws(':', doc_id, {TEXT_KEY})"
 
@@ -52,7 +55,7 @@ def sample_texts(
     It is drawn from the keys alone, and `limit` bounds the broadcast that fetches the texts.
     """
     chosen = labelled.select("text_key", "label").orderBy("text_key").limit(limit)
-    content = F.struct(F.expr(TEXT).alias("text"), *extras).alias("content")
+    content = F.struct(F.expr(VALID_TEXT).alias("text"), *extras).alias("content")
     found = docs.select(F.expr(TEXT_KEY).alias("text_key"), content).join(
         F.broadcast(chosen), "text_key"
     )

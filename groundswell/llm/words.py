@@ -99,7 +99,7 @@ def in_chunks(
 def text_function(compute: Callable[..., np.ndarray], sql_type: str) -> Callable[..., Column]:
     """A column function that gives `compute` chunks of texts, and of any further arguments.
 
-    Null texts arrive as empty ones.
+    Null texts arrive as empty ones, and bytes that form no character as U+FFFD.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -109,4 +109,5 @@ def text_function(compute: Callable[..., np.ndarray], sql_type: str) -> Callable
         parts = [compute(texts[span], *(other[span] for other in others)) for span in spans]
         return pa.array(np.concatenate(parts))
 
-    return F.arrow_udf(apply, sql_type)
+    function = F.arrow_udf(apply, sql_type)
+    return lambda text, *others: function(F.make_valid_utf8(text), *others)

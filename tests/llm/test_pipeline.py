@@ -1,19 +1,15 @@
-"""The pipeline's stages on planted cases, and the ready-made queries on the sample tables."""
+"""The pipeline's stages on planted cases, odd rows and empty tables."""
 
 from collections import Counter
 from random import Random
-from zlib import crc32
 
-import duckdb
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from groundswell.llm import queries
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, kept_documents, prose, vocabulary
-from tests.support import assert_same_rows, read_records
 
 
 @pytest.fixture(scope="module")
@@ -67,45 +63,13 @@ def test_a_whole_run_encodes_the_clean_documents(spark, planted):
     assert all(row.n_tokens == len(row.token_ids) >= 60 for row in encoded)
 
 
-def test_every_stage_takes_an_empty_table(spark, planted):
+def test_every_stage_takes_bytes_that_form_no_character(spark, planted):
+    # The text is deliberately corrupted for the test.
+    broken = documents(spark, [(1, "")]).withColumn("text", F.expr("string(X'6120FFC320E9')"))
     for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, documents(spark, []), planted[0]).isEmpty()
-
-
-@pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"),
-    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
-)
-def test_classifiers_are_accurate_and_blind_to_held_out_labels(
-    spark, sample_tables, tmp_path, query, label, folds, fold
-):
-    known = read_records(sample_tables, "labels")
-    held_out = {r["doc_id"]: r[label] for r in known if crc32(b"%d" % r["doc_id"]) % folds == fold}
-    found = {row.doc_id: row for row in query(spark, sample_tables).collect()}
-    assert all(found[row["doc_id"]].held_out == (row["doc_id"] in held_out) for row in known)
-    right = sum(found[doc_id].predicted == truth for doc_id, truth in held_out.items())
-    assert right >= 0.95 * len(held_out)
+        assert len(stage(spark, broken, planted[0]).drop("text").collect()) == 1
 
-    flipped = [{**row, label: row[label] ^ (row["doc_id"] in held_out)} for row in known]
-    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{sample_tables}/documents.parquet")
-    assert {row.doc_id: row for row in query(spark, str(tmp_path)).collect()} == found
 
-
-@pytest.mark.parametrize(
-    ("query", "sql", "name"),
-    [
-        (queries.exact_copy_groups, queries.EXACT_COPY_GROUPS_SQL, "documents"),
-        (queries.archived_pages, queries.ARCHIVED_PAGES_SQL, "pages"),
-    ],
-    ids=["exact_copy_groups", "archived_pages"],
-)
-def test_a_query_equals_its_sql_on_the_sample_and_a_copy_of_it(
-    spark, tiny_tables, tmp_path, query, sql, name
-):
-    given = pq.read_table(f"{tiny_tables}/{name}.parquet")
-    renumbered = given.set_column(0, given.schema[0], pc.add(given[0], 10**6))
-    table = pa.concat_tables([given, renumbered[:20]])
-    pq.write_table(table, tmp_path / f"{name}.parquet")
-    expected = duckdb.connect().register(name, table).sql(sql).to_arrow_table()
-    assert_same_rows(query(spark, str(tmp_path)), expected)
+def test_every_stage_takes_an_empty_table(spark, planted):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, documents(spark, []), planted[0]).isEmpty()

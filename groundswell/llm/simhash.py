@@ -182,6 +182,7 @@ def _connect(prints: np.ndarray, bucket: np.ndarray, pivots: np.ndarray, reach:
     """For each fingerprint, the index of the first one of its component within its bucket.
 
     Sorting by the first coordinate of the table lets a sweep stop where that alone is too far.
+    Pairs that are connected already need no test, which spares most of a mass of near copies.
     """
     table = np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
     line = bucket * 256 + table[:, 0]
@@ -194,6 +195,8 @@ def _connect(prints: np.ndarray, bucket: np.ndarray, pivots: np.ndarray, reach:
         if not len(sweeping):
             return root
         left, right = order[sweeping], order[sweeping + gap]
+        unlinked = root[left] != root[right]
+        left, right = left[unlinked], right[unlinked]
         survives = np.abs(table.take(left, 0) - table.take(right, 0)).max(axis=1) <= reach
         left, right = left[survives], right[survives]
         verified = np.bitwise_count(prints[left] ^ prints[right]) <= reach

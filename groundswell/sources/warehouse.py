@@ -263,13 +263,15 @@ class Warehouse:
         """Write rows to a new place, and return `layout` with just their folders."""
         folder = f"{self.root}/{table}/write=v{self.version + 1}-{uuid4().hex}"
         column, ids = layout.partition_by, Observation()
+        sort_by = layout.sort_by or SORT_COLUMNS.get(table, ())
+        rows = _dealt_into_files(rows, column, sort_by)
         if table in STORED_TABLES:
             rows = rows.observe(ids, F.expr(_GREATEST_ID))
-        rows = _arranged(rows, column, layout.sort_by or SORT_COLUMNS.get(table, ()))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [column]), *sort_by)
         rows.write.save(folder, layout.file_format, partitionBy=column, ignoreNullFields=False)
         if table in STORED_TABLES:
-            greatest_id = ids.get.get("greatest_id", 0)
-            layout = replace(layout, last_id=max(self.last_id(table), greatest_id))
+            layout = replace(layout, last_id=max(self.last_id(table), ids.get["greatest_id"]))
         if not column:
             return replace(layout, folders=[folder])
         children = (f"{folder}/{name}" for name in self.files.names(folder))
@@ -312,14 +314,15 @@ class Warehouse:
         self.publish(dict(zip(tables, states, strict=True)), marks)
 
 
-def _arranged(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that the number of files follows their size, and sort each file.
+def _dealt_into_files(rows: DataFrame, column: str | None, sort_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that the number of files follows their size, not how they were split.
 
-    Rebalancing gathers a small partition in one task, yet splits a large one over many.
+    Rebalancing on the partition `column` gathers a small partition in one task, yet splits a large
+    one over many. Without partitions, each file gets its own range of the sort order.
     """
-    if partition_by:
-        return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-    return rows.orderBy(*sort_by) if sort_by else rows
+    if column:
+        return rows.hint("rebalance", column)
+    return rows.repartitionByRange(*sort_by) if sort_by else rows
 
 
 def open_tables(spark: SparkSession, location: str) -> Warehouse | ParquetFolder:

@@ -3,6 +3,7 @@
 import shutil
 import time
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -223,10 +224,18 @@ def test_text_is_replaced_whole_but_a_folder_never_is(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_only_its_own_part_is_removed(spark):
-    assert scratch_root(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
     kept = materialize(spark.range(3))
     with scratch_scope():
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert file.is_relative_to(urlparse(scratch_root(spark)).path) and file.exists()
     assert not file.exists()
     assert kept.count() == 3
+
+
+def test_without_a_checkpoint_folder_scratch_lies_under_the_sql_warehouse():
+    session = Mock(conf={"spark.sql.warehouse.dir": "hdfs://cluster/tables/"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_root(session) == "hdfs://cluster/tables/checkpoints/groundswell"
+    session.conf["spark.checkpoint.dir"] = "hdfs://cluster/shared"
+    assert scratch_root(session) == "hdfs://cluster/shared/groundswell"
+    session.sparkContext.setCheckpointDir.assert_not_called()

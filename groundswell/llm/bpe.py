@@ -5,8 +5,8 @@ Merwe 2023), so the last token of every prefix tells the whole encoding. Each ta
 distinct words of its texts into a trie and carries those last tokens down it, depth first. No
 text is shuffled.
 
-Vocabularies are `tokenizers` JSON files. That library supplies the normalising and splitting
-rules that a file names; the merging is done here.
+Vocabularies are `tokenizers` JSON files. That library helps to normalise and split the text; the
+merging is done here.
 """
 
 import json
@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,6 +49,9 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)), 0x100)
 }
+_LETTER_OF = {byte: letter for letter, byte in _BYTE_OF.items()}
+
+_BEYOND_LATIN = re.compile(r"[^\x21-\x7e\xa1-\xff]")
 
 
 class MergeRules:
@@ -120,6 +124,48 @@ class MergeRules:
         return ids[::-1]
 
 
+class WordSplitter:
+    """Cuts text into special tokens and byte-level words by the rules of a tokenizer file.
+
+    The library's Unicode tables differ from Python's in age, so the library applies the rules. The
+    exception is visible Latin-1 text under the common rules that lower-case it and keep the
+    matches of a pattern. All tables agree on that text, and Python splits it several times faster.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, spec: dict) -> None:
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        special = sorted((token["content"] for token in spec["added_tokens"]), key=len)[::-1]
+        self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
+        normalising = (spec["normalizer"] or {}).get("normalizers", [])
+        match [*normalising, *spec["pre_tokenizer"].get("pretokenizers", [])]:
+            case [
+                {"type": "NFC"},
+                {"type": "Replace", "pattern": {"Regex": r"\s+"}},
+                {"type": "Lowercase"},
+                {"pattern": {"Regex": kept}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ] if "(" not in kept:
+                self._pattern = regex.compile(kept)
+            case _:
+                self._pattern = None
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, with each special token marked."""
+        words = []
+        for place, part in enumerate(self._special.split(text)):
+            if place % 2:
+                words.append(_SPECIAL + part)
+            elif not self._pattern or _BEYOND_LATIN.search(part):
+                part = self._normalizer.normalize_str(part) if self._normalizer else part
+                words += [word for word, _ in self._splitter.pre_tokenize_str(part)]
+            elif part.isascii():
+                words += self._pattern.findall(part.lower())
+            else:
+                found = self._pattern.findall(part.lower())
+                words += [word.encode().decode("latin-1").translate(_LETTER_OF) for word in found]
+        return words
+
+
 class Vocabulary:
     """A byte-level BPE tokenizer file, which is read where the job is submitted.
 
@@ -134,11 +180,9 @@ class Vocabulary:
         _require_plain_bpe(spec, word_end)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._rules = MergeRules(model["vocab"], merges, word_end)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._splitter = WordSplitter(tokenizer, spec)
         self._fixed = {"": []} | {_SPECIAL + token["content"]: [token["id"]] for token in added}
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._drops_spaces = self._split(" a \n b ") == ["a", "b"]
+        self._drops_spaces = self._splitter.split(" a \n b ") == ["a", "b"]
         self.decodes_bytes = spec["decoder"] is not None
         tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
         self.spellings = list(map(_hex_bytes, tokens) if self.decodes_bytes else tokens)
@@ -149,7 +193,7 @@ class Vocabulary:
             spans = split_words(texts)
         else:
             spans = encode_lists(as_lists(texts, np.ones(len(texts), int)))
-        split = map(self._split, _strings(spans.vocabulary))
+        split = map(self._splitter.split, _strings(spans.vocabulary))
         lists = [pa.array(some, pa.list_(pa.string())) for some in batched(split, _WORDS_PER_TRIE)]
         words = encode_lists(pa.concat_arrays(lists))
         span_ids = words.expand(self._encode_distinct(words.vocabulary))
@@ -158,16 +202,6 @@ class Vocabulary:
             codes = spans.codes[bounds[rows.start] : bounds[rows.stop]]
             yield Words(spans.vocabulary, codes, spans.lengths[rows]).expand(span_ids)
 
-    def _split(self, text: str) -> list[str]:
-        words = []
-        for place, part in enumerate(self._special.split(text)):
-            if place % 2:
-                words.append(_SPECIAL + part)
-            elif part:
-                part = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [word for word, _ in self._splitter.pre_tokenize_str(part)]
-        return words
-
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         """Sorting puts the words that share a prefix into the same trie."""
         order = pc.sort_indices(words).to_numpy()

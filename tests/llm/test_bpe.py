@@ -17,7 +17,8 @@ from tests.support import frame
 PIECES = [
     *"'s 'RE ' '' <|endoftext|> <|startoftext|> <|ENDOFTEXT|> <|endof </w>".split(),
     *"2026 ½ ... !! aaaa the lowest".split(),
-    *"Σ ς İ ß ǅ ﬁ e\u0301 \u0301 한 \u1112 \u1161 漢 🙂 👩\u200d👩\u200d👧 \U000e0001 \U0010ffff".split(),
+    *"Σ ς İ ß ǅ ﬁ e\u0301 \u0301 한 \u1112 \u1161 漢".split(),
+    *"🙂 👩\u200d👩\u200d👧 \U000e0001 \U0010ffff".split(),
     *" \t\n\r\x00\x1c\x85\xa0\u2003\u200b\u3000",
 ]
 
@@ -55,6 +56,7 @@ def test_every_short_word_encodes_as_by_repeated_merging(seed, word_end):
 def test_ids_and_decodings_equal_the_tokenizers_library(spark, name):
     random = Random(8)
     texts = ["".join(random.choices(PIECES, k=random.randint(1, 12))) for _ in range(2000)]
+    texts += [f"{chr(code)} A{chr(code)}s 1{chr(code)}." for code in range(0x180)]
     pairs = [*enumerate(texts), (-1, "ab" * 20_000), *ODD_DOCUMENTS]
     library = Tokenizer.from_file(tokenizer_file(name))
     expected = Counter()

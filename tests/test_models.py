@@ -106,7 +106,7 @@ def test_published_genres_are_an_empty_list_rather_than_null(built):
 
 
 def test_later_jobs_read_published_models_instead_of_the_sources(built):
-    models = Models(built, Settings())
+    models = Models(built, SETTINGS)
     for model in (models.series_growth, models.settled_growth, models.leaderboards):
         assert all(urlparse(built.root).path in file for file in model.inputFiles())
 

@@ -6,7 +6,7 @@ letters and digits, in any case. The benchmark is never collected or broadcast w
 only a Bloom filter of bounded size, which keeps nearly all text out of the shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,6 +33,9 @@ SEED_WINDOW = 4
 # looks common after a few uses.
 _ASSUMED_VOCABULARY = 1_000_000
 
+# Items of up to this many words share one passage length. Longer ones go by powers of two.
+_SHORT_ITEM = 64
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,27 +72,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     ignored, and an empty table on either side gives no rows.
     """
     texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{VALID_TEXT} AS text")
+    item_columns = "item_words array<bigint>, reach bigint, grams array<bigint>"
     split_items = store(
         items.selectExpr("item_id", f"{VALID_TEXT} AS text")
         .distinct()
         .mapInArrow(
             partial(_split_items, width=rule.seed_words),
-            f"{declared(items, 'item_id')}, item_words array<bigint>, grams array<bigint>",
+            f"{declared(items, 'item_id')}, {item_columns}",
         )
         .withColumn("item", F.monotonically_increasing_id()),
         words="coalesce(sum(size(item_words)), 0)",
-        longest="coalesce(max(size(item_words)), 0)",
+        reaches="array_join(collect_set(string(reach)), ' ')",
     )
     tests, sizes = split_items.frame, split_items.figures
     seeds = materialize(_rare_seeds(texts, tests, sizes["words"], rule))
 
-    # No alignment with a positive score spans more words than this.
-    reach = sizes["longest"] * (1 + MATCH // -GAP)
     cut = partial(
         _cut_passages,
         seeds=bloom_filter(seeds, "gram", sizes["words"]),
         width=rule.seed_words,
-        reach=reach,
+        reaches=[int(reach) for reach in sizes["reaches"].split()],
     )
     passage_columns = "row_key string, start bigint, words array<bigint>, grams array<bigint>"
     passages = materialize(
@@ -102,7 +104,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
         lookup_join(sown, seeds, ["gram"], ["passage"]).select("passage", "item").distinct()
     )
     pairs = (
-        lookup_join(candidates, tests.drop("grams"), ["item"], ["passage"])
+        lookup_join(candidates, tests.drop("reach", "grams"), ["item"], ["passage"])
         .repartition(shuffle_partitions(docs.sparkSession), "passage")
         .join(passages.drop("grams"), "passage")
     )
@@ -207,9 +209,17 @@ def _rare_seeds(texts: DataFrame, tests: DataFrame, test_words: int, rule: LeakR
     return rare.select("item", "gram").distinct()
 
 
-def _gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the `width` words from each position that has so many."""
-    grams = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+def _reach(item_words: int) -> int:
+    """No alignment with a positive score spans more words than this."""
+    return (1 + MATCH // -GAP) * max(1 << (item_words - 1).bit_length(), _SHORT_ITEM)
+
+
+def _gram_hashes(words: np.ndarray, width: int, reach: int) -> np.ndarray:
+    """A hash of the `width` words from each position that has so many.
+
+    It also covers `reach`, so that an item meets only the passages that were cut for its length.
+    """
+    grams = np.full(max(len(words) - width + 1, 0), reach, np.uint64)
     for shift in range(width):
         grams = grams * _MIXER + words[shift : shift + len(grams)].view(np.uint64)
     return grams.view(np.int64)
@@ -219,9 +229,18 @@ def _split_items(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
     for chunk in in_chunks(batches):
         words = plain_words(chunk["text"])
         lists = as_lists(words.hashes()[words.codes].view(np.int64), words.lengths)
-        grams = [_gram_hashes(item.values.to_numpy(), width) for item in lists]
+        reaches = [_reach(len(item)) for item in lists]
+        grams = [
+            _gram_hashes(item.values.to_numpy(), width, reach)
+            for item, reach in zip(lists, reaches)
+        ]
         yield pa.record_batch(
-            {"item_id": chunk["item_id"], "item_words": lists, "grams": pa.array(grams, lists.type)}
+            {
+                "item_id": chunk["item_id"],
+                "item_words": lists,
+                "reach": reaches,
+                "grams": pa.array(grams, lists.type),
+            }
         )
 
 
@@ -243,25 +262,19 @@ def _count_words(
 
 
 def _cut_passages(
-    batches: Iterator[pa.RecordBatch], seeds: BloomFilter, width: int, reach: int
+    batches: Iterator[pa.RecordBatch], seeds: BloomFilter, width: int, reaches: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    """The seeds in each stretch of `reach` words, with `reach` more words on either side."""
+    """The passages around the seeds, each only as long as the items that they seed demand."""
     for chunk in in_chunks(batches):
         words = plain_words(chunk["text"])
         hashes, bounds = words.hashes()[words.codes].view(np.int64), offsets_of(words.lengths)
-        grams = _gram_hashes(hashes, width)
-        hits = seeds.find(grams)
         rows, starts, passages, sown = [], [], [], []
-        while len(hits):
-            row = np.searchsorted(bounds, hits[0], side="right") - 1
-            first, end = bounds[row : row + 2]
-            near, hits = np.split(hits, [np.searchsorted(hits, min(hits[0] + reach + 1, end))])
-            near = near[near + width <= end]
-            if len(near):
-                start = max(near[0] - reach, first)
+        for reach in reaches:
+            grams = _gram_hashes(hashes, width, reach)
+            for row, span, near in _stretches(seeds.find(grams), bounds, width, reach):
                 rows.append(row)
-                starts.append(int(start - first))
-                passages.append(hashes[start : min(near[-1] + reach, end)])
+                starts.append(int(span.start - bounds[row]))
+                passages.append(hashes[span])
                 sown.append(np.unique(grams[near]))
         if rows:
             owners = chunk.select(["doc_id", "row_key"]).take(rows)
@@ -269,6 +282,19 @@ def _cut_passages(
             yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | found)
 
 
+def _stretches(
+    hits: np.ndarray, bounds: np.ndarray, width: int, reach: int
+) -> Iterator[tuple[int, slice, np.ndarray]]:
+    """For the hits within `reach` words: their text, a span with as many on each side, and them."""
+    while len(hits):
+        row = np.searchsorted(bounds, hits[0], side="right") - 1
+        first, end = bounds[row : row + 2]
+        near, hits = np.split(hits, [np.searchsorted(hits, min(hits[0] + reach + 1, end))])
+        near = near[near + width <= end]
+        if len(near):
+            yield row, slice(max(near[0] - reach, first), min(near[-1] + reach, end)), near
+
+
 def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
     alignments = [
         smith_waterman(item.values.to_numpy(), passage.values.to_numpy())

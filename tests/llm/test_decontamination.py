@@ -101,6 +101,19 @@ def test_mass_leaks_common_words_excerpts_and_odd_rows(shuffling_spark):
     }
 
 
+def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark):
+    random = Random(6)
+    short, filler = (" ".join(random.choices(WORDS, k=length)) for length in (20, 1000))
+    essay = " ".join(random.choices(WORDS, k=2000))
+    docs = documents(spark, [(1, f"{short} {filler} {short}"), (2, f"{filler} {essay}")])
+    leaks = find_leaks(docs, items_frame(spark, [(1, short), (2, essay)]))
+    assert sorted(bag(leaks, "doc_id", "item_id", "first_word", "end_word").elements()) == [
+        (1, 1, 0, 20),
+        (1, 1, 1020, 1040),
+        (2, 2, 1000, 3000),
+    ]
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_an_empty_side_finds_nothing(spark, docs, items):
     kept = drop_contaminated(documents(spark, docs), items_frame(spark, items))

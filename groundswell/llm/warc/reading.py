@@ -27,6 +27,7 @@ from groundswell.sources.scratch import materialize
 
 _FIELD_COLUMNS = ", ".join(f"{column} string" for column in INDEXED_FIELDS)
 _RECORD = pa.schema(dict.fromkeys(INDEXED_FIELDS, pa.string()) | {"payload": pa.binary()})
+_BATCH_BYTES, _BATCH_RECORDS = 4 << 20, 10_000
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +73,19 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Batches are cut by inflated size, as repetitive pages can shrink a thousandfold."""
+    records, size = [], 0
+    for record in map(_unpack, _read_members(batches, folder)):
+        records.append(record)
+        size += sum(len(value) for value in record.values() if value)
+        if size >= _BATCH_BYTES or len(records) == _BATCH_RECORDS:
+            yield pa.RecordBatch.from_pylist(records, _RECORD)
+            records, size = [], 0
+    if records:
+        yield pa.RecordBatch.from_pylist(records, _RECORD)
+
+
+def _read_members(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[bytes]:
     files, path = locate(folder)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for (archive, _), stretch in groupby(entries, itemgetter("archive", "stretch")):
@@ -79,8 +93,7 @@ def _fetch(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
         first = spans[0][0]
         with files.open_input_file(f"{path}/{archive}") as file:
             data = file.read_at(spans[-1][1] - first, first)
-        records = [_unpack(data[start - first : end - first]) for start, end in spans]
-        yield pa.RecordBatch.from_pylist(records, _RECORD)
+        yield from (data[start - first : end - first] for start, end in spans)
 
 
 def _unpack(member: bytes) -> dict:

@@ -23,6 +23,9 @@ INDEXED_FIELDS = {
 
 PIECE_BYTES = 1 << 20
 
+# A header that goes on for longer has lost its end, and must not be read into memory.
+MAX_HEADER_BYTES = 16 << 20
+
 
 class DamagedArchive(ValueError):
     """The bytes at hand are not a whole WARC record."""
@@ -46,11 +49,12 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
         return None
     if not line.startswith(b"WARC/"):
         raise DamagedArchive(f"expected a record, found {line[:40]!r}")
-    lines, fields, name = [line], {}, ""
+    lines, fields, name, room = [line], {}, "", MAX_HEADER_BYTES
     while line.strip(b"\r\n"):
-        lines.append(line := stream.readline())
+        lines.append(line := stream.readline(room))
+        room -= len(line)
         if not line.endswith(b"\n"):
-            raise DamagedArchive("the archive ends inside a header")
+            raise DamagedArchive(f"a header is {'cut short' if room else 'too long'}")
         text = line.decode(errors="replace")
         if text[0] in " \t" and name:
             fields[name] += " " + text.strip(" \t\r\n")

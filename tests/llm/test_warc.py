@@ -1,16 +1,19 @@
 """Archives survive the round trip and become seekable. Pages and damage are made up for tests."""
 
 import gzip
+import io
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha1
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from groundswell.llm import warc
-from groundswell.llm.warc.records import DamagedArchive
+from groundswell.llm.warc import reading
+from groundswell.llm.warc.records import MAX_HEADER_BYTES, DamagedArchive, read_header
 from tests.llm.corpus import LONG_TEXT, with_clashes
 from tests.support import frame
 
@@ -117,3 +120,23 @@ def test_damage_is_an_error_unless_the_records_before_it_are_salvaged(spark, tmp
     assert warc.normalise_archives(spark, str(source), target, salvage=True).first().damage
     saved = warc.read_records(warc.read_index(spark, target), target).collect()
     assert [bytes(row.payload) for row in saved] == [b"good"]
+
+
+def test_very_compressible_records_are_read_a_few_at_a_time(tmp_path):
+    block = bytes(1 << 20)
+    member = gzip.compress(record(block))
+    (tmp_path / "zeros.warc.gz").write_bytes(member * 50)
+    entries = [
+        {"archive": "zeros.warc.gz", "stretch": 0, "offset": n * len(member), "length": len(member)}
+        for n in range(50)
+    ]
+    batches = list(reading._fetch([pa.RecordBatch.from_pylist(entries)], f"file:{tmp_path}"))
+    assert [each for batch in batches for each in batch["payload"].to_pylist()] == [block] * 50
+    assert max(map(len, batches)) <= 4
+
+
+def test_a_header_without_an_end_is_not_read_whole():
+    stream = io.BytesIO(b"WARC/1.0\r\n" + bytes(2 * MAX_HEADER_BYTES))
+    with pytest.raises(DamagedArchive, match="too long"):
+        read_header(stream)
+    assert stream.tell() < MAX_HEADER_BYTES + 100

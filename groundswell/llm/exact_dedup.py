@@ -24,7 +24,7 @@ COUNTERS = 4096
 def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For each input row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Rows that repeat both id and text each count towards `group_size` and get the same verdict.
+    Rows that repeat both id and text each count towards `group_size` and get the same result.
     No rows give no rows, and other columns are ignored. `counters`, from 1 to 10,000, sizes the
     summary and does not change the result.
     """

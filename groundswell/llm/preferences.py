@@ -87,15 +87,38 @@ def format_preferences(
         better=in_order.format("is_chosen"),
         worse=in_order.format("NOT is_chosen"),
     )
+    return _formatted(gathered, ["pair.conv_id", "part"], template)
+
+
+def format_preference_rows(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format rows that hold a `conv_id` and both conversations, which takes no shuffle.
+
+    `chosen` and `rejected` are arrays of turns in order, each with a `role` and a `text`. Every row
+    gives one row with the columns of `format_preferences`, except for `part`.
+
+    A null array has no turns, a null text is empty, and a null role is `unknown`. Null ids and
+    repeated rows pass through, other columns are ignored, and no rows give no rows.
+    """
+    turn = "struct(coalesce(turn.role, 'unknown') AS role, coalesce(turn.text, '') AS text)"
+    sides = pairs.select("conv_id", "chosen", "rejected").selectExpr(
+        "conv_id",
+        f"coalesce(transform(chosen, turn -> {turn}), array()) AS better",
+        f"coalesce(transform(rejected, turn -> {turn}), array()) AS worse",
+        "false AS past_fork",
+    )
+    return _formatted(sides, ["conv_id"], template)
+
+
+def _formatted(sides: DataFrame, key: Sequence[str], template: ChatTemplate) -> DataFrame:
+    """Split the turns in `better` and `worse` after their common prefix, and render the pieces."""
     alike = "zip_with(better, worse, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
     shared = f"if(past_fork, 0, int(array_position(array_append({alike}, false), false)) - 1)"
-    split = gathered.withColumn("prompt_turns", F.expr(shared))
+    split = sides.withColumn("prompt_turns", F.expr(shared))
     better, worse = (
         F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("better", "worse")
     )
     return split.select(
-        "pair.conv_id",
-        "part",
+        *key,
         template.render(F.expr("slice(better, 1, prompt_turns)")).alias("prompt"),
         "prompt_turns",
         template.render(better).alias("chosen"),

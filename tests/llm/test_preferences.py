@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
-from groundswell.llm.preferences import ChatTemplate, format_preferences
+from groundswell.llm.preferences import ChatTemplate, format_preference_rows, format_preferences
 from tests.llm.corpus import LONG_TEXT, with_clashes
+from tests.plans import plan_of
 from tests.support import frame
 
 SHORT = ChatTemplate("[", ":", "]", " ")
@@ -78,3 +79,26 @@ def test_odd_turns_have_their_stated_results(spark, turns_per_row):
     ]
     assert found.where("trainable").isEmpty()
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
+
+
+def test_rows_that_hold_both_conversations_are_formatted_where_they_lie(spark):
+    ask, yes, no = ("user", "Well?"), ("assistant", "Yes"), ("assistant", LONG_TEXT)
+    given = [
+        *[(1, [ask, yes, ask, yes], [ask, yes, ask, no])] * 2,
+        (2, [ask], None),
+        (None, [None, (None, None)], [("unknown", "")] * 2),
+    ]
+    side = "array<struct<role: string, text: string>>"
+    pairs = spark.createDataFrame(given, f"conv_id bigint, chosen {side}, rejected {side}")
+    found = format_preference_rows(with_clashes(pairs).selectExpr("*", "1 AS turn"), SHORT)
+    shared = "[user:Well?] [assistant:Yes] [user:Well?] "
+    assert [
+        (row.conv_id, row.prompt, row.chosen, masked(row, "rejected"), row.trainable)
+        for row in found.collect()
+    ] == [
+        *[(1, shared, "[assistant:Yes] ", [f"{LONG_TEXT}]"], True)] * 2,
+        (2, "", "[user:Well?] ", [], False),
+        (None, "[unknown:] [unknown:] ", "", [], False),
+    ]
+    assert "Exchange" not in plan_of(found)
+    assert format_preference_rows(pairs.limit(0)).isEmpty()

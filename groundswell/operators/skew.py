@@ -26,6 +26,9 @@ _SKETCH_SIZE = 3000
 # A key that yields fewer pairs than this is not worth splitting.
 MIN_PAIRS_TO_TILE = 10_000
 
+# Tiles are sized from one row in this many. All rows are joined, whatever the tiles are.
+_SIZING_STRIDE = 8
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's planned size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -119,17 +122,23 @@ def tiled_join(
     """
     join_key = [key]
     tasks = shuffle_partitions(left.sparkSession)
-    grid = _tile_grid(left, right, key, PIECES_PER_TASK * tasks)
+    left_hash, right_hash = (f"xxhash64({', '.join(of)})" for of in (left_identity, right_identity))
+    grid = _tile_grid(
+        left.where(f"{left_hash} % {_SIZING_STRIDE} = 0"),
+        right.where(f"{right_hash} % {_SIZING_STRIDE} = 0"),
+        key,
+        PIECES_PER_TASK * tasks,
+    )
     if grid is not None:
         left = left.join(grid, key, "left").selectExpr(
             *left.columns,
-            f"pmod(xxhash64({', '.join(left_identity)}), coalesce(_height, 1)) AS _row",
+            f"pmod({left_hash}, coalesce(_height, 1)) AS _row",
             "explode(sequence(0, coalesce(_width, 1) - 1)) AS _column",
         )
         right = right.join(grid, key, "left").selectExpr(
             *right.columns,
             "explode(sequence(0, coalesce(_height, 1) - 1)) AS _row",
-            f"pmod(xxhash64({', '.join(right_identity)}), coalesce(_width, 1)) AS _column",
+            f"pmod({right_hash}, coalesce(_width, 1)) AS _column",
         )
         join_key += ["_row", "_column"]
     # A fixed partition count keeps the small inputs from being coalesced into a few tasks.
@@ -144,8 +153,8 @@ def _tile_grid(left: DataFrame, right: DataFrame, key: str, pieces: int) -> Data
     sizes = aggregate(
         sides,
         [key],
-        lefts="greatest(count_if(is_left), 1D)",
-        rights="greatest(count_if(NOT is_left), 1D)",
+        lefts=f"greatest({_SIZING_STRIDE} * count_if(is_left), 1D)",
+        rights=f"greatest({_SIZING_STRIDE} * count_if(NOT is_left), 1D)",
     ).selectExpr("*", "lefts * rights AS pairs")
     heavy = store(sizes.where(f"pairs >= {MIN_PAIRS_TO_TILE}"), pairs="sum(pairs)")
     if not heavy.figures["pairs"]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundswell.frames import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
-from groundswell.operators.trigrams import best_matches, index_texts, with_score
+from groundswell.operators.trigrams import best_matches, index_texts, obvious_matches, with_score
 from groundswell.operators.validation import MAX_QUERY_LENGTH, MAX_SEARCH_RESULTS, MIN_QUERY_LENGTH
 from groundswell.sources.scratch import materialize
 
@@ -84,15 +84,19 @@ class NameSearch:
         A query that resembles nothing at all keeps one row, with rank 0. Passing stored `hits`
         saves finding out again which queries have any.
         """
-        missed = self._queries
+        doubtful = self._queries.withColumn("wanted", F.lit(MAX_SUGGESTIONS))
         if hits is None:
-            missed = _without(missed.withColumn("wanted", F.lit(1)), self._prefix_matches)
-            hits = self._best(missed, HIT_SCORE, 1)
-        missed = _without(missed.withColumn("wanted", F.lit(MAX_SUGGESTIONS)), hits)
+            doubtful = _without(doubtful, self._prefix_matches.select("query"))
+            settled = obvious_matches(doubtful, self._names, HIT_SCORE)
+            doubtful = _without(doubtful, settled.selectExpr("query_id AS text_id"))
+        else:
+            doubtful = _without(doubtful, hits.select("query"))
         asked = aggregate(self._searches, ["query"], requests="count(DISTINCT request_id)")
         return (
-            asked.join(missed, "query", "left_semi")
-            .join(self._best(missed, SUGGESTION_SCORE, MAX_SUGGESTIONS), "query", "left")
+            asked.join(doubtful, "query", "left_semi")
+            .join(self._best(doubtful, SUGGESTION_SCORE, MAX_SUGGESTIONS), "query", "left")
+            .withColumn("best_score", F.expr("max(score) OVER (PARTITION BY query)"))
+            .where(F.coalesce("best_score", F.lit(0.0)) < HIT_SCORE)
             .selectExpr("query", "coalesce(rank, 0) AS rank", *SUGGESTION_DETAILS, "requests")
         )
 
@@ -115,4 +119,4 @@ class NameSearch:
 
 
 def _without(queries: DataFrame, answered: DataFrame) -> DataFrame:
-    return materialize(queries.join(answered.select("query").distinct(), "query", "left_anti"))
+    return materialize(queries.join(answered.distinct(), answered.columns, "left_anti"))

@@ -26,6 +26,7 @@ INDEX_COLUMNS = ("text_id", "trigrams", *_WORDS)
 
 # The keys that could give at least this score are joined first. It does not affect the result.
 _STRONG = 0.6
+_IS_STRONG = f"l_room >= {_STRONG}D * l_size"
 
 # Bounds are loosened by this much, so that rounding cannot rule out a pair on the threshold.
 _SLACK = 1e-9
@@ -66,8 +67,7 @@ def best_matches(
     threshold for its commoner keys, which rules out most of them.
     """
     order = ", ".join(["score DESC", *tie_break])
-    at_minimum = F.lit(min_score)
-    text_keys = _keys(texts.withColumn("floor", at_minimum), "r", "array(int(log2(size + 0.5D)))")
+    text_keys = _text_keys(texts, min_score)
 
     def ranked(matches: DataFrame) -> DataFrame:
         return top_per_group(matches, ["query_id"], order, most).where("rank <= wanted")
@@ -76,12 +76,21 @@ def best_matches(
         found = union_all([_candidates(asking, keys, text_keys), *earlier]).distinct()
         return ranked(_verified(materialize(found), asking, texts))
 
-    is_strong = f"l_room >= {_STRONG} * l_size"
-    strong = materialize(matches(queries.withColumn("floor", at_minimum), is_strong))
+    strong = materialize(matches(queries.withColumn("floor", F.lit(min_score)), _IS_STRONG))
     floors = strong.where("rank = wanted").selectExpr("query_id AS text_id", "score AS floor")
     raised = materialize(queries.join(floors, "text_id", "left").fillna(min_score, "floor"))
     known = strong.selectExpr("query_id AS l", "text_id AS r")
-    return matches(raised, f"NOT ({is_strong})", [known]).drop("wanted")
+    return matches(raised, f"NOT ({_IS_STRONG})", [known]).drop("wanted")
+
+
+def obvious_matches(queries: DataFrame, texts: DataFrame, min_score: float) -> DataFrame:
+    """Those matches that the rarest keys of both sides find, unranked, for a fraction of the work.
+
+    This proves that a query has a match. Only `best_matches` can tell that it has none.
+    """
+    asking = queries.withColumn("floor", F.lit(min_score))
+    found = _candidates(asking, _IS_STRONG, _text_keys(texts, max(min_score, _STRONG)))
+    return _verified(materialize(found.distinct()), asking, texts)
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
@@ -127,6 +136,10 @@ def _keys(rows: DataFrame, side: str, size_classes: str) -> DataFrame:
     )
 
 
+def _text_keys(texts: DataFrame, min_score: float) -> DataFrame:
+    return _keys(texts.withColumn("floor", F.lit(min_score)), "r", "array(int(log2(size + 0.5D)))")
+
+
 def _joined_pairs(queries: DataFrame, keys: str, text_keys: DataFrame) -> DataFrame:
     """Join the queries' keys that meet a condition, each in the size classes that it can match."""
     smallest, largest = "ceil(floor * size)", "floor(room * (1 + floor) / floor - size)"

@@ -10,12 +10,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.llm import warc
+from groundswell.llm import alignment, warc
 from groundswell.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from groundswell.llm.decontamination import mark_contaminated
 from groundswell.llm.exact_dedup import mark_exact_copies
 from groundswell.llm.language_model import train_language_model
 from groundswell.llm.quality import train_quality_model
+from groundswell.llm.repeats import RepeatRule, remove_repeats
 from groundswell.llm.rows import TEXT
 from groundswell.llm.sharding import assign_shards
 from groundswell.llm.simhash import SimHash, group_near_copies
@@ -24,7 +25,9 @@ from groundswell.sources.scratch import scratch_folder
 
 SHARDS = 8
 NEAR_COPY = SimHash(shingle_words=4, max_distance=4)
+EVERY_REPEAT = RepeatRule(min_bytes=400, keep_first=False)
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # The documents that each model never learns from.
 _FOLD = "crc32(string(doc_id))"
@@ -112,7 +115,7 @@ def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     The vocabulary is read from `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names.
     """
-    vocabulary = Vocabulary(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    vocabulary = Vocabulary(_vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
     return decode_tokens(encode_texts(docs, vocabulary), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
@@ -161,6 +164,30 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document also stands elsewhere, with a digest of what is its own."""
+    return remove_repeats(read_table(spark, location, "documents"), EVERY_REPEAT).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_alignments(spark: SparkSession, location: str) -> DataFrame:
+    """How each document's tokens line up under two vocabularies, weighed by the whole corpus."""
+    tokenizers = alignment.TokenizerPair(*map(_vocabulary_path, ALIGNED_TOKENIZER_FILES))
+    aligned = alignment.store_alignments(read_table(spark, location, "documents"), tokenizers)
+    described = alignment.describe_alignments(aligned.frame, alignment.count_links(aligned.frame))
+    aligned.discard()
+    return described
+
+
+def _vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def _training_labels(spark: SparkSession, location: str, column: str, holdout: str) -> DataFrame:
     labels = read_table(spark, location, "labels").where(f"NOT ({holdout})")
     return labels.selectExpr("doc_id", f"{column} AS label")

@@ -17,6 +17,9 @@ VALID_TEXT = f"make_valid_utf8({TEXT})"
 # Never null, and tells documents apart even where ids are missing or used twice.
 ROW_KEY = f"concat_ws(':', doc_id, {TEXT_KEY})"
 
+# The same as a struct, which also orders the documents: by id, with the null ids last.
+ROW = f"struct(doc_id IS NULL AS no_id, doc_id, {TEXT_KEY} AS text_key)"
+
 
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""

@@ -28,6 +28,31 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets_of(lengths), values)
 
 
+def enumerate_ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of several runs laid end to end: the number of its run, and its place."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) - offsets_of(lengths)[owners]
+
+
+def true_stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal stretch of true flags starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The elements of `data` between consecutive `offsets`, as byte strings without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings end to end, and the offsets between them."""
+    _, offsets, data = (wide := strings.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 class Words(NamedTuple):
     """The words of several texts in order, as `codes` into their `vocabulary`."""
 

@@ -24,6 +24,8 @@ PIECES = [
 
 
 def tokenizer_file(name):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder with the vocabulary files")
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 

@@ -36,6 +36,14 @@ def aggregate(frame: DataFrame, key: Sequence[str], **columns: Column | str) ->
     return frame.groupBy(*key).agg(*named)
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that none of the frame's own columns has."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def evaluated_once(frame: DataFrame, name: str, value: str) -> DataFrame:
     """Add a costly SQL value. Exploding it keeps later filters from each computing it again."""
     return frame.selectExpr("*", f"explode(array({value})) AS {name}")

@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
-`labels` and `benchmark` tables. All but the last return those documents' own columns.
+`labels` and `benchmark` tables. All but the last return those documents' own columns, whatever
+their names. Each stage reads whole texts, however long, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,45 @@ from groundswell.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a weakly supervised classifier finds toxic."""
+    """Drop the documents that a weakly supervised classifier finds toxic.
+
+    Null and empty texts get the lowest score. A null id has no label, and repeated rows stay or go
+    together.
+    """
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each text."""
+    """Keep the first document of each text.
+
+    A null text equals an empty one, a null id comes last, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of close SimHash fingerprints."""
+    """Keep the first document of each group of close SimHash fingerprints.
+
+    Null, empty and blank texts form one group, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, NEAR_COPY)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, verbatim or edited."""
+    """Drop the documents that contain a benchmark item, verbatim or edited.
+
+    Null and empty texts stay, and such items match nothing. Rows with a null or repeated id are
+    each judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into token ids, with digests of the ids and of their decoding."""
+    """Turn each document into token ids, with digests of the ids and of their decoding.
+
+    Null and empty texts have no tokens. Null ids and repeated rows pass through, and other columns
+    are left out.
+    """
     return tokenise(docs)
 
 

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,7 @@ from groundswell.llm.words import (
     split_words,
 )
 
-# More text at once shares more words; these sizes bound a task's memory.
+# More text at once shares more words. These sizes and the longest text bound a task's memory.
 _TEXT_BYTES_AT_ONCE = 16 << 20
 _WORDS_PER_TRIE = 10_000
 _TOKENS_AT_ONCE = 250_000
@@ -76,24 +77,18 @@ class MergeRules:
 
     def encode_words(self, words: Sequence[str]) -> dict[str, list[int]]:
         """The token ids of each non-empty word, from one depth-first walk over their trie."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for symbol in (*word[:-1], word[-1] + self._word_end):
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[None] = word
-
-        encodings = {}
+        encodings, symbols, last_token = {}, self._symbols, self._last_token
         last_tokens = [-1] * (max(map(len, words), default=0) + 1)
-        pending = [(1, symbol, node) for symbol, node in trie.items()]
+        pending = [(0, "", _build_trie(words))]
         while pending:
-            depth, symbol, node = pending.pop()
-            last_tokens[depth] = self._last_token(last_tokens, depth, self._symbols[symbol])
-            for symbol, child in node.items():
-                if symbol is None:
-                    encodings[child] = self._read_back(last_tokens, depth)
-                else:
-                    pending.append((depth + 1, symbol, child))
+            depth, edge, node = pending.pop()
+            for depth, letter in enumerate(edge, depth + 1):
+                last_tokens[depth] = last_token(last_tokens, depth, symbols[letter])
+            for word in node.pop(None, ()):
+                ending = symbols[word[-1] + self._word_end]
+                last_tokens[depth + 1] = last_token(last_tokens, depth + 1, ending)
+                encodings[word] = self._read_back(last_tokens, depth + 1)
+            pending += [(depth, *branch) for branch in node.values()]
         return encodings
 
     def _last_token(self, last_tokens: list[int], depth: int, token: int) -> int:
@@ -217,8 +212,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each input row, its `doc_id` and the `token_ids` of its whole text.
 
     Nothing is added, padded or cut, but a special token that a text spells out gets its id. Null
-    and empty texts give no tokens. Null ids and repeated rows pass through, no rows give no rows,
-    and other columns are ignored.
+    and empty texts give no tokens. Merging a very long word takes under 32 bytes for each of its
+    own. Null ids and repeated rows pass through, no rows give no rows, and other columns are
+    ignored.
     """
     texts = docs.selectExpr("doc_id", f"{VALID_TEXT} AS text")
     schema = f"{declared(docs, 'doc_id')}, token_ids array<int>"
@@ -240,6 +236,25 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(restored))
 
 
+def _build_trie(words: Sequence[str]) -> dict:
+    """A trie in which a chain without branches is one edge.
+
+    A node maps the first letter of each edge to its letters and the next node. Under None it lists
+    the words that have just one more letter, as the last letter of a word is a symbol of its own.
+    """
+    root: dict = {}
+    for word in words:
+        node, at, end = root, 0, len(word) - 1
+        while at < end:
+            edge, child = node.get(word[at]) or node.setdefault(word[at], (word[at:end], {}))
+            if not word.startswith(edge, at, end):
+                fork = len(commonprefix([edge, word[at:end]]))
+                edge, child = node[word[at]] = edge[:fork], {edge[fork]: (edge[fork:], child)}
+            node, at = child, at + len(edge)
+        node.setdefault(None, []).append(word)
+    return root
+
+
 def _encode_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:

@@ -5,14 +5,16 @@ Their winners are broadcast, so those copies are decided where they lie. All oth
 rare enough for an ordinary shuffle. Everything runs as Spark SQL.
 
 Texts are equal when they are identical after each run of ASCII white space has become one space.
-A null text equals an empty one. The smallest `doc_id` stays, and a null id loses to any other.
+A null text equals an empty one, and a very long one is digested whole. The smallest `doc_id` stays,
+and a null id loses to any other.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.frames import aggregate
-from groundswell.llm.rows import TEXT, spare_name
+from groundswell.frames import aggregate, spare_name
+from groundswell.llm.rows import TEXT
+from groundswell.operators.sieve import Sieve
 from groundswell.sources.scratch import Stored, materialize, store
 
 # A lone space is left unmatched, which saves a replacement for nearly every word.
@@ -20,6 +22,9 @@ DIGEST = rf"sha2(regexp_replace({TEXT}, r'[ \t-\r]{{2,}}|[\t-\r]', ' '), 256)"
 
 COUNTERS = 4096
 
+# Bounds what the one task that merges the summaries receives.
+_MAX_SUMMARIES = 512
+
 
 def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For each input row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
@@ -29,31 +34,40 @@ def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     summary and does not change the result.
     """
     digests = _store_digests(docs)
-    winners = F.broadcast(_frequent_winners(digests, counters))
-    frequent = digests.frame.join(winners, "text_sha256")
-    copies = Window.partitionBy("text_sha256")
-    rare = digests.frame.join(winners, "text_sha256", "left_anti").withColumns(
-        {"keep_id": F.min("doc_id").over(copies), "group_size": F.count("*").over(copies)}
-    )
-    return frequent.unionByName(rare).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
-    )
+    return _verdicts(digests.frame, _frequent_winners(digests, counters))
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Exactly one row for each distinct text, even of repeated rows, with its columns unchanged."""
+    """Exactly one row for each distinct text, even of repeated rows, with its columns unchanged.
+
+    The digests tell which ids have a copy. All other rows pass without being hashed or shuffled.
+    """
     digest, winner, place = (spare_name(docs, name) for name in ("digest", "winner", "place"))
     digests = _store_digests(docs)
-    winners = _frequent_winners(digests, counters).selectExpr(
-        f"text_sha256 AS {digest}", f"keep_id AS {winner}"
-    )
+    winners = _frequent_winners(digests, counters)
+    copied = _verdicts(digests.frame, winners).where("group_size > 1")
+    copied = store(copied.select("doc_id"), ids="count(*)")
     digests.discard()
-    keyed = docs.withColumn(digest, F.expr(DIGEST))
-    beaten = (keyed[digest] == winners[digest]) & ~keyed["doc_id"].eqNullSafe(winners[winner])
-    survivors = keyed.join(F.broadcast(winners), beaten, "left_anti")
+    contested = Sieve(copied.frame, "doc_id", copied.figures["ids"])
+
+    keyed = contested.caught(docs, "doc_id").withColumn(digest, F.expr(DIGEST))
+    beaten = F.expr(f"{digest} = {winner}.text_sha256 AND NOT doc_id <=> {winner}.keep_id")
+    survivors = keyed.join(F.broadcast(winners.select(F.struct("*").alias(winner))), beaten, "anti")
     by_id = Window.partitionBy(digest).orderBy(F.asc_nulls_last("doc_id"))
-    ranked = survivors.withColumn(place, F.row_number().over(by_id))
-    return ranked.where(F.col(place) == 1).drop(digest, place)
+    firsts = survivors.withColumn(place, F.row_number().over(by_id)).where(F.col(place) == 1)
+    return contested.passed(docs, "doc_id").union(firsts.drop(digest, place))
+
+
+def _verdicts(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    winners, copies = F.broadcast(winners), Window.partitionBy("text_sha256")
+    rare = digests.join(winners, "text_sha256", "left_anti").withColumns(
+        {"keep_id": F.min("doc_id").over(copies), "group_size": F.count("*").over(copies)}
+    )
+    return (
+        digests.join(winners, "text_sha256")
+        .unionByName(rare)
+        .selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
+    )
 
 
 def _store_digests(docs: DataFrame) -> Stored:
@@ -68,7 +82,8 @@ def _frequent_winners(digests: Stored, counters: int) -> DataFrame:
     """
     if not 1 <= counters <= 10_000:
         raise ValueError("counters must be between 1 and 10,000")
-    summary = digests.frame.freqItems(["text_sha256"], support=1 / counters).toDF("candidates")
+    gathered = digests.frame.coalesce(_MAX_SUMMARIES)
+    summary = gathered.freqItems(["text_sha256"], support=1 / counters).toDF("candidates")
     candidates = materialize(summary.selectExpr("explode(candidates) AS text_sha256"))
     counted = aggregate(
         digests.frame.join(F.broadcast(candidates), "text_sha256", "left_semi"),

@@ -1,28 +1,49 @@
 """A hidden Markov model over numbered symbols, trained on Spark with Baum-Welch.
 
 The recursions are scaled at every step (Rabiner 1989), so no length of sequence underflows. A task
-advances all its sequences together, one position at a time.
+cuts its sequences into blocks and advances them together, one position at a time. The forward and
+backward vectors are first carried across the cuts, so all results are those of whole sequences.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from groundswell.llm.words import in_chunks, offsets_of
+from groundswell.llm.rows import lowest_hashes
+from groundswell.llm.words import enumerate_ranges, in_chunks, offsets_of, spans_within
 
 SYMBOL_TYPE = np.dtype("<u2")
 
-_SYMBOLS_AT_ONCE = 750_000
+# These bound the memory of a task, and do not change a result.
+_BLOCK_SYMBOLS = 1024
+_SYMBOLS_AT_ONCE = 400_000
+
+_WARM_START_SYMBOLS = 1024
 
 # Pseudo-counts: for each start and transition, and for a state's emissions together.
 _MOVE_SMOOTHING, _EMISSION_SMOOTHING = 0.1, 1000.0
 
 
+class _Blocks(NamedTuple):
+    """Blocks from the longest to the shortest, with the symbols of all at each of the `steps`.
+
+    `entering` is the chance of each state at a block's first symbol, given all symbols before it.
+    `leaving` weighs each state just after the block by the symbols from there on, and is zero at
+    the end of a sequence.
+    """
+
+    steps: list[np.ndarray]
+    sequences: np.ndarray
+    is_first: np.ndarray
+    entering: np.ndarray
+    leaving: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """`start[state]`, `transition[state, next state]` and `emission[symbol, state]`."""
@@ -33,10 +54,13 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each of the sequences, which lie end to end."""
-        order, totals = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
-        for _, scale in self._forward(_by_position(symbols, lengths)):
-            totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        totals = np.zeros(len(lengths))
+        for blocks in self._in_blocks(symbols, lengths):
+            sums = np.zeros(len(blocks.sequences))
+            for _, scale in self._forward(blocks):
+                sums[: len(scale)] += np.log10(scale)
+            totals += np.bincount(blocks.sequences, sums, len(lengths))
+        return totals
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What Baum-Welch gathers from some sequences, as rows with a column for each state.
@@ -44,33 +68,75 @@ class HiddenMarkovModel:
         The first row holds the log10 likelihood. The expected starts, transitions and emissions
         follow. All of it can be summed over any split of the sequences.
         """
-        steps = list(_by_position(symbols, lengths))
-        forward = list(self._forward(steps))
-        moves, ahead = np.zeros_like(self.transition), np.empty((0, len(self.start)))
-        for seen, (belief, scale) in zip(reversed(steps), reversed(forward)):
-            backward = np.ones_like(belief)
-            backward[: len(ahead)] = ahead @ self.transition.T
-            moves += belief[: len(ahead)].T @ ahead
-            ahead = self.emission.take(seen, axis=0) * backward / scale[:, None]
+        return sum(map(self._count, self._in_blocks(symbols, lengths)))
+
+    def _count(self, blocks: _Blocks) -> np.ndarray:
+        forward = list(self._forward(blocks))
+        moves, ahead = np.zeros_like(self.transition), blocks.leaving.copy()
+        is_last, reached = ~blocks.leaving.any(axis=1, keepdims=True), 0
+        for seen, (belief, scale) in zip(reversed(blocks.steps), reversed(forward)):
+            following = ahead[: len(seen)]
+            backward = following @ self.transition.T
+            backward[reached:] += is_last[reached : len(seen)]
+            moves += belief.T @ following
+            np.multiply(self.emission.take(seen, axis=0), backward / scale[:, None], out=following)
             belief *= backward
+            reached = len(seen)
         beliefs, scales = zip(*forward)
-        seen, occupied = np.concatenate(steps, dtype=np.intp), np.concatenate(beliefs)
+        seen, occupied = np.concatenate(blocks.steps, dtype=np.intp), np.concatenate(beliefs)
         emitted = [np.bincount(seen, state, len(self.emission)) for state in occupied.T]
         likelihood = np.zeros_like(self.start)
         likelihood[0] = np.log10(np.concatenate(scales)).sum()
-        parts = likelihood, beliefs[0].sum(axis=0), moves * self.transition, np.transpose(emitted)
-        return np.vstack(parts)
+        starts = beliefs[0][blocks.is_first].sum(axis=0)
+        return np.vstack([likelihood, starts, moves * self.transition, np.transpose(emitted)])
 
-    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _forward(self, blocks: _Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """At each position: the state given the symbols so far, and the last symbol's chance."""
-        expected, ones = self.start[None], np.ones(len(self.start))
-        for seen in steps:
+        expected, ones = blocks.entering, np.ones(len(self.start))
+        for seen in blocks.steps:
             belief = expected[: len(seen)] * self.emission.take(seen, axis=0)
             scale = belief @ ones
             belief /= scale[:, None]
             expected = belief @ self.transition
             yield belief, scale
 
+    def _in_blocks(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Blocks]:
+        sequences, parts = enumerate_ranges(-(-lengths // _BLOCK_SYMBOLS))
+        sizes = np.minimum(lengths[sequences] - parts * _BLOCK_SYMBOLS, _BLOCK_SYMBOLS)
+        starts, later = offsets_of(sizes), np.flatnonzero(parts)
+
+        def longest_first(chosen: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+            chosen = chosen[np.argsort(-sizes[chosen], kind="stable")]
+            reaching = np.searchsorted(-sizes[chosen], -np.arange(sizes[chosen].max(initial=0)))
+            firsts = starts[chosen]
+            return chosen, (symbols.take(firsts[:n] + step) for step, n in enumerate(reaching))
+
+        linked, steps = longest_first(np.union1d(later - 1, later))
+        across = dict(zip(linked, self._transfers(len(linked), steps)))
+        entering = np.tile(self.start, (len(sizes), 1))
+        for block in later:
+            carried = entering[block - 1] @ across[block - 1]
+            entering[block] = carried / carried.sum()
+        leaving = np.zeros_like(entering)
+        for block in later[::-1]:
+            carried = across[block] @ (leaving[block] + (not leaving[block].any()))
+            leaving[block - 1] = carried / (entering[block] @ carried)
+
+        for span in spans_within(sizes, _SYMBOLS_AT_ONCE):
+            some, steps = longest_first(np.arange(span.start, span.stop))
+            yield _Blocks(list(steps), sequences[some], parts[some] == 0, entering[some], leaving[some])
+
+    def _transfers(self, blocks: int, steps: Iterable[np.ndarray]) -> np.ndarray:
+        """Up to a factor, the chance of a block's symbols and the next state, given its first."""
+        states = len(self.start)
+        transfers = np.tile(np.eye(states), (blocks, 1, 1))
+        for seen in steps:
+            going = transfers[: len(seen)]
+            scaled = self.emission.take(seen, axis=0) / going.sum(axis=(1, 2))[:, None]
+            emitted = (going * scaled[:, None]).reshape(-1, states)
+            np.matmul(emitted, self.transition, out=going.reshape(-1, states))
+        return transfers
+
 
 def baum_welch(
     sequences: DataFrame, shares: np.ndarray, states: int, tolerance: float, warm_start: int
@@ -79,26 +145,22 @@ def baum_welch(
 
     Each pass sums the expected counts of all partitions. Passes go on until one gains less than
     `tolerance` in log10 likelihood per symbol. The slow first steps away from a random model are
-    taken beforehand on `warm_start` sequences. Emissions are smoothed towards the overall `shares`.
+    taken beforehand, on the openings of `warm_start` sequences. Emissions are smoothed towards the
+    overall `shares`.
     """
     noisy = shares[:, None] * np.random.default_rng(0).gamma(4, size=(len(shares), states))
     sticky = 0.9 * np.eye(states) + 0.1 / states
     model = HiddenMarkovModel(np.full(states, 1 / states), sticky, noisy / noisy.sum(axis=0))
-    few = sequences.orderBy(F.xxhash64("symbols")).limit(warm_start).toArrow().combine_chunks()
-    if not len(few):
+    opening = f"substr(symbols, 1, {_WARM_START_SYMBOLS * SYMBOL_TYPE.itemsize}) AS symbols"
+    few = lowest_hashes(sequences.selectExpr(opening), "xxhash64(symbols)", warm_start).toArrow()
+    if len(few):
+        gather = partial(_gather, few.combine_chunks().to_batches())
+        model = _improve(model, gather, shares, tolerance / 10)
+    elif sequences.isEmpty():
         return _maximise(np.zeros((2 + states + len(shares), states)), shares)
-    model = _improve(model, partial(_gather, few.to_batches()), shares, tolerance / 10)
     return _improve(model, partial(_gather_everywhere, sequences), shares, tolerance)
 
 
-def _by_position(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """For each position, the symbols of the sequences that reach it, the longest first."""
-    order = np.argsort(-lengths, kind="stable")
-    starts = offsets_of(lengths)[order]
-    reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    return (symbols.take(starts[:count] + position) for position, count in enumerate(reaching))
-
-
 def _improve(
     model: HiddenMarkovModel,
     gather: Callable[[HiddenMarkovModel], np.ndarray],

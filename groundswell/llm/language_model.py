@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from groundswell.frames import aggregate
 from groundswell.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
 from groundswell.llm.rows import VALID_TEXT, declared
-from groundswell.llm.words import Words, as_lists, in_chunks, offsets_of, split_words
+from groundswell.llm.words import Words, as_lists, as_strings, in_chunks, offsets_of, split_words
 from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import materialize, store
 
@@ -32,7 +32,7 @@ PSEUDO_COUNT = 0.5
 
 _ENDING_LETTERS = 3
 _MAX_COMMON_BYTES = 64
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,13 @@ class ModelShape:
     """The size of a language model and how it is trained.
 
     The `common_words` are looked up in the tasks, and the first `word_symbols` of them are symbols
-    of their own. For training, texts are cut into sequences of `sequence_tokens`, all of which
-    are used. `tolerance` and `warm_start` are as in `baum_welch`.
+    of their own. `tolerance` and `warm_start` are as in `baum_welch`.
     """
 
     states: int = 8
     word_symbols: int = 8192
     ending_symbols: int = 4096
     common_words: int = 1 << 18
-    sequence_tokens: int = 1024
     tolerance: float = 0.002
     warm_start: int = 1000
 
@@ -129,7 +127,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
-    """Count every token of every `text`, and train the states on all of them.
+    """Count every token of every `text`, and train the states on the whole texts.
 
     A null text is an empty one, and repeated rows each count. Without any rows the model is still
     usable, and knows no word.
@@ -149,7 +147,7 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     common = CommonWords(top["word"].combine_chunks(), top["uses"].to_numpy(), shape)
 
     masses = _symbol_masses(counts.frame, common)
-    sequences = store(texts.mapInArrow(partial(_cut_sequences, common=common), "symbols binary"))
+    sequences = store(texts.mapInArrow(partial(_as_symbols, common=common), "symbols binary"))
     chain = baum_welch(
         sequences.frame, masses / masses.sum(), shape.states, shape.tolerance, shape.warm_start
     )
@@ -188,19 +186,13 @@ def _symbol_masses(counts: DataFrame, common: CommonWords) -> np.ndarray:
     return masses
 
 
-def _cut_sequences(
+def _as_symbols(
     batches: Iterator[pa.RecordBatch], common: CommonWords
 ) -> Iterator[pa.RecordBatch]:
-    longest = common.shape.sequence_tokens
     for chunk in in_chunks(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
         tokens = _tokens(chunk["text"])
         symbols = common.look_up(tokens.vocabulary)[0][tokens.codes]
-        sequences = [
-            text[start : start + longest].tobytes()
-            for text in np.split(symbols, np.cumsum(tokens.lengths))
-            for start in range(0, len(text), longest)
-        ]
-        yield pa.record_batch({"symbols": sequences})
+        yield pa.record_batch({"symbols": as_strings(symbols, offsets_of(tokens.lengths))})
 
 
 def _score(

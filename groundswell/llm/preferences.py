@@ -17,6 +17,7 @@ from groundswell.operators.skew import SkewedRows, lookup_join
 from groundswell.sources.scratch import materialize, store
 
 _LAST_TURN = 2**63 - 1
+_IS_TRAINABLE = "size(chosen_mask) > 0 AND size(rejected_mask) > 0"
 
 
 @dataclass(frozen=True)
@@ -63,38 +64,39 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = 1024,
+    turns_per_task: int = 1024,
 ) -> DataFrame:
     """Pair the conversations in two tables of `conv_id`, `turn`, `role` and `text`.
 
-    Gives `conv_id`, `part`, `prompt`, `prompt_turns`, `chosen`, `chosen_mask`, `rejected`,
-    `rejected_mask`, and `trainable`, which is true if both masks have a span. A row holds at most
-    `turns_per_row` turns of each side. A longer conversation is never gathered whole: it goes on
-    in further parts, whose texts join up in order and whose masks are each their own.
+    Gives one row for each: `conv_id`, `prompt`, `prompt_turns`, `chosen`, `chosen_mask`,
+    `rejected`, `rejected_mask`, and `trainable`, which is true if both masks have a span.
+    A conversation of over `turns_per_task` turns is sorted, compared and rendered in parts, which
+    are joined at the end; that does not change the result. Only its finished row must fit a task.
 
     Turn numbers only give the order, with nulls last and ties broken by role and text. Equal
     conversations are all prompt, and one that a side lacks is all completion. A null text is
     empty, a null role is `unknown`, and null ids form one conversation. Repeated rows count once,
     other columns are ignored, and no rows give no rows.
     """
-    if turns_per_row < 1:
-        raise ValueError("turns_per_row must be positive")
+    if turns_per_task < 1:
+        raise ValueError("turns_per_task must be positive")
     turns = _side(chosen, True).unionByName(_side(rejected, False))
-    in_order = "sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE {}))"
-    gathered = aggregate(
-        _in_parts(turns, turns_per_row),
-        ["pair", "part", "past_fork"],
-        better=in_order.format("is_chosen"),
-        worse=in_order.format("NOT is_chosen"),
-    )
-    return _formatted(gathered, ["pair.conv_id", "part"], template)
+    longer_side = "greatest(count_if(is_chosen), count_if(NOT is_chosen))"
+    lengths = aggregate(turns, ["pair"], length=longer_side)
+    long = store(lengths.where(f"length > {turns_per_task}").select("pair"), pairs="count(*)")
+    if not long.figures["pairs"]:
+        return _formatted_whole(turns, template)
+    by_pair = SkewedRows(turns, ["pair"], spread_by=["turn", "text"])
+    parts = _cut(by_pair.join(long.frame, "left_semi").distinct(), turns_per_task)
+    short = _formatted_whole(by_pair.join(long.frame, "left_anti"), template)
+    return short.unionByName(_formatted_in_parts(parts, template))
 
 
 def format_preference_rows(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format rows that hold a `conv_id` and both conversations, which takes no shuffle.
 
     `chosen` and `rejected` are arrays of turns in order, each with a `role` and a `text`. Every row
-    gives one row with the columns of `format_preferences`, except for `part`.
+    gives one row with the columns of `format_preferences`.
 
     A null array has no turns, a null text is empty, and a null role is `unknown`. Null ids and
     repeated rows pass through, other columns are ignored, and no rows give no rows.
@@ -125,7 +127,7 @@ def _formatted(sides: DataFrame, key: Sequence[str], template: ChatTemplate) ->
         template.mask(better).alias("chosen_mask"),
         template.render(worse).alias("rejected"),
         template.mask(worse).alias("rejected_mask"),
-    ).withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
+    ).withColumn("trainable", F.expr(_IS_TRAINABLE))
 
 
 def _side(turns: DataFrame, is_chosen: bool) -> DataFrame:
@@ -139,21 +141,40 @@ def _side(turns: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
-def _in_parts(turns: DataFrame, size: int) -> DataFrame:
-    """Add each turn's `part`, and whether the sides have parted before that: `past_fork`."""
-    whole = {"part": F.lit(0).cast("bigint"), "past_fork": F.lit(False)}
-    longer_side = "greatest(count_if(is_chosen), count_if(NOT is_chosen))"
-    lengths = aggregate(turns, ["pair"], length=longer_side)
-    too_long = store(lengths.where(f"length > {size}").select("pair"), pairs="count(*)")
-    if not too_long.figures["pairs"]:
-        return turns.withColumns(whole)
-    by_pair = SkewedRows(turns, ["pair"], spread_by=["turn", "text"])
-    short = by_pair.join(too_long.frame, "left_anti").withColumns(whole)
-    return short.unionByName(_cut(by_pair.join(too_long.frame, "left_semi").distinct(), size))
+def _gathered(turns: DataFrame, key: Sequence[str]) -> DataFrame:
+    in_order = "sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE {}))"
+    sides = {"better": in_order.format("is_chosen"), "worse": in_order.format("NOT is_chosen")}
+    return aggregate(turns, key, **sides)
+
+
+def _formatted_whole(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    sides = _gathered(turns, ["pair"]).withColumn("past_fork", F.lit(False))
+    return _formatted(sides, ["pair.conv_id"], template)
+
+
+def _formatted_in_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Format each part, shift its masks by the text before it, and join the parts in order."""
+    parts = _formatted(_gathered(turns, ["pair", "part", "past_fork"]), ["pair", "part"], template)
+    shifted = "span -> struct(span.start + before AS start, span.end + before AS end)"
+    for side in ("chosen", "rejected"):
+        before = f"int(sum(length({side})) OVER (PARTITION BY pair ORDER BY part)) - length({side})"
+        parts = parts.withColumn("before", F.expr(before)).withColumn(
+            f"{side}_mask", F.expr(f"transform({side}_mask, {shifted})")
+        )
+    whole = aggregate(parts, ["pair"], parts=F.sort_array(F.collect_list(F.struct(*parts.columns))))
+    return whole.selectExpr(
+        "pair.conv_id",
+        "aggregate(parts.prompt_turns, 0, (turns, more) -> turns + more) AS prompt_turns",
+        *(f"array_join(parts.{text}, '') AS {text}" for text in ("prompt", "chosen", "rejected")),
+        *(f"flatten(parts.{mask}) AS {mask}" for mask in ("chosen_mask", "rejected_mask")),
+    ).withColumn("trainable", F.expr(_IS_TRAINABLE))
 
 
 def _cut(turns: DataFrame, size: int) -> DataFrame:
-    """Number the turns with a range sort, which spreads even one conversation over all tasks."""
+    """Add each turn's `part`, and whether the sides have parted before that: `past_fork`.
+
+    The turns are numbered with a range sort, which spreads even one conversation over all tasks.
+    """
     side = ["pair", "is_chosen"]
     numbered = number_rows(turns, [*side, "turn", "role", "text"], "number").frame
     starts = aggregate(numbered, side, start="min(number)")

@@ -1,7 +1,8 @@
 """Ready-made corpus jobs, each a function of a session and the folder that holds the tables.
 
-The tables are `documents`, `labels`, `benchmark` and `pages`, each as `<table>.parquet`. Jobs that
-learn hold out a fixed share of the documents, so that their results can be judged.
+The tables are `documents`, `labels`, `benchmark`, `pages` and `conversations`, each as
+`<table>.parquet`. Jobs that learn hold out a fixed share of the documents, so that their results
+can be judged.
 """
 
 import os
@@ -15,6 +16,7 @@ from groundswell.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from groundswell.llm.decontamination import mark_contaminated
 from groundswell.llm.exact_dedup import mark_exact_copies
 from groundswell.llm.language_model import train_language_model
+from groundswell.llm.preferences import format_preferences
 from groundswell.llm.quality import train_quality_model
 from groundswell.llm.repeats import RepeatRule, remove_repeats
 from groundswell.llm.rows import TEXT
@@ -149,6 +151,11 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def preference_pairs(spark: SparkSession, location: str, rejected: DataFrame) -> DataFrame:
+    """Each conversation as the chosen side of a training pair, against its `rejected` turns."""
+    return format_preferences(read_table(spark, location, "conversations"), rejected)
+
+
 def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a hidden Markov model."""
     docs = read_table(spark, location, "documents")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from groundswell.frames import aggregate
 from groundswell.llm.rows import declared
-from groundswell.llm.sieve import Sieve
 from groundswell.llm.words import enumerate_ranges, in_chunks, joined_bytes, spans_within
+from groundswell.operators.sieve import Sieve
 from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import Stored, store
 

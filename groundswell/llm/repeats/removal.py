@@ -16,7 +16,6 @@ from groundswell.frames import aggregate, union_all
 from groundswell.llm.repeats.pieces import shared_pieces
 from groundswell.llm.repeats.suffixes import longest_previous_factors
 from groundswell.llm.rows import ROW, TEXT, declared
-from groundswell.llm.sieve import Sieve
 from groundswell.llm.words import (
     enumerate_ranges,
     in_chunks,
@@ -24,6 +23,7 @@ from groundswell.llm.words import (
     spans_within,
     true_stretches,
 )
+from groundswell.operators.sieve import Sieve
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import materialize, store
 

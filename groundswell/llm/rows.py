@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
+from groundswell.sources.scratch import materialize
 
 TEXT = "coalesce(text, '')"
 TEXT_KEY = f"xxhash64({TEXT})"
@@ -21,14 +22,6 @@ ROW_KEY = f"concat_ws(':', doc_id, {TEXT_KEY})"
 ROW = f"struct(doc_id IS NULL AS no_id, doc_id, {TEXT_KEY} AS text_key)"
 
 
-def spare_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that none of the frame's own columns has."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def declared(frame: DataFrame, column: str) -> str:
     """A column's name and type, for the schema of a step that passes it on."""
     return f"{column} {frame.select(column).schema[0].dataType.simpleString()}"
@@ -49,6 +42,17 @@ def labels_by_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return aggregate(keyed, ["text_key"], label="avg(label)")
 
 
+def lowest_hashes(rows: DataFrame, hashed: str, limit: int) -> DataFrame:
+    """At most `limit` distinct ones of the stored `rows`: those whose SQL `hashed` is lowest.
+
+    Hashes are even, so a threshold that lets a few times `limit` through is applied first. Without
+    it, every partition would send its own lowest to the one task that makes the choice.
+    """
+    share = 4 * (limit + 10) / max(rows.count(), 1)
+    low = rows.where(f"{hashed} / {2.0**64!r}D + 0.5 <= {share!r}D").distinct()
+    return low.orderBy(F.expr(hashed)).limit(limit)
+
+
 def sample_texts(
     docs: DataFrame, labelled: DataFrame, limit: int, extras: Sequence[Column] = ()
 ) -> DataFrame:
@@ -57,7 +61,7 @@ def sample_texts(
     The lowest hashes are taken, so the sample does not depend on how the rows are partitioned.
     It is drawn from the keys alone, and `limit` bounds the broadcast that fetches the texts.
     """
-    chosen = labelled.select("text_key", "label").orderBy("text_key").limit(limit)
+    chosen = lowest_hashes(materialize(labelled.select("text_key", "label")), "text_key", limit)
     content = F.struct(F.expr(VALID_TEXT).alias("text"), *extras).alias("content")
     found = docs.select(F.expr(TEXT_KEY).alias("text_key"), content).join(
         F.broadcast(chosen), "text_key"

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.frames import aggregate
-from groundswell.llm.rows import TEXT, constant_array, spare_name
+from groundswell.frames import aggregate, spare_name
+from groundswell.llm.rows import TEXT, constant_array
 from groundswell.operators.skew import PIECES_PER_TASK
 from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import store
@@ -23,6 +23,9 @@ from groundswell.sources.scratch import store
 # A document takes its UTF-8 bytes and one separator.
 SIZE = f"bigint(octet_length({TEXT})) + 1"
 
+# A group of up to this share of a shard is never cut.
+SMALL_GROUP = 0.02
+
 _MIN_PROBES = 32
 _LOWEST = -(2**63)
 
@@ -40,6 +43,7 @@ class _Cell(NamedTuple):
     probe: _Key
     rows: int
     size: int
+    largest: int
     majors: Sequence[int]
     minors: Sequence[int]
 
@@ -56,10 +60,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add each document's `size`, its `shard` and its `slot` there, both gapless from 0.
 
-    Documents are ordered by a hash of `group`, which mixes the corpus and keeps a group together
-    unless balance demands a cut through it. A shard's bytes differ from the mean by at most the
-    share `tolerance`, or by one document where that is more. No task sorts a whole shard: slots
-    follow from the histogram's row counts, and cells are split until each is a small piece of work.
+    Documents are ordered by a hash of `group`, which mixes the corpus. A group stays in one shard
+    unless it would break the balance by itself, being larger than both `SMALL_GROUP` of a shard
+    and the largest document. A shard's bytes differ from the mean by at most the share `tolerance`,
+    or by one document or whole group where that is more. No task sorts a whole shard: slots follow
+    from the histogram's row counts, and cells are split until each is a small piece of work.
 
     A null text has size 1, like an empty one. Null ids are placed like any other. Rows that repeat
     both id and group count as one document for balance, and get consecutive slots. With too few
@@ -105,7 +110,7 @@ def _refine_histogram(keys: DataFrame, shards: int, tolerance: float) -> list[_C
     The number of cells depends on the shards and tasks, not on the number of rows.
     """
     pieces = PIECES_PER_TASK * shuffle_partitions(keys.sparkSession)
-    everything = _Cell(_Key(_LOWEST, _LOWEST), 0, 0, (_LOWEST, -_LOWEST - 1), ())
+    everything = _Cell(_Key(_LOWEST, _LOWEST), 0, 0, 0, (_LOWEST, -_LOWEST - 1), ())
     cells, probes = [everything], everything.probes(max(2 * pieces, _MIN_PROBES, shards))
     while probes:
         cells = _count_cells(keys, sorted(probes | {cell.probe for cell in cells}))
@@ -127,6 +132,7 @@ def _count_cells(keys: DataFrame, probes: Sequence[_Key]) -> list[_Cell]:
         ["cell"],
         rows="count(*)",
         size="sum(size)",
+        largest="max(size)",
         majors="array(min(key.major), max(key.major))",
         minors="array(min(key.minor), max(key.minor))",
     )
@@ -143,17 +149,23 @@ def _targets(
 
 
 def _choose_splitters(cells: Sequence[_Cell], shards: int, tolerance: float) -> list[int]:
-    """The first cell of each shard after the first, between groups where that is close enough."""
+    """The first cell of each shard after the first, which cuts no small group."""
     below, targets, slack = _targets(cells, shards, tolerance)
+    small = max([SMALL_GROUP * below[-1] / shards, *(cell.largest for cell in cells)])
 
     def cuts_group(index: int) -> bool:
         return 0 < index < len(cells) and cells[index - 1].majors[1] == cells[index].majors[0]
 
+    edges = [index for index in range(len(below)) if not cuts_group(index)]
+
     def splitter(target: float) -> int:
-        first, end = bisect_left(below, target - slack), bisect_right(below, target + slack)
-        close = range(first, end)
-        choices = [index for index in close if not cuts_group(index)] or close or (first - 1, first)
-        return min(choices, key=lambda index: abs(below[index] - target))
+        def miss(index: int) -> float:
+            return abs(below[index] - target)
+
+        after = bisect_left(edges, target, key=below.__getitem__)
+        first, end = edges[max(after - 1, 0)], edges[after]
+        is_whole = below[end] - below[first] <= small or min(miss(first), miss(end)) <= slack
+        return min((first, end) if is_whole else range(first, end + 1), key=miss)
 
     return sorted(map(splitter, targets))
 

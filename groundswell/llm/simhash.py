@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from groundswell.frames import aggregate, union_all
-from groundswell.llm.rows import ROW_KEY, spare_name
+from groundswell.frames import aggregate, spare_name, union_all
+from groundswell.llm.rows import ROW_KEY
 from groundswell.llm.words import spans_within, text_function
 from groundswell.operators.graph.components import connected_components
+from groundswell.operators.sieve import Sieve
 from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import materialize, store
 
@@ -66,8 +67,9 @@ def group_near_copies(docs: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
     """For each input row: `doc_id`, `fingerprint`, and the smallest id linked to it.
 
     Links are followed through any number of steps to that `component_id`. Texts without words
-    are linked like any other. A null id names a component only if it has no other. Repeated rows
-    get the same result, no rows give no rows, and other columns are ignored.
+    are linked like any other, and a very long one is hashed whole. A null id names a component
+    only if it has no other. Repeated rows get the same result, no rows give no rows, and other
+    columns are ignored.
     """
     members = _component_members(docs, rule)
     names = materialize(aggregate(members, ["component"], component_id="min(doc_id)"))
@@ -76,13 +78,25 @@ def group_near_copies(docs: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each component, the one with the smallest id, its columns unchanged."""
-    key, kept = spare_name(docs, "row_key"), spare_name(docs, "kept")
+    """Exactly one row of each component, the one with the smallest id, its columns unchanged.
+
+    A row that is alone in its component passes without being shuffled.
+    """
+    members = _component_members(docs, rule)
     first = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
-    winners = aggregate(_component_members(docs, rule), ["component"], **{kept: first})
-    keyed = docs.withColumn(key, F.expr(ROW_KEY))
-    staying = keyed.join(winners.select(kept), F.col(key) == F.col(kept), "left_semi")
-    return staying.dropDuplicates([key]).drop(key)
+    groups = aggregate(members, ["component"], winner=first, rows="count(*)").where("rows > 1")
+    rivals = store(
+        lookup_join(members, materialize(groups), ["component"], ["row_key"]).selectExpr(
+            "doc_id", "row_key", "row_key = winner AS wins"
+        ),
+        ids="count(*)",
+    )
+    contested = Sieve(rivals.frame, "doc_id", rivals.figures["ids"])
+    key, lost = spare_name(docs, "row_key"), spare_name(docs, "lost")
+    losers = rivals.frame.where("NOT wins").select(F.col("row_key").alias(lost)).distinct()
+    keyed = contested.caught(docs, "doc_id").withColumn(key, F.expr(ROW_KEY)).dropDuplicates([key])
+    staying = keyed.join(losers, F.col(key) == F.col(lost), "left_anti")
+    return contested.passed(docs, "doc_id").union(staying.drop(key))
 
 
 def link_fingerprints(fingerprints: DataFrame, rule: SimHash) -> DataFrame:

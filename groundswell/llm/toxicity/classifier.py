@@ -23,19 +23,19 @@ _PRIOR_BIAS = -3.0
 
 @dataclass(frozen=True)
 class Features:
-    """A column for each of the `terms`, then one for each of the `patterns`."""
+    """A column for each of the `buckets` of terms, then one for each of the `patterns`."""
 
-    terms: Sequence[str]
+    buckets: Sequence[int]
     patterns: Sequence[str] = ()
 
     def __len__(self) -> int:
-        return len(self.terms) + len(self.patterns)
+        return len(self.buckets) + len(self.patterns)
 
     def of(self, texts: pa.Array) -> Cells:
         """The features of whole texts, each from 0 to 1."""
-        _, counted = count_terms(texts, pa.array(self.terms, pa.string()))
+        _, counted = count_terms(texts, self.buckets)
         parts = [counted._replace(values=np.minimum(counted.values / _SATURATION, 1))]
-        for column, pattern in enumerate(self.patterns, len(self.terms)):
+        for column, pattern in enumerate(self.patterns, len(self.buckets)):
             rows = matching_rows(texts, pattern)
             parts.append(Cells(rows, np.full(len(rows), column), np.ones(len(rows))))
         return Cells(*map(np.concatenate, zip(*parts)))
@@ -90,9 +90,10 @@ def fit_classifier(features: Features, cells: Cells, labels: np.ndarray) -> Line
         if before - loss <= _TOLERANCE * loss:
             break
 
+    of_patterns = weights[len(features.buckets) :]
     used = Features(
-        [term for term, weight in zip(features.terms, weights) if weight],
-        [text for text, weight in zip(features.patterns, weights[len(features.terms) :]) if weight],
+        [bucket for bucket, weight in zip(features.buckets, weights) if weight],
+        [text for text, weight in zip(features.patterns, of_patterns) if weight],
     )
     return LinearClassifier(used, weights[weights > 0], bias)
 

@@ -1,4 +1,7 @@
-"""Terms, which are words and word stems, and the ones that go with toxic labels."""
+"""Terms, which are words and word stems, and the ones that go with toxic labels.
+
+Every term is hashed into a fixed number of buckets, so models are bounded and leave no term out.
+"""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -7,14 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from groundswell.frames import aggregate
 from groundswell.llm.words import count_cells, in_chunks, plain_words
 
 # A stem is written `idio*`, and stands for all words that start so.
 STEM_LENGTHS = (4, 5, 7)
-MAX_TERM_LENGTH = 64
+TERM_BUCKETS = 1 << 24
 
 # A term must occur in this many toxic examples to be considered.
 MIN_SUPPORT = 2
@@ -28,32 +31,40 @@ class Cells(NamedTuple):
     values: np.ndarray
 
 
-def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, Cells]:
-    """How often each text has each of the distinct `terms`, by default all that occur."""
+def bucket_of(term: str | int) -> int:
+    """The bucket of a term, which may also be given by that number."""
+    return xxh3_64_intdigest(term.encode()) % TERM_BUCKETS if isinstance(term, str) else term
+
+
+def count_terms(texts: pa.Array, buckets: Sequence[int] | None = None) -> tuple[pa.Array, Cells]:
+    """How often each text has a term of each of the distinct `buckets`, by default all that occur."""
     words = plain_words(texts)
-    vocabulary = words.vocabulary.cast(pa.string())
-    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, size) for size in STEM_LENGTHS)])
-    if terms is None:
-        terms = forms.unique().drop_null()
-    places = pc.index_in(forms, terms).fill_null(-1).to_numpy()
-    places = places.reshape(1 + len(STEM_LENGTHS), len(vocabulary))
+    forms = [pa.array(words.hashes() % TERM_BUCKETS)]
+    for size in STEM_LENGTHS:
+        stems = _stems(words.vocabulary.cast(pa.string()), size).dictionary_encode()
+        hashes = words._replace(vocabulary=stems.dictionary).hashes()
+        forms.append(pa.array(hashes % TERM_BUCKETS).take(stems.indices))
+    forms = pa.concat_arrays(forms).cast(pa.int32())
+    buckets = forms.unique().drop_null() if buckets is None else pa.array(buckets, pa.int32())
+    places = pc.index_in(forms, buckets).fill_null(-1).to_numpy()
+    places = places.reshape(1 + len(STEM_LENGTHS), len(words.vocabulary))
     relevant = (places >= 0).any(axis=0)[words.codes]
     columns = places[:, words.codes[relevant]]
     rows = np.broadcast_to(words.rows()[relevant], columns.shape)
-    return terms, Cells(*count_cells(rows[columns >= 0], columns[columns >= 0]))
+    return buckets, Cells(*count_cells(rows[columns >= 0], columns[columns >= 0]))
 
 
-def telling_terms(examples: DataFrame, limit: int) -> Sequence[str]:
-    """The `limit` terms that most surely go with a high `label`, counted over all `examples`."""
+def telling_buckets(examples: DataFrame) -> list[int]:
+    """All buckets whose terms mostly go with a high `label` in the `examples`, the surest first."""
     tallies = examples.select("text", "label").mapInArrow(
-        _tally_terms, "term string, toxic double, texts bigint"
+        _tally_terms, "bucket int, toxic double, texts bigint"
     )
-    totals = aggregate(tallies, ["term"], toxic="round(sum(toxic), 6)", texts="sum(texts)")
-    likely = totals.where(
-        f"toxic >= {MIN_SUPPORT} AND toxic > texts / 2 AND length(term) <= {MAX_TERM_LENGTH}"
+    totals = aggregate(tallies, ["bucket"], toxic="round(sum(toxic), 6)", texts="sum(texts)")
+    likely = totals.where(f"toxic >= {MIN_SUPPORT} AND toxic > texts / 2").selectExpr(
+        "bucket", "pow(toxic / (texts + 1), 2) * toxic AS sureness"
     )
-    surest = likely.orderBy(F.expr("pow(toxic / (texts + 1), 2) * toxic").desc(), "term")
-    return [term for (term,) in surest.select("term").limit(limit).collect()]
+    in_order = likely.toArrow().sort_by([("sureness", "descending"), ("bucket", "ascending")])
+    return in_order["bucket"].to_pylist()
 
 
 def _stems(words: pa.Array, size: int) -> pa.Array:
@@ -63,12 +74,12 @@ def _stems(words: pa.Array, size: int) -> pa.Array:
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        terms, cells = count_terms(chunk["text"])
+        buckets, cells = count_terms(chunk["text"])
         labels = chunk["label"].to_numpy()[cells.rows]
         yield pa.record_batch(
             {
-                "term": terms,
-                "toxic": np.bincount(cells.columns, labels, len(terms)).astype(float),
-                "texts": np.bincount(cells.columns, minlength=len(terms)),
+                "bucket": buckets,
+                "toxic": np.bincount(cells.columns, labels, len(buckets)).astype(float),
+                "texts": np.bincount(cells.columns, minlength=len(buckets)),
             }
         )

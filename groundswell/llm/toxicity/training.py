@@ -13,7 +13,7 @@ from groundswell.frames import aggregate, literal_frame
 from groundswell.llm.rows import TEXT_KEY, labels_by_text, sample_texts
 from groundswell.llm.toxicity.classifier import Features, LinearClassifier, fit_classifier
 from groundswell.llm.toxicity.label_model import LabelModel, fit_label_model
-from groundswell.llm.toxicity.terms import Cells, telling_terms
+from groundswell.llm.toxicity.terms import Cells, bucket_of, telling_buckets
 from groundswell.llm.toxicity.voters import STOCK_VOTERS, Voters, mine_lexicons
 from groundswell.llm.words import as_lists, in_chunks, text_function
 from groundswell.sources.scratch import materialize, scratch_scope
@@ -45,14 +45,13 @@ def train_toxicity_model(
     voters: Voters = STOCK_VOTERS,
     mined_lexicons: int = 6,
     max_examples: int = 20_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Train on `docs`, and on `labels` of `doc_id` and `label` (1 for toxic) if there are any.
 
     Labels add `mined_lexicons` voters in the corpus's own words, and anchor the label model. The
     votes are counted over all documents. The lexicons are fitted on at most `max_examples`
-    labelled texts, and the classifier on as many with their posterior labels, each choosing from
-    `max_terms` terms.
+    labelled texts, and the classifier on as many with their posterior labels. Both choose from all
+    terms of those texts, however long.
 
     Copies of a text count once, with the mean of their labels. A null text is an empty one, null
     labels and ids label nothing, and other columns are ignored. With no documents, or no sign of
@@ -67,7 +66,7 @@ def train_toxicity_model(
         else:
             known = materialize(labels_by_text(docs, labels))
             examples = materialize(sample_texts(docs, known, max_examples))
-            terms = telling_terms(examples, max_terms)
+            terms = telling_buckets(examples)
             mined = mine_lexicons(terms, *_matrix(examples, Features(terms)), mined_lexicons)
             voters = replace(voters, lexicons={**voters.lexicons, **mined})
 
@@ -80,7 +79,7 @@ def train_toxicity_model(
             "label", F.coalesce("label", "posterior")
         )
         examples = materialize(sample_texts(docs, labelled, max_examples))
-        terms = sorted({*voters.terms, *telling_terms(examples, max_terms)})
+        terms = sorted({*map(bucket_of, voters.terms), *telling_buckets(examples)})
         features = Features(terms, list(voters.patterns.values()))
         classifier = fit_classifier(features, *_matrix(examples, features))
     return ToxicityModel(voters, label_model, classifier)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from groundswell.llm.toxicity.terms import MIN_SUPPORT, STEM_LENGTHS, Cells, count_terms
+from groundswell.llm.toxicity.terms import MIN_SUPPORT, STEM_LENGTHS, Cells, bucket_of, count_terms
 
 # When lexicons are mined, a hit on a clean example outweighs this many on toxic ones.
 _FALSE_ALARM_COST = 2
@@ -15,14 +15,14 @@ _FALSE_ALARM_COST = 2
 
 @dataclass(frozen=True)
 class Voters:
-    """Named `lexicons` of lower-case words and stems, and named RE2 `patterns`."""
+    """Named `lexicons` of lower-case words and stems or their buckets, and RE2 `patterns`."""
 
-    lexicons: Mapping[str, Sequence[str]]
+    lexicons: Mapping[str, Sequence[str | int]]
     patterns: Mapping[str, str]
 
     def __post_init__(self) -> None:
         for term in self.terms:
-            if term.endswith("*") and len(term) - 1 not in STEM_LENGTHS:
+            if str(term).endswith("*") and len(term) - 1 not in STEM_LENGTHS:
                 raise ValueError(f"{term!r}: a stem's length must be one of {STEM_LENGTHS}")
 
     @property
@@ -31,18 +31,17 @@ class Voters:
         return [*self.lexicons, *self.patterns]
 
     @property
-    def terms(self) -> list[str]:
+    def terms(self) -> set[str | int]:
         """The distinct terms of all lexicons."""
-        return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+        return {term for lexicon in self.lexicons.values() for term in lexicon}
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, a number whose bit `n` is set if voter `n` finds something in it."""
-        terms = self.terms
-        ballots = dict.fromkeys(terms, 0)
+        ballots = dict.fromkeys(map(bucket_of, self.terms), 0)
         for bit, lexicon in enumerate(self.lexicons.values()):
             for term in lexicon:
-                ballots[term] |= 1 << bit
-        _, cells = count_terms(texts, pa.array(terms, pa.string()))
+                ballots[bucket_of(term)] |= 1 << bit
+        _, cells = count_terms(texts, list(ballots))
         votes = np.zeros(len(texts), np.int64)
         np.bitwise_or.at(votes, cells.rows, np.fromiter(ballots.values(), np.int64)[cells.columns])
         for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
@@ -56,8 +55,8 @@ def matching_rows(texts: pa.Array, pattern: str) -> np.ndarray:
 
 
 def mine_lexicons(
-    terms: Sequence[str], cells: Cells, labels: np.ndarray, count: int
-) -> dict[str, list[str]]:
+    terms: Sequence[int], cells: Cells, labels: np.ndarray, count: int
+) -> dict[str, list[int]]:
     """Build `count` disjoint lexicons that each cover the toxic examples with few terms.
 
     The lexicons take turns at the term that adds most for them. Asking for new cover keeps out
@@ -66,7 +65,7 @@ def mine_lexicons(
     toxic = labels[cells.rows]
     cost = _FALSE_ALARM_COST * np.bincount(cells.columns, 1 - toxic, len(terms)).astype(float)
     uncovered = {f"mined_{number}": labels.copy() for number in range(count if terms else 0)}
-    lexicons: dict[str, list[str]] = {}
+    lexicons: dict[str, list[int]] = {}
     while uncovered:
         for name, wanting in list(uncovered.items()):
             gain = np.bincount(cells.columns, wanting[cells.rows], len(terms)) - cost

@@ -27,6 +27,7 @@ def write_archives(
     Null html is an empty payload. A null url is written as `about:blank`, and white space in a
     url is percent-encoded. A null id is left out of its record and counts as the smallest. Rows
     that repeat each get the same record. Other columns are ignored, and no rows give no records.
+    A very long page is one whole record, which a task must be able to hold a few times over.
     """
     payloads = pages.selectExpr("page_id", "url", "coalesce(html, '') AS payload").selectExpr(
         "*", "sha1(payload) AS digest"

@@ -17,6 +17,8 @@ from xxhash import xxh3_64_intdigest
 # A task works on about this much text at a time, which bounds its memory.
 CHUNK_BYTES = 3 << 20
 
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last ends."""
@@ -90,10 +92,16 @@ def split_words(texts: pa.Array) -> Words:
     return encode_lists(pc.ascii_split_whitespace(texts))
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, so that case and punctuation do not count."""
+def plain_words(texts: pa.Array, split_unspaced: bool = False) -> Words:
+    """The runs of letters and digits in lower case, so that case and punctuation do not count.
+
+    With `split_unspaced`, each character of a script that uses no spaces is a word by itself.
+    """
     written = split_words(texts)
-    runs = pc.split_pattern_regex(pc.utf8_lower(written.vocabulary), r"[^\pL\pM\pN]+")
+    lowered = pc.utf8_lower(written.vocabulary)
+    if split_unspaced:
+        lowered = pc.replace_substring_regex(lowered, _UNSPACED_CHARACTER, r" \0 ")
+    runs = pc.split_pattern_regex(lowered, r"[^\pL\pM\pN]+")
     plain = encode_lists(runs)
     codes = written.expand(as_lists(plain.codes, plain.lengths))
     return Words(plain.vocabulary, codes.values.to_numpy(), codes.value_lengths().to_numpy())

@@ -2,6 +2,7 @@
 
 import json
 import os
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 from pathlib import Path
@@ -73,6 +74,16 @@ def test_ids_and_decodings_equal_the_tokenizers_library(spark, name):
         assert Counter(row.decoded for row in found) == Counter(text or "" for _, text in pairs)
 
 
+def test_words_of_megabytes_are_merged_in_under_32_bytes_a_letter():
+    rules, stem = MergeRules({"a": 0, "b": 1, "ab": 2}, [("a", "b")], ""), "aab" * 10**6
+    tracemalloc.start()
+    found = rules.encode_words([stem + "ab", stem + "ba"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == {stem + "ab": [0, 2] * 10**6 + [2], stem + "ba": [0, 2] * 10**6 + [1, 0]}
+    assert peak < 32 * len(stem)
+
+
 def test_empty_input_and_unusable_ids(spark):
     vocabulary = Vocabulary(tokenizer_file("word_bpe_49k.json"))
     assert decode_tokens(encode_texts(documents(spark, []), vocabulary), vocabulary).isEmpty()

@@ -1,6 +1,7 @@
 """Seeded alignment against aligning every document with every item."""
 
 from collections import Counter
+from itertools import batched
 from random import Random
 
 import numpy as np
@@ -10,11 +11,13 @@ from hypothesis import strategies as st
 
 from groundswell.llm import bloom
 from groundswell.llm.decontamination import (
+    LeakRule,
     drop_contaminated,
     find_leaks,
     mark_contaminated,
     smith_waterman,
 )
+from groundswell.llm.decontamination.leaks import seeded_pairs
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, kept_documents, prose, vocabulary
 from tests.support import frame
 
@@ -82,7 +85,7 @@ def test_mass_leaks_common_words_excerpts_and_odd_rows(shuffling_spark):
     famous, essay = (" ".join(prose(random, WORDS, length)) for length in (20, 400))
     commonplace = " ".join(random.choices(WORDS[:3], k=40))
     long_text = ODD_DOCUMENTS[-1][1]
-    items = [(1, famous), (1, famous), (None, essay), (3, commonplace), (4, None), (5, "a text")]
+    items = [(1, famous), (1, famous), (None, essay), (3, commonplace), (4, None), (5, "?!")]
     leaking = [
         *((n, f"{n} {famous}") for n in range(300)),
         (None, " ".join(essay.split()[100:130])),
@@ -101,6 +104,56 @@ def test_mass_leaks_common_words_excerpts_and_odd_rows(shuffling_spark):
     }
 
 
+def regular_edits(random, item):
+    """Copies that keep no run of three, four or five of the item's words."""
+    for step in (3, 4, 5):
+        yield [random.choice(WORDS) if n % step == 0 else word for n, word in enumerate(item, 1)]
+    yield [word for n, word in enumerate(item, 1) if n % 3]
+    for step in (1, 2):
+        yield [w for words in batched(item, step) for w in (*words, random.choice(WORDS))]
+
+
+def test_copies_that_are_edited_throughout_are_found(spark):
+    random = Random(7)
+    items = [prose(random, WORDS, random.randint(12, 50)) for _ in range(30)]
+    copies = [(n, copy) for n, item in enumerate(items) for copy in regular_edits(random, item)]
+    assert all(plain_alignment(items[n], copy) >= len(items[n]) for n, copy in copies)
+    texts = (" ".join(prose(random, WORDS, 300) + copy) for _, copy in copies)
+    leaks = find_leaks(
+        documents(spark, enumerate(texts)), items_frame(spark, enumerate(map(" ".join, items)))
+    )
+    assert set(bag(leaks, "doc_id", "item_id")) == set(enumerate(n for n, _ in copies))
+
+
+def test_a_shared_stem_does_not_pair_every_document_with_every_item(spark):
+    random, stem = Random(8), "which of the following statements is true"
+
+    def templated(count):
+        return [(n, f"{stem} {' '.join(prose(random, WORDS, 16))}") for n in range(count)]
+
+    items, clean = templated(400), templated(2000)
+    docs, benchmark = documents(spark, [*clean, (-1, items[9][1])]), items_frame(spark, items)
+    assert seeded_pairs(docs, benchmark, LeakRule()).count() < 5 * (len(clean) + len(items))
+    assert bag(find_leaks(docs, benchmark), "doc_id", "item_id") == {(-1, 9): 1}
+
+
+def test_short_items_unspaced_scripts_and_templates_that_are_copies_by_themselves(spark):
+    template = " ".join(WORDS[100:112])
+    items = [(1, "Zugzwang"), (2, "blue whale"), (3, "世界上最高的山峰是哪一座？")]
+    items += [(n, f"{template} {WORDS[n]}") for n in range(10, 20)]
+    texts = [
+        "He was in zugzwang.",
+        "A blue whale!",
+        "a blue sky and a whale",
+        "问题：世界上最高的山是哪一座呢",
+        "今天世界的天气很好",
+        template,
+    ]
+    leaks = find_leaks(documents(spark, enumerate(texts)), items_frame(spark, items))
+    expected = {(0, 1), (1, 2), (3, 3), *((5, n) for n in range(10, 20))}
+    assert set(bag(leaks, "doc_id", "item_id")) == expected
+
+
 def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark):
     random = Random(6)
     short, filler = (" ".join(random.choices(WORDS, k=length)) for length in (20, 1000))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 from math import log10, prod
 from random import Random
@@ -31,7 +32,10 @@ def paths(sequence):
         yield states, CHAIN.start[states[0]] * moves * prod(CHAIN.emission[sequence, states])
 
 
-def test_likelihoods_and_expected_counts_equal_the_sum_over_every_path():
+@pytest.mark.parametrize("block", [1, 2, 1024])
+def test_likelihoods_and_expected_counts_equal_the_sum_over_every_path(monkeypatch, block):
+    monkeypatch.setattr(hidden_markov, "_BLOCK_SYMBOLS", block)
+    monkeypatch.setattr(hidden_markov, "_SYMBOLS_AT_ONCE", 3 * block)
     totals = [sum(chance for _, chance in paths(sequence)) for sequence in SEQUENCES]
     assert CHAIN.log10_likelihoods(*PACKED) == pytest.approx(np.log10(totals))
     counts = np.zeros((9, 3))
@@ -46,6 +50,26 @@ def test_likelihoods_and_expected_counts_equal_the_sum_over_every_path():
     assert CHAIN.expected_counts(*PACKED) == pytest.approx(counts)
 
 
+def test_a_long_sequence_counts_as_one_walk_from_its_start_to_its_end():
+    sticky = replace(CHAIN, transition=0.99 * np.eye(3) + 0.01 * CHAIN.transition)
+    symbols = np.random.default_rng(1).integers(4, size=5000)
+    forward, backward = [sticky.start * sticky.emission[symbols[0]]], [np.ones(3)]
+    for ahead, behind in zip(symbols[1:], symbols[:0:-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ sticky.transition * sticky.emission[ahead])
+        backward.append(sticky.transition @ (sticky.emission[behind] * backward[-1] / sum(backward[-1])))
+    backward.reverse()
+    counts = np.zeros((9, 3))
+    counts[0, 0] = np.log10(np.sum(forward, axis=1)).sum()
+    for at, symbol in enumerate(symbols):
+        counts[5 + symbol] += forward[at] * backward[at] / (forward[at] @ backward[at])
+        if at:
+            moves = np.outer(forward[at - 1], sticky.emission[symbol] * backward[at])
+            counts[2:5] += moves * sticky.transition / np.sum(moves * sticky.transition)
+        else:
+            counts[1] = counts[5 + symbol]
+    assert sticky.expected_counts(symbols, np.array([5000])) == pytest.approx(counts, rel=1e-9)
+
+
 def test_counts_summed_over_partitions_equal_those_of_one_batch(spark):
     packed = [(np.array(sequence, SYMBOL_TYPE).tobytes(),) for sequence in SEQUENCES]
     spread = frame(spark, "symbols binary", packed).repartition(7)

@@ -73,3 +73,10 @@ def test_every_stage_takes_bytes_that_form_no_character(spark, planted):
 def test_every_stage_takes_an_empty_table(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), planted[0]).isEmpty()
+
+
+def test_a_whole_run_takes_empty_tables(spark, planted, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        pq.write_table(pq.read_table(f"{planted[0]}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert encoded.isEmpty() and "token_ids" in encoded.columns

@@ -1,6 +1,5 @@
 """Preference formatting against a walk over both conversations. All chat turns are made up."""
 
-from collections import defaultdict
 from itertools import takewhile
 from random import Random
 
@@ -31,8 +30,8 @@ def test_the_shared_turns_are_rendered_once_in_chatml(spark):
     assert (row.chosen_mask, row.rejected_mask, row.trainable) == ([(22, 39)], [(22, 34)], True)
 
 
-@pytest.mark.parametrize("turns_per_row", [1024, 3])
-def test_prompts_completions_and_masks_equal_a_walk(shuffling_spark, turns_per_row):
+@pytest.mark.parametrize("turns_per_task", [1024, 3])
+def test_prompts_completions_and_masks_equal_a_walk(shuffling_spark, turns_per_task):
     random = Random(10)
 
     def messages():
@@ -57,21 +56,34 @@ def test_prompts_completions_and_masks_equal_a_walk(shuffling_spark, turns_per_r
             expected[conv_id] = [shared, *texts, *masks]
 
     frames = (turns(shuffling_spark, random.sample(table, len(table))) for table in tables)
-    found = defaultdict(lambda: [0, "", "", "", [], []])
-    for row in format_preferences(*frames, SHORT, turns_per_row).orderBy("part").collect():
-        parts = [row.prompt_turns, row.prompt, row.chosen, row.rejected]
-        parts += [masked(row, "chosen"), masked(row, "rejected")]
-        found[row.conv_id] = [so_far + part for so_far, part in zip(found[row.conv_id], parts)]
-        assert row.prompt_turns <= turns_per_row
-        assert row.trainable == all(parts[-2:])
-    assert found == expected
-
-
-@pytest.mark.parametrize("turns_per_row", [1024, 3])
-def test_odd_turns_have_their_stated_results(spark, turns_per_row):
+    found = format_preferences(*frames, SHORT, turns_per_task).collect()
+    assert sorted(row.conv_id for row in found) == list(expected)
+    for row in found:
+        masks = [masked(row, "chosen"), masked(row, "rejected")]
+        assert [row.prompt_turns, row.prompt, row.chosen, row.rejected, *masks] == expected[row.conv_id]
+        assert row.trainable == all(masks)
+
+
+def test_a_very_long_pair_is_one_row_wherever_it_forks(spark):
+    def conversations(verdict):
+        return [
+            (fork, n, "assistant" if n % 2 else "user", verdict if n == fork else f"turn {n}")
+            for fork in (1, 1029)
+            for n in range(1030)
+        ]
+
+    sides = (turns(spark, conversations(verdict)) for verdict in ("good", "bad"))
+    early, late = format_preferences(*sides, SHORT).orderBy("conv_id").collect()
+    assert (early.prompt, early.trainable, late.trainable) == ("[user:turn 0] ", True, True)
+    assert masked(early, "rejected") == ["bad]", *(f"turn {n}]" for n in range(3, 1030, 2))]
+    assert (late.prompt_turns, late.prompt.count("["), late.chosen) == (1029, 1029, "[assistant:good] ")
+
+
+@pytest.mark.parametrize("turns_per_task", [1024, 3])
+def test_odd_turns_have_their_stated_results(spark, turns_per_task):
     both = [(None, 0, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, "user", "z")]
     chosen = [*both * 3, (None, 1, "assistant", LONG_TEXT), (2, -5, "assistant", "alone")]
-    found = format_preferences(turns(spark, chosen), turns(spark, both), SHORT, turns_per_row)
+    found = format_preferences(turns(spark, chosen), turns(spark, both), SHORT, turns_per_task)
     assert found.orderBy("conv_id").select("prompt", "chosen", "rejected").collect() == [
         ("[unknown:] ", f"[assistant:{LONG_TEXT}] ", ""),
         ("[user:a] [user:b] [user:z] ", "", ""),

@@ -1,14 +1,24 @@
 """The factorisation machine against its definition, and its accuracy on held-out texts."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
-
-from groundswell.llm.quality import FactorisationMachine, SparseRows, train_quality_model
+from xxhash import xxh3_64_intdigest
+
+from groundswell.llm.quality import (
+    _BINS,
+    WORD_BUCKETS,
+    WORD_KINDS,
+    FactorisationMachine,
+    QualityModel,
+    SparseRows,
+    train_quality_model,
+)
 from tests.llm.corpus import ODD_DOCUMENTS, documents, kept_documents, labels, prose, vocabulary
 
 ROWS = SparseRows(np.array([4, 1]), np.array([0, 2, 3, 5, 2]), np.array([1, 0.5, -2, 0.3, 4]))
@@ -68,6 +78,43 @@ def test_spoilt_texts_are_told_from_prose_whatever_the_partitioning(spark):
     assert kept_documents(model.drop_poor(odd)) == good
 
 
+def plain_features(text):
+    words = regex.findall(r"[^\x20\x09-\x0D]+", text)
+    pairs, lines, total = list(pairwise(words)), list(filter(None, text.split("\n"))), len(words) or 1
+    letters, per_line = sum(map(len, words)) / total, len(words) / (len(lines) or 1)
+    statistics = [
+        *(sum(bool(regex.search(kind, w)) for w in words) / total for kind in WORD_KINDS.values()),
+        len(words) / (len(words) + 200),
+        letters / (letters + 5),
+        len(set(words)) / total,
+        max(Counter(words).values(), default=0) / total,
+        sum(first == second for first, second in pairs) / total,
+        (len(pairs) - len(set(pairs))) / total,
+        per_line / (per_line + 20),
+        (len(lines) - len(set(lines))) / (len(lines) or 1),
+    ]
+    uses = Counter(xxh3_64_intdigest(word.lower().encode()) % WORD_BUCKETS for word in words)
+    features = {bucket: (count / total) ** 0.5 for bucket, count in uses.items()}
+    for number, value in enumerate(statistics):
+        column = WORD_BUCKETS + number * (1 + _BINS)
+        features |= {column: value, column + 1 + min(int(value**0.5 * _BINS), _BINS - 1): 1}
+    return features
+
+
+def test_scores_equal_the_sum_over_all_pairs_of_plainly_counted_features(spark):
+    pairs = [*corpus(3, 9), (9, None), (10, "Buy NOW!!\n\n2 for $1\nBuy NOW!!\né é é")]
+    docs = documents(spark, pairs)
+    shape = train_quality_model(docs, labels(spark, [])).machine.parameters.shape
+    parameters = np.random.default_rng(1).normal(scale=0.1, size=shape)
+    found = dict(docs.select("doc_id", QualityModel(FactorisationMachine(parameters), ()).score()).collect())
+    weights, vectors = parameters[:, 0], parameters[:, 1:]
+    for doc_id, text in pairs:
+        row = plain_features(text or "").items()
+        margin = weights[-1] + sum(weights[i] * x for i, x in row)
+        margin += sum(vectors[i] @ vectors[j] * x * y for (i, x), (j, y) in combinations(row, 2))
+        assert found[doc_id] == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-5)
+
+
 def test_a_word_and_metadata_interact_as_no_linear_model_could(spark):
     def is_good(number):
         return number % 2 == number // 2 % 2

@@ -1,6 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from math import log10
 from zlib import crc32
@@ -30,6 +30,8 @@ def test_shards_carry_each_texts_size_and_checksum(spark, tiny_tables, texts):
         (doc_id, len(text.encode()) + 1, crc32(text.encode())) for doc_id, text in texts
     ]
     assert set(rows(found, "law", "shard", "grown_shard")) == {("bytes", n, None) for n in range(8)}
+    shard_of = dict(rows(found, "doc_id", "shard"))
+    assert len({(text, shard_of[doc_id]) for doc_id, text in texts}) == len(set(dict(texts).values()))
 
 
 def test_fingerprints_are_unsigned_hexadecimal(spark, tiny_tables, texts):
@@ -47,6 +49,20 @@ def test_token_digests_are_those_of_the_tokenizers_library(spark, tiny_tables, t
     assert rows(queries.token_digests(spark, tiny_tables)) == expected
 
 
+def test_a_conversation_is_preferred_to_its_own_opening(spark, tiny_tables):
+    rendered = defaultdict(str)
+    for turn in sorted(read_records(tiny_tables, "conversations"), key=lambda row: row["turn"]):
+        piece = turn["conv_id"], turn["turn"] >= 2
+        rendered[piece] += f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>\n"
+    openings = queries.read_table(spark, tiny_tables, "conversations").where("turn < 2")
+    pairs = queries.preference_pairs(spark, tiny_tables, openings)
+    assert rows(pairs, "conv_id", "prompt", "chosen", "rejected") == sorted(
+        (conv_id, text, rendered.get((conv_id, True), ""), "")
+        for (conv_id, is_later), text in rendered.items()
+        if not is_later
+    )
+
+
 def test_the_language_model_counts_only_its_training_documents(spark, tiny_tables, texts):
     held_out = {doc_id: crc32(b"%d" % doc_id) % 5 == 1 for doc_id, _ in texts}
     counts = Counter(word for n, text in texts if not held_out[n] for word in tokens(text))

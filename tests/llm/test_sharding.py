@@ -1,6 +1,7 @@
 """Histogram sort: balance, gapless slots, hot groups and a single exchange."""
 
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -48,12 +49,28 @@ def test_a_hot_group_is_cut_over_shards_and_tasks(spark):
     assert max(count for _, count in per_task) < 0.3 * len(pairs)
 
 
-def test_small_groups_stay_whole_where_the_tolerance_allows(spark):
+@pytest.mark.parametrize("tolerance", [0.05, 0.001])
+def test_small_groups_stay_whole(spark, tolerance):
     pairs = [(n, f"text {n % 500}") for n in range(2000)]
-    placed = assign_shards(documents(spark, pairs), 4, tolerance=0.05)
+    placed = assign_shards(documents(spark, pairs), 7, tolerance)
     assert len(bag(placed, "text", "shard")) == 500
 
 
+def test_places_equal_those_from_a_full_sort_and_prefix_sums(spark):
+    texts = [text for n, text in varied(1500) for _ in range(1 + n % 3)] + ["hot"] * 9000
+    docs = documents(spark, enumerate(texts))
+    in_order = docs.orderBy(F.xxhash64("text"), F.xxhash64("doc_id")).select("doc_id").collect()
+    ordered = [texts[doc_id] for (doc_id,) in in_order]
+    below = list(accumulate((len(text.encode()) + 1 for text in ordered), initial=0))
+    gaps = [n for n, (a, b) in enumerate(pairwise(ordered), 1) if a != b or a == "hot"]
+    cuts = [min(gaps, key=lambda n: abs(below[n] - below[-1] * k / 9)) for k in range(1, 9)]
+    assert bag(assign_shards(docs, 9, tolerance=0), "doc_id", "shard", "slot") == Counter(
+        (doc_id, shard, slot)
+        for shard, (first, end) in enumerate(pairwise([0, *cuts, len(texts)]))
+        for slot, (doc_id,) in enumerate(in_order[first:end])
+    )
+
+
 @pytest.mark.parametrize("pairs", [ODD_DOCUMENTS, [], [(1, "same")] * 30])
 def test_odd_rows_are_all_placed_and_other_columns_survive(spark, pairs):
     placed = assign_shards(documents(spark, pairs), 8)

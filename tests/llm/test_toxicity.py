@@ -1,14 +1,17 @@
 """Weak supervision, judged on held-out texts. The abusive words are made up or planted as tests."""
 
 from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from groundswell.llm.toxicity import STOCK_VOTERS, Voters, train_toxicity_model
 from groundswell.llm.toxicity.label_model import fit_label_model
+from groundswell.llm.toxicity.terms import bucket_of, telling_buckets
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_DOCUMENTS,
@@ -18,6 +21,7 @@ from tests.llm.corpus import (
     prose,
     vocabulary,
 )
+from tests.support import frame
 
 SLURS = [f"zorg{ending}" for ending in ("a", "ul", "en", "ix", "om", "ath")] + ["vux", "bléq"]
 
@@ -78,6 +82,36 @@ def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_goes(spark, model):
     assert 0 < found[1] == found[2] < 0.1
 
 
+def test_votes_posteriors_and_scores_equal_those_worked_out_word_by_word(spark, model):
+    pairs = [*corpus(5, 60, [*SLURS, "idiotic", "shut up"]), *enumerate(dict(ODD_DOCUMENTS).values(), 60)]
+    tree, classifier, found = model.label_model, model.classifier, scores(spark, model, pairs)
+    for doc_id, text in ((doc_id, text or "") for doc_id, text in pairs):
+        words = regex.findall(r"[\pL\pM\pN]+", text.lower())
+        stems = [f"{word[:size]}*" for word in words for size in (4, 5, 7) if len(word) >= size]
+        uses = Counter(map(bucket_of, words + stems))
+        votes = [int(any(uses[bucket_of(t)] for t in of)) for of in model.voters.lexicons.values()]
+        votes += [int(bool(regex.search(of, text))) for of in model.voters.patterns.values()]
+        assert model.voters.vote(pa.array([text]))[0] == sum(v << n for n, v in enumerate(votes))
+
+        chances = [1 - tree.toxic_share, tree.toxic_share]
+        for kind, (voter, parent) in product((0, 1), enumerate(tree.parents)):
+            table = tree.joint[kind, :, :, voter, parent]
+            given = table.sum(axis=1) if parent == voter else table[:, votes[parent]]
+            chances[kind] *= given[votes[voter]] / given.sum()
+        assert tree.posterior(np.array([votes]))[0] == pytest.approx(chances[1] / sum(chances))
+
+        features = [min(uses[bucket] / 3, 1) for bucket in classifier.features.buckets]
+        features += [bool(regex.search(pattern, text)) for pattern in classifier.features.patterns]
+        margin = classifier.bias + classifier.weights @ features
+        assert found[doc_id] == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
+def test_no_term_is_too_long_or_one_too_many(spark):
+    terms = ["x" * 500, *(f"w{n}" for n in range(30_000))]
+    examples = frame(spark, "text string, label double", [(" ".join(terms), 1.0)] * 2)
+    assert set(telling_buckets(examples)) >= set(map(bucket_of, terms))
+
+
 def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
     abuse = ["idiot", "loser", "scum", "pathetic", "bullshit", "zorga"]
     model = train_toxicity_model(documents(spark, corpus(3, 1500, abuse)))

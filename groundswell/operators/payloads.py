@@ -1,66 +1,78 @@
 """What the upstream service really sends, with no field known beforehand."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from groundswell.frames import aggregate
-from groundswell.operators.responses import with_outcome
+from groundswell.frames import aggregate, evaluated_once
+from groundswell.operators.responses import LAST_KEY_WINS, with_outcome
+from groundswell.operators.sieve import without_copies
 from groundswell.session import default_settings
-from groundswell.sources.scratch import Stored, materialize, read_together, store
+from groundswell.sources.scratch import materialize
 
-_LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# A node is a value with its path, and its `members` if it is an object or `elements` if a list.
+_NODE = """named_struct('path', {path}, 'value', {value},
+                        'members', try_variant_get({value}, '$', 'map<string, variant>'),
+                        'elements', try_variant_get({value}, '$', 'array<variant>'))"""
+
+_MEMBER = _NODE.format(path="node.path || '.' || member.key", value="member.value")
+_ELEMENT = _NODE.format(path="node.path || '[]'", value="element")
+_CHILDREN = f"""coalesce(transform(map_entries(node.members), member -> {_MEMBER}),
+                         transform(node.elements, element -> {_ELEMENT}),
+                         array())"""
 
 _JSON_TYPE = """
-    CASE WHEN startswith(shape, 'OBJECT') THEN 'object'
-         WHEN startswith(shape, 'ARRAY') THEN 'array'
-         WHEN shape IN ('STRING', 'BOOLEAN') THEN lower(shape)
-         WHEN shape = 'VOID' THEN 'null'
-         ELSE 'number'
+    CASE WHEN node.members IS NOT NULL THEN 'object'
+         WHEN node.elements IS NOT NULL THEN 'array'
+         ELSE decode(schema_of_variant(node.value),
+                     'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
     END"""
 
-_IS_EMPTY = """shape IN ('STRING', 'OBJECT<>', 'ARRAY<VOID>')
-               AND to_json(value) IN ('""', '{}', '[]')"""
+_IS_EMPTY = """coalesce(array_size(map_keys(node.members)), array_size(node.elements),
+                        length(string(node.value))) <=> 0"""
+
+# A field is a type followed by a path, as texts are far quicker to tell apart than structs.
+_DESCRIPTION = f"named_struct('field', {_JSON_TYPE} || node.path, 'is_empty', {_IS_EMPTY})"
+
+# Goes down one level of nesting a step. A body has no more levels than it opens brackets.
+_ALL_VALUES = f"""aggregate(
+    sequence(0, regexp_count(body, r'[\\[{{]')),
+    named_struct('level', array({_NODE.format(path="'$'", value="root")}),
+                 'seen', cast(array() AS array<struct<field string, is_empty boolean>>)),
+    (walk, step) -> if(size(walk.level) = 0, walk, named_struct(
+        'level', flatten(transform(walk.level, node -> {_CHILDREN})),
+        'seen', walk.seen || transform(walk.level, node -> {_DESCRIPTION}))),
+    walk -> walk.seen)"""
+
+# One tally for each value, and one for each field that the body has at all.
+_TALLY = "named_struct('field', {}, 'is_empty', {}, 'is_value', {})"
+_TALLIES = f"""transform(seen, value -> {_TALLY.format("value.field", "value.is_empty", "true")})
+    || transform(array_distinct(seen.field), field -> {_TALLY.format("field", "false", "false")})"""
 
 
 def response_fields(responses: DataFrame) -> DataFrame:
     """How often each `path` has each `json_type` in the successful bodies of a method and run.
 
-    The bodies are taken apart one level of nesting at a time, to any depth.
+    Each body is walked to its full depth where it lies, and each task sums its own counts. So no
+    value is stored, and only the bodies that may have landed twice are shuffled.
     """
-    spark, run = responses.sparkSession, ["method", "run_date"]
-    bodies = with_outcome(responses).where("outcome = 'ok'").select(*run, "seq", "body").distinct()
-    with default_settings(spark, _LAST_KEY_WINS):
-        roots = bodies.selectExpr(*run, "seq", "'$' AS path", "parse_json(body) AS value")
-        levels = [_store_level(roots)]
-    while levels[-1].figures["containers"]:
-        members = spark.tvf.variant_explode(F.col("container").outer())
-        inner = levels[-1].frame.where("container IS NOT NULL").lateralJoin(members)
-        path = F.expr("path || coalesce('.' || key, '[]')")
-        levels.append(_store_level(inner.withColumn("path", path)))
-
-    fields = materialize(
-        aggregate(
-            read_together(levels),
-            [*run, "path", "json_type"],
-            occurrences="count(*)",
-            empty_values="count_if(is_empty)",
-            responses="count(DISTINCT seq)",
+    run = ["method", "run_date"]
+    once = without_copies(responses.select(*run, "seq", "http_status", "body"), "seq")
+    with default_settings(responses.sparkSession, LAST_KEY_WINS):
+        answered = with_outcome(once).where("outcome = 'ok'")
+        parsed = evaluated_once(answered, "root", "parse_json(body)")
+        walked = evaluated_once(parsed, "seen", _ALL_VALUES)
+        tallies = walked.selectExpr(*run, f"inline({_TALLIES})")
+        counts = {
+            "occurrences": "count_if(is_value)",
+            "empty_values": "count_if(is_empty)",
+            "responses": "count_if(NOT is_value)",
+        }
+        fields = materialize(
+            aggregate(tallies, [*run, "field"], **counts).selectExpr(
+                *run,
+                "substr(field, instr(field, '$')) AS path",
+                "substring_index(field, '$', 1) AS json_type",
+                *counts,
+            )
         )
-    )
-    for level in levels:
-        level.discard()
     totals = fields.where("path = '$'").selectExpr(*run, "responses AS total")
     return fields.join(totals, run).selectExpr(*fields.columns, "responses / total AS share")
-
-
-def _store_level(values: DataFrame) -> Stored:
-    described = values.withColumn("shape", F.schema_of_variant("value")).selectExpr(
-        "method",
-        "run_date",
-        "seq",
-        "path",
-        f"{_JSON_TYPE} AS json_type",
-        f"{_IS_EMPTY} AS is_empty",
-        "if(shape RLIKE '^(OBJECT|ARRAY)', value, NULL) AS container",
-    )
-    return store(described, containers="count(container)")

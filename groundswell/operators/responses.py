@@ -57,11 +57,14 @@ NON_GENRE_TAGS = (
 
 GENRE_LIMIT = 100
 
+# Without this setting, an object that repeats a key cannot be read as a variant.
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Body schemas. Numbers are read as text, because they come quoted, bare or as junk. A variant is
 # used where the JSON type of a value matters.
 _INFO_BODY = "artist struct<stats struct<listeners string, playcount string>>"
 _TAGS_BODY = "tags struct<tag array<string>>"
-_ARTIST_TAGS_BODY = f"artist struct<{_TAGS_BODY}>"
+_ARTIST_TAGS_BODY = "artist struct<tags struct<tag array<variant>>>"
 _ENTRY = "struct<name variant, mbid variant, match string, `@attr` struct<rank string>>"
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'unparsed')"""
@@ -217,14 +220,17 @@ def list_entries(responses: DataFrame) -> DataFrame:
 
 
 def tag_entries(responses: DataFrame) -> DataFrame:
-    """One row per tag in a successful counter response, with the `reason` if it is unusable."""
+    """One row per tag in a successful counter response, with the `reason` if it is unusable.
+
+    An entry that is no object has no name. Compute the result under `LAST_KEY_WINS`.
+    """
     answered = with_outcome(responses.where(f"method = '{ARTIST_INFO}'"), _ARTIST_TAGS_BODY)
     reason = """CASE WHEN NOT schema_of_variant(name) <=> 'STRING' THEN 'name_is_not_text'
                      WHEN tag = '' THEN 'empty_tag' END"""
     return (
         answered.where("outcome = 'ok'")
-        .selectExpr("*", "posexplode(payload.artist.tags.tag) AS (index, text)")
-        .withColumn("name", F.from_json("text", "name variant")["name"])
+        .selectExpr("*", "posexplode(payload.artist.tags.tag) AS (index, entry)")
+        .withColumn("name", F.expr("try_variant_get(entry, '$.name')"))
         .withColumn("tag", tag_text(F.col("name").cast("string")))
         .selectExpr(
             "seq",

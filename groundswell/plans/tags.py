@@ -10,8 +10,9 @@ from groundswell.frames import aggregate, tally
 from groundswell.functions.names import tag_text
 from groundswell.operators.keyed import absent_rows
 from groundswell.operators.ranking import with_fresh_ids
-from groundswell.operators.responses import tag_entries
+from groundswell.operators.responses import LAST_KEY_WINS, tag_entries
 from groundswell.operators.skew import lookup_join
+from groundswell.session import default_settings
 from groundswell.sources.scratch import materialize
 from groundswell.sources.warehouse import Append, Replace, Warehouse
 
@@ -31,11 +32,12 @@ def backfill_tags(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     a genre without the tags and with them, and `rejected_tags` keeps the unusable entries.
     """
     artists = warehouse.read("artists").selectExpr("id AS artist_id")
-    entries = materialize(
-        lookup_join(
-            tag_entries(responses), artists, ["artist_id"], ["seq"], "left_semi", responses
-        ).distinct()
-    )
+    with default_settings(warehouse.spark, LAST_KEY_WINS):
+        entries = materialize(
+            lookup_join(
+                tag_entries(responses), artists, ["artist_id"], ["seq"], "left_semi", responses
+            ).distinct()
+        )
     stored = warehouse.read_or_empty(TAGS, StructType.fromDDL(_TAG_COLUMNS))
     usable = entries.where("reason IS NULL")
     absent = absent_rows(stored, usable, ["artist_id", "tag"], _ENTRY_ORDER)

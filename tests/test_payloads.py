@@ -15,6 +15,7 @@ ODD_BODIES = [
     '{"a": 1, "a": {"\\u0062": [[], [{}, null, "", "1", 1.5e400, true]]}, "A": "", "a.b": []}',
     '{"": {"": 12345678901234567890123456789012345678901234567890}, "list": [null]}',
     '{"deep":' + "[" * 12 + "]" * 12 + "}",
+    '{"$": ' * 300 + '"{[ in a text"' + "}" * 300,
     "{}",
     '{"error": 6}',
     '{"cut": ',
@@ -87,3 +88,15 @@ def test_tags_are_cleaned_added_once_and_counted_towards_coverage(spark, tmp_pat
         *((position, "name_is_not_text") for position in (1, 2, 3)),
         (4, "empty_tag"),
     ]
+
+
+def test_only_an_object_has_a_name_and_its_last_one_counts(spark, tmp_path, warehouse_of):
+    entries = r'''"{\"name\": \"rock\"}", [{"name": "pop"}], {"name": 1, "name": "ska"}'''
+    body = '{"artist": {"tags": {"tag": [' + entries + "]}}}"
+    landed = table_frame(spark, "api_responses", [response(1, "artist.getInfo", body, artist_id=1)])
+    warehouse = warehouse_of(write_tables(tmp_path, artists=[artist(1)]))
+    assert rows(backfill_tags(warehouse, landed), "tag", "tag_position") == [("ska", 3)]
+    assert rows(warehouse.read("rejected_tags"), "tag_position", "reason") == [
+        (1, "name_is_not_text"),
+        (2, "name_is_not_text"),
+    ]

@@ -22,9 +22,15 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Under `spark.checkpoint.dir`, or under the session's SQL warehouse where that is unset."""
+    """Under `spark.checkpoint.dir`, or under the session's SQL warehouse where that is unset.
+
+    On a cluster that warehouse must not be a local folder, which each machine would have to itself.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{root.rstrip('/')}/groundswell"
 
 

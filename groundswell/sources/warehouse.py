@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from groundswell.frames import empty_frame, union_all
 from groundswell.operators.keyed import first_per_key, overlay
-from groundswell.session import concurrently
+from groundswell.session import concurrently, shuffle_partitions
 from groundswell.sources.files import Files, NumberedLog
 from groundswell.sources.schemas import (
     LANDED_LOGS,
@@ -264,7 +264,7 @@ class Warehouse:
         folder = f"{self.root}/{table}/write=v{self.version + 1}-{uuid4().hex}"
         column, ids = layout.partition_by, Observation()
         sort_by = layout.sort_by or SORT_COLUMNS.get(table, ())
-        rows = _dealt_into_files(rows, column, sort_by)
+        rows = self._dealt_into_files(rows, column, sort_by)
         if table in STORED_TABLES:
             rows = rows.observe(ids, F.expr(_GREATEST_ID))
         if sort_by:
@@ -277,6 +277,23 @@ class Warehouse:
         children = (f"{folder}/{name}" for name in self.files.names(folder))
         return replace(layout, folders=list(filter(layout.partition_of, children)))
 
+    def _dealt_into_files(
+        self, rows: DataFrame, column: str | None, sort_by: Sequence[str]
+    ) -> DataFrame:
+        """Shuffle rows so that the number of files follows their size, not how they were split.
+
+        Rebalancing on the partition `column` gathers a small partition in one task, yet splits a
+        large one over many. Without partitions, files get whole ranges of the sort order. Ranges
+        of artists are cut from the stored ids, as sampling the rows would compute them twice.
+        """
+        if column:
+            return rows.hint("rebalance", column)
+        if "artist_id" in sort_by[:1] and self.has("artists"):
+            width = self.last_id("artists") // shuffle_partitions(self.spark) + 1
+            ranged = rows.withColumn("_range", F.expr(f"artist_id div {width}"))
+            return ranged.hint("rebalance", "_range").drop("_range")
+        return rows.repartitionByRange(*sort_by) if sort_by else rows
+
     def publish(
         self, states: Mapping[str, TableState], marks: Mapping[str, Any] | None = None
     ) -> None:
@@ -314,17 +331,6 @@ class Warehouse:
         self.publish(dict(zip(tables, states, strict=True)), marks)
 
 
-def _dealt_into_files(rows: DataFrame, column: str | None, sort_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that the number of files follows their size, not how they were split.
-
-    Rebalancing on the partition `column` gathers a small partition in one task, yet splits a large
-    one over many. Without partitions, each file gets its own range of the sort order.
-    """
-    if column:
-        return rows.hint("rebalance", column)
-    return rows.repartitionByRange(*sort_by) if sort_by else rows
-
-
 def open_tables(spark: SparkSession, location: str) -> Warehouse | ParquetFolder:
     """The tables at `location`, which is a warehouse or a plain folder of Parquet tables."""
     warehouse = Warehouse(spark, location)

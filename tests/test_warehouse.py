@@ -239,3 +239,12 @@ def test_without_a_checkpoint_folder_scratch_lies_under_the_sql_warehouse():
     session.conf["spark.checkpoint.dir"] = "hdfs://cluster/shared"
     assert scratch_root(session) == "hdfs://cluster/shared/groundswell"
     session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_cluster_is_never_given_a_folder_that_each_machine_has_to_itself():
+    session = Mock(conf={"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"})
+    session.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(session)
+    session.conf["spark.checkpoint.dir"] = "file:/shared/mount"
+    assert scratch_root(session) == "file:/shared/mount/groundswell"

@@ -29,7 +29,7 @@ _PIECE_BYTES_AT_ONCE = 4 << 20
 
 
 def shared_pieces(texts: DataFrame, width: int, slack: int, bucket_bytes: int) -> Stored:
-    """The pieces whose anchor another piece has too, as no other can hold a repeated string.
+    """The pieces whose anchor recurs, in them or another, as no others hold a repeated string.
 
     Texts and pieces have the `row` of their document, their `start` in it and their bytes in
     `text`. A piece also has its `anchor`, and `is_crowded` if that has over `bucket_bytes` in all.
@@ -37,10 +37,11 @@ def shared_pieces(texts: DataFrame, width: int, slack: int, bucket_bytes: int) -
     """
     place = f"{declared(texts, 'row')}, start int"
     cut = partial(_cut, width=width, slack=slack)
-    cuts = store(texts.mapInArrow(cut, f"{place}, offset int, length int, anchor bigint"))
-    sizes = aggregate(cuts.frame, ["anchor"], pieces="count(*)", size="sum(length)")
+    columns = f"{place}, offset int, length int, anchor bigint, loops boolean"
+    cuts = store(texts.mapInArrow(cut, columns))
+    sizes = aggregate(cuts.frame, ["anchor"], uses="sum(1 + int(loops))", size="sum(length)")
     shared = store(
-        sizes.where("pieces > 1").selectExpr("anchor", f"size > {bucket_bytes} AS is_crowded"),
+        sizes.where("uses > 1").selectExpr("anchor", f"size > {bucket_bytes} AS is_crowded"),
         anchors="count(*)",
     )
     likely = Sieve(shared.frame, "anchor", shared.figures["anchors"]).caught(cuts.frame, "anchor")
@@ -65,10 +66,23 @@ def shared_pieces(texts: DataFrame, width: int, slack: int, bucket_bytes: int) -
     return pieces
 
 
-def anchors_of(data: np.ndarray, width: int, slack: int) -> np.ndarray:
-    """The anchor of the `width` bytes from each position that has so many."""
-    length, mixer = width - slack, _MIXER
-    covered = min(length, _WORD)
+def anchors_of(data: np.ndarray, width: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the `width` bytes from each position that has so many, and those that loop.
+
+    An anchor loops if it stands twice within `slack` bytes, as it must for one piece to hold two
+    equal strings.
+    """
+    anchors = hashes = _substring_hashes(data, width - slack)
+    for step in _doublings(1, slack + 1):
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+    low = np.flatnonzero(hashes <= anchors.max())
+    low = low[np.argsort(hashes[low], kind="stable")]
+    again = low[1:][(np.diff(hashes[low]) == 0) & (np.diff(low) <= slack)]
+    return anchors.view(np.int64), hashes[again].view(np.int64)
+
+
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    covered, mixer = min(length, _WORD), _MIXER
     padded = np.append(data, np.zeros(_WORD, np.uint8))
     words = np.ndarray(len(data) - covered + 1, "<u8", padded, strides=1)
     hashes = (words & np.uint64(256**covered - 1)) * np.uint64(mixer)
@@ -76,9 +90,7 @@ def anchors_of(data: np.ndarray, width: int, slack: int) -> np.ndarray:
     for step in _doublings(covered, length):
         hashes = hashes[:-step] * np.uint64(mixer) + hashes[step:]
         mixer = mixer * mixer % 2**64
-    for step in _doublings(1, slack + 1):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-    return hashes.view(np.int64)
+    return hashes
 
 
 def _doublings(size: int, goal: int) -> Iterator[int]:
@@ -92,7 +104,8 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int, slack: int) -> Iterator[
     for chunk in in_chunks(batches):
         data, bounds = joined_bytes(chunk["text"])
         for first in range(0, len(data) - width + 1, _STRINGS_AT_ONCE):
-            anchors = anchors_of(data[first : first + _STRINGS_AT_ONCE + width - 1], width, slack)
+            block = data[first : first + _STRINGS_AT_ONCE + width - 1]
+            anchors, looping = anchors_of(block, width, slack)
             end = first + len(anchors)
             changes = first + 1 + np.flatnonzero(anchors[1:] != anchors[:-1])
             edges = np.union1d(changes, bounds.clip(first, end))
@@ -110,6 +123,7 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int, slack: int) -> Iterator[
                     "offset": (starts - bounds[owners]).astype(np.int32),
                     "length": lengths.astype(np.int32),
                     "anchor": anchors[starts - first],
+                    "loops": np.isin(anchors[starts - first], looping),
                 }
             )
 

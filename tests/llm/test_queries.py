@@ -13,8 +13,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from groundswell.llm import queries
+from tests.llm.test_alignment import plain_descriptions
 from tests.llm.test_bpe import tokenizer_file
 from tests.llm.test_language_model import tokens
+from tests.llm.test_repeats import plain_removal
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_same_rows, read_records, rows
 
@@ -31,7 +33,8 @@ def test_shards_carry_each_texts_size_and_checksum(spark, tiny_tables, texts):
     ]
     assert set(rows(found, "law", "shard", "grown_shard")) == {("bytes", n, None) for n in range(8)}
     shard_of = dict(rows(found, "doc_id", "shard"))
-    assert len({(text, shard_of[doc_id]) for doc_id, text in texts}) == len(set(dict(texts).values()))
+    placed = {(text, shard_of[doc_id]) for doc_id, text in texts}
+    assert len(placed) == len(dict(placed)) < len(texts)
 
 
 def test_fingerprints_are_unsigned_hexadecimal(spark, tiny_tables, texts):
@@ -49,6 +52,18 @@ def test_token_digests_are_those_of_the_tokenizers_library(spark, tiny_tables, t
     assert rows(queries.token_digests(spark, tiny_tables)) == expected
 
 
+def test_repeated_passages_are_those_of_listing_every_string(spark, tiny_tables, texts):
+    assert rows(queries.repeated_passages(spark, tiny_tables)) == sorted(
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in plain_removal(texts, 400, keep_first=False)
+    )
+
+
+def test_alignments_are_those_of_encoding_whole_texts(spark, tiny_tables, texts):
+    expected = sorted(plain_descriptions(texts))
+    assert rows(queries.token_alignments(spark, tiny_tables)) == expected
+
+
 def test_a_conversation_is_preferred_to_its_own_opening(spark, tiny_tables):
     rendered = defaultdict(str)
     for turn in sorted(read_records(tiny_tables, "conversations"), key=lambda row: row["turn"]):

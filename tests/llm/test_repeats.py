@@ -71,9 +71,9 @@ def test_the_longest_previous_factor_is_the_best_of_all_earlier_suffixes(text, d
 @given(st.binary(max_size=40), st.binary(min_size=2, max_size=70), st.floats(0, 0.99))
 def test_an_anchor_depends_on_its_string_alone(before, string, share):
     width, slack = len(string), int(share * len(string))
-    (alone,) = anchors_of(np.frombuffer(string, np.uint8), width, slack)
+    (alone,), _ = anchors_of(np.frombuffer(string, np.uint8), width, slack)
     around = np.frombuffer(before + string + before, np.uint8)
-    assert anchors_of(around, width, slack)[len(before)] == alone
+    assert anchors_of(around, width, slack)[0][len(before)] == alone
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -83,6 +83,18 @@ def test_removal_equals_listing_every_string(shuffling_spark, keep_first, bucket
     assert removed(documents(shuffling_spark, pairs), rule) == plain_removal(pairs, 40, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_short_loop_that_only_overlaps_itself_is_found(spark, keep_first):
+    random = Random(9)
+
+    def looping(period):
+        before, loop, after = ("".join(random.choices("abcdef", k=n)) for n in (300, period, 300))
+        return before + (loop * 500)[: 400 + period + random.randint(-1, 30)] + after
+
+    pairs, rule = [(n, looping(n)) for n in range(10, 300, 3)], RepeatRule(keep_first=keep_first)
+    assert removed(documents(spark, pairs), rule) == plain_removal(pairs, 400, keep_first)
+
+
 def test_no_task_sorts_a_crowded_bucket(spark, monkeypatch):
     largest, sort = [], removal._sorted_matches
 

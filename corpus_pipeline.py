@@ -34,7 +34,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of close SimHash fingerprints.
 
-    Null, empty and blank texts form one group, a null id comes last, and of repeated rows one stays.
+    Null, empty and blank texts form one group, a null id comes last, and of repeated rows one
+    stays.
     """
     return drop_near_copies(docs, NEAR_COPY)
 

@@ -101,7 +101,7 @@ def seeded_pairs(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
     texts = docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{VALID_TEXT} AS text")
     tests = store_items(items, rule)
     seeds = store_seeds(texts, tests, rule)
-    # With its reach mixed into a seed, an item meets only the passages that were cut for its length.
+    # With its reach mixed into a seed, an item meets only the passages cut for its length.
     keys = seeds.frame.selectExpr("explode(array(gram, gram ^ reach)) AS key")
     cut = partial(
         _cut_passages,

@@ -151,8 +151,11 @@ def _template_holders(
             covered = sharing[shift : shift + len(held)]
             np.maximum(covered, telling, out=covered)
     levels = [*np.unique(sharing[sharing > TEMPLATE_ITEMS]), np.inf]
-    falls_short = bisect_left(levels, True, key=lambda n: best_stretches(sharing >= n).max() < needed)
-    return levels[falls_short]
+
+    def falls_short(level: float) -> bool:
+        return best_stretches(sharing >= level).max() < needed
+
+    return levels[bisect_left(levels, True, key=falls_short)]
 
 
 def _is_seed(chances: Sequence[np.ndarray], rare: float) -> np.ndarray:

@@ -66,7 +66,8 @@ def _collapse(batches: Iterator[pa.RecordBatch], rule: RunRule) -> Iterator[pa.R
         )
         covering = np.bincount(starts + periods, minlength=size) - np.bincount(ends, minlength=size)
         kept = np.flatnonzero(np.cumsum(covering[:-1]) == 0)
-        left = as_lists(words.vocabulary.take(words.codes[kept]), np.diff(kept.searchsorted(bounds)))
+        spelt = words.vocabulary.take(words.codes[kept])
+        left = as_lists(spelt, np.diff(kept.searchsorted(bounds)))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],

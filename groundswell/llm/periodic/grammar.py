@@ -47,8 +47,8 @@ def _rounds(words: np.ndarray, sizes: np.ndarray) -> Iterator[Grammar]:
             places = _every_other(can_pair)
             uses = np.ones(len(places), np.intp)
         examples = places[np.cumsum(uses) - 1]
-        starts = edges[examples]
-        yield Grammar(edges[examples + 2] - starts, edges[examples + 1] - starts, uses, edges[places])
+        starts, middles, ends = (edges[examples + step] for step in range(3))
+        yield Grammar(ends - starts, middles - starts, uses, edges[places])
         symbols[places] = unused + enumerate_ranges(uses)[0]
         unused += len(uses)
         symbols, edges = np.delete(symbols, places + 1), np.delete(edges, places + 1)

@@ -37,7 +37,7 @@ def bucket_of(term: str | int) -> int:
 
 
 def count_terms(texts: pa.Array, buckets: Sequence[int] | None = None) -> tuple[pa.Array, Cells]:
-    """How often each text has a term of each of the distinct `buckets`, by default all that occur."""
+    """How often each text has a term of each of the distinct `buckets`, or of any bucket."""
     words = plain_words(texts)
     forms = [pa.array(words.hashes() % TERM_BUCKETS)]
     for size in STEM_LENGTHS:

@@ -56,7 +56,8 @@ def test_a_long_sequence_counts_as_one_walk_from_its_start_to_its_end():
     forward, backward = [sticky.start * sticky.emission[symbols[0]]], [np.ones(3)]
     for ahead, behind in zip(symbols[1:], symbols[:0:-1]):
         forward.append(forward[-1] / forward[-1].sum() @ sticky.transition * sticky.emission[ahead])
-        backward.append(sticky.transition @ (sticky.emission[behind] * backward[-1] / sum(backward[-1])))
+        scaled = backward[-1] / backward[-1].sum()
+        backward.append(sticky.transition @ (sticky.emission[behind] * scaled))
     backward.reverse()
     counts = np.zeros((9, 3))
     counts[0, 0] = np.log10(np.sum(forward, axis=1)).sum()

@@ -26,7 +26,8 @@ def plain_runs(words, rule=RunRule()):
         lengths = np.diff(breaks) - 1 + period
         for at in np.flatnonzero(lengths >= max(rule.min_words, rule.min_repeats * period)):
             smallest.setdefault((int(breaks[at]), int(lengths[at])), period)
-    return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda r: r[::2])
+    runs = [(*stretch, period) for stretch, period in smallest.items()]
+    return sorted(runs, key=lambda run: run[::2])
 
 
 def plain_description(doc_id, words):

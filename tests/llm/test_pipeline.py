@@ -77,6 +77,7 @@ def test_every_stage_takes_an_empty_table(spark, planted):
 
 def test_a_whole_run_takes_empty_tables(spark, planted, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pq.read_table(f"{planted[0]}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+        table = pq.read_table(f"{planted[0]}/{name}.parquet")
+        pq.write_table(table[:0], tmp_path / f"{name}.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.isEmpty() and "token_ids" in encoded.columns

@@ -60,7 +60,8 @@ def test_prompts_completions_and_masks_equal_a_walk(shuffling_spark, turns_per_t
     assert sorted(row.conv_id for row in found) == list(expected)
     for row in found:
         masks = [masked(row, "chosen"), masked(row, "rejected")]
-        assert [row.prompt_turns, row.prompt, row.chosen, row.rejected, *masks] == expected[row.conv_id]
+        texts = [row.prompt, row.chosen, row.rejected]
+        assert [row.prompt_turns, *texts, *masks] == expected[row.conv_id]
         assert row.trainable == all(masks)
 
 
@@ -76,7 +77,8 @@ def test_a_very_long_pair_is_one_row_wherever_it_forks(spark):
     early, late = format_preferences(*sides, SHORT).orderBy("conv_id").collect()
     assert (early.prompt, early.trainable, late.trainable) == ("[user:turn 0] ", True, True)
     assert masked(early, "rejected") == ["bad]", *(f"turn {n}]" for n in range(3, 1030, 2))]
-    assert (late.prompt_turns, late.prompt.count("["), late.chosen) == (1029, 1029, "[assistant:good] ")
+    assert late.prompt_turns == late.prompt.count("[") == 1029
+    assert (late.chosen, late.rejected) == ("[assistant:good] ", "[assistant:bad] ")
 
 
 @pytest.mark.parametrize("turns_per_task", [1024, 3])

@@ -80,7 +80,7 @@ def test_spoilt_texts_are_told_from_prose_whatever_the_partitioning(spark):
 
 def plain_features(text):
     words = regex.findall(r"[^\x20\x09-\x0D]+", text)
-    pairs, lines, total = list(pairwise(words)), list(filter(None, text.split("\n"))), len(words) or 1
+    pairs, lines, total = list(pairwise(words)), regex.findall(r"[^\n]+", text), len(words) or 1
     letters, per_line = sum(map(len, words)) / total, len(words) / (len(lines) or 1)
     statistics = [
         *(sum(bool(regex.search(kind, w)) for w in words) / total for kind in WORD_KINDS.values()),
@@ -106,7 +106,8 @@ def test_scores_equal_the_sum_over_all_pairs_of_plainly_counted_features(spark):
     docs = documents(spark, pairs)
     shape = train_quality_model(docs, labels(spark, [])).machine.parameters.shape
     parameters = np.random.default_rng(1).normal(scale=0.1, size=shape)
-    found = dict(docs.select("doc_id", QualityModel(FactorisationMachine(parameters), ()).score()).collect())
+    model = QualityModel(FactorisationMachine(parameters), metadata=())
+    found = dict(docs.select("doc_id", model.score()).collect())
     weights, vectors = parameters[:, 0], parameters[:, 1:]
     for doc_id, text in pairs:
         row = plain_features(text or "").items()

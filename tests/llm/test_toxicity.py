@@ -83,7 +83,8 @@ def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_goes(spark, model):
 
 
 def test_votes_posteriors_and_scores_equal_those_worked_out_word_by_word(spark, model):
-    pairs = [*corpus(5, 60, [*SLURS, "idiotic", "shut up"]), *enumerate(dict(ODD_DOCUMENTS).values(), 60)]
+    odd = enumerate((text for _, text in ODD_DOCUMENTS), 60)
+    pairs = [*corpus(5, 60, [*SLURS, "idiotic", "shut up"]), *odd]
     tree, classifier, found = model.label_model, model.classifier, scores(spark, model, pairs)
     for doc_id, text in ((doc_id, text or "") for doc_id, text in pairs):
         words = regex.findall(r"[\pL\pM\pN]+", text.lower())

@@ -1,15 +1,14 @@
 """Typo-tolerant name search, for a whole table of searches at once."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
-from groundswell.operators.trigrams import best_matches, index_texts, obvious_matches, with_score
+from groundswell.operators.trigrams import best_matches, index_texts, with_score
 from groundswell.operators.validation import MAX_QUERY_LENGTH, MAX_SEARCH_RESULTS, MIN_QUERY_LENGTH
+from groundswell.session import concurrently
 from groundswell.sources.scratch import materialize
 
 HIT_SCORE = 3 / 10
@@ -28,7 +27,9 @@ HIT_DETAILS = (
     "score",
 )
 
-_BY_POPULARITY = ("latest_listeners DESC", "artist_id")
+_BY_POPULARITY = "latest_listeners DESC, artist_id"
+_BY_MATCH = f"""name_norm = query DESC, startswith(name_norm, query) DESC, score DESC,
+                {_BY_POPULARITY}"""
 
 
 class NameSearch:
@@ -40,9 +41,7 @@ class NameSearch:
     def __init__(self, searches: DataFrame, search_table: DataFrame) -> None:
         self._searches = searches
         # Namesakes tie on every query, so only the first of them can ever be returned.
-        reachable = top_per_group(
-            search_table, ["name_norm"], ", ".join(_BY_POPULARITY), MAX_SEARCH_RESULTS
-        )
+        reachable = top_per_group(search_table, ["name_norm"], _BY_POPULARITY, MAX_SEARCH_RESULTS)
         self._queries, self._names = index_texts(
             query=aggregate(searches, ["query"], limits="collect_set(result_limit)"),
             name_norm=reachable.drop("rank"),
@@ -52,29 +51,16 @@ class NameSearch:
         """The ranked hits of each distinct `query` and `result_limit`.
 
         The exact name ranks first, then prefixes, then the better score and the larger audience.
-        So a query that prefixes alone can answer needs no fuzzy search.
         """
-        counts = aggregate(self._prefix_matches, ["query"], prefixes="count(*)")
-        unfilled = (
-            self._queries.withColumn("wanted", F.array_max("limits"))
-            .join(counts, "query", "left")
-            .where("coalesce(prefixes, 0) < wanted")
+        asking = self._queries.withColumn("wanted", F.array_max("limits"))
+        similar, prefixed = concurrently(
+            asking.sparkSession,
+            [lambda: self._best(asking, HIT_SCORE, MAX_SEARCH_RESULTS), self._best_prefixed],
         )
-        similar = self._best(materialize(unfilled), HIT_SCORE, MAX_SEARCH_RESULTS)
-        similar = similar.where("NOT startswith(name_norm, query)")
-
-        typed = self._queries.selectExpr("query", "limits", "trigrams AS typed")
-        prefixed = lookup_join(self._prefix_matches, typed, ["query"], spread_by=["text_id"])
-        prefixed = with_score(prefixed.join(self._names, "text_id"), "typed", "trigrams")
-
         columns = ("query", "limits", "name_norm", *HIT_DETAILS)
-        order = ("name_norm = query DESC", "startswith(name_norm, query) DESC", "score DESC")
-        ranked = top_per_group(
-            similar.select(*columns).union(prefixed.select(*columns)),
-            ["query"],
-            ", ".join([*order, *_BY_POPULARITY]),
-            MAX_SEARCH_RESULTS,
-        )
+        others = similar.where("NOT startswith(name_norm, query)")
+        found = others.select(*columns).union(prefixed.select(*columns))
+        ranked = top_per_group(found, ["query"], _BY_MATCH, MAX_SEARCH_RESULTS)
         listed = ranked.selectExpr("query", "explode(limits) AS result_limit", "rank", *HIT_DETAILS)
         return listed.where("rank <= result_limit")
 
@@ -82,25 +68,28 @@ class NameSearch:
         """Looser matches for each `query` without a hit, and how often it was asked.
 
         A query that resembles nothing at all keeps one row, with rank 0. Passing stored `hits`
-        saves finding out again which queries have any.
+        saves finding out again which queries have any. Otherwise the same search that finds the
+        suggestions drops a query at its first hit.
         """
-        doubtful = self._queries.withColumn("wanted", F.lit(MAX_SUGGESTIONS))
-        if hits is None:
-            doubtful = _without(doubtful, self._prefix_matches.select("query"))
-            settled = obvious_matches(doubtful, self._names, HIT_SCORE)
-            doubtful = _without(doubtful, settled.selectExpr("query_id AS text_id"))
-        else:
-            doubtful = _without(doubtful, hits.select("query"))
-        asked = aggregate(self._searches, ["query"], requests="count(DISTINCT request_id)")
+        answered = (self._prefix_matches() if hits is None else hits).select("query").distinct()
+        unanswered = self._queries.join(answered, "query", "left_anti")
+
+        def search() -> tuple[DataFrame, DataFrame]:
+            asking = materialize(unanswered.withColumn("wanted", F.lit(MAX_SUGGESTIONS)))
+            return asking, self._best(asking, SUGGESTION_SCORE, MAX_SUGGESTIONS, enough=HIT_SCORE)
+
+        counts = aggregate(self._searches, ["query"], requests="count(DISTINCT request_id)")
+        asked, (doubtful, similar) = concurrently(
+            counts.sparkSession, [lambda: materialize(counts), search]
+        )
         return (
             asked.join(doubtful, "query", "left_semi")
-            .join(self._best(doubtful, SUGGESTION_SCORE, MAX_SUGGESTIONS), "query", "left")
+            .join(similar, "query", "left")
             .withColumn("best_score", F.expr("max(score) OVER (PARTITION BY query)"))
             .where(F.coalesce("best_score", F.lit(0.0)) < HIT_SCORE)
             .selectExpr("query", "coalesce(rank, 0) AS rank", *SUGGESTION_DETAILS, "requests")
         )
 
-    @cached_property
     def _prefix_matches(self) -> DataFrame:
         """Each `query` with the `text_id` of every name that starts with it."""
         lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
@@ -110,13 +99,21 @@ class NameSearch:
             .selectExpr("text_id", "left(name_norm, length) AS query")
         )
         typed = self._queries.select("query")
-        return materialize(lookup_join(prefixes, typed, ["query"], ["text_id"], "left_semi"))
+        return lookup_join(prefixes, typed, ["query"], ["text_id"], "left_semi")
 
-    def _best(self, queries: DataFrame, min_score: float, most: int) -> DataFrame:
-        matches = best_matches(queries, self._names, min_score, _BY_POPULARITY, most)
+    def _best_prefixed(self) -> DataFrame:
+        """Each query's best names among those that start with it. Only they get their details."""
+        typed = self._queries.selectExpr("query", "limits", "trigrams AS typed")
+        matches = lookup_join(materialize(self._prefix_matches()), typed, ["query"], ["text_id"])
+        measures = ("text_id", "name_norm", "trigrams", "latest_listeners", "artist_id")
+        measured = matches.join(self._names.select(*measures), "text_id")
+        scored = with_score(measured, "typed", "trigrams")
+        best = top_per_group(scored, ["query"], _BY_MATCH, MAX_SEARCH_RESULTS)
+        chosen = best.select("query", "limits", "text_id", "score")
+        return materialize(chosen.join(self._names.drop("trigrams"), "text_id"))
+
+    def _best(self, queries: DataFrame, min_score: float, most: int, **options: float) -> DataFrame:
+        by_popularity = [F.desc("latest_listeners"), "artist_id"]
+        matches = best_matches(queries, self._names, min_score, by_popularity, most, **options)
         asking = queries.selectExpr("text_id AS query_id", "query", "limits")
         return matches.join(asking, "query_id")
-
-
-def _without(queries: DataFrame, answered: DataFrame) -> DataFrame:
-    return materialize(queries.join(answered.distinct(), answered.columns, "left_anti"))

@@ -1,35 +1,28 @@
-"""Joins on trigram similarity that do not compare every text with every other.
-
-With all trigrams ordered from rare to common, two texts are joined on the first two that they
-share and on a size class (prefix filtering with longer signatures, Wang et al. 2012). A text
-offers only those pairs that leave enough trigrams after them to reach the wanted score.
-"""
+"""Each query's most similar texts by trigrams, exactly, without comparing it with every text."""
 
 from collections.abc import Sequence
-from functools import partial
+from itertools import count
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, evaluated_once, union_all
-from groundswell.functions.names import trigram_codes
+from groundswell.functions.names import trigrams
 from groundswell.operators.ranking import top_per_group
-from groundswell.operators.skew import lookup_join, tiled_join
+from groundswell.operators.signatures import Keys, signature_columns
+from groundswell.operators.skew import lookup_join
 from groundswell.session import concurrently, shuffle_partitions
-from groundswell.sources.scratch import materialize, materialize_all
-
-# Trigrams are also hashed into a bit mask of these 64-bit words.
-_WORDS = ("word0", "word1", "word2", "word3")
+from groundswell.sources.scratch import materialize, materialize_all, store
 
-# The columns that `index_texts` adds.
-INDEX_COLUMNS = ("text_id", "trigrams", *_WORDS)
+# These decide only the cost. Below `FEW_PAIRS` in crowded keys, their longer keys are not counted
+# again. Above `MANY_PAIRS`, it pays to rank what has been found before going on.
+FEW_PAIRS = 1 << 19
+MANY_PAIRS = 1 << 22
+_LEVELS_PER_PLAN = 3
 
-# The keys that could give at least this score are joined first. It does not affect the result.
-_STRONG = 0.6
-_IS_STRONG = f"l_room >= {_STRONG}D * l_size"
-
-# Bounds are loosened by this much, so that rounding cannot rule out a pair on the threshold.
-_SLACK = 1e-9
+# A floor that no score reaches.
+_CLOSED = 2
 
 
 def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -40,126 +33,110 @@ def with_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def index_texts(**sides: DataFrame) -> list[DataFrame]:
-    """Prepare frames for `best_matches` with each other. Each keyword names its text column."""
-    stored = materialize_all(
+    """Store frames with a `text_id` and the `trigrams` of the column that their keyword names."""
+    numbered = F.monotonically_increasing_id()
+    return materialize_all(
         *(
-            side.withColumns(
-                {"text_id": F.monotonically_increasing_id(), "trigrams": trigram_codes(text)}
-            )
+            side.withColumns({"text_id": numbered, "trigrams": trigrams(text)})
             for text, side in sides.items()
         )
     )
-    all_grams = union_all(map(_occurrences, stored))
-    frequencies = materialize(aggregate(all_grams, ["gram"], frequency="count(*)"))
-    indexings = (partial(_order_by_rarity, side, frequencies) for side in stored)
-    return concurrently(frequencies.sparkSession, indexings)
 
 
 def best_matches(
-    queries: DataFrame, texts: DataFrame, min_score: float, tie_break: Sequence[str], most: int
+    queries: DataFrame,
+    texts: DataFrame,
+    min_score: float,
+    tie_break: Sequence[Column | str],
+    most: int,
+    enough: float = _CLOSED,
 ) -> DataFrame:
     """Exactly the best `texts` of each query that score at least `min_score`, with their `rank`.
 
     Both sides come from `index_texts`. Each query says how many matches are `wanted`, which is at
     `most` so many. Gives `query_id`, `score`, `rank` and the columns of `texts`.
 
-    A query's rarest keys are joined first. Once they have filled its list, its last score is the
-    threshold for its commoner keys, which rules out most of them.
-    """
-    order = ", ".join(["score DESC", *tie_break])
-    text_keys = _text_keys(texts, min_score)
-
-    def ranked(matches: DataFrame) -> DataFrame:
-        return top_per_group(matches, ["query_id"], order, most).where("rank <= wanted")
-
-    def matches(asking: DataFrame, keys: str, earlier: Sequence[DataFrame] = ()) -> DataFrame:
-        found = union_all([_candidates(asking, keys, text_keys), *earlier]).distinct()
-        return ranked(_verified(materialize(found), asking, texts))
-
-    strong = materialize(matches(queries.withColumn("floor", F.lit(min_score)), _IS_STRONG))
-    floors = strong.where("rank = wanted").selectExpr("query_id AS text_id", "score AS floor")
-    raised = materialize(queries.join(floors, "text_id", "left").fillna(min_score, "floor"))
-    known = strong.selectExpr("query_id AS l", "text_id AS r")
-    return matches(raised, f"NOT ({_IS_STRONG})", [known]).drop("wanted")
-
-
-def obvious_matches(queries: DataFrame, texts: DataFrame, min_score: float) -> DataFrame:
-    """Those matches that the rarest keys of both sides find, unranked, for a fraction of the work.
-
-    This proves that a query has a match. Only `best_matches` can tell that it has none.
+    A query may be left unfinished once a match is known to score `enough`. Its first row then
+    scores at least that, and says no more.
     """
-    asking = queries.withColumn("floor", F.lit(min_score))
-    found = _candidates(asking, _IS_STRONG, _text_keys(texts, max(min_score, _STRONG)))
-    return _verified(materialize(found.distinct()), asking, texts)
-
-
-def _occurrences(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("text_id", "explode(trigrams) AS gram")
-
-
-def _order_by_rarity(rows: DataFrame, frequencies: DataFrame) -> DataFrame:
-    bit = f"int(pmod(xxhash64(gram), {64 * len(_WORDS)}))"
-    ordered = aggregate(
-        lookup_join(_occurrences(rows), frequencies, ["gram"], spread_by=["text_id"]),
-        ["text_id"],
-        trigrams="sort_array(collect_list(struct(frequency, gram))).gram",
-        **{
-            word: f"bit_or(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0))"
-            for number, word in enumerate(_WORDS)
-        },
+    if not 0 < min_score <= 1:
+        raise ValueError("min_score must be above 0 and at most 1")
+    spark = queries.sparkSession
+    signature, tasks = signature_columns(queries, texts), shuffle_partitions(spark)
+    # Ids that rise in the order of `tie_break` settle every tie, so no other column is carried.
+    in_order = texts.repartitionByRange(tasks, *tie_break).sortWithinPartitions(*tie_break)
+    numbered = in_order.withColumns({"id": F.monotonically_increasing_id(), **signature})
+    spread = queries.selectExpr("text_id AS id", "wanted", "trigrams").repartition(tasks, "id")
+    asking, offered = concurrently(
+        spark,
+        [
+            lambda: store(spread.withColumns(signature), longest="coalesce(max(size), 0)"),
+            lambda: materialize(numbered),
+        ],
     )
-    joined = rows.drop("trigrams").join(ordered, "text_id", "left")
-    return materialize(joined.withColumn("trigrams", F.expr("coalesce(trigrams, array())")))
-
-
-def _keys(rows: DataFrame, side: str, size_classes: str) -> DataFrame:
-    """The join keys of texts that need a score of `floor`.
-
-    `room` is the most that a text can share with another if this key holds the first two shared
-    trigrams. A closing mark stands in for the second where a single one is enough.
+    longest = asking.figures["longest"] / min_score + 1
+    reachable = offered.where(f"size <= {longest}").select("id", *signature)
+    lists = _BestLists(most, enough)
+    _fill(lists, Keys.of_one_trigram(asking.frame, reachable, min_score))
+    best = lists.ranked().select("query_id", "id", "score", "rank")
+    return lookup_join(best, offered.select("id", *texts.columns), ["id"], ["query_id"]).drop("id")
+
+
+class _BestLists:
+    """The matches that have been found so far, and the floors that they set for the rest."""
+
+    def __init__(self, most: int, enough: float) -> None:
+        self.most = most
+        self._enough = enough
+        self._found: list[DataFrame] = []
+
+    def add(self, matches: DataFrame) -> None:
+        self._found.append(matches)
+
+    def ranked(self) -> DataFrame:
+        scores = aggregate(union_all(self._found), ["query_id", "wanted", "id"], score="max(score)")
+        ranks = top_per_group(scores, ["query_id"], "score DESC, id", self.most)
+        best = materialize(ranks.where("rank <= wanted"))
+        self._found = [best.select(*scores.columns)]
+        return best
+
+    def floors(self) -> DataFrame:
+        """Once a query's list is full, only what scores as much as its last entry matters."""
+        is_enough = f"score >= {self._enough!r}D"
+        decisive = self.ranked().where(f"rank = wanted OR {is_enough}")
+        floors = aggregate(decisive, ["query_id"], raised=f"max(if({is_enough}, {_CLOSED}, score))")
+        return floors.withColumnRenamed("query_id", "id")
+
+
+def _fill(lists: _BestLists, keys: Keys) -> None:
+    """Lengthen the crowded keys level by level, and join all others.
+
+    Longer keys cannot part texts that are all alike. When a level fails to halve the crowded pairs,
+    each query first tries a few of those texts, to get a floor that rules most keys out. Should the
+    keys still come to outnumber the pairs of the best level so far, that level is joined instead.
     """
-    measures = ("size", "floor", *_WORDS)
-    return (
-        rows.select(*INDEX_COLUMNS, "floor")
-        .repartition(shuffle_partitions(rows.sparkSession), "text_id")
-        .withColumns({"size": F.size("trigrams"), "floor": F.col("floor") - _SLACK})
-        .selectExpr("*", "posexplode(array_append(trigrams, -1L)) AS (place, second)")
-        .withColumn("room", F.expr("size - place + 1"))
-        .where("place > 0 AND room >= floor * size")
-        .selectExpr("*", f"explode({size_classes}) AS size_class")
-        .selectExpr("*", "explode(slice(trigrams, 1, place)) AS first")
-        .selectExpr(
-            "xxhash64(first, second, size_class) AS key",
-            f"text_id AS {side}",
-            *(f"{name} AS {side}_{name}" for name in ("room", *measures)),
-        )
-    )
-
-
-def _text_keys(texts: DataFrame, min_score: float) -> DataFrame:
-    return _keys(texts.withColumn("floor", F.lit(min_score)), "r", "array(int(log2(size + 0.5D)))")
-
-
-def _joined_pairs(queries: DataFrame, keys: str, text_keys: DataFrame) -> DataFrame:
-    """Join the queries' keys that meet a condition, each in the size classes that it can match."""
-    smallest, largest = "ceil(floor * size)", "floor(room * (1 + floor) / floor - size)"
-    size_classes = f"sequence(int(log2({smallest} + 0.5D)), int(log2({largest} + 0.5D)))"
-    query_keys = _keys(queries, "l", size_classes).where(keys)
-    return tiled_join(query_keys, text_keys, "key", ["l"], ["r"])
-
-
-def _candidates(queries: DataFrame, keys: str, text_keys: DataFrame) -> DataFrame:
-    """The ids, `l` and `r`, of the joined pairs that neither room nor bit masks rule out."""
-    differing = " + ".join(f"bit_count(l_{word} ^ r_{word})" for word in _WORDS)
-    most_shared = f"least(l_room, r_room, shiftright(l_size + r_size - ({differing}), 1))"
-    is_enough = f"{most_shared} * (1 + l_floor) >= l_floor * (l_size + r_size)"
-    return _joined_pairs(queries, keys, text_keys).where(is_enough).select("l", "r")
-
-
-def _verified(candidates: DataFrame, queries: DataFrame, texts: DataFrame) -> DataFrame:
-    pairs = candidates.toDF("query_id", "text_id")
-    asking = queries.selectExpr("text_id AS query_id", "trigrams AS typed", "floor", "wanted")
-    asked = lookup_join(pairs, asking, ["query_id"], spread_by=["text_id"])
-    both = lookup_join(asked, texts.drop(*_WORDS), ["text_id"], ["query_id"], keys_like=pairs)
-    similar = with_score(both, "typed", "trigrams").where("score >= floor")
-    return similar.drop("typed", "trigrams", "floor")
+    unparted, least_pairs, offers = keys, inf, 0
+    for length in count(1):
+        level = keys.counted()
+        keys = level.keys
+        if level.spent_pairs > FEW_PAIRS:
+            lists.add(keys.where("is_spent").joined_to_shortest(lists.most))
+            keys = keys.where("NOT is_spent")
+        if level.pairs <= FEW_PAIRS:
+            lists.add(keys.lengthened().joined())
+            return
+
+        light, crowded = keys.where("NOT is_crowded"), keys.where("is_crowded")
+        if is_stalled := 2 * level.pairs > least_pairs:
+            lists.add(crowded.most_promising().joined_to_shortest(lists.most))
+        else:
+            unparted, least_pairs, offers = crowded, level.pairs, 0
+        offers += level.offers
+        if offers > least_pairs:
+            lists.add(light.joined())
+            lists.add(unparted.with_floors(lists.floors()).joined_in_tiles())
+            return
+        if is_stalled or level.pairs > MANY_PAIRS:
+            lists.add(light.joined())
+            keys = crowded.with_floors(lists.floors())
+        keys = (keys if length % _LEVELS_PER_PLAN else keys.stored()).lengthened()

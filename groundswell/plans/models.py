@@ -158,6 +158,14 @@ class Models:
             return self.artist_profile.drop("min_page", "global_rank")
         return series.in_window(self.genre_facts, "series")
 
+    @_once
+    def searchable(self) -> DataFrame:
+        """The names and audiences in `artist_search_table`, which need no percentiles."""
+        columns = ("artist_id", "slug", "display_name", "name_norm", "latest_listeners")
+        if self._is_published("artist_search_table") or self._is_published("artist_base"):
+            return self.artist_search_table.select(*columns)
+        return series.in_window(self.facts, "lifetime").where("is_display_safe").select(*columns)
+
     @_once
     def chart_positions(self) -> DataFrame:
         """The best position of each charted artist."""
@@ -286,14 +294,26 @@ class _Rebuild(FreshModels):
     """Stages each wanted model, so that the others read it from there."""
 
     def __init__(
-        self, warehouse: Warehouse, settings: Settings, as_of: date | None, wanted: Sequence[str]
+        self,
+        warehouse: Warehouse,
+        settings: Settings,
+        as_of: date | None,
+        wanted: Sequence[str],
+        through: date | None,
     ) -> None:
         super().__init__(warehouse, settings, as_of)
         self._warehouse = warehouse
         self._wanted = wanted
+        self._through = through
         self._shares_steps = len(wanted) > 1 and not _STEP_MODELS.isdisjoint(wanted)
         self.staged: dict[str, TableState] = {}
 
+    def _source(self, table: str) -> DataFrame:
+        rows = super()._source(table)
+        if self._through and table == "artist_snapshots":
+            return rows.where(f"snapshot_date <= DATE '{self._through}'")
+        return rows
+
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         from_steps = name == "artist_timeseries" and self._shares_steps
         rows = series.artist_timeseries(self.steps) if from_steps else define()
@@ -309,16 +329,18 @@ def rebuild_models(
     as_of: date | None = None,
     names: Sequence[str] = MODEL_NAMES,
     along_with: Sequence[Write] = (),
+    through: date | None = None,
 ) -> Models:
     """Rebuild the named models from one version of the sources and publish them together.
 
-    Any writes `along_with` them become visible in the same step. Returns the models of this build,
-    whose intermediate results later steps can reuse.
+    Any writes `along_with` them become visible in the same step. Snapshots dated after `through`
+    are left out, as one may want for an unfinished week. Returns the models of this build, whose
+    intermediate results later steps can reuse.
     """
     settings.checked_blocklist()
     if unknown := set(names) - set(MODEL_NAMES):
         raise ValueError(f"unknown models: {sorted(unknown)}")
-    build = _Rebuild(warehouse, settings, as_of, names)
+    build = _Rebuild(warehouse, settings, as_of, names, through)
     concurrently(warehouse.spark, (partial(getattr, build, name) for name in names))
     others = {write.table: warehouse.stage(write) for write in along_with}
     origin = {"id": uuid4().hex, "settings": settings.digest()}

@@ -35,7 +35,7 @@ def search_artists(spark: SparkSession, location: str) -> DataFrame:
 def suggest_artists(spark: SparkSession, location: str) -> DataFrame:
     """Looser suggestions for the searches that found nothing, and how often each was made."""
     searches = valid_requests(_logged(spark, location), "search")
-    return NameSearch(searches, open_models(spark, location).artist_search_table).suggestions()
+    return NameSearch(searches, open_models(spark, location).searchable).suggestions()
 
 
 def lookup_profiles(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from groundswell.operators import signatures, trigrams
 from groundswell.operators.near_duplicates import near_duplicate_names
 from groundswell.operators.trigrams import best_matches, index_texts
 from groundswell.plans.models import Models
@@ -35,10 +36,33 @@ def texts():
     return sorted(set(made))
 
 
+def index(spark, queries, names):
+    left, right = frame(spark, "a string", zip(queries)), frame(spark, "b string", zip(names))
+    return index_texts(a=left, b=right)
+
+
 @pytest.fixture(scope="module")
 def indexed(shuffling_spark, texts):
-    left, right = (frame(shuffling_spark, f"{name} string", zip(texts)) for name in "ab")
-    return index_texts(a=left, b=right)
+    return index(shuffling_spark, texts, texts)
+
+
+def ranked_by_hand(queries, names, threshold, wanted):
+    grams = {text: plain.trigrams(text) for text in (*queries, *names)}
+    return [
+        (a, rank, b, -score)
+        for a in queries
+        for rank, (score, b) in enumerate(
+            sorted((-float(plain.score(grams[a], grams[b])), b) for b in names)[:wanted], 1
+        )
+        if plain.score(grams[a], grams[b]) >= threshold
+    ]
+
+
+def joined(queries, names, threshold, wanted):
+    queries = queries.selectExpr("*", f"{wanted} AS wanted")
+    found = best_matches(queries, names, float(threshold), ["b"], wanted)
+    named = found.join(queries.selectExpr("text_id AS query_id", "a"), "query_id")
+    return rows(named, "a", "rank", "b", "score")
 
 
 @pytest.mark.parametrize(
@@ -46,19 +70,51 @@ def indexed(shuffling_spark, texts):
 )
 @pytest.mark.parametrize("wanted", [3, 1000])
 def test_the_trigram_join_finds_exactly_the_best_pairs(texts, indexed, threshold, wanted):
-    grams = {text: plain.trigrams(text) for text in texts}
-    expected = [
-        (a, rank, b, float(-score))
-        for a in texts
-        for rank, (score, b) in enumerate(
-            sorted((-plain.score(grams[a], grams[b]), b) for b in texts)[:wanted], 1
-        )
-        if -score >= threshold
-    ]
-    queries = indexed[0].selectExpr("*", f"{wanted} AS wanted")
-    found = best_matches(queries, indexed[1], float(threshold), ["b"], wanted)
-    named = found.join(queries.selectExpr("text_id AS query_id", "a"), "query_id")
-    assert rows(named, "a", "rank", "b", "score") == expected
+    assert joined(*indexed, threshold, wanted) == ranked_by_hand(texts, texts, threshold, wanted)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "wanted", "many_pairs"),
+    [(Fraction(3, 20), 2, 0), (Fraction(1, 2), 30, trigrams.MANY_PAIRS)],
+)
+def test_keys_of_any_length_find_the_same_pairs(
+    texts, indexed, monkeypatch, threshold, wanted, many_pairs
+):
+    monkeypatch.setattr(signatures, "MAX_PAIRS", 8)
+    monkeypatch.setattr(trigrams, "FEW_PAIRS", 0)
+    monkeypatch.setattr(trigrams, "MANY_PAIRS", many_pairs)
+    assert joined(*indexed, threshold, wanted) == ranked_by_hand(texts, texts, threshold, wanted)
+
+
+@pytest.fixture
+def joined_pairs(monkeypatch):
+    """The number of pairs in each join, before any filter. Keys are counted to the very end."""
+    counts, score = [], signatures._scored
+    monkeypatch.setattr(signatures, "_scored", lambda p: counts.append(p.count()) or score(p))
+    monkeypatch.setattr(trigrams, "FEW_PAIRS", 0)
+    return counts
+
+
+def test_a_stem_that_all_names_share_does_not_join_all_pairs(spark, joined_pairs):
+    random = Random(6)
+
+    def stemmed(letters, count):
+        words = (random.choices(letters, k=random.randint(2, 4)) for _ in range(count))
+        return {f"dj {''.join(word)}" for word in words}
+
+    # The Cyrillic queries have nothing but the stem in common with any name.
+    names = sorted(stemmed("aeiouklmnrst", 2000))
+    typed = sorted(stemmed("aeiouklmnrst", 300) | stemmed("абвгдежзик", 300))
+    sides = index(spark, typed, names)
+    assert joined(*sides, Fraction(1, 4), 3) == ranked_by_hand(typed, names, Fraction(1, 4), 3)
+    assert sum(joined_pairs) < len(typed) * len(names) / 10
+
+
+def test_long_texts_that_are_all_alike_do_not_breed_keys_without_end(spark, joined_pairs):
+    names = [f"the quick brown fox jumps over a lazy dog{'!' * n}" for n in range(20)]
+    sides = index(spark, names, names)
+    assert joined(*sides, Fraction(3, 10), 25) == ranked_by_hand(names, names, Fraction(3, 10), 25)
+    assert sum(joined_pairs) < len(names) ** 2 * len(names[0])
 
 
 def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, warehouse_of):

@@ -86,8 +86,10 @@ def trial_warehouse(spark: SparkSession, location: str, *tables: str) -> Warehou
     return warehouse
 
 
-def built_warehouse(spark: SparkSession, location: str, *names: str) -> Warehouse:
+def built_warehouse(
+    spark: SparkSession, location: str, *names: str, through: date | None = None
+) -> Warehouse:
     """A trial warehouse in which the named models have been published."""
-    warehouse = trial_warehouse(spark, location, *STAGED_NAMES)
-    rebuild_models(warehouse, parameters().settings, parameters().report_date, names)
+    warehouse, given = trial_warehouse(spark, location, *STAGED_NAMES), parameters()
+    rebuild_models(warehouse, given.settings, given.report_date, names, through=through)
     return warehouse

@@ -1,5 +1,5 @@
 -- The chart, genre, country and edge rows that a merge of duplicates keeps.
-SELECT kind, survivor_id, target
+SELECT kind, id, survivor_id, target
 FROM (
     SELECT 'chart' AS kind, id, artist_id, concat_ws(' ', page, rank, snapshot_date) AS rest,
            NULL::BIGINT AS target

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.frames import tally
 from groundswell.operators import audits, payloads
-from groundswell.plans import data_tests, layout, maintenance
+from groundswell.plans import data_tests, layout, maintenance, repair
 from groundswell.queries.context import built_warehouse, parameters, read, trial_warehouse
 from groundswell.sources.tables import STAGED_NAMES, register_staged
 from groundswell.sources.warehouse import open_tables
@@ -103,6 +103,11 @@ def dedupe_weekly_charts(spark: SparkSession, location: str) -> DataFrame:
     return maintenance.dedupe_weekly_charts(trial_warehouse(spark, location, "weekly_charts"))
 
 
+def repair_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Run all three clean-ups in order; one row per stored row that they deleted or repointed."""
+    return repair.repair_warehouse(trial_warehouse(spark, location)).drop("from_version")
+
+
 def lay_out_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Store the snapshots and models by date and artist; each slice as measured on its files."""
     warehouse = trial_warehouse(spark, location, *STAGED_NAMES)

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for cross-checking them in DuckDB.
 
 Each file in `sql/` states one result in the most direct way, without regard for scale. It may
-use the result of another file by that file's name.
+use the result of another file by that file's name, or write `(@name)` to work that result out
+afresh from the tables as they are defined at that place.
 """
 
 import re
@@ -43,6 +44,7 @@ def statement(name: str, given: Parameters = EXAMPLE) -> str:
     """
     parts = {**_needed(name), name: _texts()[name]}
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    definitions = re.sub(r"\(@(\w+)\)", lambda named: f"({statement(named[1])})", definitions)
     for example, literal in zip(_literals(EXAMPLE), _literals(given), strict=True):
         definitions = definitions.replace(example, literal)
     return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -30,7 +30,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     Gives `doc_id`, `row_key`, `item_id`, the `alignment_score`, the `similarity` from 0 to 1, and
     the document's words from `first_word` up to `end_word`, counted from 0. Of several copies of
     one item that lie close together, the best is given. Words are runs of letters and digits, in
-    any case, and single characters in scripts that use no spaces.
+    any case, and single characters in scripts that use no spaces. A template that makes up most of
+    its items is a copy of each of them; strip it from the items if that is not wanted.
 
     Null texts are empty, and an item without words matches nothing. One of a word or two matches
     wherever they stand, so leave out such answers as "yes". A very long text is searched whole. For

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from groundswell.llm.queries import TOKENIZER_FILE
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, kept_documents, prose, vocabulary
+from tests.llm.test_bpe import tokenizer_file
 
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
     """A folder of tables, its clean documents, and those that each filtering stage should drop."""
+    tokenizer_file(TOKENIZER_FILE)
     random, words, folder = Random(11), vocabulary(11), tmp_path_factory.mktemp("corpus")
 
     def text(length):

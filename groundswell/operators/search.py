@@ -1,12 +1,14 @@
 """Typo-tolerant name search, for a whole table of searches at once."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import lookup_join
-from groundswell.operators.trigrams import best_matches, index_texts, with_score
+from groundswell.operators.trigrams import TextIndex, index_texts, with_score
 from groundswell.operators.validation import MAX_QUERY_LENGTH, MAX_SEARCH_RESULTS, MIN_QUERY_LENGTH
 from groundswell.session import concurrently
 from groundswell.sources.scratch import materialize
@@ -55,10 +57,14 @@ class NameSearch:
         asking = self._queries.withColumn("wanted", F.array_max("limits"))
         similar, prefixed = concurrently(
             asking.sparkSession,
-            [lambda: self._best(asking, HIT_SCORE, MAX_SEARCH_RESULTS), self._best_prefixed],
+            [
+                lambda: self._index.best_matches(asking, HIT_SCORE, MAX_SEARCH_RESULTS),
+                self._best_prefixed,
+            ],
         )
+        typed = asking.selectExpr("text_id AS query_id", "query", "limits")
+        others = similar.join(typed, "query_id").where("NOT startswith(name_norm, query)")
         columns = ("query", "limits", "name_norm", *HIT_DETAILS)
-        others = similar.where("NOT startswith(name_norm, query)")
         found = others.select(*columns).union(prefixed.select(*columns))
         ranked = top_per_group(found, ["query"], _BY_MATCH, MAX_SEARCH_RESULTS)
         listed = ranked.selectExpr("query", "explode(limits) AS result_limit", "rank", *HIT_DETAILS)
@@ -73,23 +79,24 @@ class NameSearch:
         """
         answered = (self._prefix_matches() if hits is None else hits).select("query").distinct()
         unanswered = self._queries.join(answered, "query", "left_anti")
-
-        def search() -> tuple[DataFrame, DataFrame]:
-            asking = materialize(unanswered.withColumn("wanted", F.lit(MAX_SUGGESTIONS)))
-            return asking, self._best(asking, SUGGESTION_SCORE, MAX_SUGGESTIONS, enough=HIT_SCORE)
-
         counts = aggregate(self._searches, ["query"], requests="count(DISTINCT request_id)")
-        asked, (doubtful, similar) = concurrently(
-            counts.sparkSession, [lambda: materialize(counts), search]
+        asked = unanswered.join(counts, "query").withColumn("wanted", F.lit(MAX_SUGGESTIONS))
+        doubtful, index = concurrently(
+            asked.sparkSession, [lambda: materialize(asked), lambda: self._index]
         )
+        similar = index.best_matches(doubtful, SUGGESTION_SCORE, MAX_SUGGESTIONS, enough=HIT_SCORE)
         return (
-            asked.join(doubtful, "query", "left_semi")
-            .join(similar, "query", "left")
-            .withColumn("best_score", F.expr("max(score) OVER (PARTITION BY query)"))
+            doubtful.selectExpr("text_id AS query_id", "query", "requests")
+            .join(similar, "query_id", "left")
+            .withColumn("best_score", F.expr("max(score) OVER (PARTITION BY query_id)"))
             .where(F.coalesce("best_score", F.lit(0.0)) < HIT_SCORE)
             .selectExpr("query", "coalesce(rank, 0) AS rank", *SUGGESTION_DETAILS, "requests")
         )
 
+    @cached_property
+    def _index(self) -> TextIndex:
+        return TextIndex(self._names, [F.desc("latest_listeners"), "artist_id"], self._queries)
+
     def _prefix_matches(self) -> DataFrame:
         """Each `query` with the `text_id` of every name that starts with it."""
         lengths = f"sequence({MIN_QUERY_LENGTH}, least(length(name_norm), {MAX_QUERY_LENGTH}))"
@@ -111,9 +118,3 @@ class NameSearch:
         best = top_per_group(scored, ["query"], _BY_MATCH, MAX_SEARCH_RESULTS)
         chosen = best.select("query", "limits", "text_id", "score")
         return materialize(chosen.join(self._names.drop("trigrams"), "text_id"))
-
-    def _best(self, queries: DataFrame, min_score: float, most: int, **options: float) -> DataFrame:
-        by_popularity = [F.desc("latest_listeners"), "artist_id"]
-        matches = best_matches(queries, self._names, min_score, by_popularity, most, **options)
-        asking = queries.selectExpr("text_id AS query_id", "query", "limits")
-        return matches.join(asking, "query_id")

@@ -1,6 +1,7 @@
 """Each query's most similar texts by trigrams, exactly, without comparing it with every text."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import count
 from math import inf
 
@@ -43,43 +44,68 @@ def index_texts(**sides: DataFrame) -> list[DataFrame]:
     )
 
 
+class TextIndex:
+    """Texts from `index_texts`, whose signatures are built once for any number of searches.
+
+    Equal scores go by `tie_break`. The expected `queries` help to tell which trigrams are rare.
+    """
+
+    def __init__(
+        self, texts: DataFrame, tie_break: Sequence[Column | str], queries: DataFrame
+    ) -> None:
+        self._texts = texts
+        self._tie_break = tie_break
+        self._signature = signature_columns(queries, texts)
+        self._tasks = shuffle_partitions(texts.sparkSession)
+
+    @cached_property
+    def _signed(self) -> DataFrame:
+        """Each `id` rises in the order of the tie-break, so no other column has to be carried."""
+        return materialize(
+            self._texts.repartitionByRange(self._tasks, *self._tie_break)
+            .sortWithinPartitions(*self._tie_break)
+            .withColumns({"id": F.monotonically_increasing_id(), **self._signature})
+        )
+
+    def best_matches(
+        self, queries: DataFrame, min_score: float, most: int, enough: float = _CLOSED
+    ) -> DataFrame:
+        """Exactly the best texts of each query that score at least `min_score`, with their `rank`.
+
+        Queries come from `index_texts`. Each says how many matches are `wanted`, which is at `most`
+        so many. Gives `query_id`, `score`, `rank` and the columns of the texts.
+
+        A query may be left unfinished once a match is known to score `enough`. Its first row then
+        scores at least that, and says no more.
+        """
+        if not 0 < min_score <= 1:
+            raise ValueError("min_score must be above 0 and at most 1")
+        signed = (
+            queries.selectExpr("text_id AS id", "wanted", "trigrams")
+            .repartition(self._tasks, "id")
+            .withColumns(self._signature)
+        )
+        asking, texts = concurrently(
+            queries.sparkSession,
+            [lambda: store(signed, longest="coalesce(max(size), 0)"), lambda: self._signed],
+        )
+        longest = asking.figures["longest"] / min_score + 1
+        reachable = texts.where(f"size <= {longest}").select("id", *self._signature)
+        lists = _BestLists(most, enough)
+        _fill(lists, Keys.of_one_trigram(asking.frame, reachable, min_score))
+        best, details = lists.ranked().drop("wanted"), texts.select("id", *self._texts.columns)
+        return lookup_join(best, details, ["id"], spread_by=["query_id"]).drop("id")
+
+
 def best_matches(
     queries: DataFrame,
     texts: DataFrame,
     min_score: float,
     tie_break: Sequence[Column | str],
     most: int,
-    enough: float = _CLOSED,
 ) -> DataFrame:
-    """Exactly the best `texts` of each query that score at least `min_score`, with their `rank`.
-
-    Both sides come from `index_texts`. Each query says how many matches are `wanted`, which is at
-    `most` so many. Gives `query_id`, `score`, `rank` and the columns of `texts`.
-
-    A query may be left unfinished once a match is known to score `enough`. Its first row then
-    scores at least that, and says no more.
-    """
-    if not 0 < min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
-    spark = queries.sparkSession
-    signature, tasks = signature_columns(queries, texts), shuffle_partitions(spark)
-    # Ids that rise in the order of `tie_break` settle every tie, so no other column is carried.
-    in_order = texts.repartitionByRange(tasks, *tie_break).sortWithinPartitions(*tie_break)
-    numbered = in_order.withColumns({"id": F.monotonically_increasing_id(), **signature})
-    spread = queries.selectExpr("text_id AS id", "wanted", "trigrams").repartition(tasks, "id")
-    asking, offered = concurrently(
-        spark,
-        [
-            lambda: store(spread.withColumns(signature), longest="coalesce(max(size), 0)"),
-            lambda: materialize(numbered),
-        ],
-    )
-    longest = asking.figures["longest"] / min_score + 1
-    reachable = offered.where(f"size <= {longest}").select("id", *signature)
-    lists = _BestLists(most, enough)
-    _fill(lists, Keys.of_one_trigram(asking.frame, reachable, min_score))
-    best = lists.ranked().select("query_id", "id", "score", "rank")
-    return lookup_join(best, offered.select("id", *texts.columns), ["id"], ["query_id"]).drop("id")
+    """`TextIndex.best_matches` for texts that are searched only once."""
+    return TextIndex(texts, tie_break, queries).best_matches(queries, min_score, most)
 
 
 class _BestLists:
@@ -91,9 +117,11 @@ class _BestLists:
         self._found: list[DataFrame] = []
 
     def add(self, matches: DataFrame) -> None:
+        """Take the result of a join of `Keys`, which is not computed yet."""
         self._found.append(matches)
 
     def ranked(self) -> DataFrame:
+        """Compute all that was added, and keep only the wanted best of each query."""
         scores = aggregate(union_all(self._found), ["query_id", "wanted", "id"], score="max(score)")
         ranks = top_per_group(scores, ["query_id"], "score DESC, id", self.most)
         best = materialize(ranks.where("rank <= wanted"))

@@ -13,6 +13,9 @@ from groundswell.llm.queries import NEAR_COPY, read_table, tokenise, toxicity_mo
 from groundswell.llm.simhash import drop_near_copies
 from groundswell.sources.scratch import scratch_folder, scratch_scope
 
+# By default a batch of texts can take 64 MB, several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a weakly supervised classifier finds toxic.
@@ -20,6 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts get the lowest score. A null id has no label, and repeated rows stay or go
     together.
     """
+    _use_small_batches(spark)
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
@@ -37,6 +41,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null, empty and blank texts form one group, a null id comes last, and of repeated rows one
     stays.
     """
+    _use_small_batches(spark)
     return drop_near_copies(docs, NEAR_COPY)
 
 
@@ -46,6 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts stay, and such items match nothing. Rows with a null or repeated id are
     each judged by their own text.
     """
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,6 +61,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts have no tokens. Null ids and repeated rows pass through, and other columns
     are left out.
     """
+    _use_small_batches(spark)
     return tokenise(docs)
 
 
@@ -83,3 +90,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a size of its own. It stays set, as a stage's result is lazy."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -31,7 +31,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 # A crowded bucket is dealt out again with this many times less slack.
 _SLACK_DIVISOR = 16
-_SORTED_BYTES_AT_ONCE = 1 << 14
+_SORTED_BYTES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -121,29 +121,43 @@ def _sorted_matches(pieces: DataFrame, rule: RepeatRule) -> DataFrame:
 
 
 def _match_buckets(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
-    """A bucket's pieces lie in corpus order, so a smaller position in it is an earlier one."""
-    width = rule.min_bytes
     for batch in batches:
         for span in spans_within(batch["size"].to_numpy(), _SORTED_BYTES_AT_ONCE):
             pieces = batch["pieces"][span].flatten()
-            data, bounds = joined_bytes(pieces.field("text"))
-            owners, offsets = enumerate_ranges(np.diff(bounds) - width + 1)
-            lengths, sources = longest_previous_factors(data, bounds[owners] + offsets, width)
-            repeated = lengths == width
-            if not rule.keep_first:
-                repeated[sources[repeated]] = True
-            starts, ends = true_stretches(repeated)
-            found = np.searchsorted(bounds, starts, side="right") - 1
-            shifts = pieces.field("start").to_numpy()[found] - bounds[found]
+            found, starts, ends = _repeated_stretches(pieces.field("text"), rule)
+            origins = pieces.field("start").to_numpy()[found]
             yield pa.record_batch(
                 {
                     "row": pieces.field("row").take(found),
-                    "start": (starts + shifts).astype(np.int32),
-                    "end": (ends + shifts + width - 1).astype(np.int32),
+                    "start": (origins + starts).astype(np.int32),
+                    "end": (origins + ends).astype(np.int32),
                 }
             )
 
 
+def _repeated_stretches(pieces: pa.Array, rule: RepeatRule) -> np.ndarray:
+    """Rows with the piece, the start and the end of each stretch that is to go.
+
+    A bucket's pieces lie in corpus order, so a smaller position among them is an earlier one. Of
+    equal pieces only the first is sorted, as it is the previous factor of all the others.
+    """
+    width, kinds = rule.min_bytes, pieces.dictionary_encode()
+    data, bounds = joined_bytes(kinds.dictionary)
+    owners, offsets = enumerate_ranges(np.diff(bounds) - width + 1)
+    lengths, sources = longest_previous_factors(data, bounds[owners] + offsets, width)
+    repeated, codes = lengths == width, kinds.indices.to_numpy()
+    _, firsts, copies = np.unique(codes, return_index=True, return_counts=True)
+    is_copy = copies[codes] > 1
+    if rule.keep_first:
+        is_copy[firsts] = False
+    else:
+        repeated[sources[repeated]] = True
+    starts, ends = true_stretches(repeated)
+    found, whole = np.searchsorted(bounds, starts, side="right") - 1, np.flatnonzero(is_copy)
+    in_part = firsts[found], starts - bounds[found], ends - bounds[found] + width - 1
+    return np.hstack([in_part, (whole, np.zeros_like(whole), np.diff(bounds)[codes[whole]])])
+
+
 def _merged(stretches: DataFrame) -> DataFrame:
     """Each `row` with its `spans` in order, where stretches that touch have become one."""
     earlier = "PARTITION BY row ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -1,6 +1,6 @@
 """A hidden Markov model over numbered symbols, trained on Spark with Baum-Welch.
 
-The recursions are scaled at every step (Rabiner 1989), so no length of sequence underflows. A task
+The recursions are scaled as they go (Rabiner 1989), so no length of sequence underflows. A task
 cuts its sequences into blocks and advances them together, one position at a time. The forward and
 backward vectors are first carried across the cuts, so all results are those of whole sequences.
 """
@@ -21,7 +21,10 @@ SYMBOL_TYPE = np.dtype("<u2")
 
 # These bound the memory of a task, and do not change a result.
 _BLOCK_SYMBOLS = 1024
-_SYMBOLS_AT_ONCE = 400_000
+_SYMBOLS_AT_ONCE = 700_000
+
+# So few chances can be multiplied without underflow.
+_STEPS_PER_SCALING = 8
 
 _WARM_START_SYMBOLS = 1024
 
@@ -124,18 +127,19 @@ class HiddenMarkovModel:
 
         for span in spans_within(sizes, _SYMBOLS_AT_ONCE):
             some, steps = longest_first(np.arange(span.start, span.stop))
-            yield _Blocks(list(steps), sequences[some], parts[some] == 0, entering[some], leaving[some])
+            details = (of[some] for of in (sequences, parts == 0, entering, leaving))
+            yield _Blocks(list(steps), *details)
 
     def _transfers(self, blocks: int, steps: Iterable[np.ndarray]) -> np.ndarray:
         """Up to a factor, the chance of a block's symbols and the next state, given its first."""
-        states = len(self.start)
-        transfers = np.tile(np.eye(states), (blocks, 1, 1))
-        for seen in steps:
-            going = transfers[: len(seen)]
-            scaled = self.emission.take(seen, axis=0) / going.sum(axis=(1, 2))[:, None]
-            emitted = (going * scaled[:, None]).reshape(-1, states)
-            np.matmul(emitted, self.transition, out=going.reshape(-1, states))
-        return transfers
+        transfers = np.repeat(np.eye(len(self.start))[:, :, None], blocks, axis=2)
+        emission = np.ascontiguousarray(self.emission.T)
+        for step, seen in enumerate(steps):
+            going = transfers[:, :, : len(seen)]
+            np.matmul(self.transition.T, going * emission.take(seen, axis=1), out=going)
+            if step % _STEPS_PER_SCALING == 0:
+                going /= going.sum(axis=(0, 1))
+        return np.moveaxis(transfers, 2, 0)
 
 
 def baum_welch(

@@ -78,6 +78,11 @@ class CommonWords:
         )
         return symbols.astype(SYMBOL_TYPE), np.append(self.counts, 0)[rank]
 
+    def symbols(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's symbol alone, which takes far fewer of the common words."""
+        few = slice(self.shape.word_symbols)
+        return CommonWords(self.words[few], self.counts[few], self.shape).look_up(vocabulary)[0]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -174,10 +179,12 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _symbol_masses(counts: DataFrame, common: CommonWords) -> np.ndarray:
     """The smoothed counts of each symbol's words, and of one unseen word where it is shared."""
 
-    def symbol_of(words: pa.Array) -> pa.Array:
-        return pa.array(common.look_up(words)[0], pa.int32())
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = common.symbols(batch["word"]).astype(np.int32)
+            yield pa.record_batch({"symbol": symbols, "uses": batch["uses"]})
 
-    labelled = counts.withColumn("symbol", F.arrow_udf(symbol_of, "int")("word"))
+    labelled = counts.mapInArrow(label, "symbol int, uses bigint")
     sums = aggregate(labelled, ["symbol"], mass=f"sum(uses + {PSEUDO_COUNT}D)").toArrow()
     shape = common.shape
     masses = np.zeros(shape.ending_symbols + min(shape.word_symbols, len(common.words)))
@@ -191,7 +198,7 @@ def _as_symbols(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
         tokens = _tokens(chunk["text"])
-        symbols = common.look_up(tokens.vocabulary)[0][tokens.codes]
+        symbols = common.symbols(tokens.vocabulary)[tokens.codes]
         yield pa.record_batch({"symbols": as_strings(symbols, offsets_of(tokens.lengths))})
 
 

@@ -29,28 +29,47 @@ from groundswell.llm.words import (
 _PIECE_SPACE = "▁"
 _WORD_BYTES_AT_ONCE = 1 << 16
 _WORDS_AT_ONCE = 1 << 16
+_WORDS_PER_PHRASE = 64
+
+# The bytes in which no white space ends. Leaving a cut out is harmless, so one byte is sign enough.
+_IS_SOLID = ~np.isin(np.arange(256), [character.encode()[-1] for character in WHITE_SPACE])
 
 
 class WordEncoder(NamedTuple):
-    """A function from words, which start with a space, to ids, and the bytes of each id."""
+    """A function from phrases, which start with a space, to ids, and the bytes of each id."""
 
     encode: Callable[[list[str]], Iterable[list[int]]]
     spellings: pa.Array
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word, in the smallest type that holds any id."""
-        id_type, parts = np.min_scalar_type(len(self.spellings) - 1), []
+        """The ids of each word in the smallest type that fits; none if they do not spell it."""
+        parts = []
         for span in spans_within(pc.binary_length(words).to_numpy(), _WORD_BYTES_AT_ONCE):
-            ids = list(self.encode(words[span].cast(pa.string()).to_pylist()))
-            flat = np.fromiter(chain.from_iterable(ids), id_type)
-            parts.append(as_lists(flat, np.fromiter(map(len, ids), np.int32)))
+            data, bounds = joined_bytes(words[span])
+            is_last = ~_IS_SOLID[data[bounds[1:] - 1]]
+            is_last[::-_WORDS_PER_PHRASE] = True
+            parts.append(self._in_phrases(data, bounds, is_last))
         return pa.concat_arrays(parts)
 
-    def spells(self, ids: pa.ListArray, words: pa.Array) -> np.ndarray:
-        """Whether the bytes of each word's tokens are the word's own."""
+    def _in_phrases(self, data: np.ndarray, bounds: np.ndarray, is_last: np.ndarray) -> pa.Array:
+        """Encode several words at a time, which is faster, and part their tokens by length."""
+        cuts = np.append(0, np.flatnonzero(is_last) + 1)
+        phrases = as_strings(data, bounds[cuts])
+        lists = list(self.encode(phrases.cast(pa.string()).to_pylist()))
+        flat = np.fromiter(chain.from_iterable(lists), np.min_scalar_type(len(self.spellings) - 1))
+        ids = as_lists(flat, np.fromiter(map(len, lists), np.int32))
+        spelt = self._spells(ids, phrases)
+        is_spelt = spelt.repeat(np.diff(cuts))
+        if not (is_spelt | is_last).all():
+            return self._in_phrases(data, bounds, is_last | ~is_spelt)
+        tokens = ids.filter(spelt).flatten()
+        _, ends = joined_bytes(self.spellings.take(tokens))
+        return as_lists(tokens, np.diff(ends.searchsorted(offsets_of(np.diff(bounds) * is_spelt))))
+
+    def _spells(self, ids: pa.ListArray, phrases: pa.Array) -> np.ndarray:
         data, offsets = joined_bytes(self.spellings.take(ids.values))
         spelt = as_strings(data, offsets[ids.offsets.to_numpy()])
-        return pc.equal(spelt, words).to_numpy(zero_copy_only=False)
+        return pc.equal(spelt, phrases).to_numpy(zero_copy_only=False)
 
 
 class TokenizerPair:
@@ -81,7 +100,7 @@ def encode_both(
     """
     words = _spaced_words(texts)
     ids = [encoder.ids_of(words.vocabulary) for encoder in encoders]
-    spelt = [encoder.spells(of, words.vocabulary) for encoder, of in zip(encoders, ids)]
+    spelt = [of.value_lengths().to_numpy() > 0 for of in ids]
     bounds = offsets_of(words.lengths)
     usable = np.logical_and.reduceat(np.logical_and(*spelt)[words.codes], bounds[:-1])
     usable &= pc.binary_length(texts).to_numpy() > 0
@@ -94,11 +113,8 @@ def encode_both(
 def _spaced_words(texts: pa.Array) -> Words:
     data, bounds = joined_bytes(texts)
     data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
-    # Leaving a cut out is harmless, so the last byte alone is taken as a sign of white space.
-    is_solid = np.ones(256, bool)
-    is_solid[[character.encode()[-1] for character in WHITE_SPACE]] = False
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & is_solid[data[:-1]]
+    is_cut[1:-1] = (data[1:] == ord(" ")) & _IS_SOLID[data[:-1]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = as_strings(data, cuts).dictionary_encode()

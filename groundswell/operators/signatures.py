@@ -16,8 +16,10 @@ from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import fits_broadcast, lookup_join, tiled_join
 from groundswell.sources.scratch import materialize, materialize_all, store
 
-# A key that would join more pairs than this is crowded, and gets another trigram.
+# A key that would join more pairs than this gets another trigram, if that pays. One with more rows
+# than a task should take gets it in any case.
 MAX_PAIRS = 128
+_MAX_ROWS = 1 << 16
 
 # In keys, a trigram takes its three characters and a comma.
 _WIDTH = 4
@@ -94,8 +96,11 @@ class Keys(NamedTuple):
         """The same rows, computed once."""
         return Keys(*materialize_all(*self))
 
-    def counted(self) -> "Level":
-        """Find the crowded keys. Those that only one side offers are dropped."""
+    def counted(self, pairs_per_row: int) -> "Level":
+        """Find the crowded keys: those with over `pairs_per_row` for each row of longer keys.
+
+        Large keys that only one side offers are dropped.
+        """
         measures = ("key", "size", "floor", "room - need + 1 AS offers", "rest = '' AS is_spent")
         sides = self.queries.selectExpr(*measures, "true AS asks").union(
             self.texts.selectExpr(*measures, "false")
@@ -111,8 +116,9 @@ class Keys(NamedTuple):
             text_size="min(if(asks, NULL, size))",
             least_floor="min(if(asks, floor, NULL))",
         )
+        pays = f"pairs = 0 OR pairs > {pairs_per_row} * offers OR rows > {_MAX_ROWS}"
         crowded = store(
-            counts.where(f"greatest(pairs, rows) > {MAX_PAIRS}"),
+            counts.where(f"greatest(pairs, rows) > {MAX_PAIRS} AND ({pays})"),
             pairs="coalesce(sum(if(is_spent, 0, pairs)), 0)",
             offers="coalesce(sum(if(pairs > 0, offers, 0)), 0)",
             spent_pairs="coalesce(sum(if(is_spent, pairs, 0)), 0)",

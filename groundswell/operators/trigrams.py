@@ -145,7 +145,8 @@ def _fill(lists: _BestLists, keys: Keys) -> None:
     """
     unparted, least_pairs, offers = keys, inf, 0
     for length in count(1):
-        level = keys.counted()
+        # Each further trigram parts the texts less, and so has to promise more.
+        level = keys.counted(pairs_per_row=length**2)
         keys = level.keys
         if level.spent_pairs > FEW_PAIRS:
             lists.add(keys.where("is_spent").joined_to_shortest(lists.most))

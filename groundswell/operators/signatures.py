@@ -3,10 +3,15 @@
 With all trigrams ordered from rare to common, two texts meet under the key that lists the first
 ones they share (prefix filtering with adaptive signatures, after Wang, Li and Feng 2012). A text
 offers a key only if the trigrams that it skips on the way leave enough to reach the wanted score.
+
+Longer keys make many rows, but all that grow from one key stay among its own texts. So rows are
+shuffled as soon as every key fits a task, and each task lengthens and joins them where they are.
 """
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from math import ceil, factorial, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +19,24 @@ from pyspark.sql import functions as F
 from groundswell.frames import aggregate, evaluated_once, union_all
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.skew import fits_broadcast, lookup_join, tiled_join
-from groundswell.sources.scratch import materialize, materialize_all, store
+from groundswell.session import shuffle_partitions
+from groundswell.sources.scratch import materialize, store
+
+# Lets a join use rows that were shuffled by a part of its key. Without it they are shuffled again.
+JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # A key that would join more pairs than this gets another trigram, if that pays. One with more rows
 # than a task should take gets it in any case.
 MAX_PAIRS = 128
 _MAX_ROWS = 1 << 16
 
-# In keys, a trigram takes its three characters and a comma.
-_WIDTH = 4
+# A task holds the rows of its queries in memory. There are enough tasks for this many in each, and
+# a key fits a task only if it cannot grow to more within the levels that one plan adds.
+_ROWS_PER_TASK = 1 << 19
+_LEVELS_PER_PLAN = 3
+
+# Keys that fit a task are counted on one text in this many. Any choice of keys finds all matches.
+_COUNTING_STRIDE = 8
 
 # Trigrams are also hashed into a bit mask of these 64-bit words.
 _WORDS = ("word0", "word1", "word2", "word3")
@@ -33,12 +47,11 @@ _RARITY_SLOTS = 1 << 16
 # Bounds are loosened by this much, so that rounding cannot rule out a pair on the threshold.
 _SLACK = 1e-9
 
-_OWNER_COLUMNS = ("id", "wanted", "size", "floor", *_WORDS)
-_PAIR_COLUMNS = (*_OWNER_COLUMNS, "room", "rest")
+_OWNER_COLUMNS = ("asks", "id", "wanted", "size", "floor", "trigrams", *_WORDS)
 
 
 def signature_columns(*sides: DataFrame) -> dict[str, Column]:
-    """The `size`, bit mask and ordered list (`rest`) of `trigrams`, by their rarity in `sides`."""
+    """The `size` and bit mask of `trigrams`, and themselves in the order of rarity in `sides`."""
     slot = f"hash(gram) & {_RARITY_SLOTS - 1}"
     grams = union_all(side.selectExpr("explode(trigrams) AS gram") for side in sides)
     counted = aggregate(grams.selectExpr(f"{slot} AS slot"), ["slot"], uses="count(*)")
@@ -48,151 +61,179 @@ def signature_columns(*sides: DataFrame) -> dict[str, Column]:
 
     def graded(gram: Column) -> Column:
         grade = F.substring(F.lit(grades), F.hash(gram).bitwiseAND(_RARITY_SLOTS - 1) + 1, 1)
-        return F.struct(grade.alias("grade"), F.concat(gram, F.lit(",")).alias("listed"))
+        return F.struct(grade.alias("grade"), gram.alias("gram"))
 
     bit = f"if(pmod(hash(gram) >> 6, {len(_WORDS)}) = {{}}, shiftleft(1L, hash(gram) & 63), 0)"
     mask = f"aggregate(trigrams, 0L, (word, gram) -> word | {bit})"
     return {
         "size": F.size("trigrams"),
-        "rest": F.array_join(F.sort_array(F.transform("trigrams", graded))["listed"], ""),
+        "trigrams": F.sort_array(F.transform("trigrams", graded))["gram"],
         **{word: F.expr(mask.format(number)) for number, word in enumerate(_WORDS)},
     }
 
 
-class Keys(NamedTuple):
-    """A row for each `key` that a query or a text offers.
+@dataclass(frozen=True)
+class Keys:
+    """One of the `rows` for each key that a query (which `asks`) or a text offers.
+
+    A key is spelled out in `path` and hashed in `key`. Equal hashes only propose a pair, which is
+    then scored on its whole texts; the joins give `query_id`, `wanted`, `id` and `score`, and may
+    repeat a pair.
 
-    Beside the `signature_columns` a row has the `id` of its owner, the matches that are `wanted`,
-    the least score that is of use (`floor`), and the most trigrams that it can share under this key
-    (`room`). Its `rest` lists the trigrams after the key.
+    Beside the `signature_columns` a row has the `id` of its owner, the matches that are `wanted`
+    and the least score that is of use (`floor`). It has `passed` so many trigrams, can share at
+    most `room` under this key, and would `need` so many. A key `is_spent` if it stands for pairs
+    that share nothing more.
 
-    The joins give `query_id`, `wanted`, `id` and `score`. A pair may meet under several keys. The
-    key of its first shared trigrams gives its score, and the others give less.
+    The rows come from `roots` by `steps`, which a join takes after its shuffle. Steps are put off
+    like that only once the keys `fit_tasks`. `most_rows` estimates the rows of queries from above,
+    and `levels` counts the trigrams added since rows were last stored.
     """
 
-    queries: DataFrame
-    texts: DataFrame
+    rows: DataFrame
+    roots: DataFrame
+    most_rows: int
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    fit_tasks: bool = False
+    levels: int = 0
 
     @classmethod
-    def of_one_trigram(cls, queries: DataFrame, texts: DataFrame, floor: float) -> "Keys":
+    def of_one_trigram(
+        cls, queries: DataFrame, texts: DataFrame, floor: float, query_trigrams: int
+    ) -> "Keys":
         """The shortest keys. Each starts with a letter for the text's size, by powers of two."""
-        common = (f"{floor!r}D AS floor", "size AS room", "true AS is_crowded")
         smallest, largest = f"ceil(floor * size - {_SLACK})", f"floor(size / floor + {_SLACK})"
-        classes = f"sequence({_size_class(smallest)}, {_size_class(largest)})"
-        queries = (
-            queries.where("size > 0")
-            .selectExpr("*", *common)
-            .selectExpr("*", f"explode({classes}) AS class")
-            .selectExpr("*", "chr(65 + class) AS key", "shiftleft(1, class) AS partner_size")
+        first, last = (_size_class(f"if(asks, {size}, size)") for size in (smallest, largest))
+        sides = [
+            queries.selectExpr("*", "true AS asks"),
+            texts.selectExpr("*", "false AS asks", "0 AS wanted"),
+        ]
+        rows = _lengthened(
+            union_all(sides)
+            .where("size > 0")
+            .selectExpr("*", f"{floor!r}D AS floor")
+            .selectExpr("*", f"explode(sequence({first}, {last})) AS class")
+            .selectExpr(
+                *_OWNER_COLUMNS,
+                "chr(65 + class) AS path",
+                "bigint(class) AS key",
+                "0 AS passed",
+                "bigint(NULL) AS last_skipped",
+                "size AS room",
+                f"{_need('floor', 'if(asks, shiftleft(1, class), 0)')} AS need",
+                "true AS is_crowded",
+            )
         )
-        own = (f"chr(65 + {_size_class('size')}) AS key", "0 AS partner_size", "0 AS wanted")
-        return cls(queries, texts.where("size > 0").selectExpr("*", *common, *own)).lengthened()
+        return cls(rows, rows, most_rows=query_trigrams * ceil(1 - 2 * log2(floor)))
 
-    def where(self, condition: str) -> "Keys":
-        """The rows of both sides that meet a condition."""
-        return Keys(*(side.where(condition) for side in self))
+    @property
+    def is_deep(self) -> bool:
+        """Whether the rows have to be stored, by `with_floors`, before they grow again."""
+        return self.levels >= _LEVELS_PER_PLAN
 
-    def stored(self) -> "Keys":
-        """The same rows, computed once."""
-        return Keys(*materialize_all(*self))
+    @property
+    def least_tasks(self) -> int:
+        """How many tasks it takes to hold the rows of all queries."""
+        return self.most_rows // _ROWS_PER_TASK + 1
+
+    def where(self, condition: str) -> "Keys":
+        """The rows that meet a condition."""
+        return self._then(lambda rows: rows.where(condition))
 
     def counted(self, pairs_per_row: int) -> "Level":
-        """Find the crowded keys: those with over `pairs_per_row` for each row of longer keys.
+        """Find the crowded keys among those just made: with over `pairs_per_row` for each new row.
 
-        Large keys that only one side offers are dropped.
+        Until all keys fit a task the count is exact. It then also drops large keys that only one
+        side offers, and holds each row to the sizes and floors that the other side really has.
         """
-        measures = ("key", "size", "floor", "room - need + 1 AS offers", "rest = '' AS is_spent")
-        sides = self.queries.selectExpr(*measures, "true AS asks").union(
-            self.texts.selectExpr(*measures, "false")
-        )
-        counts = aggregate(
-            sides,
-            ["key"],
-            rows="count(*)",
-            pairs="double(count_if(asks)) * count_if(NOT asks)",
-            offers="sum(offers)",
-            is_spent="every(is_spent)",
-            query_size="min(if(asks, size, NULL))",
-            text_size="min(if(asks, NULL, size))",
-            least_floor="min(if(asks, floor, NULL))",
-        )
-        pays = f"pairs = 0 OR pairs > {pairs_per_row} * offers OR rows > {_MAX_ROWS}"
+        made = self.rows.where("is_crowded")
         crowded = store(
-            counts.where(f"greatest(pairs, rows) > {MAX_PAIRS} AND ({pays})"),
-            pairs="coalesce(sum(if(is_spent, 0, pairs)), 0)",
-            offers="coalesce(sum(if(pairs > 0, offers, 0)), 0)",
-            spent_pairs="coalesce(sum(if(is_spent, pairs, 0)), 0)",
+            _estimated(made, pairs_per_row) if self.fit_tasks else _measured(made, pairs_per_row),
+            pairs="coalesce(sum(if(all_spent, 0, pairs)), 0)",
+            offers="coalesce(sum(if(all_spent OR pairs = 0, 0, offers)), 0)",
+            spent_pairs="coalesce(sum(if(all_spent, pairs, 0)), 0)",
+            too_large="count_if(NOT (fits_task OR all_spent OR pairs = 0))",
         )
-        queries, texts = (
-            lookup_join(side, crowded.frame, ["key"], ["id"], "left")
-            .where("NOT pairs <=> 0")
-            .selectExpr(
-                *(name for name in side.columns if name != "floor"),
-                "greatest(floor, least_floor) AS floor",
-                "pairs IS NOT NULL AS is_crowded",
-                "is_spent IS TRUE AS is_spent",
-                f"{partner} AS partner_size",
-            )
-            for side, partner in zip(self, ("text_size", "query_size"))
+        figures = crowded.figures
+        keys = replace(
+            self._then(partial(_marked, crowded=crowded.frame, is_exact=not self.fit_tasks)),
+            fit_tasks=not figures["too_large"],
+            most_rows=self.most_rows + figures["offers"],
         )
-        # A broadcast join is cheaper to repeat than to store.
-        marked, is_cheap = Keys(queries, texts), fits_broadcast(crowded.frame)
-        return Level(marked if is_cheap else marked.stored(), **crowded.figures)
+        # A broadcast join is cheaper to repeat than to store, and leaves the rows where they are.
+        keys = keys if fits_broadcast(crowded.frame) else keys._stored(keys.rows)
+        return Level(keys, figures["pairs"], figures["offers"], figures["spent_pairs"])
 
     def with_floors(self, floors: DataFrame) -> "Keys":
-        """Hold each query to the floor that a stored table has `raised` for its `id`."""
-        raised = (
-            self.queries.join(floors, "id", "left")
+        """Store the rows, with each query held to the floor that a table has `raised` for it."""
+        return self._stored(
+            self.rows.join(floors.withColumn("asks", F.lit(True)), ["id", "asks"], "left")
             .withColumn("floor", F.greatest("floor", "raised"))
-            .where(f"room >= floor * size - {_SLACK}")
+            .withColumn("need", F.expr(f"greatest(need, {_need('floor', '0')})"))
+            .where("room >= need")
             .drop("raised")
         )
-        return Keys(raised if fits_broadcast(floors) else materialize(raised), self.texts)
 
     def lengthened(self) -> "Keys":
         """Replace each row of a crowded key by one for every trigram that could be shared next.
 
-        A row that can afford to skip all its other trigrams also keeps the key as it is.
+        A row that can afford to skip all its other trigrams also offers the key as spent.
         """
-        return Keys(*map(_lengthened, self))
+        return replace(self._then(_lengthened), levels=self.levels + 1)
 
     def joined(self) -> DataFrame:
-        """The matches under keys that are not crowded."""
-        queries, texts = self._named()
-        # The planner cannot tell how many rows the keys make, so it must not pick a broadcast.
-        return _scored(queries.join(texts.hint("merge"), "key"))
+        """The matches under keys that are not crowded. Compute them under `JOIN_SETTINGS`."""
+        tasks = max(shuffle_partitions(self.rows.sparkSession), self.least_tasks)
+        # Sorting keeps the rows that will meet close together in memory.
+        placed = (
+            self.roots.withColumn("root", F.hash("key"))
+            .repartition(tasks, "root")
+            .sortWithinPartitions("root")
+        )
+        rows = reduce(DataFrame.transform, self.steps, placed)
+        # Spark joins on two ints as on one long, which is its fastest way.
+        queries, texts = _sides(rows.withColumn("leaf", F.hash("key")), "root", "leaf")
+        return _scored(queries.hint("shuffle_hash").join(texts, ["root", "leaf"]))
 
     def joined_in_tiles(self) -> DataFrame:
         """The matches under keys of any size."""
-        return _scored(tiled_join(*self._named(), "key", ["l_id"], ["r_id"]))
+        return _scored(tiled_join(*_sides(self.rows, "key"), "key", ["l_id"], ["r_id"]))
 
     def joined_to_shortest(self, most: int) -> DataFrame:
         """The matches with the `most` shortest texts of each key, the smaller ids on a tie.
 
         These beat all others that share no more than the key with a query.
         """
-        shortest = top_per_group(self.texts, ["key"], "size, id", most)
-        queries, texts = Keys(self.queries, shortest).stored()._named()
+        return self._join_shortest(self.rows.where("asks"), most)
+
+    def probed(self, most: int) -> DataFrame:
+        """`joined_to_shortest` for only the roomiest key of each query in each size class."""
+        asking = self.rows.where("asks")
+        best = top_per_group(asking, ["id", "left(path, 1)"], "room DESC, key", 1)
+        return self._join_shortest(best.drop("rank"), most)
+
+    def _join_shortest(self, asking: DataFrame, most: int) -> DataFrame:
+        shortest = top_per_group(self.rows.where("NOT asks"), ["path"], "size, id", most)
+        queries, texts = _sides(materialize(asking.union(shortest.drop("rank"))), "key")
         return _scored(lookup_join(queries, texts, ["key"], spread_by=["l_id"]))
 
-    def most_promising(self) -> "Keys":
-        """Of each query, only the key with the most room in each size class."""
-        best = top_per_group(self.queries, ["id", "left(key, 1)"], "room DESC, key", 1)
-        return Keys(best, self.texts)
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> "Keys":
+        rows = step(self.rows)
+        if self.fit_tasks:
+            return replace(self, rows=rows, steps=(*self.steps, step))
+        return replace(self, rows=rows, roots=rows)
 
-    def _named(self) -> tuple[DataFrame, ...]:
-        return tuple(
-            side.selectExpr("key", *(f"{name} AS {letter}_{name}" for name in _PAIR_COLUMNS))
-            for side, letter in zip(self, "lr")
-        )
+    def _stored(self, rows: DataFrame) -> "Keys":
+        stored = materialize(rows)
+        return replace(self, rows=stored, roots=stored, steps=(), levels=0)
 
 
 @dataclass(frozen=True)
 class Level:
     """Counted `keys`, whose rows say if their key `is_crowded`.
 
-    A crowded key `is_spent` if no row has a trigram left to add; such keys hold `spent_pairs`.
-    The others hold `pairs`, and lengthening them would make at most `offers` rows.
+    The crowded keys hold `pairs`, and lengthening them would make `offers` rows. Spent keys cannot
+    grow; the large ones hold `spent_pairs`.
     """
 
     keys: Keys
@@ -205,33 +246,96 @@ def _size_class(size: str) -> str:
     return f"int(log2({size} + 0.5D))"
 
 
+def _need(floor: str, partner_size: str) -> str:
+    """SQL for the trigrams to share for a score of `floor`, with a partner of at least a size."""
+    union = f"greatest(size, (size + {partner_size}) / (1 + {floor}))"
+    return f"int(ceil({floor} * {union} - {_SLACK}))"
+
+
+def _key_counts(rows: DataFrame, weight: int, **more: str) -> DataFrame:
+    return aggregate(
+        rows,
+        ["key"],
+        pairs=f"{weight**2}D * count_if(asks) * count_if(NOT asks)",
+        offers=f"{weight} * sum(room - need + 1)",
+        all_spent="every(is_spent)",
+        **more,
+    )
+
+
+def _measured(rows: DataFrame, pairs_per_row: int) -> DataFrame:
+    """The crowded and the large one-sided keys, with the least sizes and floors under them."""
+    # A row that may skip s trigrams grows to at most (s + n choose n) rows in n levels.
+    ways = " * ".join(f"double(room - need + {n + 1})" for n in range(_LEVELS_PER_PLAN))
+    grown = f"sum(if(asks, {ways}, 0)) / {factorial(_LEVELS_PER_PLAN)}"
+    counts = _key_counts(
+        rows,
+        weight=1,
+        rows_under="count(*)",
+        fits_task=f"count(*) <= {_MAX_ROWS} AND {grown} <= {_ROWS_PER_TASK}",
+        query_size="min(if(asks, size, NULL))",
+        text_size="min(if(asks, NULL, size))",
+        least_floor="min(if(asks, floor, NULL))",
+    )
+    pays = f"pairs = 0 OR pairs > {pairs_per_row} * offers OR rows_under > {_MAX_ROWS}"
+    return counts.where(f"greatest(pairs, rows_under) > {MAX_PAIRS} AND ({pays})")
+
+
+def _estimated(rows: DataFrame, pairs_per_row: int) -> DataFrame:
+    """The keys that look crowded in a sample of their owners."""
+    sample = rows.where(f"xxhash64(id) % {_COUNTING_STRIDE} = 0")
+    counts = _key_counts(sample, _COUNTING_STRIDE, fits_task="true")
+    return counts.where(f"pairs > greatest({MAX_PAIRS}, {pairs_per_row} * offers)")
+
+
+def _marked(rows: DataFrame, crowded: DataFrame, is_exact: bool) -> DataFrame:
+    found = lookup_join(rows, crowded, ["key"], ["id"], "left")
+    if is_exact:
+        need = _need("greatest(floor, least_floor)", "if(asks, text_size, query_size)")
+        found = found.withColumn("need", F.expr(f"greatest(need, {need})"))
+        found = found.where("room >= need AND NOT pairs <=> 0")
+    is_crowded = F.expr("pairs IS NOT NULL AND NOT is_spent")
+    return found.withColumn("is_crowded", is_crowded).selectExpr(*rows.columns)
+
+
 def _lengthened(rows: DataFrame) -> DataFrame:
-    need = f"ceil(floor * greatest(size, (size + partner_size) / (1 + floor)) - {_SLACK})"
-    most_skipped = f"if(is_crowded, least(room - need, int(length(rest) div {_WIDTH})), 0)"
-    start, added = f"{_WIDTH} * skipped + 1", f"if(is_crowded, {_WIDTH}, 0)"
-    return (
-        rows.withColumn("need", F.expr(f"int({need})"))
-        .where("room >= need")
-        .selectExpr("*", f"explode(sequence(0, {most_skipped})) AS skipped")
-        .selectExpr(
-            f"key || substr(rest, {start}, {added}) AS key",
-            f"substr(rest, {start} + {added}) AS rest",
-            "room - skipped AS room",
-            "need",
-            *_OWNER_COLUMNS,
-        )
+    choices = "if(is_crowded, least(room - need, size - passed) + 1, 1)"
+    gram = "get(trigrams, passed + skipped)"
+    grown = {
+        "key": f"if(is_crowded, xxhash64(key, {gram}), key)",
+        "path": f"if(is_crowded, path || ',' || coalesce(hex({gram}), ''), path)",
+        "passed": "passed + skipped + int(is_crowded)",
+        "is_spent": "passed + skipped + int(is_crowded) > size",
+        "room": "room - skipped",
+        "last_skipped": "if(skipped > 0, trigrams[passed + skipped - 1], last_skipped)",
+    }
+    offered = rows.selectExpr("*", f"posexplode(array_repeat(true, {choices})) AS (skipped, _)")
+    return offered.selectExpr(
+        *(name for name in rows.columns if name not in grown),
+        *(f"{value} AS {name}" for name, value in grown.items()),
+    )
+
+
+def _sides(rows: DataFrame, *key: str) -> tuple[DataFrame, ...]:
+    """The rows of queries and of texts, with `l_` and `r_` before all names but the `key`."""
+    names = (*_OWNER_COLUMNS, "room", "last_skipped")
+    return tuple(
+        rows.where(side).selectExpr(*key, *(f"{name} AS {letter}_{name}" for name in names))
+        for side, letter in (("asks", "l"), ("NOT asks", "r"))
     )
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
-    """Score the pairs that neither room nor bit masks rule out."""
+    """Score the pairs that neither room nor bit masks rule out.
+
+    Two rows that skipped the same trigram also meet under an earlier key, and are left to that.
+    """
     differing = " + ".join(f"bit_count(l_{word} ^ r_{word})" for word in _WORDS)
     most_shared = f"least(l_room, r_room, (l_size + r_size - ({differing})) >> 1)"
     likely = pairs.where(f"{most_shared} * (1 + l_floor) >= l_floor * (l_size + r_size) - {_SLACK}")
-    # Both lists end in a comma, and so always share an empty entry.
-    after_key = "size(array_intersect(split(l_rest, ','), split(r_rest, ','))) - 1"
+    likely = likely.where("(l_last_skipped = r_last_skipped) IS NOT TRUE")
     return (
-        evaluated_once(likely, "shared", f"length(key) div {_WIDTH} + {after_key}")
+        evaluated_once(likely, "shared", "size(array_intersect(l_trigrams, r_trigrams))")
         .selectExpr("*", "shared / (l_size + r_size - shared) AS score")
         .where("score >= l_floor")
         .selectExpr("l_id AS query_id", "l_wanted AS wanted", "r_id AS id", "score")

@@ -9,18 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, evaluated_once, union_all
-from groundswell.functions.names import trigrams
+from groundswell.functions.names import trigram_codes
 from groundswell.operators.ranking import top_per_group
-from groundswell.operators.signatures import Keys, signature_columns
+from groundswell.operators.signatures import JOIN_SETTINGS, Keys, signature_columns
 from groundswell.operators.skew import lookup_join
-from groundswell.session import concurrently, shuffle_partitions
+from groundswell.session import concurrently, default_settings, shuffle_partitions
 from groundswell.sources.scratch import materialize, materialize_all, store
 
-# These decide only the cost. Below `FEW_PAIRS` in crowded keys, their longer keys are not counted
-# again. Above `MANY_PAIRS`, it pays to rank what has been found before going on.
+# These decide only the cost. `FEW_PAIRS` for each task's worth of rows are cheaper to join than to
+# count again. Above `MANY_PAIRS`, it pays to rank what has been found before more is shuffled.
 FEW_PAIRS = 1 << 19
 MANY_PAIRS = 1 << 22
-_LEVELS_PER_PLAN = 3
 
 # A floor that no score reaches.
 _CLOSED = 2
@@ -38,7 +37,7 @@ def index_texts(**sides: DataFrame) -> list[DataFrame]:
     numbered = F.monotonically_increasing_id()
     return materialize_all(
         *(
-            side.withColumns({"text_id": numbered, "trigrams": trigrams(text)})
+            side.withColumns({"text_id": numbered, "trigrams": trigram_codes(text)})
             for text, side in sides.items()
         )
     )
@@ -85,14 +84,15 @@ class TextIndex:
             .repartition(self._tasks, "id")
             .withColumns(self._signature)
         )
+        sizes = {"longest": "coalesce(max(size), 0)", "total": "coalesce(sum(size), 0)"}
         asking, texts = concurrently(
-            queries.sparkSession,
-            [lambda: store(signed, longest="coalesce(max(size), 0)"), lambda: self._signed],
+            queries.sparkSession, [lambda: store(signed, **sizes), lambda: self._signed]
         )
         longest = asking.figures["longest"] / min_score + 1
         reachable = texts.where(f"size <= {longest}").select("id", *self._signature)
+        keys = Keys.of_one_trigram(asking.frame, reachable, min_score, asking.figures["total"])
         lists = _BestLists(most, enough)
-        _fill(lists, Keys.of_one_trigram(asking.frame, reachable, min_score))
+        _fill(lists, keys)
         best, details = lists.ranked().drop("wanted"), texts.select("id", *self._texts.columns)
         return lookup_join(best, details, ["id"], spread_by=["query_id"]).drop("id")
 
@@ -124,7 +124,8 @@ class _BestLists:
         """Compute all that was added, and keep only the wanted best of each query."""
         scores = aggregate(union_all(self._found), ["query_id", "wanted", "id"], score="max(score)")
         ranks = top_per_group(scores, ["query_id"], "score DESC, id", self.most)
-        best = materialize(ranks.where("rank <= wanted"))
+        with default_settings(ranks.sparkSession, JOIN_SETTINGS):
+            best = materialize(ranks.where("rank <= wanted"))
         self._found = [best.select(*scores.columns)]
         return best
 
@@ -148,16 +149,17 @@ def _fill(lists: _BestLists, keys: Keys) -> None:
         # Each further trigram parts the texts less, and so has to promise more.
         level = keys.counted(pairs_per_row=length**2)
         keys = level.keys
-        if level.spent_pairs > FEW_PAIRS:
+        few = FEW_PAIRS * (keys.least_tasks if keys.fit_tasks else 1)
+        if level.spent_pairs > few:
             lists.add(keys.where("is_spent").joined_to_shortest(lists.most))
             keys = keys.where("NOT is_spent")
-        if level.pairs <= FEW_PAIRS:
-            lists.add(keys.lengthened().joined())
+        if level.pairs <= few:
+            lists.add((keys if keys.is_deep else keys.lengthened()).joined())
             return
 
         light, crowded = keys.where("NOT is_crowded"), keys.where("is_crowded")
         if is_stalled := 2 * level.pairs > least_pairs:
-            lists.add(crowded.most_promising().joined_to_shortest(lists.most))
+            lists.add(crowded.probed(lists.most))
         else:
             unparted, least_pairs, offers = crowded, level.pairs, 0
         offers += level.offers
@@ -165,7 +167,7 @@ def _fill(lists: _BestLists, keys: Keys) -> None:
             lists.add(light.joined())
             lists.add(unparted.with_floors(lists.floors()).joined_in_tiles())
             return
-        if is_stalled or level.pairs > MANY_PAIRS:
+        if is_stalled or keys.is_deep or (level.pairs > MANY_PAIRS and not keys.fit_tasks):
             lists.add(light.joined())
             keys = crowded.with_floors(lists.floors())
-        keys = (keys if length % _LEVELS_PER_PLAN else keys.stored()).lengthened()
+        keys = keys.lengthened()

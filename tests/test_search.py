@@ -1,5 +1,6 @@
 """Trigram joins against comparing every pair, and the order of search results."""
 
+import re
 from fractions import Fraction
 from itertools import combinations
 from math import ceil
@@ -16,6 +17,7 @@ from groundswell.queries import requests
 from groundswell.queries.learning import near_duplicate_artist_names
 from groundswell.settings import Settings
 from tests import plain
+from tests.plans import plan_of
 from tests.support import (
     artist,
     frame,
@@ -86,6 +88,32 @@ def test_keys_of_any_length_find_the_same_pairs(
     assert joined(*indexed, threshold, wanted) == ranked_by_hand(texts, texts, threshold, wanted)
 
 
+@pytest.mark.parametrize("max_rows", [40, signatures._MAX_ROWS])
+def test_keys_find_the_same_pairs_whether_they_grow_before_or_after_the_shuffle(
+    spark, texts, monkeypatch, max_rows
+):
+    monkeypatch.setattr(signatures, "MAX_PAIRS", 8)
+    monkeypatch.setattr(signatures, "_MAX_ROWS", max_rows)
+    monkeypatch.setattr(trigrams, "FEW_PAIRS", 0)
+    monkeypatch.setattr(trigrams, "MANY_PAIRS", 0)
+    fitted, lengthen = [], signatures.Keys.lengthened
+    monkeypatch.setattr(
+        signatures.Keys, "lengthened", lambda keys: fitted.append(keys.fit_tasks) or lengthen(keys)
+    )
+    found = joined(*index(spark, texts, texts), Fraction(3, 10), 4)
+    assert found == ranked_by_hand(texts, texts, Fraction(3, 10), 4)
+    assert fitted[0] == (max_rows > len(texts)) and len(fitted) > 1
+
+
+def test_longer_keys_are_joined_in_the_task_that_makes_them(spark, texts, monkeypatch):
+    sides, plans, write = index(spark, texts, texts), [], trigrams.materialize
+    monkeypatch.setattr(trigrams, "materialize", lambda f: plans.append(plan_of(f)) or write(f))
+    joined(*sides, Fraction(3, 10), 4)
+    assert re.search(r"ShuffledHashJoin \[root#\d+, leaf#\d+\]", plans[-1])
+    assert not re.search("Exchange .*leaf", plans[-1])
+    assert all(spark.conf.get(setting, None) is None for setting in signatures.JOIN_SETTINGS)
+
+
 @pytest.fixture
 def joined_pairs(monkeypatch):
     """The number of pairs in each join, before any filter. Keys are counted to the very end."""

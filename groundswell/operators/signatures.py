@@ -5,7 +5,7 @@ ones they share (prefix filtering with adaptive signatures, after Wang, Li and F
 offers a key only if the trigrams that it skips on the way leave enough to reach the wanted score.
 
 Longer keys make many rows, but all that grow from one key stay among its own texts. So rows are
-shuffled as soon as every key fits a task, and each task lengthens and joins them where they are.
+shuffled as soon as their key fits a task, and each task lengthens and joins them where they are.
 """
 
 from collections.abc import Callable
@@ -49,6 +49,13 @@ _SLACK = 1e-9
 
 _OWNER_COLUMNS = ("asks", "id", "wanted", "size", "floor", "trigrams", *_WORDS)
 
+# What each counted key adds to the figures of its `Level`.
+_LEVEL_FIGURES = {
+    "pairs": "if(all_spent, 0, pairs)",
+    "offers": "if(all_spent OR pairs = 0, 0, offers)",
+    "spent_pairs": "if(all_spent, pairs, 0)",
+}
+
 
 def signature_columns(*sides: DataFrame) -> dict[str, Column]:
     """The `size` and bit mask of `trigrams`, and themselves in the order of rarity in `sides`."""
@@ -122,6 +129,7 @@ class Keys:
                 "size AS room",
                 f"{_need('floor', 'if(asks, shiftleft(1, class), 0)')} AS need",
                 "true AS is_crowded",
+                "true AS is_large",
             )
         )
         return cls(rows, rows, most_rows=query_trigrams * ceil(1 - 2 * log2(floor)))
@@ -140,29 +148,34 @@ class Keys:
         """The rows that meet a condition."""
         return self._then(lambda rows: rows.where(condition))
 
-    def counted(self, pairs_per_row: int) -> "Level":
+    def counted(self, pairs_per_row: int) -> list["Level"]:
         """Find the crowded keys among those just made: with over `pairs_per_row` for each new row.
 
-        Until all keys fit a task the count is exact. It then also drops large keys that only one
+        Gives the keys that fit a task, and then those that are too large, if there are any. Keys
+        not yet known to fit are counted exactly. That count also drops large keys that only one
         side offers, and holds each row to the sizes and floors that the other side really has.
         """
         made = self.rows.where("is_crowded")
         crowded = store(
             _estimated(made, pairs_per_row) if self.fit_tasks else _measured(made, pairs_per_row),
-            pairs="coalesce(sum(if(all_spent, 0, pairs)), 0)",
-            offers="coalesce(sum(if(all_spent OR pairs = 0, 0, offers)), 0)",
-            spent_pairs="coalesce(sum(if(all_spent, pairs, 0)), 0)",
-            too_large="count_if(NOT (fits_task OR all_spent OR pairs = 0))",
-        )
-        figures = crowded.figures
-        keys = replace(
-            self._then(partial(_marked, crowded=crowded.frame, is_exact=not self.fit_tasks)),
-            fit_tasks=not figures["too_large"],
-            most_rows=self.most_rows + figures["offers"],
+            **{
+                f"{name}_{fit}": f"coalesce(sum(if(fits_task = {fit}, {value}, 0)), 0)"
+                for name, value in _LEVEL_FIGURES.items()
+                for fit in (True, False)
+            },
         )
+        keys = self._then(partial(_marked, crowded=crowded.frame, is_exact=not self.fit_tasks))
         # A broadcast join is cheaper to repeat than to store, and leaves the rows where they are.
         keys = keys if fits_broadcast(crowded.frame) else keys._stored(keys.rows)
-        return Level(keys, figures["pairs"], figures["offers"], figures["spent_pairs"])
+
+        def level(fit: bool) -> Level:
+            figures = {name: crowded.figures[f"{name}_{fit}"] for name in _LEVEL_FIGURES}
+            part = keys if self.fit_tasks else keys.where(f"is_large <> {fit}")
+            most_rows = self.most_rows + figures["offers"]
+            return Level(replace(part, fit_tasks=fit, most_rows=most_rows), **figures)
+
+        has_large = any(crowded.figures[f"{name}_False"] for name in _LEVEL_FIGURES)
+        return [level(True), level(False)] if has_large else [level(True)]
 
     def with_floors(self, floors: DataFrame) -> "Keys":
         """Store the rows, with each query held to the floor that a table has `raised` for it."""
@@ -292,8 +305,9 @@ def _marked(rows: DataFrame, crowded: DataFrame, is_exact: bool) -> DataFrame:
     found = lookup_join(rows, crowded, ["key"], ["id"], "left")
     if is_exact:
         need = _need("greatest(floor, least_floor)", "if(asks, text_size, query_size)")
-        found = found.withColumn("need", F.expr(f"greatest(need, {need})"))
-        found = found.where("room >= need AND NOT pairs <=> 0")
+        found = found.withColumns(
+            {"need": F.expr(f"greatest(need, {need})"), "is_large": F.expr("fits_task IS FALSE")}
+        ).where("room >= need AND NOT pairs <=> 0")
     is_crowded = F.expr("pairs IS NOT NULL AND NOT is_spent")
     return found.withColumn("is_crowded", is_crowded).selectExpr(*rows.columns)
 

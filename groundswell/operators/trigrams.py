@@ -1,9 +1,8 @@
 """Each query's most similar texts by trigrams, exactly, without comparing it with every text."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
-from itertools import count
-from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +10,21 @@ from pyspark.sql import functions as F
 from groundswell.frames import aggregate, evaluated_once, union_all
 from groundswell.functions.names import trigram_codes
 from groundswell.operators.ranking import top_per_group
-from groundswell.operators.signatures import JOIN_SETTINGS, Keys, signature_columns
+from groundswell.operators.signatures import JOIN_SETTINGS, Keys, Level, signature_columns
 from groundswell.operators.skew import lookup_join
 from groundswell.session import concurrently, default_settings, shuffle_partitions
-from groundswell.sources.scratch import materialize, materialize_all, store
+from groundswell.sources.scratch import Stored, materialize, materialize_all, store
 
 # These decide only the cost. `FEW_PAIRS` for each task's worth of rows are cheaper to join than to
 # count again. Above `MANY_PAIRS`, it pays to rank what has been found before more is shuffled.
 FEW_PAIRS = 1 << 19
 MANY_PAIRS = 1 << 22
 
+# What a text of nine trigrams still scores with one wrong letter. Such matches need few keys, so
+# queries with `MANY_TRIGRAMS` in all repay the extra jobs of looking for them first.
+_TYPO_SCORE = 1 / 2
+MANY_TRIGRAMS = 1 << 17
+
 # A floor that no score reaches.
 _CLOSED = 2
 
@@ -75,7 +79,8 @@ class TextIndex:
         so many. Gives `query_id`, `score`, `rank` and the columns of the texts.
 
         A query may be left unfinished once a match is known to score `enough`. Its first row then
-        scores at least that, and says no more.
+        scores at least that, and says no more. Cheap joins settle most such queries first, so that
+        only the others offer the many long keys of a low `min_score`.
         """
         if not 0 < min_score <= 1:
             raise ValueError("min_score must be above 0 and at most 1")
@@ -90,9 +95,15 @@ class TextIndex:
         )
         longest = asking.figures["longest"] / min_score + 1
         reachable = texts.where(f"size <= {longest}").select("id", *self._signature)
-        keys = Keys.of_one_trigram(asking.frame, reachable, min_score, asking.figures["total"])
         lists = _BestLists(most, enough)
-        _fill(lists, keys)
+
+        def search(asked: Stored, floor: float) -> None:
+            _fill(lists, Keys.of_one_trigram(asked.frame, reachable, floor, asked.figures["total"]))
+
+        if min_score < enough <= _TYPO_SCORE and asking.figures["total"] > MANY_TRIGRAMS:
+            search(asking, _TYPO_SCORE)
+            asking = store(asking.frame.join(lists.floors(), "id", "left_anti"), **sizes)
+        search(asking, min_score)
         best, details = lists.ranked().drop("wanted"), texts.select("id", *self._texts.columns)
         return lookup_join(best, details, ["id"], spread_by=["query_id"]).drop("id")
 
@@ -113,6 +124,7 @@ class _BestLists:
 
     def __init__(self, most: int, enough: float) -> None:
         self.most = most
+        self.can_close = enough < _CLOSED
         self._enough = enough
         self._found: list[DataFrame] = []
 
@@ -137,37 +149,46 @@ class _BestLists:
         return floors.withColumnRenamed("query_id", "id")
 
 
-def _fill(lists: _BestLists, keys: Keys) -> None:
-    """Lengthen the crowded keys level by level, and join all others.
+def _fill(lists: _BestLists, keys: Keys, length: int = 1, unparted: Level | None = None) -> None:
+    """Find all that matters under keys of `length` trigrams.
+
+    Keys that fit a task go first, so that their matches raise the floors for the larger ones.
+    """
+    # Each further trigram parts the texts less, and so has to promise more.
+    for level in keys.counted(pairs_per_row=length**2):
+        starts_afresh = level.keys.fit_tasks and not keys.fit_tasks
+        _join_or_lengthen(lists, level, length, None if starts_afresh else unparted)
+
+
+def _join_or_lengthen(lists: _BestLists, level: Level, length: int, unparted: Level | None) -> None:
+    """Lengthen the crowded keys of a level, and join all others.
 
-    Longer keys cannot part texts that are all alike. When a level fails to halve the crowded pairs,
-    each query first tries a few of those texts, to get a floor that rules most keys out. Should the
-    keys still come to outnumber the pairs of the best level so far, that level is joined instead.
+    Longer keys cannot part texts that are all alike. When a level fails to halve the pairs of the
+    best one so far, which is `unparted`, each query first tries a few of those texts, to get a
+    floor that rules most keys out. Should the keys still come to outnumber the pairs of that best
+    level, it is joined instead.
     """
-    unparted, least_pairs, offers = keys, inf, 0
-    for length in count(1):
-        # Each further trigram parts the texts less, and so has to promise more.
-        level = keys.counted(pairs_per_row=length**2)
-        keys = level.keys
-        few = FEW_PAIRS * (keys.least_tasks if keys.fit_tasks else 1)
-        if level.spent_pairs > few:
-            lists.add(keys.where("is_spent").joined_to_shortest(lists.most))
-            keys = keys.where("NOT is_spent")
-        if level.pairs <= few:
-            lists.add((keys if keys.is_deep else keys.lengthened()).joined())
-            return
-
-        light, crowded = keys.where("NOT is_crowded"), keys.where("is_crowded")
-        if is_stalled := 2 * level.pairs > least_pairs:
-            lists.add(crowded.probed(lists.most))
-        else:
-            unparted, least_pairs, offers = crowded, level.pairs, 0
-        offers += level.offers
-        if offers > least_pairs:
-            lists.add(light.joined())
-            lists.add(unparted.with_floors(lists.floors()).joined_in_tiles())
-            return
-        if is_stalled or keys.is_deep or (level.pairs > MANY_PAIRS and not keys.fit_tasks):
-            lists.add(light.joined())
-            keys = crowded.with_floors(lists.floors())
-        keys = keys.lengthened()
+    keys = level.keys
+    few = FEW_PAIRS * (keys.least_tasks if keys.fit_tasks else 1)
+    if level.spent_pairs > few:
+        lists.add(keys.where("is_spent").joined_to_shortest(lists.most))
+        keys = keys.where("NOT is_spent")
+    if level.pairs <= few:
+        lists.add((keys if keys.is_deep else keys.lengthened()).joined())
+        return
+
+    light, crowded = keys.where("NOT is_crowded"), keys.where("is_crowded")
+    if is_stalled := unparted is not None and 2 * level.pairs > unparted.pairs:
+        lists.add(crowded.probed(lists.most))
+        unparted = replace(unparted, offers=unparted.offers + level.offers)
+    else:
+        unparted = replace(level, keys=crowded)
+    if unparted.offers > unparted.pairs:
+        lists.add(light.joined())
+        lists.add(unparted.keys.with_floors(lists.floors()).joined_in_tiles())
+        return
+    shuffles_much = level.pairs > MANY_PAIRS and not keys.fit_tasks
+    if is_stalled or keys.is_deep or shuffles_much or (lists.can_close and length == 1):
+        lists.add(light.joined())
+        keys = crowded.with_floors(lists.floors())
+    _fill(lists, keys.lengthened(), length + 1, unparted)

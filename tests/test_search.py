@@ -102,7 +102,7 @@ def test_keys_find_the_same_pairs_whether_they_grow_before_or_after_the_shuffle(
     )
     found = joined(*index(spark, texts, texts), Fraction(3, 10), 4)
     assert found == ranked_by_hand(texts, texts, Fraction(3, 10), 4)
-    assert fitted[0] == (max_rows > len(texts)) and len(fitted) > 1
+    assert any(fitted) and all(fitted) == (max_rows > len(texts))
 
 
 def test_longer_keys_are_joined_in_the_task_that_makes_them(spark, texts, monkeypatch):
@@ -123,7 +123,11 @@ def joined_pairs(monkeypatch):
     return counts
 
 
-def test_a_stem_that_all_names_share_does_not_join_all_pairs(spark, joined_pairs):
+@pytest.mark.parametrize("max_rows", [300, signatures._MAX_ROWS])
+def test_a_stem_that_all_names_share_does_not_join_all_pairs(
+    spark, joined_pairs, monkeypatch, max_rows
+):
+    monkeypatch.setattr(signatures, "_MAX_ROWS", max_rows)
     random = Random(6)
 
     def stemmed(letters, count):
@@ -170,7 +174,11 @@ def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, w
     ]
 
 
-def test_hits_and_suggestions_equal_ranking_every_name(spark, tmp_path, texts):
+@pytest.mark.parametrize("many_trigrams", [0, trigrams.MANY_TRIGRAMS])
+def test_hits_and_suggestions_equal_ranking_every_name(
+    spark, tmp_path, texts, monkeypatch, many_trigrams
+):
+    monkeypatch.setattr(trigrams, "MANY_TRIGRAMS", many_trigrams)
     typed = {text.strip() for text in (*texts[::4], *(f"{t} zyxwv qrstu" for t in texts[::4]))}
     limits = {q: 1 + n % 25 for n, q in enumerate(sorted(typed)) if len(q) > 1}
     folder = write_tables(

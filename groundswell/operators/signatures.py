@@ -166,7 +166,7 @@ class Keys:
         )
         keys = self._then(partial(_marked, crowded=crowded.frame, is_exact=not self.fit_tasks))
         # A broadcast join is cheaper to repeat than to store, and leaves the rows where they are.
-        keys = keys if fits_broadcast(crowded.frame) else keys._stored(keys.rows)
+        keys = keys if fits_broadcast(crowded.frame) else keys._stored()
 
         def level(fit: bool) -> Level:
             figures = {name: crowded.figures[f"{name}_{fit}"] for name in _LEVEL_FIGURES}
@@ -178,14 +178,10 @@ class Keys:
         return [level(True), level(False)] if has_large else [level(True)]
 
     def with_floors(self, floors: DataFrame) -> "Keys":
-        """Store the rows, with each query held to the floor that a table has `raised` for it."""
-        return self._stored(
-            self.rows.join(floors.withColumn("asks", F.lit(True)), ["id", "asks"], "left")
-            .withColumn("floor", F.greatest("floor", "raised"))
-            .withColumn("need", F.expr(f"greatest(need, {_need('floor', '0')})"))
-            .where("room >= need")
-            .drop("raised")
-        )
+        """Hold each query to the floor that a stored table has `raised` for its `id`."""
+        keys = self._then(partial(_raised, floors=floors))
+        can_wait = self.fit_tasks and not self.is_deep and fits_broadcast(floors)
+        return keys if can_wait else keys._stored()
 
     def lengthened(self) -> "Keys":
         """Replace each row of a crowded key by one for every trigram that could be shared next.
@@ -236,8 +232,8 @@ class Keys:
             return replace(self, rows=rows, steps=(*self.steps, step))
         return replace(self, rows=rows, roots=rows)
 
-    def _stored(self, rows: DataFrame) -> "Keys":
-        stored = materialize(rows)
+    def _stored(self) -> "Keys":
+        stored = materialize(self.rows)
         return replace(self, rows=stored, roots=stored, steps=(), levels=0)
 
 
@@ -312,6 +308,16 @@ def _marked(rows: DataFrame, crowded: DataFrame, is_exact: bool) -> DataFrame:
     return found.withColumn("is_crowded", is_crowded).selectExpr(*rows.columns)
 
 
+def _raised(rows: DataFrame, floors: DataFrame) -> DataFrame:
+    return (
+        rows.join(floors.withColumn("asks", F.lit(True)), ["id", "asks"], "left")
+        .withColumn("floor", F.greatest("floor", "raised"))
+        .withColumn("need", F.expr(f"greatest(need, {_need('floor', '0')})"))
+        .where("room >= need")
+        .drop("raised")
+    )
+
+
 def _lengthened(rows: DataFrame) -> DataFrame:
     choices = "if(is_crowded, least(room - need, size - passed) + 1, 1)"
     gram = "get(trigrams, passed + skipped)"

@@ -110,6 +110,22 @@ def test_no_task_sorts_a_crowded_bucket(spark, monkeypatch):
     assert len(largest) > 1 and 0 < max(largest) <= 600
 
 
+def test_a_few_crowded_pieces_do_not_start_a_task_for_every_partition(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    started, match = spark.sparkContext.accumulator(0), removal._match_buckets
+
+    def counted(batches, rule):
+        started.add(1)
+        return match(batches, rule)
+
+    monkeypatch.setattr(removal, "_match_buckets", counted)
+    pairs, rule = tangled_corpus(), RepeatRule(40, False, 600)
+    assert removed(documents(session, pairs), rule) == plain_removal(pairs, 40, False)
+    assert 0 < started.value <= 3
+
+
 def test_odd_rows_and_a_passage_of_a_long_text(spark):
     quoted = [(5, LONG_TEXT[70_000:70_400]), (6, LONG_TEXT[90_000:90_399])]
     across = [(7, "x" + LONG_TEXT[:200]), (8, LONG_TEXT[200:500] + "y")]

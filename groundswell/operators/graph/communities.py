@@ -6,9 +6,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from groundswell.frames import aggregate
+from groundswell.frames import aggregate, union_all
 from groundswell.operators.graph.links import follow_labels, relabel
-from groundswell.operators.skew import SkewedRows, lookup_join
+from groundswell.operators.skew import lookup_join
 from groundswell.sources.scratch import Stored, materialize, store
 
 log = logging.getLogger(__name__)
@@ -16,6 +16,20 @@ log = logging.getLogger(__name__)
 # A change of modularity below this is the rounding error of its sums, not a gain.
 _ROUNDING_ERROR = 1e-12
 
+# A level has converged once a sweep gains less than one link's worth of modularity for every so
+# many links that it reads. As modularity is at most 1, that bounds the work by the graph's size.
+_LINKS_PER_GAIN = 1 << 12
+
+# Sweeps stay bold for as long as each leaves at most this share of the restless nodes.
+_CALMING = 0.95
+
+# Up to this many nodes are cheaper to sweep than to narrow down.
+FEW_NODES = 1 << 12
+
+# A node's links travel in lists of about this many, and a task weighs about this many of one node.
+LINKS_PER_LIST = 1 << 10
+LINKS_PER_PIECE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Communities:
@@ -34,6 +48,7 @@ class _Level:
             aggregate(self.links.frame, ["node"], label="node", degree="sum(weight)"),
             ends="sum(degree)",
             squares="sum(double(degree) * degree)",
+            greatest="max(degree)",
         )
         self.link_ends = self.nodes.figures["ends"] or 0
 
@@ -48,68 +63,176 @@ class _Level:
     def group_nodes(self) -> DataFrame:
         """Move nodes to the neighbouring community that gains most, until modularity stops rising.
 
-        Nodes move at once, so neighbours could keep trading places. Each sweep therefore puts the
-        communities in a new order and allows moves in one direction only. If that does not raise
-        modularity, it is undone and the other direction is tried.
+        The more nodes there are, the longer the last ones take to settle. So communities that have
+        come to rest are left out of the later sweeps, though other nodes can still join them.
         """
+        nodes = self.nodes.frame
         if not self.link_ends:
-            return self.nodes.frame.select("node", "label")
-        degrees = self.nodes.frame.select("node", "degree")
-        between = self.links.frame.where("node <> neighbour")
-        # A weightless link to itself offers each node the choice of staying.
-        staying = degrees.selectExpr("*", "node AS neighbour", "0L AS weight")
-        offers = store(lookup_join(between, degrees, ["node"], ["neighbour"]).unionByName(staying))
-        links = SkewedRows(offers.frame, ["neighbour"], spread_by=["node"])
-        state = self._assess(links, self.nodes.frame)
-        for sweep in count():
-            better = state.figures["restless"] and self._sweep(links, state, sweep)
+            return nodes.select("node", "label")
+        sweeps = _Sweeps(self)
+        state, settled = sweeps.assess(nodes), []
+        was_restless, is_bold = state.figures["restless"], True
+        for sweep in count(1):
+            better = state.figures["restless"] and sweeps.improve(state, sweep, is_bold)
             if not better:
                 break
+            before, after = state.figures, better.figures
             state.discard()
             state = better
-        log.info("%d sweeps; %d nodes would still move", sweep, state.figures["restless"])
-        offers.discard()
-        return state.frame.select("node", "label")
+            if after["merit"] - before["merit"] < sweeps.least_gain:
+                break
+            is_bold = is_bold and after["restless"] <= _CALMING * before["restless"]
+            if after["nodes"] > FEW_NODES and 0 < 4 * after["restless"] <= was_restless:
+                at_rest, state = sweeps.narrow(state)
+                settled.append(at_rest)
+                was_restless = after["restless"]
+        log.info("%d sweeps; %d swept nodes would still move", sweep, state.figures["restless"])
+        sweeps.discard()
+        grouped = union_all([*settled, state.frame.select("node", "label")])
+        with_loners = nodes.select("node").join(grouped, "node", "left")
+        return materialize(with_loners.selectExpr("node", "coalesce(label, node) AS label"))
 
-    def _sweep(self, links: SkewedRows, state: Stored, sweep: int) -> Stored | None:
-        for direction in "<>":
-            may_move = f"xxhash64({sweep}, label) {direction} xxhash64({sweep}, best)"
-            label = f"if({may_move}, best, label) AS label"
-            moved = self._assess(links, state.frame.selectExpr("node", "degree", label))
-            if moved.figures["merit"] > state.figures["merit"] + _ROUNDING_ERROR:
-                return moved
-            moved.discard()
-        return None
+    def coarsen(self, groups: DataFrame) -> "_Level":
+        """The next level, with one node per group."""
+        between = relabel(self.links.frame, groups)
+        return _Level(aggregate(between, ["node", "neighbour"], weight="sum(weight)"))
+
+
+class _Sweeps:
+    """The links of a level's nodes that may still move.
+
+    Each community that is left out stays behind as one fixed node with the degree of all members.
+    """
+
+    def __init__(self, level: _Level) -> None:
+        self._link_ends = level.link_ends
+        self._has_hubs = level.nodes.figures["greatest"] >= LINKS_PER_PIECE
+        nodes, between = level.nodes.frame, level.links.frame.where("node <> neighbour")
+        self._fixed = nodes.limit(0)
+        wide = nodes.where(f"degree >= {LINKS_PER_LIST}")
+        reaches = materialize(wide.selectExpr("node AS neighbour", "degree AS reach"))
+        links = lookup_join(between, reaches, ["neighbour"], ["node"], "left").fillna(0, "reach")
+        links = lookup_join(links, nodes.drop("label"), ["node"], ["neighbour"], keys_like=between)
+        # A weightless link to itself offers each node the choice of staying.
+        staying = ("node", "degree", "node AS neighbour", "0L AS weight", "degree AS reach")
+        self._keep(links.unionByName(nodes.selectExpr(*staying)))
+
+    def _keep(self, links: DataFrame) -> None:
+        """Store the links, also in lists by `neighbour`, whose `reach` says how many it needs."""
+        self._links = store(links, links="count(*)")
+        self.least_gain = self._links.figures["links"] // _LINKS_PER_GAIN / self._link_ends
+        part = f"pmod(xxhash64(node), reach div {LINKS_PER_LIST} + 1) AS part"
+        lists = aggregate(
+            self._links.frame.selectExpr("*", part).repartition("neighbour", "part"),
+            ["neighbour", "part"],
+            ends="collect_list(struct(node, degree, weight))",
+        )
+        self._lists = store(
+            lists.select("neighbour", "part", "ends.node", "ends.degree", "ends.weight")
+        )
 
-    def _assess(self, links: SkewedRows, nodes: DataFrame) -> Stored:
-        """Each node's `best` community. `merit` is the present modularity but for a constant."""
+    def discard(self) -> None:
+        """Free the stored links."""
+        self._links.discard()
+        self._lists.discard()
+
+    def _with_fixed(self, nodes: DataFrame) -> DataFrame:
+        fixed = self._fixed.selectExpr("*", "true AS is_fixed")
+        return union_all([nodes.selectExpr("*", "false AS is_fixed"), fixed], fill_missing=True)
+
+    def assess(self, nodes: DataFrame) -> Stored:
+        """Each node's `best` community. `merit` is the present modularity but for a constant.
+
+        Labels and volumes are joined to whole lists, so single links are shuffled only once.
+        """
+        everyone = self._with_fixed(nodes)
+        volumes = aggregate(
+            everyone, ["label"], volume="sum(degree)", fixed_volume="sum(if(is_fixed, degree, 0))"
+        )
+        neighbours = lookup_join(everyone, volumes, ["label"], spread_by=["node"]).selectExpr(
+            "node AS neighbour",
+            f"explode(sequence(0L, degree div {LINKS_PER_LIST})) AS part",
+            "is_fixed",
+            *volumes.columns,
+        )
+        offers = self._lists.frame.join(neighbours, ["neighbour", "part"]).selectExpr(
+            "inline(arrays_zip(node, degree, weight))", "is_fixed", *volumes.columns
+        )
+        piece = f"pmod(xxhash64(label), degree div {LINKS_PER_PIECE} + 1) AS piece"
+        together = ["node", "piece"] if self._has_hubs else ["node"]
         options = aggregate(
-            links.join(nodes.selectExpr("node AS neighbour", "label")),
-            ["node", "degree", "label"],
+            offers.selectExpr("*", piece).repartition(*together),
+            [*together, "degree", *volumes.columns],
             weight="sum(weight)",
-            is_own="any(node = neighbour)",
+            to_fixed="sum(if(is_fixed, weight, 0))",
+            is_own="any(weight = 0)",
         )
-        volumes = aggregate(nodes, ["label"], volume="sum(degree)")
-        gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {self.link_ends})"
+        gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {self._link_ends})"
         # Among equal gains a node stays put, or else picks the community that all others would.
-        tie_break = "1e-9 * if(is_own, 1, xxhash64(label) / 1e19)"
+        preference = f"{gain} + 1e-9 * if(is_own, 1, xxhash64(label) / 1e19)"
+        # A fixed node has no row, so what it gains from another member is counted with that one.
+        fixed_gain = f"to_fixed - degree * (fixed_volume / {self._link_ends})"
+        own_volume = "max(if(is_own, volume, NULL))"
         choices = aggregate(
-            lookup_join(options, volumes, ["label"], spread_by=["node"], keys_like=nodes),
+            options,
             ["node", "degree"],
             own="max(if(is_own, label, NULL))",
-            own_gain=f"max(if(is_own, {gain}, NULL))",
-            best=f"max_by(label, {gain} + {tie_break})",
+            own_gain=f"max(if(is_own, {gain} + {fixed_gain}, NULL))",
+            best=f"max_by(label, {preference})",
+            is_alone=f"{own_volume} = degree",
+            step=f"int(signum(max_by(volume, {preference}) - {own_volume}))",
         )
         return store(
             choices.withColumnRenamed("own", "label"),
+            nodes="count(*)",
             restless="count_if(best <> label)",
-            merit=f"sum(own_gain) / {self.link_ends}",
+            merit=f"sum(own_gain) / {self._link_ends}",
         )
 
-    def coarsen(self, groups: DataFrame) -> "_Level":
-        """The next level, with one node per group."""
-        between = relabel(self.links.frame, groups)
-        return _Level(aggregate(between, ["node", "neighbour"], weight="sum(weight)"))
+    def improve(self, state: Stored, sweep: int, is_bold: bool) -> Stored | None:
+        """The state after one sweep, unless no sweep raises modularity.
+
+        Nodes move at once, so neighbours could keep trading places. Each sweep therefore puts the
+        communities in a new order and allows moves in one direction only. If that does not raise
+        modularity, it is undone and the other direction is tried. A bold sweep first tries to allow
+        every move into a larger community, which forms them in about half as many sweeps.
+        """
+        up, down = (f"xxhash64({sweep}, label) {way} xxhash64({sweep}, best)" for way in "<>")
+        bold = [f"step > 0 OR ({up} AND (step = 0 OR NOT is_alone))"] if is_bold else []
+        for may_move in (*bold, up, down):
+            label = f"if({may_move}, best, label) AS label"
+            moved = self.assess(state.frame.selectExpr("node", "degree", label))
+            if moved.figures["merit"] > state.figures["merit"] + _ROUNDING_ERROR:
+                return moved
+            moved.discard()
+        return None
+
+    def narrow(self, state: Stored) -> tuple[DataFrame, Stored]:
+        """Leave out the communities that no node would leave; their members, and the new state."""
+        everyone = self._with_fixed(state.frame.select("node", "degree", "label", "best"))
+        communities = aggregate(
+            everyone,
+            ["label"],
+            is_calm="every(is_fixed OR best = label)",
+            smallest="min(node)",
+            volume="sum(degree)",
+        )
+        placed = materialize(lookup_join(everyone, communities, ["label"], spread_by=["node"]))
+        placed = placed.selectExpr(
+            "*", "if(is_calm, smallest, node) AS proxy", "if(is_calm, volume, degree) AS reach"
+        )
+        free = placed.where("NOT (is_calm OR is_fixed)").select("node", "degree", "label")
+        fixed = placed.where("(is_calm OR is_fixed) AND node = proxy")
+        self._fixed = materialize(fixed.selectExpr("node", "reach AS degree", "label"))
+
+        outdated, links = (state, self._links, self._lists), self._links.frame
+        proxies = placed.selectExpr("node AS neighbour", "proxy", "reach")
+        kept = lookup_join(links.drop("reach"), free, ["node"], ["neighbour"], "left_semi")
+        kept = lookup_join(kept, proxies, ["neighbour"], ["node"], keys_like=links)
+        self._keep(kept.selectExpr("node", "degree", "proxy AS neighbour", "weight", "reach"))
+        for table in outdated:
+            table.discard()
+        return placed.where("is_calm AND NOT is_fixed").select("node", "label"), self.assess(free)
 
 
 def tight_scenes(links: DataFrame) -> DataFrame:

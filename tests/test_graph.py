@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from groundswell.operators.graph import communities
 from groundswell.operators.graph.communities import tight_scenes
 from groundswell.operators.graph.components import connected_components
 from groundswell.operators.graph.spreading import MIN_NODES_TO_SHRINK
@@ -187,6 +188,30 @@ def test_a_level_sweeps_for_as_long_as_modularity_rises(spark, caplog):
         assert all(ties[other] - volumes[other] * share <= staying + 1e-8 for other in ties)
 
 
+def test_communities_at_rest_are_not_swept_again(spark, monkeypatch):
+    random = Random(4)
+    pairs = {(a, a + 1) for a in range(100, 900, 2)}
+    pairs |= {(a, a // 20 * 20 + random.randrange(20)) for a in list(range(40)) * 9}
+    links = {link for a, b in pairs | {(0, 39)} if a != b for link in ((a, b), (b, a))}
+    swept, store = [], communities.store
+
+    def watched(result, **figures):
+        stored = store(result, **figures)
+        swept.extend([stored.frame.count()] if "restless" in figures else [])
+        return stored
+
+    monkeypatch.setattr(communities, "store", watched)
+    for name in ("FEW_NODES", "LINKS_PER_LIST", "LINKS_PER_PIECE"):
+        monkeypatch.setattr(communities, name, 8)
+    found = communities.find_communities(frame(spark, "node bigint, neighbour bigint", links))
+    members = defaultdict(list)
+    for node, label in rows(found.groups):
+        members[label].append(node)
+    couples = ([a, a + 1] for a in range(100, 900, 2))
+    assert list(members.values()) == [list(range(20)), list(range(20, 40)), *couples]
+    assert swept[0] == 840 and swept.count(840) <= 3
+
+
 def test_communities_of_the_sample_reach_the_modularity_they_report(sample_tables, warehouse_of):
     warehouse = warehouse_of(sample_tables)
     community = dict(rows(publish_communities(warehouse), "artist_id", "community_id"))

@@ -12,6 +12,7 @@ from groundswell.operators.graph import communities
 from groundswell.operators.graph.communities import tight_scenes
 from groundswell.operators.graph.components import connected_components
 from groundswell.operators.graph.spreading import MIN_NODES_TO_SHRINK
+from groundswell.operators.learning.link_prediction import predict_similar
 from groundswell.plans.learning import publish_communities
 from groundswell.queries import graph
 from tests import plain
@@ -25,6 +26,7 @@ from tests.support import (
     read_records,
     rows,
     stated,
+    table_frame,
     weekly,
     write_tables,
 )
@@ -212,6 +214,26 @@ def test_communities_at_rest_are_not_swept_again(spark, monkeypatch):
     assert swept[0] == 840 and swept.count(840) <= 3
 
 
+def test_scenes_left_out_of_later_sweeps_still_give_their_predictions(spark, monkeypatch):
+    narrowed, narrow = [], communities._Sweeps.narrow
+
+    def watched(sweeps, state):
+        narrowed.append(state)
+        return narrow(sweeps, state)
+
+    monkeypatch.setattr(communities._Sweeps, "narrow", watched)
+    monkeypatch.setattr(communities, "FEW_NODES", 8)
+    couples = [(a, a + 1) for a in range(100, 300, 2)]
+    edges = [edge(*pair) for pair in [*couples, *combinations(range(12), 2)]]
+    predicted = predict_similar(
+        frame(spark, "artist_id bigint", [(0,), *((a,) for a, _ in couples)]),
+        table_frame(spark, "artists", map(artist, range(300))),
+        table_frame(spark, "artist_similarities", edges),
+        limit=1,
+    )
+    assert narrowed and rows(predicted, "artist_id", "similar_artist_id") == [(0, 11), *couples]
+
+
 def test_communities_of_the_sample_reach_the_modularity_they_report(sample_tables, warehouse_of):
     warehouse = warehouse_of(sample_tables)
     community = dict(rows(publish_communities(warehouse), "artist_id", "community_id"))

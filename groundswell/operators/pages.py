@@ -1,6 +1,7 @@
 """Everything that an artist's page shows, as one nested document."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,21 +40,27 @@ def artist_pages(
 
     Lists are ordered and never null. The calendar and the neighbour limit bound their lengths.
     """
-    everyone = profile.select("artist_id")
-    both_cohorts = everyone.selectExpr("*", "explode(array('genre', 'size_band')) AS vs")
-    points = compare_to_cohort(both_cohorts, profile, timeseries, cohorts).unionByName(
-        compare_to_peers(everyone, neighbours, timeseries).withColumn("vs", F.lit("similar"))
+    everyone, by_artist = profile.select("artist_id"), ["artist_id"]
+    series = aggregate(
+        timeseries.where("artist_id IS NOT NULL"),
+        by_artist,
+        series=_ordered_list(timeseries.columns, "snapshot_date"),
     )
-    point_lists = {
-        f"vs_{vs}": _ordered_list(COMPARISON_POINT, "snapshot_date", f"vs = '{vs}'")
-        for vs in COMPARISONS
-    }
-    by_artist = ["artist_id"]
+    # Unpacked from the lists, the weeks share their one shuffle and stay with their artist.
+    weeks = series.selectExpr("artist_id", "inline(series)")
+    both_cohorts = everyone.selectExpr("*", "explode(array('genre', 'size_band')) AS vs")
+    points = partial(_ordered_list, COMPARISON_POINT, "snapshot_date")
     pages = hide_blocked_names(profile).selectExpr("artist_id", "struct(*) AS profile")
     for lists in (
-        aggregate(timeseries, by_artist, series=_ordered_list(timeseries.columns, "snapshot_date")),
+        series,
         aggregate(neighbours, by_artist, neighbours=_ordered_list(neighbours.columns, "rank")),
-        aggregate(points, by_artist, **point_lists),
+        aggregate(
+            compare_to_cohort(both_cohorts, profile, weeks, cohorts),
+            by_artist,
+            vs_genre=points("vs = 'genre'"),
+            vs_size_band=points("vs = 'size_band'"),
+        ),
+        aggregate(compare_to_peers(everyone, neighbours, weeks), by_artist, vs_similar=points()),
     ):
         pages = pages.join(lists, by_artist, "left")
     comparisons = (

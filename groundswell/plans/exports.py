@@ -121,8 +121,11 @@ def _leaves(value: str, path: str, data_type: DataType) -> str:
         {path} AS path, double({number}) AS number_value, string({text}) AS text_value))"""
 
 
-def export_artist_pages(warehouse: Warehouse) -> DataFrame:
-    """Turn the published models into `artist_pages`, one JSON line per artist, and read it back."""
+def export_artist_pages(warehouse: Warehouse, compression: str | None = None) -> DataFrame:
+    """Turn the published models into `artist_pages`, one JSON line per artist, and read it back.
+
+    Every point repeats its field names, so a large export is best given a `compression` like gzip.
+    """
     pages = artist_pages(*map(warehouse.read, PAGE_MODELS))
-    warehouse.commit(Replace("artist_pages", pages, file_format="json"))
+    warehouse.commit(Replace("artist_pages", pages, file_format="json", compression=compression))
     return warehouse.read("artist_pages")

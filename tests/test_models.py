@@ -1,5 +1,6 @@
 """The models and exports, on eight artists whose figures were worked out by hand."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -137,6 +138,17 @@ def test_pages_are_json_lines_without_any_blocked_name(built):
     assert pages[5]["comparisons"]["genre"] == {"cohort_available": False, "points": []}
 
 
+def test_compressed_pages_hold_the_same_lines(built):
+    def contents(pages):
+        return [Path(urlparse(file).path).read_bytes() for file in pages.inputFiles()]
+
+    plain, packed = (exports.export_artist_pages(built, codec) for codec in (None, "gzip"))
+    unpacked = b"".join(map(gzip.decompress, contents(packed)))
+    assert sorted(unpacked.splitlines()) == sorted(b"".join(contents(plain)).splitlines())
+    assert packed.count() == 7
+    assert {file.split(".")[-2] for file in built.read("artist_profile").inputFiles()} == {"zstd"}
+
+
 def test_the_report_is_one_readable_document_without_any_blocked_name(built, tmp_path):
     path = tmp_path / "report.json"
     path.write_text("last week's")

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame
 
 from groundswell.frames import aggregate, union_all
 from groundswell.plans.models import MODEL_NAMES, rebuild_models
+from groundswell.session import shuffle_partitions
 from groundswell.settings import Settings
 from groundswell.sources.schemas import SORT_COLUMNS
+from groundswell.sources.scratch import materialize
 from groundswell.sources.warehouse import Replace, Warehouse
 
+# A file's order is checked in stretches of this many rows, so that no task holds a whole file.
+STRETCH_ROWS = 4000
+
+# Sorted ids compress so well that tasks sized by their shuffled bytes would get far too many.
+_ROWS_PER_TASK = 1 << 19
+
 
 def lay_out_warehouse(warehouse: Warehouse, settings: Settings, as_of: date | None = None) -> None:
     """Rewrite the snapshots and rebuild the per-artist models, publishing them in one step.
@@ -41,14 +49,40 @@ def measure_layout(warehouse: Warehouse, tables: Sequence[str] = tuple(SORT_COLU
             "artist_id",
         )
 
-    previous = "lag(artist_id) OVER (PARTITION BY file ORDER BY row_index) AS previous"
+    key = ["table_name", "slice"]
+    words = materialize(_id_words(union_all(map(stored_rows, tables))))
+    in_any_file = aggregate(words, [*key, "word"], bits="bit_or(bits)")
+    artists = aggregate(in_any_file, key, artist_count="coalesce(sum(bit_count(bits)), 0)")
+    others = {
+        "min_artist_id": "min(least_id)",
+        "max_artist_id": "max(greatest_id)",
+        "files": "count(DISTINCT file)",
+        "unsorted_files": "count(DISTINCT if(decreases, file, NULL))",
+    }
+    slices = aggregate(words, key, row_count="sum(row_count)", **others)
+    return slices.join(artists, key).select(*key, "row_count", "artist_count", *others)
+
+
+def _id_words(rows: DataFrame) -> DataFrame:
+    """Sum up each stretch of a file by `word`: 64 consecutive ids, with `bits` for those present.
+
+    A stretch also sees the last row before it, to tell whether its own first id `decreases`.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // _ROWS_PER_TASK + 1)
+    own, following = (f"(row_index + {ahead}) div {STRETCH_ROWS}" for ahead in (0, 1))
+    previous = "lag(artist_id) OVER (PARTITION BY file, stretch ORDER BY row_index)"
+    steps = (
+        rows.selectExpr("*", f"explode(sequence({own}, {following})) AS stretch")
+        .repartition(tasks, "file", "stretch")
+        .selectExpr("*", f"{previous} AS previous", "shiftright(artist_id, 6) AS word")
+        .where(f"stretch = {own}")
+    )
     return aggregate(
-        union_all(map(stored_rows, tables)).selectExpr("*", previous),
-        ["table_name", "slice"],
+        steps,
+        ["table_name", "slice", "file", "stretch", "word"],
         row_count="count(*)",
-        artist_count="count(DISTINCT artist_id)",
-        min_artist_id="min(artist_id)",
-        max_artist_id="max(artist_id)",
-        files="count(DISTINCT file)",
-        unsorted_files="count(DISTINCT if(artist_id < previous, file, NULL))",
+        bits="bit_or(shiftleft(1L, int(artist_id & 63)))",
+        least_id="min(artist_id)",
+        greatest_id="max(artist_id)",
+        decreases="any(artist_id < previous)",
     )

@@ -22,6 +22,12 @@ BANDS = 40
 # Bands computed in one row. More would make the aggregate too wide for code generation.
 _BANDS_PER_ROW = 4
 
+# A bucket's names are packed into lists of this many. A fuller bucket gets several lists.
+NAMES_PER_LIST = 256
+
+# Trigrams are also hashed into a bit mask of these 64-bit words.
+_WORDS = ("word0", "word1")
+
 
 def near_duplicate_names(artists: DataFrame) -> DataFrame:
     """Pairs of artists with different name keys and a trigram score of at least `MIN_SCORE`.
@@ -49,26 +55,64 @@ def near_duplicate_names(artists: DataFrame) -> DataFrame:
 
 
 def _buckets(names: DataFrame) -> DataFrame:
-    """Each name's `bucket` in every band: a hash of its least trigram hashes there."""
+    """Each name's `bucket` in every band: a hash of its least trigram hashes there.
+
+    A row also has the number of the name's trigrams as `size`, and their bit mask.
+    """
     hashed = (
         names.repartition(shuffle_partitions(names.sparkSession), "name_id")
         .selectExpr("name_id", "explode(grams) AS gram")
         .selectExpr("*", f"explode(sequence(1, {BANDS // _BANDS_PER_ROW})) AS row")
-        .selectExpr("name_id", "row", "xxhash64(gram, row) AS code")
+        .selectExpr("name_id", "row", "gram", "xxhash64(gram, row) AS code")
     )
     seeds = range(_BANDS_PER_ROW * HASHES_PER_BAND)
     least = {f"least{seed}": f"min(xxhash64(code, {seed}))" for seed in seeds}
     bands = (f"xxhash64({', '.join(band)})" for band in batched(least, HASHES_PER_BAND))
-    return aggregate(hashed, ["name_id", "row"], **least).selectExpr(
-        "name_id", f"explode(array({', '.join(bands)})) AS bucket"
+    bit = f"if(pmod(hash(gram) >> 6, {len(_WORDS)}) = {{}}, shiftleft(1L, hash(gram) & 63), 0)"
+    mask = {word: f"bit_or({bit.format(number)})" for number, word in enumerate(_WORDS)}
+    return aggregate(hashed, ["name_id", "row"], size="count(*)", **mask, **least).selectExpr(
+        "name_id", "size", *_WORDS, f"explode(array({', '.join(bands)})) AS bucket"
+    )
+
+
+def _shared_buckets(names: DataFrame) -> DataFrame:
+    """The `members` of each bucket with several names, in lists whose `part` rises with the ids."""
+    in_order = "PARTITION BY bucket ORDER BY name_id"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    placed = _buckets(names).selectExpr(
+        "*",
+        f"(row_number() OVER ({in_order}) - 1) div {NAMES_PER_LIST} AS part",
+        f"count(*) OVER ({whole}) AS names",
+    )
+    return aggregate(
+        placed.where("names > 1"),
+        ["bucket", "part", "names"],
+        members=f"collect_list(struct(name_id, size, {', '.join(_WORDS)}))",
     )
 
 
 def _candidates(names: DataFrame) -> DataFrame:
-    """The distinct pairs of name ids, `a` below `b`, that share a bucket."""
-    buckets = materialize(_buckets(names))
-    shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(lookup_join(buckets, shared, ["bucket"], spread_by=["name_id"]))
-    left, right = (members.withColumnRenamed("name_id", side) for side in ("a", "b"))
-    matches = tiled_join(left, right, "bucket", ["a"], ["b"])
-    return materialize(matches.where("a < b").select("a", "b").distinct())
+    """The distinct pairs of name ids, `a` below `b`, that share a bucket and may score enough.
+
+    Names with a word in common meet in numbers that grow with the square of all names. Each bit in
+    which two masks differ proves a trigram that is not shared, which rules such pairs out in the
+    task that forms them, before any is shuffled or stored.
+    """
+    lists = materialize(_shared_buckets(names))
+    crowded = lists.where(f"names > {NAMES_PER_LIST}").select("bucket", "part", "members")
+    left, right = (crowded.toDF("bucket", f"{side}_part", f"{side}_list") for side in ("a", "b"))
+    across = tiled_join(left, right, "bucket", ["a_part"], ["b_part"]).where("a_part < b_part")
+    # Two lists are few bytes but many pairs, so they are spread over a fixed number of tasks.
+    spread = across.repartition(shuffle_partitions(names.sparkSession), "bucket", "a_part")
+    within = lists.selectExpr("members AS a_list", "members AS b_list")
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _WORDS)
+    most_shared = f"least(a.size, b.size, (a.size + b.size - ({differing})) div 2)"
+    return materialize(
+        within.union(spread.select("a_list", "b_list"))
+        .selectExpr("explode(a_list) AS a", "b_list")
+        .selectExpr("a", "explode(b_list) AS b")
+        .where("a.name_id < b.name_id")
+        .where(f"{most_shared} / (a.size + b.size - {most_shared}) >= {MIN_SCORE}D")
+        .selectExpr("a.name_id AS a", "b.name_id AS b")
+        .distinct()
+    )

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from groundswell.operators import signatures, trigrams
+from groundswell.operators import near_duplicates, signatures, trigrams
 from groundswell.operators.near_duplicates import near_duplicate_names
 from groundswell.operators.trigrams import best_matches, index_texts
 from groundswell.plans.models import Models
@@ -223,3 +223,25 @@ def test_namesakes_pair_with_variants_but_not_with_each_other(shuffling_spark):
     names = ["Red Owl", "red owl ", "Owl, Réd", "!!!", "???", "Blue Jay"]
     artists = table_frame(shuffling_spark, "artists", [artist(*pair) for pair in enumerate(names)])
     assert rows(near_duplicate_names(artists)) == [(0, 2, 1.0), (1, 2, 1.0)]
+
+
+def test_names_that_only_share_a_word_are_ruled_out_inside_their_buckets(spark, monkeypatch):
+    random = Random(2)
+    words = ["".join(random.choices("bdfgijklmnpquvwxyz", k=7)) for _ in range(300)]
+    names = [f"orchestra {word}" for word in words] + [f"{word}, orchestra" for word in words[:9]]
+    proposed, propose = [], near_duplicates._candidates
+
+    def watched(distinct_names):
+        proposed.append(propose(distinct_names))
+        return proposed[-1]
+
+    monkeypatch.setattr(near_duplicates, "_candidates", watched)
+    artists = table_frame(spark, "artists", [artist(*pair) for pair in enumerate(names)])
+    assert rows(near_duplicate_names(artists)) == [(n, n + 300, 1.0) for n in range(9)]
+    assert proposed[0].count() < len(names)
+
+
+def test_a_bucket_of_several_lists_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NAMES_PER_LIST", 3)
+    artists = table_frame(spark, "artists", [artist(n, "Red Owl" + "!" * n) for n in range(10)])
+    assert rows(near_duplicate_names(artists)) == [(*p, 1.0) for p in combinations(range(10), 2)]

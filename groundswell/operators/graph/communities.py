@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from groundswell.frames import aggregate, union_all
 from groundswell.operators.graph.links import follow_labels, relabel
 from groundswell.operators.skew import lookup_join
+from groundswell.session import shuffle_partitions
 from groundswell.sources.scratch import Stored, materialize, store
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ FEW_NODES = 1 << 12
 LINKS_PER_LIST = 1 << 10
 LINKS_PER_PIECE = 1 << 16
 
+# A task weighs its links in memory, so it gets about this many at most, and enough to be worth it.
+LINKS_PER_TASK = 1 << 19
+_LEAST_LINKS_PER_TASK = 1 << 14
+
 
 @dataclass(frozen=True)
 class Communities:
@@ -118,23 +123,33 @@ class _Sweeps:
         self._keep(links.unionByName(nodes.selectExpr(*staying)))
 
     def _keep(self, links: DataFrame) -> None:
-        """Store the links, also in lists by `neighbour`, whose `reach` says how many it needs."""
+        """Store the links, and cache them in lists by `neighbour`, whose `reach` says how many.
+
+        The cache keeps its partitioning, so a sweep sends only the labels to the lists. A part that
+        is lost is rebuilt from the stored links.
+        """
         self._links = store(links, links="count(*)")
-        self.least_gain = self._links.figures["links"] // _LINKS_PER_GAIN / self._link_ends
+        total = self._links.figures["links"]
+        self.least_gain = total // _LINKS_PER_GAIN / self._link_ends
+        busy = min(shuffle_partitions(links.sparkSession), total // _LEAST_LINKS_PER_TASK)
+        self._tasks = max(busy, total // LINKS_PER_TASK + 1)
         part = f"pmod(xxhash64(node), reach div {LINKS_PER_LIST} + 1) AS part"
         lists = aggregate(
-            self._links.frame.selectExpr("*", part).repartition("neighbour", "part"),
+            self._dealt(self._links.frame.selectExpr("*", part), "neighbour", "part"),
             ["neighbour", "part"],
             ends="collect_list(struct(node, degree, weight))",
         )
-        self._lists = store(
-            lists.select("neighbour", "part", "ends.node", "ends.degree", "ends.weight")
-        )
+        lists = lists.select("neighbour", "part", "ends.node", "ends.degree", "ends.weight")
+        self._lists = lists.cache()
+
+    def _dealt(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Rows at the grain of links, in tasks whose size does not grow with the graph."""
+        return rows.repartition(self._tasks, *key)
 
     def discard(self) -> None:
         """Free the stored links."""
+        self._lists.unpersist()
         self._links.discard()
-        self._lists.discard()
 
     def _with_fixed(self, nodes: DataFrame) -> DataFrame:
         fixed = self._fixed.selectExpr("*", "true AS is_fixed")
@@ -155,13 +170,14 @@ class _Sweeps:
             "is_fixed",
             *volumes.columns,
         )
-        offers = self._lists.frame.join(neighbours, ["neighbour", "part"]).selectExpr(
+        labelled = self._lists.join(neighbours.hint("shuffle_hash"), ["neighbour", "part"])
+        offers = labelled.selectExpr(
             "inline(arrays_zip(node, degree, weight))", "is_fixed", *volumes.columns
         )
         piece = f"pmod(xxhash64(label), degree div {LINKS_PER_PIECE} + 1) AS piece"
         together = ["node", "piece"] if self._has_hubs else ["node"]
         options = aggregate(
-            offers.selectExpr("*", piece).repartition(*together),
+            self._dealt(offers.selectExpr("*", piece), *together),
             [*together, "degree", *volumes.columns],
             weight="sum(weight)",
             to_fixed="sum(if(is_fixed, weight, 0))",
@@ -225,7 +241,8 @@ class _Sweeps:
         fixed = placed.where("(is_calm OR is_fixed) AND node = proxy")
         self._fixed = materialize(fixed.selectExpr("node", "reach AS degree", "label"))
 
-        outdated, links = (state, self._links, self._lists), self._links.frame
+        self._lists.unpersist()
+        outdated, links = (state, self._links), self._links.frame
         proxies = placed.selectExpr("node AS neighbour", "proxy", "reach")
         kept = lookup_join(links.drop("reach"), free, ["node"], ["neighbour"], "left_semi")
         kept = lookup_join(kept, proxies, ["neighbour"], ["node"], keys_like=links)

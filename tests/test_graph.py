@@ -1,8 +1,9 @@
 """Graph algorithms against plain Python, on a graph with a hub, islands, a chain and bad edges."""
 
 import logging
+import re
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from groundswell.operators.learning.link_prediction import predict_similar
 from groundswell.plans.learning import publish_communities
 from groundswell.queries import graph
 from tests import plain
+from tests.plans import plan_of
 from tests.support import (
     RUN_DATE,
     arrow_table,
@@ -214,6 +216,26 @@ def test_communities_at_rest_are_not_swept_again(spark, monkeypatch):
     assert swept[0] == 840 and swept.count(840) <= 3
 
 
+def test_sweeps_leave_the_links_in_tasks_of_bounded_size(shuffling_spark, monkeypatch):
+    cliques = [range(first, first + 5) for first in range(0, 100, 5)]
+    links = [link for clique in cliques for link in permutations(clique, 2)]
+    plans, store = [], communities.store
+
+    def watched(result, **figures):
+        stored = store(result, **figures)
+        plans.extend([plan_of(result)] if "restless" in figures else [])
+        return stored
+
+    monkeypatch.setattr(communities, "store", watched)
+    monkeypatch.setattr(communities, "LINKS_PER_TASK", 40, raising=False)
+    given = frame(shuffling_spark, "node bigint, neighbour bigint", links)
+    scenes = dict(rows(tight_scenes(given)))
+    assert sorted(Counter(scenes.values()).values()) == [5] * 20
+    assert all(scenes[a] == scenes[b] for a, b in links)
+    assert re.search(r"Exchange hashpartitioning\(node#\w+, 13\)", plans[-1])
+    assert re.search(r"ShuffledHashJoin \[neighbour.*\n(.*Filter.*\n)?.*InMemoryTable", plans[-1])
+
+
 def test_scenes_left_out_of_later_sweeps_still_give_their_predictions(spark, monkeypatch):
     narrowed, narrow = [], communities._Sweeps.narrow
 

@@ -13,16 +13,16 @@ from groundswell.operators.ranking import top_per_group
 from groundswell.operators.signatures import JOIN_SETTINGS, Keys, Level, signature_columns
 from groundswell.operators.skew import lookup_join
 from groundswell.session import concurrently, default_settings, shuffle_partitions
-from groundswell.sources.scratch import Stored, materialize, materialize_all, store
+from groundswell.sources.scratch import materialize, materialize_all, store
 
 # These decide only the cost. `FEW_PAIRS` for each task's worth of rows are cheaper to join than to
 # count again. Above `MANY_PAIRS`, it pays to rank what has been found before more is shuffled.
 FEW_PAIRS = 1 << 19
 MANY_PAIRS = 1 << 22
 
-# What a text of nine trigrams still scores with one wrong letter. Such matches need few keys, so
-# queries with `MANY_TRIGRAMS` in all repay the extra jobs of looking for them first.
-_TYPO_SCORE = 1 / 2
+# Texts that share a run of this many consecutive trigrams are likely to be alike. Queries with
+# `MANY_TRIGRAMS` in all repay the extra jobs of trying such texts first.
+_RUN_LENGTHS = (4, 7)
 MANY_TRIGRAMS = 1 << 17
 
 # A floor that no score reaches.
@@ -79,15 +79,15 @@ class TextIndex:
         so many. Gives `query_id`, `score`, `rank` and the columns of the texts.
 
         A query may be left unfinished once a match is known to score `enough`. Its first row then
-        scores at least that, and says no more. Cheap joins settle most such queries first, so that
-        only the others offer the many long keys of a low `min_score`.
+        scores at least that, and says no more. A few likely matches of each query settle most such
+        queries first, and give the others a floor, so that few offer the keys of a low `min_score`.
         """
         if not 0 < min_score <= 1:
             raise ValueError("min_score must be above 0 and at most 1")
         signed = (
             queries.selectExpr("text_id AS id", "wanted", "trigrams")
             .repartition(self._tasks, "id")
-            .withColumns(self._signature)
+            .withColumns({"floor": F.lit(float(min_score)), **self._signature})
         )
         sizes = {"longest": "coalesce(max(size), 0)", "total": "coalesce(sum(size), 0)"}
         asking, texts = concurrently(
@@ -96,17 +96,41 @@ class TextIndex:
         longest = asking.figures["longest"] / min_score + 1
         reachable = texts.where(f"size <= {longest}").select("id", *self._signature)
         lists = _BestLists(most, enough)
-
-        def search(asked: Stored, floor: float) -> None:
-            _fill(lists, Keys.of_one_trigram(asked.frame, reachable, floor, asked.figures["total"]))
-
-        if min_score < enough <= _TYPO_SCORE and asking.figures["total"] > MANY_TRIGRAMS:
-            search(asking, _TYPO_SCORE)
-            asking = store(asking.frame.join(lists.floors(), "id", "left_anti"), **sizes)
-        search(asking, min_score)
+        if lists.can_close and asking.figures["total"] > MANY_TRIGRAMS:
+            lists.add(self._likely_matches(queries).where(F.col("score") >= min_score))
+            floored = asking.frame.join(lists.floors(), "id", "left")
+            floored = floored.withColumn("floor", F.greatest("floor", "raised")).drop("raised")
+            asking = store(floored.where(f"floor < {_CLOSED}"), **sizes)
+        keys = Keys.of_one_trigram(asking.frame, reachable, min_score, asking.figures["total"])
+        _fill(lists, keys)
         best, details = lists.ranked().drop("wanted"), texts.select("id", *self._texts.columns)
         return lookup_join(best, details, ["id"], spread_by=["query_id"]).drop("id")
 
+    def _likely_matches(self, queries: DataFrame) -> DataFrame:
+        """Each query scored against the shortest text that has each of its runs of trigrams.
+
+        That is one pair for each run at most, however many texts share it.
+        """
+        shortest = aggregate(_runs(self._texts), ["run"], text_id="min_by(text_id, size)")
+        offered = _runs(queries).selectExpr("text_id AS query_id", "run")
+        met = lookup_join(offered, shortest, ["run"], spread_by=["query_id"])
+        pairs = materialize(met.select("query_id", "text_id").distinct())
+        texts = self._signed.select("text_id", "id", "trigrams")
+        typed = queries.selectExpr("text_id AS query_id", "wanted", "trigrams AS typed")
+        paired = lookup_join(pairs, texts, ["text_id"], ["query_id"]).join(typed, "query_id")
+        return with_score(paired, "typed", "trigrams").select("query_id", "wanted", "id", "score")
+
+
+def _runs(texts: DataFrame) -> DataFrame:
+    """A hashed `run` for each stretch of a text's trigrams, or for all that a shorter text has."""
+    return (
+        texts.selectExpr("text_id", "trigrams", "size(trigrams) AS size")
+        .where("size > 0")
+        .selectExpr("*", f"explode(array{_RUN_LENGTHS}) AS length")
+        .selectExpr("*", "explode(sequence(1, greatest(size - length + 1, 1))) AS start")
+        .selectExpr("text_id", "size", "xxhash64(slice(trigrams, start, length)) AS run")
+    )
+
 
 def best_matches(
     queries: DataFrame,

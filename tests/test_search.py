@@ -149,6 +149,30 @@ def test_long_texts_that_are_all_alike_do_not_breed_keys_without_end(spark, join
     assert sum(joined_pairs) < len(names) ** 2 * len(names[0])
 
 
+def test_likely_matches_settle_queries_before_any_key_is_offered(spark, monkeypatch):
+    random = Random(7)
+    names = sorted({"".join(random.choices("aeiouklmnrst", k=14)) for _ in range(400)})
+    # Half a name and three other letters score about 0.35: a match, but no close one.
+    halves, strangers = [f"{name[:7]}xyz" for name in names[:40]], ["kalimzzzzz", "жук"]
+    offering, first_keys = [], signatures.Keys.of_one_trigram
+
+    def watched(queries, *rest):
+        offering.append(queries.count())
+        return first_keys(queries, *rest)
+
+    monkeypatch.setattr(signatures.Keys, "of_one_trigram", watched)
+    monkeypatch.setattr(trigrams, "MANY_TRIGRAMS", 0)
+    queries, known = index(spark, halves + strangers, names)
+    queries = queries.selectExpr("*", "2 AS wanted")
+    found = trigrams.TextIndex(known, ["b"], queries).best_matches(queries, 0.05, 2, enough=0.3)
+    named = found.join(queries.selectExpr("text_id AS query_id", "a"), "query_id")
+    matches = rows(named, "a", "rank", "b", "score")
+    assert {a for a, rank, _, score in matches if rank == 1 and score >= 0.3} == set(halves)
+    exact = ranked_by_hand(strangers, names, Fraction(1, 20), 2)
+    assert [match for match in matches if match[0] in strangers] == exact != []
+    assert offering == [len(strangers)]
+
+
 def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, warehouse_of):
     names = ["Night Owl", "Owlets of the Long Night", "Owl", "Ôwl", "Owl Badword"]
     folder = write_tables(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, evaluated_once, union_all
 from groundswell.functions.names import trigram_codes
+from groundswell.operators.bitmaps import bitmap_matches
 from groundswell.operators.ranking import top_per_group
 from groundswell.operators.signatures import JOIN_SETTINGS, Keys, Level, signature_columns
 from groundswell.operators.skew import lookup_join
@@ -25,6 +26,10 @@ MANY_PAIRS = 1 << 22
 _RUN_LENGTHS = (4, 7)
 MANY_TRIGRAMS = 1 << 17
 
+# Among more texts than this, pairs are too many to join as rows, and are counted in bitmaps. Both
+# ways find the same matches, but the join starts no Python workers.
+MANY_TEXTS = 1 << 13
+
 # A floor that no score reaches.
 _CLOSED = 2
 
@@ -58,7 +63,8 @@ class TextIndex:
     ) -> None:
         self._texts = texts
         self._tie_break = tie_break
-        self._signature = signature_columns(queries, texts)
+        self._is_large = texts.count() > MANY_TEXTS
+        self._signature = signature_columns(queries, texts, with_mask=not self._is_large)
         self._tasks = shuffle_partitions(texts.sparkSession)
 
     @cached_property
@@ -101,8 +107,11 @@ class TextIndex:
             floored = asking.frame.join(lists.floors(), "id", "left")
             floored = floored.withColumn("floor", F.greatest("floor", "raised")).drop("raised")
             asking = store(floored.where(f"floor < {_CLOSED}"), **sizes)
-        keys = Keys.of_one_trigram(asking.frame, reachable, min_score, asking.figures["total"])
-        _fill(lists, keys)
+        if self._is_large:
+            lists.add(bitmap_matches(asking.frame, reachable, min_score))
+        else:
+            keys = Keys.of_one_trigram(asking.frame, reachable, min_score, asking.figures["total"])
+            _fill(lists, keys)
         best, details = lists.ranked().drop("wanted"), texts.select("id", *self._texts.columns)
         return lookup_join(best, details, ["id"], spread_by=["query_id"]).drop("id")
 
@@ -153,7 +162,7 @@ class _BestLists:
         self._found: list[DataFrame] = []
 
     def add(self, matches: DataFrame) -> None:
-        """Take the result of a join of `Keys`, which is not computed yet."""
+        """Take scored pairs, which are not computed yet. A pair's greatest score counts."""
         self._found.append(matches)
 
     def ranked(self) -> DataFrame:

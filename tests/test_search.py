@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from groundswell.operators import near_duplicates, signatures, trigrams
+from groundswell.operators import bitmaps, near_duplicates, signatures, trigrams
 from groundswell.operators.near_duplicates import near_duplicate_names
 from groundswell.operators.trigrams import best_matches, index_texts
 from groundswell.plans.models import Models
@@ -173,6 +173,29 @@ def test_likely_matches_settle_queries_before_any_key_is_offered(spark, monkeypa
     assert offering == [len(strangers)]
 
 
+@pytest.mark.parametrize(
+    ("threshold", "wanted", "tile_rows"),
+    [(Fraction(3, 20), 3, 40), (Fraction(3, 10), 1000, bitmaps.TILE_ROWS), (Fraction(1), 2, 40)],
+)
+def test_bitmaps_find_exactly_the_best_pairs_in_tiles_of_any_size(
+    texts, indexed, monkeypatch, threshold, wanted, tile_rows
+):
+    monkeypatch.setattr(trigrams, "MANY_TEXTS", 0)
+    monkeypatch.setattr(bitmaps, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(bitmaps, "MAX_BITMAP_WORDS", 10 * tile_rows)
+    assert joined(*indexed, threshold, wanted) == ranked_by_hand(texts, texts, threshold, wanted)
+
+
+def test_many_names_are_searched_without_a_row_for_each_pair(spark, joined_pairs):
+    random = Random(8)
+    words = ["".join(random.choices("aeiklmn", k=random.randint(2, 7))) for _ in range(20_000)]
+    names = sorted({f"dj {word}" for word in words})
+    typed = sorted({*names[::400], *words[:20], "dj", "dj жук", "жук", "!!"})
+    found = joined(*index(spark, typed, names), Fraction(3, 20), 7)
+    assert found == ranked_by_hand(typed, names, Fraction(3, 20), 7)
+    assert not joined_pairs
+
+
 def test_exact_names_rank_before_prefixes_before_resemblances(spark, tmp_path, warehouse_of):
     names = ["Night Owl", "Owlets of the Long Night", "Owl", "Ôwl", "Owl Badword"]
     folder = write_tables(

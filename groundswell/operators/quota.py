@@ -39,15 +39,21 @@ def with_hits(
             .selectExpr("*", f"moment - pmod(moment, {window}L) AS slot")
         )
 
+    def lean_events(calls: DataFrame) -> DataFrame:
+        """Only entries are returned, so exits carry no more than it takes to place them."""
+        carried = (name for name in calls.columns if name not in (client, "request_id"))
+        of_entries = {name: F.when(F.col("change") > 0, F.col(name)) for name in carried}
+        return entries_and_exits(calls).withColumns(of_entries)
+
     slot = [client, "slot"]
     bursts = [] if fits_broadcast(keys_like) else hot_key_hashes(entries_and_exits(keys_like), slot)
     if bursts:
-        events, in_burst = entries_and_exits(materialize(requests)), has_hash(slot, bursts)
+        events, in_burst = lean_events(materialize(requests)), has_hash(slot, bursts)
         counted = _sum_in_slots(events.where(f"NOT {in_burst}"), client).unionByName(
             _sum_bursts(events.where(in_burst), client)
         )
     else:
-        counted = _sum_in_slots(entries_and_exits(requests), client)
+        counted = _sum_in_slots(lean_events(requests), client)
     return counted.where("change > 0").select(*requests.columns, "hits")
 
 
@@ -94,7 +100,9 @@ def request_statuses(
     `artists` has one row per `artist_id` that the API knows. `details` are further SQL columns to
     keep, which may use those of `validate_requests`.
     """
-    narrow = validate_requests(_hashed(requests, quota)).selectExpr(
+    # The key is shuffled three times, and its bytes take half the room of its hexadecimal digits.
+    packed = _hashed(requests, quota).withColumn("client_key", F.unhex("client_key"))
+    narrow = validate_requests(packed).selectExpr(
         "request_id", "client_key", "ts", "route", *details, "artist_id", "reason IS NULL AS valid"
     )
     known = materialize(artists.selectExpr("artist_id", "true AS is_known"))
@@ -108,7 +116,8 @@ def request_statuses(
     ).selectExpr(*narrow.columns[:-2], unthrottled_status)
     counted = with_hits(calls, "client_key", quota.window_seconds, keys_like=narrow)
     status = F.expr(f"if(hits > {quota.max_requests}, 429, status)")
-    return counted.withColumn("status", status).drop("hits")
+    spelled = F.lower(F.hex("client_key"))
+    return counted.withColumns({"status": status, "client_key": spelled}).drop("hits")
 
 
 def replay_statuses(requests: DataFrame, artists: DataFrame, quota: Quota) -> DataFrame:

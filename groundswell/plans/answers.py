@@ -24,7 +24,7 @@ from groundswell.plans.models import Models, build_of, rebuild_models
 from groundswell.plans.requests import cohort_comparisons, peer_comparisons, set_aside_invalid
 from groundswell.session import concurrently
 from groundswell.settings import Quota, Settings
-from groundswell.sources.scratch import materialize, scratch_scope
+from groundswell.sources.scratch import materialize, scratch_scope, store
 from groundswell.sources.warehouse import Replace, Warehouse
 
 # One row per request, and one JSON line per answer. A request's `question` leads to its answer.
@@ -50,11 +50,14 @@ def answer_request_log(
     settings: Settings,
     quota: Quota,
     as_of: date | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Replace `answered_requests` and `answers`, and set the invalid requests aside.
 
     The published serving models are used if they come from one build under these settings, and
     are rebuilt otherwise. Returns each request with its status and a summary of its answer.
+
+    Every list entry repeats its field names, so many answers are best given a `compression`.
     """
     as_of = as_of or today()
     builds = [build_of(warehouse, name) for name in SERVING_MODELS]
@@ -75,7 +78,7 @@ def answer_request_log(
 
         def answer(route: str) -> DataFrame:
             asked = questions.select("question", "question.*").where(F.col("route") == route)
-            return materialize(_ANSWERERS[route](asked, models))
+            return store(_ANSWERERS[route](asked, models), "zstd").frame
 
         by_route = concurrently(warehouse.spark, (partial(answer, route) for route in ROUTES))
         answers = union_all(by_route, fill_missing=True)
@@ -83,7 +86,7 @@ def answer_request_log(
         columns = ("request_id", "route", "client_key", "status", *_SUMMARY, "question")
         warehouse.commit(
             Replace(ANSWERED_REQUESTS, answered.select(*columns)),
-            Replace(ANSWERS, answers.select("line"), file_format="text"),
+            Replace(ANSWERS, answers.select("line"), file_format="text", compression=compression),
             set_aside_invalid(warehouse, requests, *ROUTES),
         )
     return warehouse.read(ANSWERED_REQUESTS)

@@ -92,10 +92,13 @@ def replay_request_statuses(spark: SparkSession, location: str) -> DataFrame:
 
 
 def answer_request_log(spark: SparkSession, location: str) -> DataFrame:
-    """Answer all routes under a site's own settings; each request's status and what it got."""
+    """Answer all routes under a site's own settings; each request's status and what it got.
+
+    The full answers are written as gzipped JSON lines.
+    """
     site, warehouse = parameters(SITE_EXAMPLE), trial_warehouse(spark, location, *STAGED_NAMES)
     return answers.answer_request_log(
-        warehouse, _logged(spark, location), site.settings, site.quota, site.report_date
+        warehouse, _logged(spark, location), site.settings, site.quota, site.report_date, "gzip"
     ).drop("question")
 
 

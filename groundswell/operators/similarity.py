@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from groundswell.frames import aggregate
+from groundswell.frames import aggregate, union_all
 from groundswell.functions.bands import SIZE_BANDS
 from groundswell.operators.ranking import top_per_group
-from groundswell.operators.skew import lookup_join
+from groundswell.operators.sieve import Sieve
+from groundswell.operators.skew import has_hash, hot_key_hashes, lookup_join
+from groundswell.session import shuffle_partitions
 
 NEIGHBOUR_DETAILS = (
     "slug",
@@ -16,6 +18,9 @@ NEIGHBOUR_DETAILS = (
     "weeks_tracked",
 )
 
+# Links are sorted with their details, so a task gets about this many at most.
+_LINKS_PER_TASK = 1 << 20
+
 
 def symmetrize_edges(similarities: DataFrame) -> DataFrame:
     """Every linked pair in both directions, with its best score.
@@ -34,11 +39,25 @@ def symmetrize_edges(similarities: DataFrame) -> DataFrame:
     )
 
 
+def _ends(similarities: DataFrame, name: str) -> DataFrame:
+    """Both ends of every edge, as a plain scan in which each hub is as hot as among the links."""
+    return similarities.selectExpr(f"stack(2, artist_id, similar_artist_id) AS ({name})")
+
+
 def _links_to(
-    similarities: DataFrame, neighbours: DataFrame, only: DataFrame | None = None
+    similarities: DataFrame,
+    neighbours: DataFrame,
+    only: DataFrame | None = None,
+    among: Sieve | None = None,
 ) -> DataFrame:
-    """`symmetrize_edges` from all artists or `only` some, joined to one row per neighbour."""
-    ends = similarities.selectExpr("stack(2, artist_id, similar_artist_id) AS (similar_artist_id)")
+    """`symmetrize_edges` from all artists or `only` some, joined to one row per neighbour.
+
+    Most edges with an end that is not `among` the wanted ids are dropped before any shuffle.
+    """
+    ends = _ends(similarities, "similar_artist_id")
+    if among is not None:
+        for end in ("artist_id", "similar_artist_id"):
+            similarities = among.caught(similarities, f"bigint({end})")
     links = symmetrize_edges(similarities)
     if only is not None:
         sources = ends.toDF("artist_id")
@@ -71,15 +90,36 @@ def artist_neighbours(
 ) -> DataFrame:
     """Each displayable artist's `limit` closest displayable neighbours, with their figures.
 
-    `only` narrows the work to the lists of some `artist_id`s.
+    `only` narrows the work to the lists of some `artist_id`s. The lists are ranked in ranges of
+    `artist_id`, so that they can be stored without shuffling their details a second time.
     """
     visible = profile.where("is_display_safe")
     details = visible.selectExpr("artist_id AS similar_artist_id", *NEIGHBOUR_DETAILS)
     order = "similarity_score DESC, latest_listeners DESC NULLS FIRST, similar_artist_id"
-    # Hidden artists lose their whole list, so that check can wait until hubs have been trimmed.
+    sieve = Sieve(visible, "bigint(artist_id)", visible.count())
+    links = _links_to(similarities, details, only, sieve)
+    if hubs := hot_key_hashes(_ends(similarities, "artist_id").dropna(), ["artist_id"]):
+        is_hub = has_hash(["artist_id"], hubs)
+        trimmed = top_per_group(links.where(is_hub), ["artist_id"], order, limit).drop("rank")
+        links = links.where(f"NOT {is_hub}").unionByName(trimmed)
+    # Joining the lists to their owners would shuffle them again. So each displayable artist heads
+    # its list as a row without a neighbour, and a list that nobody heads is dropped.
+    entries = union_all([links, visible.select("artist_id")], fill_missing=True)
+    tasks = 2 * similarities.count() // _LINKS_PER_TASK + 1
+    if tasks > shuffle_partitions(entries.sparkSession):
+        entries = entries.repartitionByRange(tasks, "artist_id")
+    else:
+        entries = entries.repartitionByRange("artist_id")
+    is_head = "similar_artist_id IS NULL"
+    so_far = f"(PARTITION BY artist_id ORDER BY {is_head} DESC, {order} ROWS UNBOUNDED PRECEDING)"
     return (
-        top_per_group(_links_to(similarities, details, only), ["artist_id"], order, limit)
-        .join(visible.select("artist_id"), "artist_id")
+        entries.selectExpr(
+            "*",
+            f"int(count_if({is_head}) OVER {so_far}) AS heads",
+            f"int(count(similar_artist_id) OVER {so_far}) AS rank",
+        )
+        .where(f"rank BETWEEN 1 AND {limit}")
+        .selectExpr("*", "explode(array_repeat(true, heads))")
         .selectExpr(
             "artist_id", "similar_artist_id", "similarity_score", *NEIGHBOUR_DETAILS, "rank"
         )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.frames import aggregate, side_by_side, union_all
-from groundswell.operators.differences import CHANGE_TYPES, differing_rows
+from groundswell.operators.differences import CHANGE_TYPES, RANGE_SETTINGS, differing_rows
 from groundswell.plans.serving_database import SERVING_KEYS
-from groundswell.session import concurrently
+from groundswell.session import concurrently, default_settings
+from groundswell.sources.schemas import SORT_COLUMNS
 from groundswell.sources.warehouse import Replace, TableState, Warehouse
 
 CHANGE_COUNTS = "change_counts"
@@ -29,8 +30,9 @@ def compare_builds(earlier: Warehouse, later: Warehouse, output: Warehouse) -> D
         versions = [build.read(model) for build in (earlier, later)]
         if earlier.tables[model] == later.tables[model]:
             versions = [rows.limit(0) for rows in versions]
-        write = Replace(_table(model), differing_rows(*versions, SERVING_KEYS[model], _BUILD_TIME))
-        return write.table, output.stage(write)
+        sorted_by = SORT_COLUMNS[model][0] if model in SORT_COLUMNS else None
+        changes = differing_rows(*versions, SERVING_KEYS[model], _BUILD_TIME, sorted_by)
+        return _table(model), output.stage(Replace(_table(model), changes))
 
     def counts(model: str) -> DataFrame:
         by_type = {kind: f"count_if(change_type = '{kind}')" for kind in CHANGE_TYPES}
@@ -39,7 +41,8 @@ def compare_builds(earlier: Warehouse, later: Warehouse, output: Warehouse) -> D
             later.read(model).selectExpr("count(*) AS total"),
         ).selectExpr(f"'{model}' AS model", *CHANGE_TYPES, "total - added - changed AS unchanged")
 
-    staged = dict(concurrently(output.spark, (partial(stage_changes, m) for m in SERVING_KEYS)))
+    with default_settings(output.spark, RANGE_SETTINGS):
+        staged = dict(concurrently(output.spark, (partial(stage_changes, m) for m in SERVING_KEYS)))
     summary = Replace(CHANGE_COUNTS, union_all(map(counts, SERVING_KEYS)).coalesce(1))
     output.publish({**staged, CHANGE_COUNTS: output.stage(summary)})
     return output.read(CHANGE_COUNTS)

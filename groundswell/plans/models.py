@@ -21,7 +21,7 @@ from groundswell.operators import (
 )
 from groundswell.session import concurrently
 from groundswell.settings import Settings
-from groundswell.sources.scratch import materialize
+from groundswell.sources.scratch import materialize, store
 from groundswell.sources.tables import Tables, staged
 from groundswell.sources.warehouse import Replace, TableState, Warehouse, Write
 
@@ -47,6 +47,9 @@ MODEL_NAMES = (
 # The models that read `steps` themselves. Building one beside others makes it worth storing.
 _STEP_MODELS = {"listener_growth", "weekly_growth_by_size_band", "artist_timeseries"}
 
+# The models that read `genre_facts`. Building one makes those the only facts worth storing.
+_GENRE_FACT_MODELS = {"artist_profile", "cohort_weekly"}
+
 
 class ModelMismatch(RuntimeError):
     """A published model does not come from the build that is needed, so it must be rebuilt."""
@@ -57,6 +60,11 @@ def build_of(tables: Tables, model: str) -> dict[str, str]:
     return tables.marks.get(f"build/{model}", {})
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Compute rows that several models read once, and pack them as tightly as the models."""
+    return store(rows, "zstd").frame
+
+
 def _once(define: Callable[["Models"], DataFrame]) -> property:
     """A property that is resolved on first use; all threads share that result or failure."""
     name = define.__name__
@@ -99,6 +107,15 @@ class Models:
     def _source(self, table: str) -> DataFrame:
         return staged(self.tables, table)
 
+    def _named_history(self) -> DataFrame:
+        """The rows of `facts`. The forms of a name are derived after the join has shuffled it."""
+        blocklist = self.settings.checked_blocklist()
+        artists = series.artist_history(self.steps).join(self._source("artists"), "artist_id")
+        return profiles.public_names(artists, blocklist).drop("created_at", "name_key")
+
+    def _with_genres(self, facts: DataFrame) -> DataFrame:
+        return facts.join(self.artist_genres, "artist_id", "left")
+
     def timeseries_of(self, artists: DataFrame) -> DataFrame:
         """`artist_timeseries` of just these distinct `artist_id`s, deriving no one else's."""
         if self._is_published("artist_timeseries"):
@@ -128,14 +145,12 @@ class Models:
     @_once
     def facts(self) -> DataFrame:
         """Names and history per artist. Most models read it, so it is computed only once."""
-        named = profiles.public_names(self._source("artists"), self.settings.checked_blocklist())
-        history = series.artist_history(self.steps)
-        return materialize(history.join(named.drop("created_at", "name_key"), "artist_id"))
+        return _stored(self._named_history())
 
     @_once
     def genre_facts(self) -> DataFrame:
         """`facts` with each artist's genres."""
-        return materialize(self.facts.join(self.artist_genres, "artist_id", "left"))
+        return _stored(self._with_genres(self.facts))
 
     @_once
     def settled_growth(self) -> DataFrame:
@@ -306,6 +321,7 @@ class _Rebuild(FreshModels):
         self._wanted = wanted
         self._through = through
         self._shares_steps = len(wanted) > 1 and not _STEP_MODELS.isdisjoint(wanted)
+        self._shares_genres = not _GENRE_FACT_MODELS.isdisjoint(wanted)
         self.staged: dict[str, TableState] = {}
 
     def _source(self, table: str) -> DataFrame:
@@ -315,12 +331,20 @@ class _Rebuild(FreshModels):
         return rows
 
     def _resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
+        if name == "steps" and self._shares_steps:
+            counts = _stored(define().drop("listener_delta", "listener_pct_change"))
+            return series.with_changes(counts, "listeners", "previous_listeners")
+        if name == "genre_facts" and self._shares_genres:
+            return _stored(self._with_genres(self._named_history()))
+        if name == "facts" and self._shares_genres:
+            return self.genre_facts.drop("genres", "primary_genre")
         from_steps = name == "artist_timeseries" and self._shares_steps
         rows = series.artist_timeseries(self.steps) if from_steps else define()
         if name in self._wanted:
-            self.staged[name] = self._warehouse.stage(Replace(name, rows))
+            write = Replace(name, rows, in_ranges=name == "artist_neighbours")
+            self.staged[name] = self._warehouse.stage(write)
             return self._warehouse.read_state(self.staged[name])
-        return materialize(rows) if name == "steps" and self._shares_steps else rows
+        return rows
 
 
 def rebuild_models(

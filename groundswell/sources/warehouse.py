@@ -44,7 +44,8 @@ class ConcurrentChange(RuntimeError):
 class Write:
     """Rows for a table. Subclasses say what happens to the rows that it has already.
 
-    The layout is set when a table is created or replaced, and all later writes keep to it.
+    The layout is set when a table is created or replaced, and all later writes keep to it. Rows
+    that come `in_ranges` of the table's sort order are then written without another shuffle.
     """
 
     table: str
@@ -53,6 +54,7 @@ class Write:
     sort_by: Sequence[str] = field(default=(), kw_only=True)
     file_format: str = field(default="parquet", kw_only=True)
     compression: str | None = field(default=None, kw_only=True)
+    in_ranges: bool = field(default=False, kw_only=True)
 
 
 class Replace(Write):
@@ -231,7 +233,8 @@ class Warehouse:
             partition_by = write.partition_by or PARTITION_COLUMNS.get(table)
             schema = STORED_TABLES.get(table, rows.schema).jsonValue()
             layout = TableState(schema, (), write.file_format, partition_by, sort_by=write.sort_by)
-            return self._write(table, rows, replace(layout, compression=write.compression))
+            layout = replace(layout, compression=write.compression)
+            return self._write(table, rows, layout, write.in_ranges)
         if isinstance(write, Upsert):
             return self._stage_upsert(table, rows, write.key)
         if isinstance(write, ReplacePartitions):
@@ -261,12 +264,15 @@ class Warehouse:
         kept = [folder for folder in state.folders if state.partition_of(folder) not in replaced]
         return replace(written, folders=[*kept, *written.folders])
 
-    def _write(self, table: str, rows: DataFrame, layout: TableState) -> TableState:
+    def _write(
+        self, table: str, rows: DataFrame, layout: TableState, in_ranges: bool = False
+    ) -> TableState:
         """Write rows to a new place, and return `layout` with just their folders."""
         folder = f"{self.root}/{table}/write=v{self.version + 1}-{uuid4().hex}"
         column, ids = layout.partition_by, Observation()
         sort_by = layout.sort_by or SORT_COLUMNS.get(table, ())
-        rows = self._dealt_into_files(rows, column, sort_by)
+        if not in_ranges:
+            rows = self._dealt_into_files(rows, column, sort_by)
         if table in STORED_TABLES:
             rows = rows.observe(ids, F.expr(_GREATEST_ID))
         if sort_by:

@@ -5,16 +5,19 @@ from datetime import date
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from groundswell.cli import main
+from groundswell.operators import differences
 from groundswell.operators.differences import differing_rows
 from groundswell.plans.comparison import CHANGE_COUNTS, compare_builds, list_changes
 from groundswell.plans.models import rebuild_models
 from groundswell.plans.serving_database import SERVING_KEYS
 from groundswell.queries.context import EXAMPLE
 from groundswell.queries.reports import compare_model_builds
-from groundswell.sources.warehouse import Warehouse
-from tests.plans import scalable
+from groundswell.sources.warehouse import Replace, Warehouse
+from tests.plans import plan_of, scalable
 from tests.support import frame, rows, stated
 from tests.test_worked_examples import world
 
@@ -42,6 +45,46 @@ def test_one_row_tables_need_no_key_and_may_differ_in_columns(spark):
     assert (*change[:3], change.earlier.n, change.later.n) == ("", "changed", "n,old", 5, 6)
 
 
+@pytest.mark.parametrize("ids", [[None, -(2**63), *range(60), 2**63 - 1], [7] * 63, [None] * 63])
+def test_comparing_range_by_range_finds_the_same_rows(spark, monkeypatch, ids):
+    monkeypatch.setattr(differences, "MIN_RANGE_ROWS", 30)
+    ddl, key = "id bigint, n int, value int", ["id", "n"]
+    earlier = frame(spark, ddl, [(own, n, 0) for n, own in enumerate(ids) if n % 5 != 1])
+    later = frame(spark, ddl, [(own, n, n % 3) for n, own in enumerate(ids) if n % 7])
+    whole = sorted(differing_rows(earlier, later, key).collect())
+    assert {change.change_type for change in whole} == set(differences.CHANGE_TYPES)
+    assert sorted(differing_rows(earlier, later, key, sorted_by="id").collect()) == whole
+
+
+def test_large_sorted_models_are_compared_in_several_tasks_without_a_shuffle(
+    spark, warehouse_of, monkeypatch
+):
+    def build(first: int, value: str) -> Warehouse:
+        warehouse, artists = warehouse_of(), spark.range(first, first + 100_000)
+        writes = []
+        for model, key in SERVING_KEYS.items():
+            kept = artists if model == "artist_profile" else artists.limit(0)
+            columns = [f"id AS {name}" for name in {"artist_id", "rank", *key} - {"snapshot_date"}]
+            columns += ["DATE '2026-05-10' AS snapshot_date", f"{value} AS value"]
+            writes.append(Replace(model, kept.selectExpr(*sorted(columns))))
+        warehouse.commit(*writes)
+        return warehouse
+
+    earlier, later, output = build(0, "0"), build(10, "int(id % 4 = 0)"), warehouse_of()
+    plans, start_write = [], DataFrameWriter.__init__
+
+    def watched_write(writer, written):
+        plans.append(plan_of(written))
+        start_write(writer, written)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched_write)
+    counts = compare_builds(earlier, later, output).where("model = 'artist_profile'")
+    assert rows(counts) == [("artist_profile", 10, 10, 24_997, 74_993)]
+    (plan,) = (plan for plan in plans if "/artist_profile/" in plan and "FullOuter" in plan)
+    assert "Exchange" not in plan
+    assert len(output.read("changes_artist_profile").inputFiles()) == 3
+
+
 def test_the_last_week_changes_what_two_plain_builds_differ_in(spark, sample_tables, watched_plans):
     snapshots = pq.read_table(f"{sample_tables}/artist_snapshots.parquet")
     older = snapshots.filter(pc.field("snapshot_date") <= EXAMPLE.last_full_week)
